@@ -1,0 +1,163 @@
+"""Upkeep of silver and quarantine: replay repaired rows, compact small files, archive stray months.
+
+Each job can be stopped anywhere and started again without losing or doubling a row.
+"""
+
+import hashlib
+import logging
+import uuid
+from collections.abc import Mapping
+from itertools import accumulate
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.functions.hashing import checksum
+from meterlake.functions.numbers import finite
+from meterlake.operators.keyed import changed_rows
+from meterlake.operators.quality import QualitySpec, label_as_text
+from meterlake.sources.literals import literal_table
+from meterlake.sources.scratch import materialize, materialize_with
+from meterlake.sources.tables import Table
+from meterlake.trips import MONTH
+
+# New values as SQL over the old ones: swapped times are put in order, and an impossible head count becomes unknown.
+TRIP_REPAIRS = {
+    "pickup_datetime": "if(dropoff_datetime < pickup_datetime, dropoff_datetime, pickup_datetime)",
+    "dropoff_datetime": "if(dropoff_datetime < pickup_datetime, pickup_datetime, dropoff_datetime)",
+    "passenger_count": "if(passenger_count <= 0, NULL, passenger_count)",
+}
+
+# About 100 MB of silver rows, which is one Parquet row group and one read task.
+ROWS_PER_FILE = 6_000_000
+
+log = logging.getLogger(__name__)
+
+
+class RowsChanged(RuntimeError):
+    """A rewrite that must keep every row did not."""
+
+
+def replay_quarantine(
+    spec: QualitySpec, silver: Table, quarantine: Table, repairs: Mapping[str, str] = TRIP_REPAIRS
+) -> DataFrame:
+    """Repair the quarantined rows, check them again, and move those that now pass into silver.
+
+    Returns every row that was in quarantine, after repair, with ``old_failures``, ``dq_failures`` and ``dq_status``.
+    The append to silver is named after the quarantine files it came from, so a replay that stopped before it had
+    rewritten quarantine does not add the same rows again.
+    """
+    quarantine.recover()
+    if quarantine.exists():
+        held = quarantine.read()
+    else:
+        held = label_as_text(silver.read().drop(*spec.partition_columns).limit(0), spec.rules)
+    repaired = (
+        held.withColumns({column: F.expr(value) for column, value in repairs.items()})
+        .withColumnRenamed("dq_failures", "old_failures")
+        .drop("dq_status")
+    )
+    passes = F.col("dq_status") == "PASS"
+    figures = F.array(F.count_if(passes), F.count_if(F.col("dq_failures") != F.col("old_failures")))
+    outcome, (recovered, improved) = materialize_with(label_as_text(repaired, spec.rules), figures)
+    if recovered:
+        file_names = sorted(path.rpartition("/")[2] for path in held.inputFiles())
+        load_id = "replay-" + hashlib.sha256("\n".join(file_names).encode()).hexdigest()
+        trips = outcome.where(passes).drop("old_failures", "dq_failures", "dq_status")
+        silver.append_once(spec.with_month(trips), load_id)
+    if improved:
+        quarantine.rewrite(outcome.where(~passes).drop("old_failures"))
+    log.info("moved %d repaired rows from quarantine to silver", recovered)
+    return outcome
+
+
+def file_layout(table: Table) -> DataFrame:
+    """Per partition, its ``row_count`` and the ``file_count`` that holds those rows. No data column is read."""
+    per_file = table.read().groupBy(*table.partition_by, "_metadata.file_name").count()
+    return per_file.groupBy(*table.partition_by).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("file_count")
+    )
+
+
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Rewrite the months that have more files than their rows need, and return the rows rewritten.
+
+    Each new file gets a task of its own, so a large month is written by many tasks. Rows are dealt out by where they
+    are stored and not by their values, which spreads even masses of equal rows evenly. The new files replace the old
+    ones only after their counts and checksums have been found equal.
+    """
+    table.recover()
+    months = table.partition_by
+    needed = {
+        tuple(partition): ceil(row_count / rows_per_file)
+        for *partition, row_count, file_count in file_layout(table).collect()
+        if file_count > ceil(row_count / rows_per_file)
+    }
+    if not needed:
+        return 0
+
+    # One row per calendar month, which bounds what is collected above and broadcast below.
+    first_tasks = accumulate(needed.values(), initial=0)
+    tasks = literal_table(
+        table.spark,
+        [(*month, files, first) for (month, files), first in zip(needed.items(), first_tasks)],
+        ", ".join(f"{column} int" for column in (*months, "_files", "_first_task")),
+    )
+    before = table.read().where(table.in_partitions(needed))
+    compacted = (
+        before.withColumn("_spot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(F.broadcast(tasks), list(months))
+        .repartitionById(sum(needed.values()), F.expr("int(_first_task + pmod(_spot, _files))"))
+        .select(before.columns)
+    )
+
+    def digest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*months).agg(F.count("*").alias("row_count"), checksum(*before.columns).alias("checksum"))
+
+    def verify(after: DataFrame) -> None:
+        if not changed_rows(digest(before), digest(after)).isEmpty():
+            raise RowsChanged(f"compacting {table.path} would change its rows")
+
+    return table.rewrite(compacted, verify)
+
+
+def compact_and_report(silver: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """:func:`compact` silver and give each month's rows, finite amounts, and files before and after."""
+    before = materialize(file_layout(silver).select(*MONTH, F.col("file_count").alias("files_before")))
+    compact(silver, rows_per_file)
+    return (
+        silver.read()
+        .groupBy(*MONTH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(finite("total_amount")).alias("amount_sum"),
+            F.count_distinct("_metadata.file_name").alias("files_after"),
+        )
+        .join(before, list(MONTH))
+        .select(*MONTH, "row_count", "amount_sum", "files_before", "files_after")
+    )
+
+
+def archive_strays(silver: Table, archive: Table, year: int, first_month: int, last_month: int) -> int:
+    """Move the months outside the reporting period from silver to the archive, and return the rows archived.
+
+    The months inside the period are neither read nor written. Strays leave silver only once the archive has them. It
+    keeps the name of the ``silver_file`` each came from, by which a restarted run recognises what it already stored.
+    """
+    if not 1 <= first_month <= last_month <= 12:
+        raise ValueError(f"months {first_month} to {last_month} are not a reporting period")
+    silver.recover()
+    archive.recover()
+    in_period = (F.col("pickup_year") == year) & F.col("pickup_month").between(first_month, last_month)
+    strays = silver.read().where(~in_period).withColumn("silver_file", F.col("_metadata.file_name"))
+    stray_months = [tuple(month) for month in strays.select(*MONTH).distinct().collect()]
+    if archive.exists():
+        if not stray_months:
+            return 0
+        origin = [*MONTH, "silver_file"]
+        stored = archive.read().where(archive.in_partitions(stray_months)).select(origin).distinct()
+        strays = strays.join(stored, origin, "left_anti")
+    archived = archive.append_once(strays, f"strays-{uuid.uuid4().hex}")
+    silver.empty_partitions(stray_months)
+    return archived

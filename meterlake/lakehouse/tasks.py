@@ -1,0 +1,115 @@
+"""One entry point that runs the tasks of a lakehouse by name, as a scheduler or the command line calls them."""
+
+import inspect
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from meterlake.lakehouse import bronze, extract, gold, maintenance, silver, unique_trips
+from meterlake.lakehouse.layout import Lakehouse
+from meterlake.sources.landing import LandingFile
+from meterlake.trips import ROUTE
+
+
+class UsageError(ValueError):
+    """The task or its arguments are missing or not understood."""
+
+
+def _extract(lake: Lakehouse, year: int, first_month: int, last_month: int) -> list[extract.Landing]:
+    """Land the published files of a range of months."""
+    return extract.land_months(lake, year, first_month, last_month)
+
+
+def _bronze(lake: Lakehouse) -> int:
+    """Rebuild bronze from all landing files."""
+    return bronze.load_bronze(lake.landing, lake.bronze)
+
+
+def _silver(lake: Lakehouse) -> silver.SplitCounts:
+    """Rebuild silver and quarantine from bronze."""
+    return silver.load_silver(lake.bronze.read(), lake.spec, lake.silver, lake.quarantine)
+
+
+def _gold(lake: Lakehouse, year: int, month: int) -> None:
+    """Publish the monthly view, and the hourly view for one month."""
+    gold.publish_views(lake, year, month)
+
+
+def _append(lake: Lakehouse, year: int, month: int) -> silver.SplitCounts:
+    """Add one newly landed file to silver and quarantine."""
+    file = _landed(lake, year, month)
+    return silver.append_batch(file.read(), lake.spec, lake.silver, lake.quarantine, file.name)
+
+
+def _replace(lake: Lakehouse, year: int, month: int) -> int:
+    """Replace one month of silver from that month's landed file."""
+    return silver.replace_month(_landed(lake, year, month).read(), lake.spec, lake.silver, year, month)
+
+
+def _deduplicate(lake: Lakehouse) -> int:
+    """Rebuild the table of unique trips from bronze."""
+    return unique_trips.write_unique_trips(lake.spec.passing(lake.bronze.read(), *ROUTE), lake.unique_trips)
+
+
+def _merge(lake: Lakehouse, year: int, month: int) -> unique_trips.MergeCounts:
+    """Merge one landed file into the table of unique trips."""
+    file = _landed(lake, year, month)
+    return unique_trips.merge_trips(lake.spec.passing(file.read(), *ROUTE), lake.unique_trips, file.name)
+
+
+def _replay(lake: Lakehouse) -> None:
+    """Move quarantined rows that can be repaired into silver."""
+    maintenance.replay_quarantine(lake.spec, lake.silver, lake.quarantine)
+
+
+def _compact(lake: Lakehouse) -> int:
+    """Rewrite the months of silver that have too many files."""
+    return maintenance.compact(lake.silver)
+
+
+def _archive(lake: Lakehouse, year: int, first_month: int, last_month: int) -> int:
+    """Move the months outside a reporting period from silver to the archive."""
+    return maintenance.archive_strays(lake.silver, lake.archive, year, first_month, last_month)
+
+
+def _landed(lake: Lakehouse, year: int, month: int) -> LandingFile:
+    return lake.landing.open([extract.landing_name(lake.settings.source, year, month)])[0]
+
+
+TASKS: dict[str, Callable[..., Any]] = {
+    "Extract": _extract,
+    "Bronze": _bronze,
+    "Silver": _silver,
+    "Gold": _gold,
+    "Append": _append,
+    "Replace": _replace,
+    "Deduplicate": _deduplicate,
+    "Merge": _merge,
+    "Replay": _replay,
+    "Compact": _compact,
+    "Archive": _archive,
+}
+
+
+def usage(name: str) -> str:
+    """How a task is called, such as ``Gold YEAR MONTH``."""
+    _, *parameters = inspect.signature(TASKS[name]).parameters
+    return " ".join([name, *map(str.upper, parameters)])
+
+
+def parse_task(words: Sequence[str]) -> Callable[[Lakehouse], Any]:
+    """Turn a task's name and arguments into a call that still needs its lakehouse, or raise :class:`UsageError`."""
+    if not words or words[0] not in TASKS:
+        problem = f"unknown task {words[0]!r}" if words else "no task given"
+        raise UsageError(f"{problem}; choose from {', '.join(TASKS)}")
+    name, *arguments = words
+    try:
+        numbers = [int(str(argument)) for argument in arguments]
+        inspect.signature(TASKS[name]).bind(None, *numbers)
+    except (TypeError, ValueError):
+        raise UsageError(f"expected {usage(name)}, where every argument is an integer") from None
+    return lambda lake: TASKS[name](lake, *numbers)
+
+
+def run_task(lake: Lakehouse, *words: str) -> Any:
+    """Run a task, such as ``run_task(lake, "Extract", "2023", "1", "5")``, and return what it reports."""
+    return parse_task(words)(lake)

@@ -1,0 +1,112 @@
+"""Connected components and PageRank over edge tables, iterated through scratch tables that survive executor loss."""
+
+from math import ceil, log
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.sources.scratch import materialize, materialize_with
+
+STEPS_PER_CHECK = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges ``(a, b)``, each ``node`` with the smallest node of its ``component``.
+
+    The smallest nodes themselves get no row. This is the alternating large-star and small-star algorithm (Kiveris et
+    al., "Connected Components in MapReduce and Beyond", 2014): a chain of n nodes takes about log n iterations, and
+    the number of edges never grows.
+    """
+    pointers = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+        .distinct()
+    )
+    while True:
+        pointers, size = materialize_with(pointers, F.count("*"))
+        if size < 2 or _is_star_forest(pointers):
+            return pointers.withColumnRenamed("other", "component")
+        pointers = _small_star(_large_star(pointers))
+
+
+def _both_ways(pointers: DataFrame) -> DataFrame:
+    return pointers.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+
+
+def _large_star(pointers: DataFrame) -> DataFrame:
+    """Point the larger neighbours of each node at the smallest node in its neighbourhood."""
+    smallest = pointers.groupBy(F.col("node").alias("other")).agg(F.min(pointers["other"]).alias("smallest"))
+    moved = pointers.join(smallest, "other", "left")
+    return moved.select("node", F.coalesce("smallest", "other").alias("other")).distinct()
+
+
+def _small_star(pointers: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    smallest = pointers.groupBy("node").agg(F.min("other").alias("smallest"))
+    moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
+    return pointers.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+
+
+def _is_star_forest(pointers: DataFrame) -> bool:
+    """Whether every node that points at a smaller one has no other edge."""
+    degrees = _both_ways(pointers).groupBy("node").agg(F.expr("any(other < node) AND count(*) > 1").alias("unsettled"))
+    return degrees.where("unsettled").isEmpty()
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Weighted PageRank of edges ``(source, target, weight)``: ``node``, ``weight_out``, ``weight_in`` and ``score``.
+
+    Jumps, and all moves from a node without outgoing edges, go through an extra hub node that passes what it gets
+    evenly to all nodes. That leaves the proportions between the real nodes unchanged and makes a step one join and one
+    sum, so that several steps run as a single query. The walk ends when a step moves less than ``tolerance`` in all.
+    """
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
+    edges = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    ends = edges.selectExpr("stack(2, source, weight, 0 * weight, target, 0 * weight, weight) AS (node, leaves, enters)")
+    degrees = ends.groupBy("node").agg(F.sum("leaves").alias("weight_out"), F.sum("enters").alias("weight_in"))
+    nodes, node_count = materialize_with(degrees, F.count("*"))
+    if not node_count:
+        return nodes.withColumn("score", F.lit(None).cast("double"))
+
+    moves = materialize(_moves_through_hub(edges, nodes, node_count, damping))
+    scores = nodes.select(F.array("node").alias("state"), F.lit(1 / node_count).alias("score"))
+    for _ in range(ceil(10 * log(tolerance) / log(max(damping, 1 - damping)) / STEPS_PER_CHECK)):
+        for _ in range(STEPS_PER_CHECK - 1):
+            scores = _step(scores, moves)
+        scores, moved = materialize_with(_step(scores, moves), F.sum(F.abs(F.col("score") - F.col("before"))))
+        if moved < tolerance:
+            break
+    else:
+        raise ArithmeticError(f"PageRank did not settle within a tolerance of {tolerance}")
+
+    real = scores.where(F.size("state") > 0).select(F.explode("state").alias("node"), "score")
+    return nodes.join(real, "node").withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
+
+
+def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from a ``state`` to the ``next``. A node is ``[id]`` and the hub is ``[]``.
+
+    The hub keeps half of what it holds, which stops scores from swinging back and forth through it. Every state has
+    exactly one move that is marked ``stays``, by which a step remembers the score before it.
+    """
+    leaving = nodes.select(F.col("node").alias("source"), "weight_out")
+    along_edges = edges.join(leaving, "source").selectExpr(
+        "array(source) AS state", "array(target) AS next", f"{damping}D * weight / weight_out AS chance", "false AS stays"
+    )
+    of_nodes = nodes.selectExpr(
+        f"""inline(array(
+            (array(node), array(), if(weight_out > 0, 1 - {damping}D, 1D), false),
+            (array(), array(node), 0.5D / {node_count}, false),
+            (array(node), array(node), 0D, true)))"""
+    )
+    of_hub = edges.sparkSession.sql("SELECT array(), array(), 0.5D, true")
+    return along_edges.union(of_nodes).union(of_hub)
+
+
+def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        moves.join(scores, "state")
+        .groupBy(F.col("next").alias("state"))
+        .agg(F.expr("sum(score * chance) AS score"), F.expr("sum(if(stays, score, 0D)) AS before"))
+    )
