@@ -39,15 +39,21 @@ def quality_rule_selftest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def try_known_cases(raw: DataFrame, spec: QualitySpec) -> DataFrame:
     """Per case and label that it got, the ``expected`` label and the number of pickups at which it got it."""
+    values_of_case = {
+        "total_amount": F.col("case.total_amount"),
+        "passenger_count": F.col("case.passenger_count"),
+        "pickup_datetime": F.col("pickup_datetime") + F.expr("INTERVAL 1 MINUTE") * F.col("case.pickup_minutes"),
+        "dropoff_datetime": F.col("pickup_datetime") + F.expr("INTERVAL 1 MINUTE") * F.col("case.dropoff_minutes"),
+    }
     trials = (
         spec.conform(raw)
         .where(F.col("pickup_datetime").isNotNull())
-        .select(F.col("pickup_datetime").alias("tried_at"), F.inline(literal_rows(CASES, CASE_COLUMNS)))
-        .withColumns({f"{end}_datetime": F.expr(f"tried_at + INTERVAL 1 MINUTE * {end}_minutes") for end in ("pickup", "dropoff")})
+        .select("pickup_datetime", F.explode(literal_rows(CASES, CASE_COLUMNS)).alias("case"))
+        .withColumns(values_of_case)
     )
     return (
-        label_as_text(trials, spec.rules)
-        .groupBy("case_number", "expected", "dq_failures", "dq_status")
+        label_as_text(trials, spec.value_rules)
+        .groupBy("case.case_number", "case.expected", "dq_failures", "dq_status")
         .agg(F.count("*").alias("row_count"))
     )
 

@@ -5,7 +5,7 @@ WITH per_column AS (
         distinct_count := count(DISTINCT COLUMNS(*)),
         kind := typeof(min(COLUMNS(*))),
         smallest := min(COLUMNS(*))::VARCHAR,
-        largest := (max(COLUMNS(*)) FILTER (COLUMNS(*)::VARCHAR NOT IN ('nan', '-nan')))::VARCHAR,
+        largest := max(if(COLUMNS(*)::VARCHAR IN ('nan', '-nan'), NULL, COLUMNS(*)))::VARCHAR,
         longest := max(length(COLUMNS(*)::VARCHAR))) AS '\0'
     FROM raw_trips
 )

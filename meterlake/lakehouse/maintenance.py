@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.hashing import checksum
 from meterlake.functions.numbers import finite
 from meterlake.operators.keyed import changed_rows
-from meterlake.operators.quality import QualitySpec, label_as_text
+from meterlake.operators.quality import UNCASTABLE_VALUE, QualitySpec, Rule, label_as_text
 from meterlake.sources.literals import literal_table
 from meterlake.sources.scratch import materialize, materialize_with
 from meterlake.sources.tables import Table
@@ -58,9 +58,12 @@ def replay_quarantine(
         .withColumnRenamed("dq_failures", "old_failures")
         .drop("dq_status")
     )
+    # A value that could not be cast is gone, so no repair can clear that reason.
+    still_uncastable = Rule(UNCASTABLE_VALUE.reason, f"find_in_set('{UNCASTABLE_VALUE.reason}', old_failures) > 0")
+    checked = label_as_text(repaired, [still_uncastable, *spec.value_rules])
     passes = F.col("dq_status") == "PASS"
     figures = F.array(F.count_if(passes), F.count_if(F.col("dq_failures") != F.col("old_failures")))
-    outcome, (recovered, improved) = materialize_with(label_as_text(repaired, spec.rules), figures)
+    outcome, (recovered, improved) = materialize_with(checked, figures)
     if recovered:
         file_names = sorted(path.rpartition("/")[2] for path in held.inputFiles())
         load_id = "replay-" + hashlib.sha256("\n".join(file_names).encode()).hexdigest()

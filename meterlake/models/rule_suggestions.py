@@ -1,8 +1,8 @@
 """Learn candidate quality rules from a loaded table and try them on new files.
 
-Candidates come from each column's exact histogram: filled columns, lists of codes, ranges, columns that bound each
-other, and columns that are null together. A candidate is suggested if next to no loaded row breaks it. Suggestions
-are ordinary rules, which ``QualitySpec.with_rules`` accepts as they are.
+Candidates come from each column's exact histogram: filled columns, signs, lists of codes, ranges, columns that bound
+each other, and columns that are null together. A candidate is suggested if next to no loaded row breaks it.
+Suggestions are ordinary rules over the table's own columns, which ``operators.quality.label`` accepts as they are.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -99,7 +99,11 @@ def _summarise_columns(rows: DataFrame) -> tuple[dict[str, Row], int]:
     )
     quantiles = {"low": RANGE_TAIL, "median": Fraction(1, 2), "high": 1 - RANGE_TAIL}
     ranges = exact_quantiles(values, ["position"], "number", quantiles, magnitude_block("number", 16), weight="copies")
-    filled = values.groupBy("position").agg(F.sum("copies").alias("filled"))
+    filled = values.groupBy("position").agg(
+        F.sum("copies").alias("filled"),
+        F.expr("sum(if(number < 0, copies, 0)) AS negative"),
+        F.expr("sum(if(number <= 0, copies, 0)) AS not_positive"),
+    )
     per_column = filled.join(common, "position", "left").join(ranges, "position", "left").collect()
     summaries = {rows.columns[summary.position]: summary for summary in sorted(per_column)}
     return summaries, (cells or 0) // len(rows.columns)
@@ -108,16 +112,20 @@ def _summarise_columns(rows: DataFrame) -> tuple[dict[str, Row], int]:
 def _value_candidates(summaries: Mapping[str, Row], row_count: int, tolerance: float) -> Iterator[Rule]:
     measures = {}
     for name, summary in summaries.items():
+        is_numeric = summary.median is not None
+        if is_numeric and summary.not_positive <= tolerance * row_count:
+            yield Rule(f"{name}_not_positive", f"{quoted_name(name)} <= 0")
+        elif is_numeric and summary.negative <= tolerance * row_count:
+            yield Rule(f"{name}_negative", f"{quoted_name(name)} < 0")
+
         codes = [value for value in summary.common or () if value.copies >= NOISE_SHARE * summary.filled]
         if sum(code.copies for code in codes) >= (1 - tolerance) * summary.filled:
-            listed = ", ".join(f"{code.number!r}D" if code.text is None else quoted_text(code.text) for code in codes)
-            yield Rule(f"unknown_{name}", f"{quoted_name(name)} NOT IN ({listed})")
-        elif summary.median is not None:
+            yield _known_codes(name, codes)
+        elif is_numeric:
             measures[name] = summary
-            margin = RANGE_MARGIN * (summary.high - summary.low)
-            low = max(summary.low - margin, 0.0) if summary.low >= 0 else summary.low - margin
-            yield Rule(f"{name}_out_of_range", f"{quoted_name(name)} NOT BETWEEN {low:.12g} AND {summary.high + margin:.12g}")
+            yield _usual_range(name, summary.low, summary.high)
 
+    # A bound between two columns is only news where their ranges overlap.
     for smaller, larger in permutations(measures, 2):
         if measures[smaller].median < measures[larger].median < measures[smaller].high:
             yield _bound(smaller, larger)
@@ -127,8 +135,23 @@ def _value_candidates(summaries: Mapping[str, Row], row_count: int, tolerance: f
     for first, second in combinations([name for name in nulls if nulls[name] > tolerance * row_count], 2):
         if second not in paired and abs(nulls[first] - nulls[second]) <= NOISE_SHARE * row_count:
             paired.add(second)
-            yield Rule(f"{second}_null_unlike_{first}", f"isnull({quoted_name(first)}) != isnull({quoted_name(second)})")
+            yield _null_together(first, second)
+
+
+def _known_codes(name: str, codes: Sequence[Row]) -> Rule:
+    listed = (repr(code.number).removesuffix(".0") if code.text is None else quoted_text(code.text) for code in codes)
+    return Rule(f"unknown_{name}", f"{quoted_name(name)} NOT IN ({', '.join(listed)})")
+
+
+def _usual_range(name: str, low: float, high: float) -> Rule:
+    margin = RANGE_MARGIN * (high - low)
+    lowest = max(low - margin, 0) if low >= 0 else low - margin
+    return Rule(f"{name}_out_of_range", f"{quoted_name(name)} NOT BETWEEN {lowest:.12g} AND {high + margin:.12g}")
 
 
 def _bound(smaller: str, larger: str) -> Rule:
     return Rule(f"{smaller}_exceeds_{larger}", f"{quoted_name(smaller)} > {quoted_name(larger)}")
+
+
+def _null_together(first: str, second: str) -> Rule:
+    return Rule(f"{second}_null_unlike_{first}", f"isnull({quoted_name(first)}) != isnull({quoted_name(second)})")

@@ -127,6 +127,11 @@ class QualitySpec:
         """The raw columns that the fields are taken from."""
         return list(dict.fromkeys(field.source for field in self.fields))
 
+    @property
+    def value_rules(self) -> tuple[Rule, ...]:
+        """The rules that need only the conformed columns, and can therefore be checked again on stored rows."""
+        return tuple(rule for rule in self.rules if rule != UNCASTABLE_VALUE)
+
     def with_rules(self, *added: Rule) -> "QualitySpec":
         """The same spec with more rules after its own."""
         return replace(self, rules=(*self.rules, *added))

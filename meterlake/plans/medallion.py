@@ -7,11 +7,11 @@ from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.bronze import load_bronze
 from meterlake.lakehouse.gold import dashboard_series
 from meterlake.lakehouse.silver import SilverLoad
-from meterlake.lakehouse.tasks import run_task
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.schemas import unite_labelled
 from meterlake.sources.dataset import JULY, JUNE, MAY, deliveries
 from meterlake.sources.literals import literal_table
+from meterlake.tasks import run_task
 from meterlake.trips import MONTH, pickup_month, pickup_span
 
 

@@ -12,10 +12,10 @@ from fnmatch import fnmatchcase
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
 from meterlake.operators.schemas import SchemaMismatch, colliding_names, normalize_names, unite
-from meterlake.session import concurrently, session_settings
+from meterlake.session import concurrently
 from meterlake.sources.storage import Storage
 
 SUFFIX = ".parquet"
@@ -79,20 +79,11 @@ class LandingFolder:
 def open_files(spark: SparkSession, paths_by_name: dict[str, list[str]]) -> list[LandingFile]:
     """Read the footers of several deliveries side by side."""
 
-    def footer(paths: list[str]) -> StructType | None:
-        try:
-            return spark.read.parquet(paths[0]).schema
-        except AnalysisException as error:
-            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-                raise
-            return None
+    def open_file(name: str) -> LandingFile:
+        paths = tuple(paths_by_name[name])
+        return LandingFile(spark, name, paths, _published_schema(spark, paths[0]))
 
-    files = []
-    for (name, paths), schema in zip(paths_by_name.items(), concurrently(spark, footer, paths_by_name.values())):
-        if schema is None:
-            schema = _footer_with_repeated_names(spark, paths[0])
-        files.append(LandingFile(spark, name, tuple(paths), schema))
-    return files
+    return concurrently(spark, open_file, paths_by_name)
 
 
 def unite_files(files: Sequence[LandingFile], with_source: bool = False, allow_missing: bool = False) -> DataFrame:
@@ -117,7 +108,11 @@ def _scan(files: Sequence[LandingFile]) -> DataFrame:
     return normalize_names(first.spark.read.schema(first.schema).parquet(*paths))
 
 
-def _footer_with_repeated_names(spark: SparkSession, path: str) -> StructType:
-    """Spark refuses names that differ only in case, unless it is told that case matters."""
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+def _published_schema(spark: SparkSession, path: str) -> StructType:
+    """Spark cannot read a file with a repeated name. Its names, without types, are still needed to refuse it."""
+    try:
         return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        return StructType([StructField(name, NullType()) for name in Storage(spark).parquet_column_names(path)])

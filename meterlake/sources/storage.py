@@ -22,7 +22,8 @@ class Storage:
     """File operations with the Hadoop configuration of one session."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -87,6 +88,14 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
+    def parquet_column_names(self, path: str) -> list[str]:
+        """The names in the footer of a Parquet file, or of a folder's first part, even if Spark would refuse them."""
+        file_system, target = self._resolve(path)
+        if file_system.getFileStatus(target).isDirectory():
+            target = self._hadoop_path(f"{path}/{self.data_files(path)[0]}")
+        footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._configuration, target)
+        return [column.getName() for column in footer.getFileMetaData().getSchema().getFields()]
+
     def new_folder(self, parent: str, prefix: str = "") -> "OwnFolder":
         """Reserve a folder below ``parent`` that no other run uses."""
         return OwnFolder(self, parent, prefix)

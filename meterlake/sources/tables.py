@@ -14,8 +14,9 @@ from functools import cached_property
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterlake.functions.quoting import quoted_name
@@ -67,9 +68,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now, with the columns in the order in which they were written."""
-        if (schema := self.schema()) is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted_name, schema.names))
+        return self._scan(self.spark.read)
+
+    def read_stream(self, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
+        """The rows of a table that is only ever appended to, as a stream."""
+        return self._scan(self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """:meth:`read`, or no rows of ``schema`` if the table does not exist."""
@@ -166,6 +169,11 @@ class Table:
         folders = (entry.path for entry in self._storage.entries(self._staging))
         return [Table(self.spark, f, self.partition_by) for f in folders if self._storage.exists(f"{f}/{_READY}")]
 
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if (schema := self.schema()) is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return reader.schema(schema).parquet(self.path).selectExpr(*map(quoted_name, schema.names))
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer

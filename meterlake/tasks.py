@@ -4,9 +4,11 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from meterlake.audits.selftest import require_sound_rules
 from meterlake.lakehouse import bronze, extract, gold, maintenance, silver, unique_trips
 from meterlake.lakehouse.layout import Lakehouse
 from meterlake.sources.landing import LandingFile
+from meterlake.streaming.ingest import start_bronze_stream, start_silver_stream
 from meterlake.trips import ROUTE
 
 
@@ -34,6 +36,17 @@ def _gold(lake: Lakehouse, year: int, month: int) -> None:
     gold.publish_views(lake, year, month)
 
 
+def _check_rules(lake: Lakehouse) -> None:
+    """Fail if the rules misjudge a known case at any pickup time in bronze."""
+    require_sound_rules(lake.bronze.read(), lake.spec)
+
+
+def _stream(lake: Lakehouse) -> None:
+    """Stream the files that landed since the last such run into bronze, and on into silver and quarantine."""
+    start_bronze_stream(lake).awaitTermination()
+    start_silver_stream(lake.bronze.read_stream(), lake).awaitTermination()
+
+
 def _append(lake: Lakehouse, year: int, month: int) -> silver.SplitCounts:
     """Add one newly landed file to silver and quarantine."""
     file = _landed(lake, year, month)
@@ -80,6 +93,8 @@ TASKS: dict[str, Callable[..., Any]] = {
     "Bronze": _bronze,
     "Silver": _silver,
     "Gold": _gold,
+    "CheckRules": _check_rules,
+    "Stream": _stream,
     "Append": _append,
     "Replace": _replace,
     "Deduplicate": _deduplicate,

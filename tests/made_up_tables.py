@@ -108,7 +108,8 @@ def write_empty_folder(folder: Path) -> str:
 def _write_folder(folder: Path, raw: list, monthly: list[list], green: list, history: list, lines: list) -> str:
     write_parquet(folder / "raw_trips.parquet", raw)
     may, june, july, green = (pa.Table.from_pylist(rows, RAW_SCHEMA) for rows in (*monthly, green))
-    green = green.drop_columns("airport_fee").append_column("ehail_fee", pa.nulls(len(green), pa.float64()))
+    unknown = pa.nulls(len(green), pa.float64())
+    green = green.drop_columns("airport_fee").append_column("ehail_fee", unknown).append_column("trip_type", unknown)
     published = {
         "yellow_tripdata_2023_05": _drifted(may, {"airport_fee": "Airport_fee"}, vendorid="int32", passenger_count="int64"),
         "yellow_tripdata_2023_06": _drifted(june.select(RAW_SCHEMA.names[::-1]), {}),

@@ -1,8 +1,10 @@
 """Build small trip tables, and compare Spark results with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlake.sql_definitions import over_trip_views
 
@@ -60,6 +63,7 @@ def local_session(folder: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -90,12 +94,17 @@ def write_parquet(path: Path | str, rows: Iterable[Mapping], schema: pa.Schema =
 
 def raw_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Raw trips as a DataFrame."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), RAW_SCHEMA))
+    return _from_arrow(spark, pa.Table.from_pylist(list(rows), RAW_SCHEMA))
+
+
+def as_green(raw: DataFrame) -> DataFrame:
+    """Raw trips with their times named as in the second fleet's files."""
+    return raw.toDF(*(name.replace("tpep", "lpep") for name in raw.columns))
 
 
 def frame(spark: SparkSession, **columns: list) -> DataFrame:
     """A DataFrame from lists of values, with the types that Arrow infers."""
-    return spark.createDataFrame(pa.table(columns))
+    return _from_arrow(spark, pa.table(columns))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -104,6 +113,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a folder with their modification times, to tell whether a job touched them."""
     found = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
@@ -141,6 +157,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
