@@ -9,7 +9,7 @@ from meterlake.functions.numbers import exact_product
 from meterlake.operators.ordered import top_per_group
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.sources.dataset import raw_trips
-from meterlake.sources.scratch import materialize_with
+from meterlake.sources.scratch import materialize, materialize_with
 from meterlake.trips import MONTH, YELLOW, pickup_month
 
 SEGMENT_COLUMNS = ("vendorid", "payment_type", "store_and_fwd_flag")
@@ -32,7 +32,7 @@ def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random failing rows for every combination of reasons, to be looked at by hand."""
-    return sample_per_reason(YELLOW.failing(raw_trips(spark, data_dir)))
+    return sample_per_reason(materialize(YELLOW.failing(raw_trips(spark, data_dir))))
 
 
 def vendor_scorecard(raw: DataFrame, spec: QualitySpec) -> DataFrame:

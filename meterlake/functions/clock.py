@@ -34,7 +34,12 @@ def epoch_seconds(column: str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """A time in microseconds since 1970."""
-    return F.expr(f"CAST(CAST({column} - {_EPOCH} AS DECIMAL(20, 6)) * {MICROS_PER_SECOND} AS BIGINT)")
+    return F.expr(f"({column} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock time that lies ``micros`` after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

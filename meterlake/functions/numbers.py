@@ -45,6 +45,11 @@ def exact_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(18, 0)") * right.cast("decimal(18, 0)")
 
 
+def floor_div(column: str, divisor: int) -> Column:
+    """Whole-number division that rounds down, also below zero, and is exact where a double would not be."""
+    return F.expr(f"({column} - pmod({column}, {divisor})) div {divisor}")
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -5,6 +5,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import materialize, materialize_with
 
 STEPS_PER_CHECK = 8
@@ -33,18 +34,22 @@ def _both_ways(pointers: DataFrame) -> DataFrame:
     return pointers.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
 
 
+def _smallest_neighbours(pointers: DataFrame) -> Lookup:
+    """A whole component ends up around one node, so whatever is joined to the edges must cope with that hot key."""
+    return Lookup.of(pointers.groupBy("node").agg(F.min("other").alias("smallest")))
+
+
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the smallest node in its neighbourhood."""
-    smallest = pointers.groupBy(F.col("node").alias("other")).agg(F.min(pointers["other"]).alias("smallest"))
-    moved = pointers.join(smallest, "other", "left")
-    return moved.select("node", F.coalesce("smallest", "other").alias("other")).distinct()
+    moved = _smallest_neighbours(pointers).select(other="node", smallest="smallest").join_to(pointers, ["other"])
+    return moved.select("node", F.coalesce("smallest", "other").alias("other"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = pointers.groupBy("node").agg(F.min("other").alias("smallest"))
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return pointers.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
+    joined = _smallest_neighbours(pointers).join_to(pointers, ["node"], "inner")
+    return joined.select(moved.alias("node"), F.col("smallest").alias("other")).distinct()
 
 
 def _is_star_forest(pointers: DataFrame) -> bool:

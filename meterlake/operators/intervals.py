@@ -1,39 +1,62 @@
 """How many intervals overlap, found by sweeping over their ends instead of joining them to each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, from_epoch_micros
+from meterlake.functions.numbers import floor_div
+
+_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+_STRETCH = 5 * MICROS_PER_SECOND
+
 
 def daily_peak_overlap(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """Per wall-clock ``day``: the ``peak`` number of open intervals, the first ``peak_time``, and all that are ``active``.
+    """Per wall-clock ``day``: the ``peak`` of open intervals, its first ``peak_time``, and all that are ``active``.
 
-    Intervals include their start and exclude their end. They are cut at midnight, so days are independent. Within a
-    day each minute is swept on its own, and only the day's 1440 summaries meet in one task.
+    Intervals include their start and exclude their end. They are cut at midnight, so days are independent. Equal
+    instants are folded before the shuffle, every five seconds are swept on their own, and only a day's summaries of
+    these stretches meet in one task. The clock thus bounds every sort, however many intervals there are.
     """
-    day = F.explode(F.expr(f"sequence(date({start}), date({end} - INTERVAL 1 MICROSECOND))")).alias("day")
-    opens = f"struct(greatest({start}, CAST(day AS TIMESTAMP_NTZ)) AS instant, 1 AS change)"
-    closes = f"struct({end} AS instant, -1 AS change)"
     instants = (
-        rows.where(F.col(start) < F.col(end))
-        .select(start, end, day)
-        .select("day", F.expr(f"inline(array({opens}, {closes}))"))
-        .where(F.to_date("instant") == F.col("day"))
-        .groupBy("day", "instant")
+        _ends_within_days(rows.where(F.col(start) < F.col(end)), start, end)
+        .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
-        .withColumn("minute", F.hour("instant") * 60 + F.minute("instant"))
+        .withColumn("stretch", floor_div("instant", _STRETCH))
     )
 
     # Levels are negated so that the smallest struct is the highest level at its earliest instant.
-    level = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("instant"))
-    minutes = (
+    level = F.sum("change").over(_so_far("stretch", "instant"))
+    stretches = (
         instants.withColumn("top", F.struct((-level).alias("depth"), "instant"))
-        .groupBy("day", "minute")
+        .groupBy("stretch")
         .agg(F.min("top").alias("top"), F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+        .withColumn("day", F.date_from_unix_date(floor_div("stretch", _DAY // _STRETCH).cast("int")))
     )
-    level_before = F.sum("change").over(Window.partitionBy("day").orderBy("minute")) - F.col("change")
+    level_before = F.sum("change").over(_so_far("day", "stretch")) - F.col("change")
     return (
-        minutes.withColumn("top", F.struct((F.col("top.depth") - level_before).alias("depth"), "top.instant"))
+        stretches.withColumn("top", F.struct((F.col("top.depth") - level_before).alias("depth"), "top.instant"))
         .groupBy("day")
-        .agg(F.min("top").alias("top"), F.sum("opened").alias("active"))
-        .select("day", (-F.col("top.depth")).alias("peak"), F.col("top.instant").alias("peak_time"), "active")
+        .agg(
+            (-F.min("top").depth).alias("peak"),
+            from_epoch_micros(F.min("top").instant).alias("peak_time"),
+            F.sum("opened").alias("active"),
+        )
+    )
+
+
+def _ends_within_days(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """An interval opens at its start and again at each midnight inside it. It need not close at a midnight."""
+    return (
+        rows.select(epoch_micros(start).alias("opens"), (epoch_micros(end) - 1).alias("last"))
+        .select("*", floor_div("opens", _DAY).alias("first_day"), floor_div("last", _DAY).alias("last_day"))
+        .selectExpr("*", "explode(sequence(first_day, last_day + 1)) AS day")
+        .where(f"day <= last_day OR last + 1 < day * {_DAY}")
+        .selectExpr(
+            f"if(day <= last_day, greatest(opens, day * {_DAY}), last + 1) AS instant",
+            "if(day <= last_day, 1, -1) AS change",
+        )
     )
+
+
+def _so_far(group: str, order: str) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

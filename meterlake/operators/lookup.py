@@ -1,7 +1,7 @@
 """Join a large table to a usually small one: broadcast if its measured size allows, salted if it does not."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,52 +11,62 @@ from meterlake.functions.quoting import quoted_name
 from meterlake.sources.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 32 << 20
-SALTS = 128
+
+# A table beyond the broadcast limit is copied as often as fits into the budget, within these bounds.
+COPY_BUDGET_BYTES = 16 << 30
+MIN_COPIES, MAX_COPIES = 2, 128
 
 _SLOT_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of flat columns that has been measured, ready to be joined to any number of large tables."""
+    """A stored table that has been measured, ready to be joined to any number of large tables."""
 
     rows: DataFrame
-    fits_broadcast: bool
+    size_bytes: int
+    limit_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> "Lookup":
         """Store ``rows`` and take their uncompressed size in the same job."""
-        stored, size = materialize_with(rows, F.sum(_row_bytes(rows.schema)))
-        return cls(stored, (size or 0) <= limit_bytes)
+        stored, size = materialize_with(rows, F.expr(f"sum({_bytes_sql(rows.schema)})"))
+        return cls(stored, size or 0, limit_bytes)
 
     def where(self, condition: Column) -> "Lookup":
         """Some of the rows."""
-        return Lookup(self.rows.where(condition), self.fits_broadcast)
+        return replace(self, rows=self.rows.where(condition))
 
     def select(self, **old_names: str) -> "Lookup":
         """Some of the columns under new names, given as ``new="old"``."""
-        return Lookup(self.rows.select(*(F.col(old).alias(new) for new, old in old_names.items())), self.fits_broadcast)
+        return replace(self, rows=self.rows.select(*(F.col(old).alias(new) for new, old in old_names.items())))
 
     def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``facts`` to this table on equal, non-null keys.
 
-        Beyond the broadcast limit, each input partition of ``facts`` joins one of ``SALTS`` copies of this table, so
-        a hot key is spread over that many tasks. A retried task picks the same copy again.
+        Beyond the broadcast limit, each input partition of ``facts`` joins one of several copies of this table, which
+        spreads a hot key over that many tasks; a retried task picks the same copy again. Both sides then come straight
+        from a shuffle, which is what adaptive execution needs to split any partition that is still too large.
         """
         if how not in ("left", "inner"):
             raise ValueError(f"a lookup joins 'left' or 'inner', not {how!r}")
-        if self.fits_broadcast:
+        if self.size_bytes <= self.limit_bytes:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = min(max(COPY_BUDGET_BYTES // self.size_bytes, MIN_COPIES), MAX_COPIES)
+        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def _bytes_sql(schema: T.StructType, prefix: str = "") -> str:
     sizes = [f"{_SLOT_BYTES * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(f"coalesce(octet_length({quoted_name(field.name)}), 0)")
-    return F.expr(" + ".join(sizes))
+        column = prefix + quoted_name(field.name)
+        match field.dataType:
+            case T.StructType():
+                sizes.append(_bytes_sql(field.dataType, f"{column}."))
+            case T.StringType() | T.BinaryType():
+                sizes.append(f"coalesce(octet_length({column}), 0)")
+            case T.ArrayType() | T.MapType():
+                raise TypeError(f"cannot measure the collection {field.name}")
+    return " + ".join(sizes)

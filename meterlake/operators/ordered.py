@@ -73,16 +73,20 @@ def exact_quantiles(
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str], block: Column) -> DataFrame:
-    """Add the struct ``previous``: ``order`` and ``carry`` of the group's preceding row, null for its first row."""
-    this_row = F.struct(order, *carry)
-    blocked = _in_blocks(rows, keys, block)
-    handed_on = (
-        blocked.groupBy("_block")
-        .agg(F.max_by(this_row, order).alias("_last"))
-        .select("_block", F.lag("_last").over(Window.partitionBy("_block.key").orderBy("_block.number")).alias("_last"))
+    """Add the struct ``previous``: ``order`` and ``carry`` of the group's preceding row, null for its first row.
+
+    The first row of a block finds it in a second window, which sees only the two ends of every block.
+    """
+    previous = F.lag(F.struct(order, *carry))
+    in_block = Window.partitionBy(*keys, block).orderBy(order)
+    linked = rows.withColumns({"previous": previous.over(in_block), "_last": F.lead(order).over(in_block).isNull()})
+    first_rows = (
+        linked.withColumn("_first", F.col("previous").isNull())
+        .where("_first OR _last")
+        .withColumn("previous", previous.over(Window.partitionBy(*keys).orderBy(order)))
+        .where("_first")
     )
-    in_block = F.lag(this_row).over(Window.partitionBy("_block").orderBy(order))
-    return blocked.join(handed_on, "_block").withColumn("previous", F.coalesce(in_block, "_last")).drop("_block", "_last")
+    return linked.where(F.col("previous").isNotNull()).unionByName(first_rows.drop("_first")).drop("_last")
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, longer_than: int) -> DataFrame:

@@ -1,29 +1,35 @@
 """Group records whose two times both lie within a tolerance of each other, following chains of such links.
 
 A record is a point (x, y) of start and end in microseconds. Listing all linked pairs would be quadratic wherever
-records are dense, so the work is done in steps that are each linear:
-
-1. Exact repeats are counted and become one point.
-2. Points are sorted within one-hour tiles. Neighbours in that order that are linked form a *run*, and points that can
-   have no link at all are let go.
-3. Runs are laid on a grid whose cells are as wide as the tolerance. A sweep over each pair of touching cells finds a
-   link between them if there is one.
-4. Connected components join the linked runs.
+records are dense. Instead, points are laid on a grid whose cells are as wide as the tolerance, so that the points of
+one cell are all linked, and can only be linked to those of the eight cells around it.
+
+1. Each cell is reduced to one row before the shuffle, however many records crowd into it.
+2. Cells are sorted within tiles of bounded size. Linked neighbours in that order become one group, and single records
+   with nothing near them are let go. In ordinary data that leaves next to nothing for the later steps.
+3. Groups are merged where the extremes of two touching cells prove a link.
+4. The extremes cannot always decide for cells that touch at a corner. Only then are their points looked at again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_micros
+from meterlake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from meterlake.functions.numbers import floor_div
 from meterlake.operators.graphs import connected_components
-from meterlake.sources.scratch import materialize
+from meterlake.operators.lookup import Lookup
+from meterlake.sources.scratch import materialize, materialize_with
 
-_TILE_MICROS = SECONDS_PER_HOUR * MICROS_PER_SECOND
+# Two offsets within a cell are packed into one 64-bit integer, which limits the width of a cell.
+MAX_TOLERANCE_SECONDS = 3_000
 
-# A cell itself and four of its eight neighbours; the other four see the pair from their side.
-_DIRECTIONS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+# The side of a tile. No task has to sort more than its square, about 260,000 cells, for one key.
+_TILE_CELLS = 512
+
+# Four of a cell's eight neighbours; the other four see the pair from their side.
+_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, tolerance_seconds: float) -> DataFrame:
@@ -31,78 +37,141 @@ def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, t
 
     The row has the ``start`` and ``end`` of the group's earliest member, ``last_start`` and ``record_count``.
     """
-    if (tolerance := round(tolerance_seconds * MICROS_PER_SECOND)) < 1:
-        raise ValueError("the tolerance must be at least a microsecond")
+    width = round(tolerance_seconds * MICROS_PER_SECOND)
+    if width < 1 or tolerance_seconds > MAX_TOLERANCE_SECONDS:
+        raise ValueError(f"the tolerance must lie between a microsecond and {MAX_TOLERANCE_SECONDS} seconds")
     points = (
         rows.dropna(subset=[start, end])
-        .groupBy(*keys, start, end)
-        .agg(F.count("*").alias("records"))
-        .withColumns({"x": epoch_micros(start), "y": epoch_micros(end)})
-    )
-    candidates = materialize(_in_runs(points, keys, start, end, tolerance))
-    components = connected_components(_links_between_runs(candidates, keys, tolerance))
-    runs = candidates.groupBy(F.col("run").alias("node")).agg(
-        F.max(start).alias("last_start"), F.sum("records").alias("records")
+        .select(*keys, epoch_micros(start).alias("x"), epoch_micros(end).alias("y"))
+        .withColumns({"cell_x": floor_div("x", width), "cell_y": floor_div("y", width)})
     )
+    cells = materialize(_grouped_within_tiles(_cells(points, keys, width), keys, width))
+    pairs, (proven, doubtful) = _pairs_across_groups(cells, width)
+    if proven:
+        cells = _merged(cells, pairs.where("proven"))
+        if doubtful:
+            pairs, (_, doubtful) = _pairs_across_groups(cells, width)
+    if doubtful:
+        cells = _merged(cells, _linked_at_corners(pairs, points.withColumn("place", _place(keys)), width))
     return (
-        runs.join(components, "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("earliest"))
-        .agg(F.max("last_start").alias("last_start"), F.sum("records").alias("record_count"))
+        cells.groupBy("group")
+        .agg(
+            F.min(F.struct("extremes.first_x", "extremes.first_y")).alias("earliest"),
+            F.max("extremes.last_x").alias("last_x"),
+            F.sum("records").alias("record_count"),
+        )
         .where(F.col("record_count") > 1)
-        .select("earliest.*", "last_start", "record_count")
+        .select(
+            "group.key.*",
+            from_epoch_micros(F.col("earliest.first_x")).alias(start),
+            from_epoch_micros(F.col("earliest.first_y")).alias(end),
+            from_epoch_micros(F.col("last_x")).alias("last_start"),
+            "record_count",
+        )
     )
 
 
-def _cell(coordinate: str, width: int) -> Column:
-    return F.expr(f"({coordinate} - pmod({coordinate}, {width})) div {width}")
+def _place(keys: Sequence[str]) -> Column:
+    """The address of a cell. Structs match on null fields, so it can serve as a join key."""
+    return F.struct(F.struct(*keys).alias("key"), "cell_x", "cell_y")
 
 
-def _in_runs(points: DataFrame, keys: Sequence[str], start: str, end: str, tolerance: int) -> DataFrame:
-    """Name each point's ``run`` after its earliest member, and drop the single records that nothing can link to."""
-    tile = Window.partitionBy(*keys, "tile_x", "tile_y").orderBy("x", "y")
-    close_behind = F.col("x") - F.lag("x").over(tile) <= tolerance
-    close_ahead = F.lead("x").over(tile) - F.col("x") <= tolerance
-    linked = close_behind & (F.abs(F.col("y") - F.lag("y").over(tile)) <= tolerance)
-    near_border = " OR ".join(f"pmod({axis} + {tolerance}, {_TILE_MICROS}) < {2 * tolerance}" for axis in "xy")
-    run_start = F.when(~F.col("linked").eqNullSafe(True), F.struct(*keys, start, end))
+def _cells(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Each cell's number of ``records`` and its ``extremes``: its first and last point, and its range of y."""
+    packed = F.expr(f"pmod(x, {width}) * {width} + pmod(y, {width})")
+    left, bottom = f"cell_x * {width}", f"cell_y * {width}"
+    extremes = f"""struct(
+        cell_x, cell_y, low_y, high_y,
+        {left} + first div {width} AS first_x, {bottom} + first % {width} AS first_y,
+        {left} + last div {width} AS last_x, {bottom} + last % {width} AS last_y)"""
     return (
-        points.withColumns({"tile_x": _cell("x", _TILE_MICROS), "tile_y": _cell("y", _TILE_MICROS)})
-        .withColumns({"linked": linked, "crowded": close_behind | close_ahead})
-        .where(f"records > 1 OR crowded OR {near_border}")
-        .select(*keys, start, "x", "y", "records", F.last(run_start, ignorenulls=True).over(tile).alias("run"))
+        points.groupBy(*keys, "cell_x", "cell_y")
+        .agg(
+            F.count("*").alias("records"),
+            F.min(packed).alias("first"),
+            F.max(packed).alias("last"),
+            F.min("y").alias("low_y"),
+            F.max("y").alias("high_y"),
+        )
+        .transform(_without_loners, keys)
+        .withColumn("extremes", F.expr(extremes))
     )
 
 
-def _links_between_runs(candidates: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
-    """Enough edges ``(a, b)`` between runs to connect all that are linked.
+def _tile_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "tile_x", "tile_y").orderBy("cell_x", "cell_y")
 
-    Points in one cell are all linked. Take the offsets of points within their cells, each multiplied by the step from
-    a near cell to a far one: a near and a far point are linked exactly if neither offset of the far point is greater.
-    Sweeping along the first offset with the lowest second offset so far therefore finds a link if one exists.
-    """
-    roles = ", ".join(
-        f"struct({dx} AS dx, {dy} AS dy, {far} AS far)" for dx, dy in _DIRECTIONS for far in (0, 1)
+
+def _without_loners(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the cells of one record that no other cell can touch."""
+    column, tile = F.col("cell_x"), _tile_order(keys)
+    crowded = (column - F.lag(column).over(tile) <= 1) | (F.lead(column).over(tile) - column <= 1)
+    on_border = " OR ".join(f"pmod({axis} + 1, {_TILE_CELLS}) < 2" for axis in ("cell_x", "cell_y"))
+    return (
+        cells.withColumns({"tile_x": floor_div("cell_x", _TILE_CELLS), "tile_y": floor_div("cell_y", _TILE_CELLS)})
+        .withColumn("crowded", crowded)
+        .where(f"records > 1 OR crowded OR {on_border}")
     )
-    cell_pair = [*keys, "near_x", "near_y", "dx", "dy"]
-    height = F.expr(f"dy * pmod(y, {tolerance})")
-    stops = (
-        candidates.selectExpr("*", f"inline(array({roles}))")
-        .withColumns(
-            {
-                "near_x": _cell("x", tolerance) - F.expr("far * dx"),
-                "near_y": _cell("y", tolerance) - F.expr("far * dy"),
-                "offset": F.expr(f"dx * pmod(x, {tolerance})"),
-            }
-        )
-        .groupBy(*cell_pair, "offset", "run")
-        .agg(
-            F.max(F.when(F.col("far") == 0, height)).alias("highest_near"),
-            F.min(F.when(F.col("far") == 1, height)).alias("lowest_far"),
-        )
+
+
+def _grouped_within_tiles(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Give each cell a ``group``: the ``place`` of the first cell in its unbroken run of linked cells."""
+    tile = _tile_order(keys)
+    continues = _surely_linked(F.col("before"), F.col("extremes"), width).eqNullSafe(True)
+    group = F.last(F.when(~continues, F.col("place")), ignorenulls=True).over(tile)
+    placed = cells.withColumns({"place": _place(keys), "before": F.lag("extremes").over(tile)})
+    return placed.select("place", "extremes", "records", group.alias("group"))
+
+
+def _within_reach(near: Column, far: Column, width: int) -> Column:
+    """Whether the boxes around two cells' points are close enough for a link. ``far`` is not left of ``near``."""
+    return F.greatest(far.first_x - near.last_x, far.low_y - near.high_y, near.low_y - far.high_y) <= width
+
+
+def _surely_linked(near: Column, far: Column, width: int) -> Column:
+    """For cells of one row or column, reach is a link. Otherwise the two points closest in x may prove one."""
+    in_line = (near.cell_x == far.cell_x) | (near.cell_y == far.cell_y)
+    return _within_reach(near, far, width) & (in_line | (F.abs(far.first_y - near.last_y) <= width))
+
+
+def _pairs_across_groups(cells: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+    """The touching cells within reach whose groups ``a`` and ``b`` differ, and how many are ``proven`` and not."""
+    neighbours = ", ".join(
+        f"struct(place.key, place.cell_x + {dx} AS cell_x, place.cell_y + {dy} AS cell_y)" for dx, dy in _STEPS
     )
-    far_point = F.when(F.col("lowest_far").isNotNull(), F.struct("lowest_far", "run"))
+    near = cells.selectExpr("group AS a", "place AS near", "extremes AS of_near", f"explode(array({neighbours})) AS far")
+    far = cells.selectExpr("group AS b", "place AS far", "extremes AS of_far")
+    pairs = (
+        near.join(far, "far")
+        .where((F.col("a") != F.col("b")) & _within_reach(F.col("of_near"), F.col("of_far"), width))
+        .select("a", "b", "near", "far", _surely_linked(F.col("of_near"), F.col("of_far"), width).alias("proven"))
+    )
+    return materialize_with(pairs, F.expr("array(count_if(proven), count_if(NOT proven))"))
+
+
+def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the same group to all cells whose groups are connected by ``links``."""
+    merges = Lookup.of(connected_components(links.select("a", "b")).withColumnRenamed("node", "group"))
+    return merges.join_to(cells, ["group"]).withColumn("group", F.coalesce("component", "group")).drop("component")
+
+
+def _linked_at_corners(pairs: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """Those of the diagonal ``pairs`` of cells in which two points are linked.
+
+    Move the far cell onto the near one, and mirror y if it lay below. Two points are then linked exactly if neither
+    coordinate of the far one is greater, so a sweep along x need only remember the lowest far point so far. It has at
+    most one stop for each microsecond of the tolerance.
+    """
+    pair = ["a", "b", "near", "far"]
+    sides = Lookup.of(pairs.selectExpr(*pair, "posexplode(array(near, far)) AS (is_far, place)"))
+    height = F.expr(f"(far.cell_y - near.cell_y) * y - is_far * {width}")
     return (
-        stops.withColumn("partner", F.min(far_point).over(Window.partitionBy(*cell_pair).orderBy("offset")))
-        .where(F.col("partner.lowest_far") <= F.col("highest_near"))
-        .select(F.col("run").alias("a"), F.col("partner.run").alias("b"))
+        sides.join_to(points, ["place"], "inner")
+        .groupBy(*pair, F.expr(f"x - is_far * {width} AS stop"))
+        .agg(
+            F.max(F.when(F.col("is_far") == 0, height)).alias("highest_near"),
+            F.min(F.when(F.col("is_far") == 1, height)).alias("lowest_far"),
+        )
+        .withColumn("lowest_far", F.min("lowest_far").over(Window.partitionBy("near", "far").orderBy("stop")))
+        .where(F.col("lowest_far") <= F.col("highest_near"))
     )

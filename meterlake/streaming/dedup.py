@@ -13,11 +13,13 @@ from meterlake.trips import ROUTE, TRIP_KEY, YELLOW
 
 RECORD = (*TRIP_KEY, "passenger_count", "total_amount")
 
-# With no limit on lateness, state has one entry per distinct record. It is kept on disk, and only changes are uploaded.
+_STORE = "spark.sql.streaming.stateStore"
+
+# With no limit on lateness, state has an entry per distinct record. It is kept on disk, and only changes are uploaded.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,4 +49,12 @@ def start_deduplication(
         .where("is_new")
         .drop("is_new")
     )
-    return start_stream(new_records, output.append_once, checkpoint, trigger, "update", _STATE_ON_DISK)
+
+    def append(batch: DataFrame, load_id: str) -> None:
+        if output.has_load(load_id):
+            # The rows of this replayed batch are stored, but only computing them again puts them into the state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            output.append_once(batch, load_id)
+
+    return start_stream(new_records, append, checkpoint, trigger, "update", _STATE_ON_DISK)
