@@ -1,10 +1,16 @@
 """Data-quality audits. Each query applies a function of the same module, which takes DataFrames, to a data folder."""
 
 from meterlake.audits.amounts import monthly_amount_drift, zone_amount_clipping, zone_amount_outliers
-from meterlake.audits.billing import fare_component_audit, refund_matching
-from meterlake.audits.commits import latest_commit_rows_written, load_volume_drops
-from meterlake.audits.completeness import bronze_column_profile, vendor_reporting_gaps, zone_reference_check
-from meterlake.audits.deliveries import approx_distinct_trips, landing_schema_drift, reissue_changes, stray_pickup_audit
+from meterlake.audits.billing import fare_component_audit, monthly_net_revenue, refund_matching
+from meterlake.audits.clock_changes import clock_change_audit
+from meterlake.audits.commits import latest_commit_rows_written, load_volume_drops, stale_silver_tables
+from meterlake.audits.completeness import (
+    bronze_column_profile,
+    missing_value_patterns,
+    vendor_reporting_gaps,
+    zone_reference_check,
+)
+from meterlake.audits.deliveries import approx_distinct_trips, landing_schema_drift, stray_pickup_audit
 from meterlake.audits.duplicates import near_duplicate_trip_groups
 from meterlake.audits.failures import (
     daily_quality_alerts,
@@ -12,6 +18,7 @@ from meterlake.audits.failures import (
     quarantine_root_causes,
     vendor_quality_scorecard,
 )
+from meterlake.audits.reissues import late_trip_restatements, reissue_changes, reissue_corrections
 from meterlake.audits.rules import (
     quality_rule_counts,
     rule_impact_on_average,
@@ -23,12 +30,16 @@ from meterlake.audits.selftest import quality_rule_selftest
 __all__ = [
     "approx_distinct_trips",
     "bronze_column_profile",
+    "clock_change_audit",
     "daily_quality_alerts",
     "fare_component_audit",
     "landing_schema_drift",
+    "late_trip_restatements",
     "latest_commit_rows_written",
     "load_volume_drops",
+    "missing_value_patterns",
     "monthly_amount_drift",
+    "monthly_net_revenue",
     "near_duplicate_trip_groups",
     "quality_rule_counts",
     "quality_rule_selftest",
@@ -36,7 +47,9 @@ __all__ = [
     "quarantine_root_causes",
     "refund_matching",
     "reissue_changes",
+    "reissue_corrections",
     "rule_impact_on_average",
+    "stale_silver_tables",
     "stray_pickup_audit",
     "strict_quality_labels",
     "trip_quality_labels",

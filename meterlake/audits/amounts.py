@@ -5,12 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import month_number, month_of, year_of
+from meterlake.functions.clock import month_number
 from meterlake.functions.numbers import cents, is_finite
 from meterlake.operators.clipping import sigma_clip
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordered import exact_quantiles, magnitude_block, running_totals
 from meterlake.sources.dataset import valid_trips
+from meterlake.trips import numbered_month
 
 
 def monthly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,12 @@ def amount_drift(trips: DataFrame) -> DataFrame:
     distance = "max(abs(try_divide(running_now, total_now) - try_divide(running_before, total_before)))"
     return (
         running_totals(steps, ["month"], "total_amount", ["now", "before"], magnitude_block("total_amount"))
-        .groupBy(year_of(F.col("month")).alias("pickup_year"), month_of(F.col("month")).alias("pickup_month"))
-        .agg(F.sum("now").alias("amount_count"), F.sum("before").alias("previous_count"), F.expr(distance).alias("ks_distance"))
+        .groupBy(*numbered_month("month"))
+        .agg(
+            F.sum("now").alias("amount_count"),
+            F.sum("before").alias("previous_count"),
+            F.expr(distance).alias("ks_distance"),
+        )
         .where("amount_count > 0 AND previous_count > 0")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.numbers import cents, is_finite
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.sources.dataset import raw_trips
-from meterlake.trips import ROUTE, TRIP_KEY, YELLOW
+from meterlake.trips import ROUTE, TRIP_KEY, YELLOW, pickup_month
 
 # The items of a bill, which should add up to total_amount.
 BILL_ITEMS = (
@@ -33,36 +33,77 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_refunds(raw_trips(spark, data_dir), YELLOW)
 
 
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as silver books it, less what repeated records and refunds put into it."""
+    return net_revenue(raw_trips(spark, data_dir), YELLOW)
+
+
 def bill_gaps(bronze: DataFrame, items: Sequence[str]) -> DataFrame:
     """Rows and gaps in cents per vendor and ``verdict``. An item that is null or not finite counts as nothing."""
     items_total = sum(F.coalesce(cents(item), F.lit(0)) for item in items)
-    gap = F.col("gap")
-    verdict = (
-        F.when(gap.isNull(), "no_total").when(gap > 0, "total_higher").when(gap < 0, "total_lower").otherwise("balanced")
-    )
+    verdict = """
+        CASE WHEN gap IS NULL THEN 'no_total' WHEN gap > 0 THEN 'total_higher' WHEN gap < 0 THEN 'total_lower'
+             ELSE 'balanced' END
+    """
     return (
         bronze.select("vendorid", (cents("total_amount") - items_total).alias("gap"))
-        .groupBy("vendorid", verdict.alias("verdict"))
-        .agg(F.count("*").alias("row_count"), F.sum(gap).alias("gap_cents"), F.max(F.abs(gap)).alias("largest_gap_cents"))
+        .groupBy("vendorid", F.expr(verdict).alias("verdict"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("gap").alias("gap_cents"),
+            F.max(F.abs("gap")).alias("largest_gap_cents"),
+        )
     )
 
 
-def charges_and_refunds(raw: DataFrame, spec: QualitySpec) -> DataFrame:
-    """Per trip key and positive ``amount``, the ``refund_rows``, the valid ``charge_rows`` and their ``matched_pairs``.
+def match_refunds(raw: DataFrame, spec: QualitySpec) -> DataFrame:
+    """Per trip key and ``refund_amount``, the ``refund_rows``, the valid ``charge_rows`` and their ``matched_pairs``.
 
     Each refund cancels one charge, so the pairs are the smaller of the two counts. Counting both sides in one
     aggregate avoids a join, in which every refund of a much-repeated trip would meet every charge.
     """
-    is_refund = F.col("total_amount") < 0
     return (
-        spec.conform(raw, *ROUTE)
-        .where(is_finite("total_amount") & (is_refund | ~breaks_any(spec.rules)))
-        .groupBy(*TRIP_KEY, F.abs("total_amount").alias("amount"))
-        .agg(F.count_if(is_refund).alias("refund_rows"), F.count_if(~is_refund).alias("charge_rows"))
+        _charges_and_refunds(raw, spec)
+        .groupBy(*TRIP_KEY, F.abs("total_amount").alias("refund_amount"))
+        .agg(F.count_if("is_refund").alias("refund_rows"), F.count_if(~F.col("is_refund")).alias("charge_rows"))
+        .where(F.col("refund_rows") > 0)
         .withColumn("matched_pairs", F.least("refund_rows", "charge_rows"))
     )
 
 
-def match_refunds(raw: DataFrame, spec: QualitySpec) -> DataFrame:
-    """The rows of :func:`charges_and_refunds` that have a refund, whether or not it found a charge."""
-    return charges_and_refunds(raw, spec).where(F.col("refund_rows") > 0).withColumnRenamed("amount", "refund_amount")
+def net_revenue(raw: DataFrame, spec: QualitySpec) -> DataFrame:
+    """Per month, the way in cents from ``booked`` revenue to ``net`` revenue.
+
+    A trip is charged once, at the highest amount among its valid records; the others are ``repeated``. Its largest
+    refund, full or partial, is taken off as ``refunded``, but never more than was charged.
+    """
+    trips = (
+        _charges_and_refunds(raw, spec)
+        .withColumn("cents", cents("total_amount"))
+        .groupBy(*TRIP_KEY)
+        .agg(
+            F.expr("count_if(NOT is_refund) AS records"),
+            F.expr("sum(greatest(cents, 0)) AS booked"),
+            F.expr("max(cents) AS charged"),
+            F.expr("least(greatest(-min(cents), 0), max(cents)) AS refunded"),
+        )
+        .where("records > 0")
+    )
+    return trips.groupBy(*pickup_month()).agg(
+        F.sum("records").alias("record_count"),
+        F.count("*").alias("trip_count"),
+        F.expr("count_if(refunded > 0) AS refunded_trips"),
+        F.sum("booked").alias("booked_cents"),
+        F.expr("sum(booked - charged) AS repeated_cents"),
+        F.sum("refunded").alias("refunded_cents"),
+        F.expr("sum(charged - refunded) AS net_cents"),
+    )
+
+
+def _charges_and_refunds(raw: DataFrame, spec: QualitySpec) -> DataFrame:
+    """The valid trips and the rows with a negative amount, as far as their amounts are finite."""
+    return (
+        spec.conform(raw, *ROUTE)
+        .withColumn("is_refund", F.col("total_amount") < 0)
+        .where(is_finite("total_amount") & (F.col("is_refund") | ~breaks_any(spec.rules)))
+    )

@@ -1,8 +1,9 @@
-"""Audits of table commit histories: what the latest loads wrote, and which overwrites lost most of a table."""
+"""Audits of table commit histories: what the latest loads wrote, which lost most of a table, and which are overdue."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import elapsed_seconds_sql
 from meterlake.operators.ordered import with_previous
 from meterlake.sources.dataset import read_table
 
@@ -19,6 +20,11 @@ def load_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_drops(read_table(spark, data_dir, "table_history"))
 
 
+def stale_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleets whose bronze table was loaded after their silver table was last written, so that answers lag."""
+    return lagging_tables(read_table(spark, data_dir, "table_history"), "taxi_bronze", "taxi_silver")
+
+
 def rows_written() -> Column:
     """A commit's ``numOutputRows`` metric as a number; null unless it is 1 to 18 ASCII digits."""
     text = F.try_element_at("operation_metrics", F.lit("numOutputRows"))
@@ -55,6 +61,28 @@ def volume_drops(history: DataFrame, factor: int = 2) -> DataFrame:
     block = F.expr(f"commit_version div {VERSIONS_PER_BLOCK}")
     return (
         with_previous(writes, ["table_name"], "commit_version", ["rows_written"], block)
-        .selectExpr(*writes.columns, "previous.commit_version AS previous_version", "previous.rows_written AS previous_rows")
+        .withColumn("previous_version", F.col("previous.commit_version"))
+        .withColumn("previous_rows", F.col("previous.rows_written"))
+        .drop("previous")
         .where(F.col("rows_written") * factor < F.col("previous_rows"))
     )
+
+
+def lagging_tables(history: DataFrame, source: str, target: str) -> DataFrame:
+    """The databases in which the table ``source`` has a later write than ``target``, which is derived from it.
+
+    Table names have the form ``DATABASE.TABLE``. ``target_written`` and ``seconds_behind`` are null where the history
+    holds no write of the target at all.
+    """
+    table = F.substring_index("table_name", ".", -1)
+    database = F.left("table_name", F.length("table_name") - F.length(table) - 1)
+    return (
+        history.where((F.col("operation_name") == "WRITE") & table.isin(source, target))
+        .groupBy(database.alias("database_name"))
+        .agg(
+            F.max(F.when(table == source, F.col("commit_time"))).alias("source_written"),
+            F.max(F.when(table == target, F.col("commit_time"))).alias("target_written"),
+        )
+        .where("target_written IS NULL OR target_written < source_written")
+        .withColumn("seconds_behind", F.expr(elapsed_seconds_sql("target_written", "source_written")))
+    )

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds
+from meterlake.functions.quoting import quoted_name
 from meterlake.operators.ordered import gaps
 from meterlake.operators.profile import column_profile
+from meterlake.operators.quality import QualitySpec, Rule, aggregate_by_label, breaks_any
 from meterlake.sources.dataset import raw_trips, taxi_zones
-from meterlake.trips import RAW_PICKUP, pickup_span
+from meterlake.trips import RAW_PICKUP, YELLOW, pickup_span
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +17,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(raw_trips(spark, data_dir))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each vendor leaves empty together, how often, and how many such rows still reach silver."""
+    return null_patterns(raw_trips(spark, data_dir), YELLOW)
+
+
 def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup and dropoff zone ids in bronze that the zone lookup cannot resolve."""
     return unresolved_zones(raw_trips(spark, data_dir), taxi_zones(spark, data_dir))
@@ -25,6 +32,22 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str, hours: int = 6) ->
     return reporting_gaps(raw_trips(spark, data_dir), hours * SECONDS_PER_HOUR)
 
 
+def null_patterns(raw: DataFrame, spec: QualitySpec) -> DataFrame:
+    """One row per vendor and set of ``null_columns``, which are joined by commas in the table's order.
+
+    Columns that are always null together point at one failing part of the vendor's system. Each column is treated as
+    a rule that it be filled, so the patterns are the combinations of reasons.
+    """
+    flags = {f"_null_{position}": name for position, name in enumerate(raw.columns)}
+    flagged = raw.selectExpr("*", *(f"{quoted_name(name)} IS NULL AS {flag}" for flag, name in flags.items()))
+    must_be_filled = [Rule(name, flag) for flag, name in flags.items()]
+    incomplete = spec.conform(flagged, *flags).where(breaks_any(must_be_filled))
+    figures = F.count("*").alias("row_count"), F.count_if(~breaks_any(spec.rules)).alias("valid_rows"), *pickup_span()
+    return aggregate_by_label(incomplete, must_be_filled, ["vendor_id"], *figures).selectExpr(
+        "vendor_id", "dq_failures AS null_columns", "row_count", "valid_rows", "first_pickup", "last_pickup"
+    )
+
+
 def unresolved_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     """Per trip end, each id that is null, not listed or incomplete. Ids are counted before they meet the lookup."""
     problem = (
@@ -33,8 +56,9 @@ def unresolved_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
         .when(~F.col("complete"), "incomplete_zone")
     )
     listed = zones.selectExpr("locationid", "borough IS NOT NULL AND zone_name IS NOT NULL AS complete")
+    both_ends = "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (trip_end, locationid)"
     return (
-        bronze.selectExpr(RAW_PICKUP, "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (trip_end, locationid)")
+        bronze.selectExpr(RAW_PICKUP, both_ends)
         .groupBy("trip_end", "locationid")
         .agg(F.count("*").alias("row_count"), *pickup_span(RAW_PICKUP))
         .join(listed, "locationid", "left")
@@ -44,7 +68,7 @@ def unresolved_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(bronze: DataFrame, longer_than_seconds: int) -> DataFrame:
-    """Consecutive pickups of one vendor, floored to seconds, that are further apart than the limit on the wall clock."""
+    """Consecutive pickups of one vendor, floored to seconds, that are more than the limit apart on the clock."""
     pickups = bronze.where(F.col("vendorid").isNotNull()).select("vendorid", epoch_seconds(RAW_PICKUP).alias("second"))
     return gaps(pickups, ["vendorid"], "second", longer_than_seconds).select(
         "vendorid",

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import in_months, month_number
+from meterlake.functions.clock import month_number
 from meterlake.functions.hashing import row_hash
 from meterlake.functions.quoting import quoted_name
-from meterlake.operators.keyed import changed_rows
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.operators.schemas import normal_name, unite, widest_type
-from meterlake.sources.dataset import GREEN_MAY, MAY, RAW_TRIPS, YELLOW_FILES, deliveries
+from meterlake.sources.dataset import GREEN_MAY, RAW_TRIPS, YELLOW_FILES, deliveries
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
 from meterlake.sources.literals import literal_rows
 from meterlake.sources.scratch import scratch_folder
@@ -34,13 +33,6 @@ def stray_pickup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stray_pickups(deliveries(spark, data_dir, *YELLOW_FILES).files(), YELLOW)
 
 
-def reissue_changes(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5) -> DataFrame:
-    """The raw rows of a month that the republished May file adds or withdraws, compared with bronze."""
-    held, reissued = (file.read() for file in deliveries(spark, data_dir).open([RAW_TRIPS, MAY]))
-    in_month = in_months(RAW_PICKUP, year, month)
-    return changed_rows(held.where(in_month), reissued.where(in_month))
-
-
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct trips in each delivery and in all together, from stored sketches."""
     sketches = Table(spark, scratch_folder(spark, "trip-sketches"))

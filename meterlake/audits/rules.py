@@ -90,7 +90,11 @@ def averages_with_waivers(raw: DataFrame, spec: QualitySpec) -> DataFrame:
         spec.conform(raw)
         .where(F.col("pickup_datetime").isNotNull() & (broken_rule_count(spec.rules) <= 1))
         .groupBy(*pickup_month(), reasons_text(spec.rules).alias("sole_reason"))
-        .agg(F.count("*").alias("trips"), F.count("total_amount").alias("amounts"), F.sum("total_amount").alias("total"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count("total_amount").alias("amounts"),
+            F.sum("total_amount").alias("total"),
+        )
     )
     is_valid = F.col("sole_reason") == ""
     every_waiver = F.lit(["none", *(rule.reason for rule in spec.rules if rule.reason != "null_pickup_datetime")])

@@ -4,10 +4,10 @@ The cases are tried at every pickup time in the data, because time arithmetic is
 time zone or a zoned column can turn a sound trip into a failing one around a clock change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.quality import QualitySpec, label_as_text
+from meterlake.operators.quality import QualitySpec, aggregate_by_label
 from meterlake.sources.dataset import raw_trips
 from meterlake.sources.literals import literal_rows
 from meterlake.trips import YELLOW
@@ -38,27 +38,24 @@ def quality_rule_selftest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def try_known_cases(raw: DataFrame, spec: QualitySpec) -> DataFrame:
-    """Per case and label that it got, the ``expected`` label and the number of pickups at which it got it."""
-    values_of_case = {
-        "total_amount": F.col("case.total_amount"),
-        "passenger_count": F.col("case.passenger_count"),
-        "pickup_datetime": F.col("pickup_datetime") + F.expr("INTERVAL 1 MINUTE") * F.col("case.pickup_minutes"),
-        "dropoff_datetime": F.col("pickup_datetime") + F.expr("INTERVAL 1 MINUTE") * F.col("case.dropoff_minutes"),
-    }
-    trials = (
-        spec.conform(raw)
-        .where(F.col("pickup_datetime").isNotNull())
-        .select("pickup_datetime", F.explode(literal_rows(CASES, CASE_COLUMNS)).alias("case"))
-        .withColumns(values_of_case)
-    )
-    return (
-        label_as_text(trials, spec.value_rules)
-        .groupBy("case.case_number", "case.expected", "dq_failures", "dq_status")
-        .agg(F.count("*").alias("row_count"))
+    """Per case and label that it got, the ``expected`` label and the number of pickups at which it got it.
+
+    Equal pickups are counted first and tried once, so the trials grow with the calendar rather than with the trips.
+    """
+    pickups = spec.conform(raw).where(F.col("pickup_datetime").isNotNull()).groupBy("pickup_datetime").count()
+    trials = pickups.select("*", F.inline(literal_rows(CASES, CASE_COLUMNS))).withColumns(
+        {"pickup_datetime": _after_pickup("pickup_minutes"), "dropoff_datetime": _after_pickup("dropoff_minutes")}
     )
+    row_count = F.sum("count").alias("row_count")
+    labels = aggregate_by_label(trials, spec.value_rules, ["case_number", "expected"], row_count)
+    return labels.select("case_number", "expected", "dq_failures", "dq_status", "row_count")
 
 
 def require_sound_rules(raw: DataFrame, spec: QualitySpec) -> None:
     """Raise if any known case is labelled wrongly at any pickup time of ``raw``."""
     if wrong := try_known_cases(raw, spec).where("dq_failures != expected").first():
         raise RulesMisjudge(f"case {wrong.case_number} got {wrong.dq_failures!r} instead of {wrong.expected!r}")
+
+
+def _after_pickup(minutes: str) -> Column:
+    return F.expr(f"if({minutes} = 0, pickup_datetime, pickup_datetime + INTERVAL 1 MINUTE * {minutes})")

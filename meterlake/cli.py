@@ -1,15 +1,16 @@
-"""The command line: run a task of a configured lakehouse, or a ready-made query on a data folder."""
+"""The command line: run a task or SQL on a configured lakehouse, or a ready-made query on a data folder."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.lakehouse import Lakehouse, Settings
+from meterlake.lakehouse.trial import tidying_up
 from meterlake.queries import all_queries
-from meterlake.tasks import TASKS, parse_task, usage
+from meterlake.tasks import TASKS, UsageError, parse_task, usage
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,45 +19,82 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
-
-    if options.command == "list":
-        _print_catalogue("Tasks", {usage(name): task for name, task in TASKS.items()})
-        _print_catalogue("Queries", all_queries())
-    elif options.command == "run":
-        try:
-            task, settings = parse_task(options.task), Settings.from_file(options.config)
-        except (ValueError, OSError) as error:
-            parser.error(str(error))
-        task(Lakehouse(_session(options.task[0]), settings))
-    else:
-        if options.name not in all_queries():
-            parser.error(f"unknown query {options.name!r}; 'list' shows them all")
-        result = all_queries()[options.name](_session(options.name), options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(options.rows, truncate=False)
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--rows", type=int, default=100, help="how many rows to show (default: %(default)s)")
+    on_spark.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    on_spark.add_argument("--web-ui", action="store_true", help="serve Spark's web page while the job runs")
+    on_lakehouse = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    on_lakehouse.add_argument("--config", default="lakehouse.toml", help="the settings file (default: %(default)s)")
+
     parser = argparse.ArgumentParser(prog="meterlake", description="A medallion lakehouse for taxi trips.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show all tasks and queries")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="show all tasks and queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a task of a lakehouse")
-    run.add_argument("--config", default="lakehouse.toml", help="the settings file (default: %(default)s)")
+    run = commands.add_parser("run", parents=[on_lakehouse], help="run a task of a lakehouse")
     run.add_argument("task", nargs="*", help="a task and its arguments, such as: Extract 2023 1 5")
+    run.set_defaults(command=_run)
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
+    sql = commands.add_parser("sql", parents=[on_lakehouse], help="run one SQL statement on the tables of a lakehouse")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
+
+    query = commands.add_parser("query", parents=[on_spark], help="run a ready-made query on a folder of input tables")
     query.add_argument("name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    query.add_argument("--rows", type=int, default=30, help="how many rows to show (default: %(default)s)")
+    query.set_defaults(command=_query)
     return parser
 
 
-def _session(job: str) -> SparkSession:
-    return SparkSession.builder.appName(f"meterlake {job}").getOrCreate()
+def _list(_: argparse.Namespace) -> None:
+    _print_catalogue("Tasks", {usage(name): task for name, task in TASKS.items()})
+    _print_catalogue("Queries", all_queries())
+
+
+def _run(options: argparse.Namespace) -> None:
+    task, settings = parse_task(options.task), _settings(options)
+    spark = _session(options.task[0], options)
+    with tidying_up(spark):
+        if isinstance(result := task(Lakehouse(spark, settings)), DataFrame):
+            _deliver(result, options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    if not (settings := _settings(options)).database:
+        raise UsageError("SQL needs a database in which the tables are registered")
+    _deliver(Lakehouse(_session("sql", options), settings).sql(options.statement), options)
+
+
+def _query(options: argparse.Namespace) -> None:
+    if not (query := all_queries().get(options.name)):
+        raise UsageError(f"unknown query {options.name!r}; 'list' shows them all")
+    spark = _session(options.name, options)
+    with tidying_up(spark):
+        _deliver(query(spark, options.data_dir), options)
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    try:
+        return Settings.from_file(options.config)
+    except (ValueError, OSError) as error:
+        raise UsageError(str(error)) from error
+
+
+def _session(job: str, options: argparse.Namespace) -> SparkSession:
+    return SparkSession.builder.appName(f"meterlake {job}").config("spark.ui.enabled", options.web_ui).getOrCreate()
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _print_catalogue(title: str, entries: dict[str, Callable]) -> None:

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.quoting import quoted_name
 
+# Adding up only the top 18 bits of each hash cannot overflow 64 bits below 70 trillion rows.
+_DROPPED_BITS = 46
+
 
 def row_hash(*columns: str) -> Column:
-    """A 64-bit hash of some columns. ``xxhash64`` alone skips nulls and so confuses ``(1, null)`` with ``(null, 1)``."""
+    """A 64-bit hash of some columns. ``xxhash64`` alone skips nulls, and confuses ``(1, null)`` with ``(null, 1)``."""
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted_name, columns))})")
 
 
 def checksum(*columns: str) -> Column:
-    """An aggregate that tells multisets of rows apart, whatever their order."""
-    return F.sum(row_hash(*columns).cast("decimal(28, 0)"))
+    """An aggregate that tells multisets of rows apart, whatever their order.
+
+    The exclusive or uses every bit of the hashes but cancels out for pairs of equal rows, which the sum does not.
+    """
+    hashed = row_hash(*columns)
+    return F.struct(F.bit_xor(hashed).alias("xor"), F.sum(F.shiftright(hashed, _DROPPED_BITS)).alias("sum"))

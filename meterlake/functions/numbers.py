@@ -26,13 +26,18 @@ def cents(column: str) -> Column:
     return F.when(is_finite(column), F.expr(f"CAST({nearest} AS BIGINT)"))
 
 
-def rounded_mean_sql(column: str) -> str:
-    """SQL for a mean at two decimals, halves going away from zero.
+def rounded_sql(value: str) -> str:
+    """SQL for a computed figure at two decimals, halves going away from zero.
 
     Summing doubles can leave a true tie a hair short of it, depending on the order of the rows. The nudge makes the
     answer independent of that order.
     """
-    return f"round(avg({column}) + signum(avg({column})) * {TIE_TOLERANCE}, 2)"
+    return f"round({value} + signum({value}) * {TIE_TOLERANCE}, 2)"
+
+
+def rounded_mean_sql(column: str) -> str:
+    """SQL for a mean, rounded as by :func:`rounded_sql`."""
+    return rounded_sql(f"avg({column})")
 
 
 def rounded_mean(column: str) -> Column:

@@ -1,4 +1,6 @@
-"""Quoting for names and text that go into SQL."""
+"""Quoting for names and text that go into SQL or into path patterns."""
+
+import re
 
 
 def quoted_name(name: str) -> str:
@@ -9,3 +11,8 @@ def quoted_name(name: str) -> str:
 def quoted_text(text: str) -> str:
     """A string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
+
+
+def quoted_glob(text: str) -> str:
+    """Part of a Hadoop path pattern that matches ``text`` and nothing else."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)

@@ -12,7 +12,7 @@ from meterlake.functions.quoting import quoted_name
 from meterlake.operators.schemas import colliding_names, normal_name, unite, widen_to
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile, LandingFolder, unite_files
 from meterlake.sources.literals import literal_table
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import Append, Table, append_all
 from meterlake.trips import BRONZE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -40,26 +40,37 @@ def load_bronze(landing: LandingFolder, bronze: Table, with_source: bool = False
     ``allow_missing`` such a column is null instead. Columns that bronze already had keep their order, new ones follow,
     and ``with_source`` adds each row's file last, as ``source_table``.
     """
-    rows = unite_files(landing.files(), with_source, allow_missing)
+    load_id, files = landing.fingerprint(), landing.files()
+    rows = unite_files(files, with_source, allow_missing)
     known = (bronze.schema() or StructType()).names
     in_order = [name for name in dict.fromkeys([*known, *rows.columns]) if name in rows.columns]
     in_order.sort(key=lambda name: name == SOURCE_COLUMN)
-    return bronze.overwrite(rows.selectExpr(*map(quoted_name, in_order)), replace_schema=True)
+    rows_written = bronze.overwrite(rows.selectExpr(*map(quoted_name, in_order)), replace_schema=True)
+    bronze.record_load(load_id, rows_written, files=[file.name for file in files])
+    return rows_written
+
+
+def is_current(landing: LandingFolder, bronze: Table) -> bool:
+    """Whether a complete :func:`load_bronze` has stored exactly the files that are in the landing folder now."""
+    bronze.recover()
+    return [receipt["load_id"] for receipt in bronze.loads()] == [landing.fingerprint()]
 
 
 def load_new_files(landing: LandingFolder, bronze: Table, columns: str = BRONZE_COLUMNS) -> dict[str, int]:
-    """Append the landing files that bronze has no receipt for, and return the rows added from each.
+    """Append the landing files that no receipt of bronze names, and return the rows added from each.
 
     Stored rows are never rewritten, so every file is widened to the same declared ``columns``. Receipts number the
     runs that loaded something as ``loaded_in_run``.
     """
     bronze.recover()
     receipts = bronze.loads()
-    loaded = {receipt["load_id"] for receipt in receipts}
-    run = 1 + max((receipt["loaded_in_run"] for receipt in receipts), default=0)
-    new_files = landing.open(name for name in landing.names() if name not in loaded)
-    rows = {file.name: as_bronze_rows(file, columns) for file in new_files}
-    return {name: bronze.append_once(rows[name], name, loaded_in_run=run) for name in rows}
+    loaded = {name for receipt in receipts for name in receipt["files"]}
+    run = 1 + max((receipt.get("loaded_in_run", 0) for receipt in receipts), default=0)
+    appends = [
+        Append(bronze, as_bronze_rows(file, columns), file.name, {"files": [file.name], "loaded_in_run": run})
+        for file in landing.open(name for name in landing.names() if name not in loaded)
+    ]
+    return {append.load_id: added for append, added in zip(appends, append_all(appends))}
 
 
 def as_bronze_rows(file: LandingFile, columns: str) -> DataFrame:

@@ -42,7 +42,7 @@ def publish_views(lake: Lakehouse, year: int, month: int) -> None:
 
 
 def dashboard_series(lake: Lakehouse) -> DataFrame:
-    """The points of the dashboard's two charts, read from the views: ``view_name``, ``measure``, ``label``, ``average``."""
+    """The points of the two charts, read from the views: ``view_name``, ``measure``, ``label`` and ``average``."""
 
     def series(view: str, measure: str, label_format: str, *label_columns: str) -> DataFrame:
         return lake.spark.table(lake.catalog_name(view)).select(

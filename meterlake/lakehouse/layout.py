@@ -3,10 +3,11 @@
 import tomllib
 from dataclasses import dataclass, fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.quoting import quoted_name, quoted_text
 from meterlake.sources.landing import LandingFolder
+from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Table
 from meterlake.trips import FLEETS, MONTH
 
@@ -17,6 +18,7 @@ class Settings:
 
     ``offer_folder`` is where the publisher's monthly files can be read, under names that follow ``offer_pattern``.
     ``fleet`` picks the column mapping. Tables are registered in ``database``, or nowhere if that is empty.
+    ``rebalance_silver`` pays a shuffle in every silver write for files of even size that need no compaction.
     """
 
     root: str
@@ -25,6 +27,7 @@ class Settings:
     source: str = "yellow_tripdata"
     fleet: str = "yellow"
     database: str = "default"
+    rebalance_silver: bool = False
     landing_folder: str = "landing"
     bronze_folder: str = "bronze"
     silver_folder: str = "silver"
@@ -33,6 +36,7 @@ class Settings:
     unique_trips_folder: str = "unique_trips"
     gold_folder: str = "gold"
     audit_folder: str = "audit"
+    streams_folder: str = "streams"
 
     def __post_init__(self) -> None:
         if self.fleet not in FLEETS:
@@ -61,15 +65,13 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self.spec = FLEETS[settings.fleet]
+        self.spec, self.bronze_columns = FLEETS[settings.fleet]
         self.landing = LandingFolder(spark, self._path(settings.landing_folder))
-        self.bronze = Table(spark, self._path(settings.bronze_folder), name=self.catalog_name("taxi_bronze"))
-        self.silver = Table(spark, self._path(settings.silver_folder), MONTH, self.catalog_name("taxi_silver"))
-        self.quarantine = Table(spark, self._path(settings.quarantine_folder), (), self.catalog_name("taxi_quarantine"))
-        self.archive = Table(spark, self._path(settings.archive_folder), MONTH, self.catalog_name("taxi_archive"))
-        self.unique_trips = Table(
-            spark, self._path(settings.unique_trips_folder), MONTH, self.catalog_name("taxi_unique_trips")
-        )
+        self.bronze = self._table(settings.bronze_folder, "taxi_bronze")
+        self.silver = self._table(settings.silver_folder, "taxi_silver", MONTH, settings.rebalance_silver)
+        self.quarantine = self._table(settings.quarantine_folder, "taxi_quarantine")
+        self.archive = self._table(settings.archive_folder, "taxi_archive", MONTH)
+        self.unique_trips = self._table(settings.unique_trips_folder, "taxi_unique_trips", MONTH)
         if settings.database and not spark.catalog.databaseExists(settings.database):
             location = quoted_text(self._path("catalog"))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(settings.database)} LOCATION {location}")
@@ -80,15 +82,39 @@ class Lakehouse:
 
     def gold_table(self, name: str) -> Table:
         """A summary table of the gold layer."""
-        return Table(self.spark, self._path(self.settings.gold_folder, name), name=self.catalog_name(name))
+        return self._table(f"{self.settings.gold_folder.strip('/')}/{name}", name)
 
     def audit_table(self, name: str) -> Table:
-        """A table in which a job records what it decided."""
-        return Table(self.spark, self._path(self.settings.audit_folder, name), name=self.catalog_name(name))
+        """A table in which a job records what it found or decided."""
+        return self._table(f"{self.settings.audit_folder.strip('/')}/{name}", name)
+
+    def stored_tables(self) -> list[Table]:
+        """All tables that have been written, those of the gold and audit folders included."""
+        tables = [self.bronze, self.silver, self.quarantine, self.archive, self.unique_trips]
+        tables += map(self.gold_table, self._table_names(self.settings.gold_folder))
+        tables += map(self.audit_table, self._table_names(self.settings.audit_folder))
+        return [table for table in tables if table.exists()]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL that calls the stored tables by their plain names, even if the session's catalog has just started."""
+        for table in self.stored_tables():
+            table.register()
+        database_before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.settings.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(database_before)
 
     def stream_checkpoint(self, name: str) -> str:
         """The folder in which a stream keeps its progress and state."""
-        return self._path(self.settings.audit_folder, "streams", name)
+        return f"{self._path(self.settings.streams_folder)}/{name}"
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.settings.root.rstrip("/"), *(part.strip("/") for part in parts)])
+    def _table(self, folder: str, name: str, partition_by: tuple[str, ...] = (), rebalance: bool = False) -> Table:
+        return Table(self.spark, self._path(folder), partition_by, self.catalog_name(name), rebalance)
+
+    def _table_names(self, folder: str) -> list[str]:
+        return [entry.name for entry in Storage(self.spark).entries(self._path(folder)) if entry.name.isidentifier()]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.settings.root.rstrip('/')}/{folder.strip('/')}"

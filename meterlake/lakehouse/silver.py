@@ -1,7 +1,7 @@
 """Silver: raw rows are conformed and checked; passing rows are stored by month, and failing rows go to quarantine."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import in_months
-from meterlake.operators.quality import QualitySpec
+from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.session import concurrently
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
 from meterlake.sources.literals import literal_table
 from meterlake.sources.scratch import materialize_with
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import Append, Table, append_all
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +43,12 @@ class SilverLoad:
 
     Creating the load checks every row and sets the few failing ones aside, so a value that fails the job does so
     before either table is touched. Silver is then written from a second scan of the same few columns, which costs
-    less than caching the whole table would.
+    less than caching the whole table would. No step shuffles.
     """
 
     def __init__(self, raw: DataFrame, spec: QualitySpec) -> None:
         self._passing = spec.passing(raw)
-        self._failing, self.failed_rows = materialize_with(spec.failing(raw).hint("rebalance"), F.count("*"))
+        self._failing, self.failed_rows = materialize_with(spec.failing(raw), F.count("*"))
         log.info("%d rows break a quality rule", self.failed_rows)
 
     def write_silver(self, silver: Table) -> int:
@@ -66,19 +66,17 @@ def load_silver(raw: DataFrame, spec: QualitySpec, silver: Table, quarantine: Ta
     return SplitCounts(load.write_silver(silver), load.write_quarantine(quarantine))
 
 
-def append_batch(
-    raw: DataFrame, spec: QualitySpec, silver: Table, quarantine: Table, load_id: str, keep: Sequence[str] = ()
+def append_batches(
+    batches: Mapping[str, DataFrame], spec: QualitySpec, silver: Table, quarantine: Table
 ) -> SplitCounts:
-    """Add a batch to both tables exactly once, each passing row under the month of its own time, however late it is.
+    """Add batches of raw rows, given by their load ids, to both tables exactly once, and return the rows added.
 
-    Silver is written last, so its receipt says that the whole batch is in.
+    Each passing row is filed under the month of its own time, however late it is. No stored file is touched.
     """
-    if silver.has_load(load_id):
-        return SplitCounts(0, 0)
-    passing = spec.passing(raw, *keep)
-    silver.require_fit(passing)
-    failed = quarantine.append_once(spec.failing(raw, *keep).hint("rebalance"), load_id)
-    return SplitCounts(silver.append_once(passing, load_id), failed)
+    failing = [_quarantining(spec.failing(raw), quarantine, load_id) for load_id, raw in batches.items()]
+    passing = [Append(silver, spec.passing(raw), load_id) for load_id, raw in batches.items()]
+    added = append_all([*failing, *passing])
+    return SplitCounts(passed=sum(added[len(failing) :]), failed=sum(added[: len(failing)]))
 
 
 def replace_month(raw: DataFrame, spec: QualitySpec, silver: Table, year: int, month: int) -> int:
@@ -90,10 +88,16 @@ def replace_month(raw: DataFrame, spec: QualitySpec, silver: Table, year: int, m
         raise ValueError(f"there is no month {month}")
     rows_written = silver.overwrite_partitions(spec.passing(raw).where(in_months(spec.time_column, year, month)))
     if not rows_written:
-        silver.empty_partitions([(year, month)])
+        silver.drop_partitions([(year, month)])
     return rows_written
 
 
+def judge_quality(file: LandingFile, spec: QualitySpec, max_failed_share: Fraction) -> QualityVerdict:
+    """A file is fit to be published if at most ``max_failed_share`` of its rows break a rule."""
+    row_count, failed_rows = spec.conform(file.read()).agg(F.count("*"), F.count_if(breaks_any(spec.rules))).first()
+    return QualityVerdict(file.name, row_count, failed_rows, failed_rows <= row_count * max_failed_share)
+
+
 def publish_good_files(
     files: Sequence[LandingFile],
     spec: QualitySpec,
@@ -107,19 +111,20 @@ def publish_good_files(
     So many failures point at a fault that may also have spoilt the rows that pass. The failing rows of all files go
     to quarantine, and both tables keep each row's ``source_table``. A file that was handled before adds nothing.
     """
-
-    def audit(file: LandingFile) -> QualityVerdict:
-        failed = F.count_if(F.col("dq_status") == "FAIL")
-        row_count, failed_rows = spec.labelled(file.read()).agg(F.count("*"), failed).first()
-        return QualityVerdict(file.name, row_count, failed_rows, failed_rows <= row_count * max_failed_share)
-
-    audited = concurrently(silver.spark, audit, files)
-    for file, verdict in zip(files, audited):
+    spark = silver.spark
+    judged = concurrently(spark, lambda file: judge_quality(file, spec, max_failed_share), files)
+    appends = []
+    for file, verdict in zip(files, judged):
         log.info("%s", verdict)
         rows = file.read_with_source()
+        appends.append(_quarantining(spec.failing(rows, SOURCE_COLUMN), quarantine, file.name))
         if verdict.published:
-            append_batch(rows, spec, silver, quarantine, file.name, keep=[SOURCE_COLUMN])
-        else:
-            quarantine.append_once(spec.failing(rows, SOURCE_COLUMN).hint("rebalance"), file.name)
-        verdicts.append_once(literal_table(silver.spark, [verdict], _VERDICT_COLUMNS), file.name)
-    return audited
+            appends.append(Append(silver, spec.passing(rows, SOURCE_COLUMN), file.name))
+        appends.append(Append(verdicts, literal_table(spark, [verdict], _VERDICT_COLUMNS), file.name))
+    append_all(appends)
+    return judged
+
+
+def _quarantining(failing: DataFrame, quarantine: Table, load_id: str) -> Append:
+    """Every task finds a few failing rows. Gathering them is a small shuffle that spares as many tiny files."""
+    return Append(quarantine, failing.hint("rebalance"), load_id)

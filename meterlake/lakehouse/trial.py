@@ -1,11 +1,16 @@
 """Throwaway lakehouses, in which the ready-made queries run the real jobs without touching anyone's tables."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from meterlake.lakehouse.layout import Lakehouse, Settings
-from meterlake.sources.scratch import scratch_folder
+from meterlake.sources.scratch import scratch_folder, temporary_scratch
+
+# The databases that this process has made for its trials, oldest first.
+_trial_databases: list[str] = []
 
 
 def trial_lakehouse(spark: SparkSession, data_dir: str, registered: bool = False) -> Lakehouse:
@@ -19,4 +24,18 @@ def trial_lakehouse(spark: SparkSession, data_dir: str, registered: bool = False
         offer_pattern="{source}_{year}_{month:02d}.parquet",
         database=f"meterlake_{uuid.uuid4().hex}" if registered else "",
     )
+    if registered:
+        _trial_databases.append(settings.database)
     return Lakehouse(spark, settings)
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the trial lakehouses and scratch tables that a ``with`` block makes. Use its results inside the block."""
+    made_before = len(_trial_databases)
+    with temporary_scratch(spark):
+        try:
+            yield
+        finally:
+            while len(_trial_databases) > made_before:
+                spark.sql(f"DROP DATABASE IF EXISTS {_trial_databases.pop()} CASCADE")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import sum_or_zero
 from meterlake.operators.keyed import best_per_key, merge
-from meterlake.sources.scratch import materialize, materialize_with
 from meterlake.sources.tables import Table
-from meterlake.trips import MONTH, TRIP_KEY, pickup_month
+from meterlake.trips import MONTH, ROUTE, TRIP_KEY, pickup_month
 
 TRIP_VALUES = ("passenger_count", "total_amount")
 
+# The trip key with its most varied column first, which makes sorting by it cheaper.
+_SORT_KEY = ("pickup_datetime", "dropoff_datetime", *ROUTE, "vendor_id")
+
 log = logging.getLogger(__name__)
 
 
@@ -29,7 +31,7 @@ def one_per_trip(trips: DataFrame) -> DataFrame:
 
     A trip is sent again when a tip is added, so the highest amount is the final one. ``copies`` counts the records.
     """
-    best = best_per_key(trips, TRIP_KEY, ranking=("total_amount", "passenger_count"))
+    best = best_per_key(trips, _SORT_KEY, ranking=("total_amount", "passenger_count"))
     return best.select(*TRIP_KEY, *TRIP_VALUES, "copies")
 
 
@@ -51,25 +53,32 @@ def merge_trips(trips: DataFrame, table: Table, load_id: str) -> MergeCounts:
     """Correct the stored trips that the valid ``trips`` repeat with other values, and add the new ones.
 
     The pickup is part of the key, so a trip can only match within its own month: only the months of ``trips`` are
-    read, and only those that change are rewritten. Both sides of the join are unique by key, so no key is hot.
+    read, and only those that change are replaced. Both sides of the join are unique by key, so no key is hot.
     """
     table.recover()
-    source, months = materialize_with(one_per_trip(trips), F.collect_set(F.struct(*pickup_month())))
-    action = F.col("merge_action")
-    merged = materialize(
-        merge(table.read().where(table.in_partitions(months)).drop(*MONTH), source, TRIP_KEY, TRIP_VALUES)
-        .withColumn("inserted_by", F.when(action == "inserted", load_id).otherwise(F.col("inserted_by")))
-        .withColumn("updated_by", F.when(action == "updated", load_id).otherwise(F.col("updated_by")))
+    # One row per calendar month.
+    months = trips.select(*pickup_month()).distinct().collect()
+    stored = table.read().where(table.in_partitions(months)).drop(*MONTH)
+    inserted, updated = F.col("merge_action") == "inserted", F.col("merge_action") == "updated"
+    changes = Observation()
+    merged = (
+        merge(stored, one_per_trip(trips), _SORT_KEY, TRIP_VALUES)
         .select("*", *pickup_month())
+        .observe(
+            changes,
+            F.count_if(inserted).alias("inserted"),
+            F.count_if(updated).alias("updated"),
+            F.collect_set(F.when(inserted | updated, F.struct(*MONTH))).alias("months"),
+        )
+        .withColumn("inserted_by", F.when(inserted, load_id).otherwise(F.col("inserted_by")))
+        .withColumn("updated_by", F.when(updated, load_id).otherwise(F.col("updated_by")))
+        .select(*stored.columns, *MONTH)
     )
-    changes = merged.where(action != "unchanged")
-    inserted, updated, changed_months = changes.agg(
-        F.count_if(action == "inserted"), F.count_if(action == "updated"), F.collect_set(F.struct(*MONTH))
-    ).first()
-    if changed_months:
-        table.rewrite(merged.where(table.in_partitions(changed_months)).drop("merge_action"))
-    log.info("%s inserted %d trips and updated %d", load_id, inserted, updated)
-    return MergeCounts(inserted, updated)
+    with table.draft(merged) as draft:
+        table.swap_partitions(draft, changes.get["months"])
+    counts = MergeCounts(changes.get["inserted"], changes.get["updated"])
+    log.info("%s inserted %d trips and updated %d", load_id, *counts)
+    return counts
 
 
 def action_of(load_id: str) -> Column:

@@ -51,7 +51,7 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_norms(trips: DataFrame, min_peers: int = 20) -> Lookup:
-    """The ``median`` and ``spread`` of each signal per group of ``min_peers`` peers, and under null peers of all trips."""
+    """Each signal's ``median`` and ``spread`` per group of ``min_peers`` peers, and under null peers for all trips."""
     readings = ", ".join(f"'{name}', {name}_peers, {name}_steps" for name in SIGNALS)
     histogram = (
         _with_readings(trips)
@@ -77,21 +77,21 @@ def score_trips(trips: DataFrame, norms: Lookup) -> DataFrame:
     overall = {norm.signal: norm for norm in norms.rows.where(F.col("peers").isNull()).head(len(SIGNALS))}
     scored = _with_readings(trips)
     for name in SIGNALS:
-        of_peers = norms.where(F.col("signal") == name).select(**{f"{name}_peers": "peers"}, median="median", spread="spread")
-        steps = F.col(f"{name}_steps")
-        from_all = (steps - overall[name].median) / overall[name].spread if name in overall else F.lit(None)
-        deviation = F.coalesce((steps - F.col("median")) / F.col("spread"), from_all)
+        median, spread = (overall[name].median, overall[name].spread) if name in overall else (None, None)
+        columns = {f"{name}_peers": "peers", "median": "median", "spread": "spread"}
+        of_peers = norms.where(F.col("signal") == name).select(**columns)
+        deviation = (F.col(f"{name}_steps") - F.coalesce("median", F.lit(median))) / F.coalesce("spread", F.lit(spread))
         scored = of_peers.join_to(scored, [f"{name}_peers"]).withColumn(f"{name}_deviation", deviation)
         scored = scored.drop("median", "spread")
-    sizes = {name: F.abs(f"{name}_deviation") for name in SIGNALS}
-    score = F.greatest(*sizes.values())
-    return scored.select(
+    sizes = {name: f"abs({name}_deviation)" for name in SIGNALS}
+    main_signal = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
+    return scored.withColumn("anomaly_score", F.expr(f"greatest({', '.join(sizes.values())})")).selectExpr(
         *TRIP_KEY,
         "trip_distance",
         "fare_amount",
         "total_amount",
-        score.alias("anomaly_score"),
-        F.coalesce(*(F.when(size == score, name) for name, size in sizes.items())).alias("main_signal"),
+        "anomaly_score",
+        f"CASE anomaly_score {main_signal} END AS main_signal",
         *(f"{name}_deviation" for name in SIGNALS),
     )
 
@@ -111,7 +111,7 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     }
     readings = {}
     for name, signal in SIGNALS.items():
-        readings[f"{name}_steps"] = F.expr(f"int(rint(({signal.figure}) * {STEPS_PER_UNIT}))")
+        readings[f"{name}_steps"] = F.expr(f"rint(({signal.figure}) * {STEPS_PER_UNIT})")
         readings[f"{name}_peers"] = row_hash(*signal.peers)
     return trips.withColumns(logarithms).withColumns(bands).withColumns(readings)
 

@@ -1,39 +1,50 @@
 """Expected trip durations, a finer check of reported times than the 24-hour rule.
 
-The logarithm of the duration is regressed on the logarithm of the distance, on smooth daily traffic curves for
-working days and weekends, and on the two zones. The normal equations need one distributed sum over the trips.
+The logarithm of the duration is regressed on the logarithm of the distance, on the hour of the day for working days
+and weekends, and on the pickup zone. On that scale the fit aims at the median, and a few long waits do not bend it.
 """
 
-from math import pi
+import logging
+from math import log as ln
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.models.holdout import NothingToLearn, split_at_month
+from meterlake.models.additive import AdditiveModel, Factor, levels_of
+from meterlake.models.holdout import split_at_month
 from meterlake.sources.dataset import valid_trips
-from meterlake.sources.scratch import scratch_folder
+from meterlake.sources.scratch import materialize_with, scratch_folder
+from meterlake.sources.tables import Table
 from meterlake.trips import ROUTE, duration_seconds
 
 SHORTEST_SECONDS = 60
 LONGEST_SECONDS = 10_800
 LONGEST_MILES = 100
 
-# Zones are hashed, so the model has a fixed size and copes with zones that it has never seen.
-ZONE_SLOTS = 512
+FACTORS = {
+    "hour": Factor("hour(pickup_datetime)", 24),
+    "hour_and_weekend": Factor("hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)", 48),
+    "pickup_zone": Factor("pulocationid", 384),
+}
+NUMBERS = {"log_miles": "ln(trip_distance + 0.1)", "log_miles_squared": "pow(ln(trip_distance + 0.1), 2)"}
 
 # The ridge penalty weighs as much as this many trips: a zone with fewer keeps less than half of its own effect.
 PRIOR_TRIPS = 10
 
+# What is predicted as long as there are no trips to learn from.
+UNTRAINED_SECONDS = 900
+
+log = logging.getLogger(__name__)
+
 
 def trip_duration_prediction(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5) -> DataFrame:
     """Train on the trips before a month, store the model, and predict the duration of every later trip with it."""
     trips = timed_trips(valid_trips(spark, data_dir, *ROUTE, "trip_distance"))
     earlier, later = split_at_month(trips, year, month)
-    model_path = scratch_folder(spark, "duration-model")
-    train_duration_model(earlier).save(model_path)
-    return predict_durations(LinearRegressionModel.load(model_path), later)
+    stored_model = Table(spark, scratch_folder(spark, "duration-model"))
+    train_duration_model(earlier).save(stored_model)
+    return predict_durations(AdditiveModel.load(stored_model), later)
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -45,29 +56,32 @@ def timed_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def train_duration_model(trips: DataFrame) -> LinearRegressionModel:
-    """Fit the model to :func:`timed_trips`."""
-    if not (trip_count := trips.count()):
-        raise NothingToLearn("there are no trips to learn durations from")
-    regression = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / trip_count, standardization=False)
-    return regression.fit(_with_features(trips).withColumn("label", F.log("actual_seconds")))
-
-
-def predict_durations(model: LinearRegressionModel, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds``, which depends only on the pickup time, the zones and the distance."""
-    seconds = F.expr(f"least(greatest(exp(prediction), {SHORTEST_SECONDS}), {LONGEST_SECONDS})")
-    return model.transform(_with_features(trips)).select(*trips.columns, seconds.alias("predicted_seconds"))
-
-
-def _with_features(trips: DataFrame) -> DataFrame:
-    weekend = "if(weekday(pickup_datetime) >= 5, 1D, 0D)"
-    day_angle = f"(hour(pickup_datetime) + minute(pickup_datetime) / 60) * {2 * pi / 24}D"
-    numbers = {"log_miles": "ln(trip_distance + 0.1)", "log_miles_squared": "pow(ln(trip_distance + 0.1), 2)"}
-    numbers["weekend"] = weekend
-    for wave in ("sin", "cos"):
-        for harmonic in (1, 2, 3):
-            numbers[f"{wave}_{harmonic}"] = f"{wave}({harmonic} * {day_angle})"
-            numbers[f"weekend_{wave}_{harmonic}"] = f"{weekend} * {wave}({harmonic} * {day_angle})"
-    described = trips.selectExpr("*", *(f"{value} AS {name}" for name, value in numbers.items()))
-    zones = FeatureHasher(inputCols=list(ROUTE), categoricalCols=list(ROUTE), numFeatures=ZONE_SLOTS, outputCol="zones")
-    return VectorAssembler(inputCols=[*numbers, "zones"], outputCol="features").transform(zones.transform(described))
+def train_duration_model(trips: DataFrame) -> AdditiveModel:
+    """Fit the model to :func:`timed_trips`, read once into their means per hour, zone and band of distance."""
+    cells = (
+        _with_terms(trips)
+        .groupBy(*FACTORS, F.floor("log_miles").alias("miles_band"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg(F.log("actual_seconds")).alias("label"),
+            *(F.avg(name).alias(name) for name in NUMBERS),
+        )
+    )
+    cells, trip_count = materialize_with(cells, F.sum("trips"))
+    if not trip_count:
+        log.warning("there are no trips to learn durations from")
+        return AdditiveModel(ln(UNTRAINED_SECONDS), {}, {})
+    regression = LinearRegression(
+        solver="normal", weightCol="trips", regParam=PRIOR_TRIPS / trip_count, standardization=False
+    )
+    return AdditiveModel.fit(regression, cells, FACTORS, list(NUMBERS))
+
+
+def predict_durations(model: AdditiveModel, trips: DataFrame) -> DataFrame:
+    """Add ``predicted_seconds``, which depends only on the pickup time, the pickup zone and the distance."""
+    seconds = F.least(F.greatest(F.exp(model.total()), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+    return _with_terms(trips).select(*trips.columns, seconds.alias("predicted_seconds"))
+
+
+def _with_terms(trips: DataFrame) -> DataFrame:
+    return trips.select("*", *levels_of(FACTORS), *(F.expr(value).alias(name) for name, value in NUMBERS.items()))

@@ -81,9 +81,8 @@ def forecast_beside_actual(rates: DataFrame, trips: DataFrame, first_day: date,
 
 def _pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (first_day, last_day + timedelta(1)))
-    return trips.where(f"pulocationid IS NOT NULL AND pickup_datetime >= {start} AND pickup_datetime < {end}").selectExpr(
-        "pulocationid", "date(pickup_datetime) AS day", "hour(pickup_datetime) AS hour"
-    )
+    placed = trips.where(f"pulocationid IS NOT NULL AND pickup_datetime >= {start} AND pickup_datetime < {end}")
+    return placed.selectExpr("pulocationid", "date(pickup_datetime) AS day", "hour(pickup_datetime) AS hour")
 
 
 def _each(first: int | date, last: int | date) -> Column:

@@ -1,16 +1,37 @@
-"""Models learn from earlier trips and are tried on later ones, as they will be in use."""
+"""Models learn from earlier trips and are judged on later ones, as they will be in use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import start_of_month
+from meterlake.operators.ordered import running_totals
 
-
-class NothingToLearn(ValueError):
-    """A model was given no training rows."""
+SCORE_BANDS = 4_096
 
 
 def split_at_month(trips: DataFrame, year: int, month: int) -> tuple[DataFrame, DataFrame]:
     """The trips picked up before a month, and those from its start on."""
     is_earlier = F.col("pickup_datetime") < start_of_month(year, month)
     return trips.where(is_earlier), trips.where(~is_earlier)
+
+
+def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
+    """The exact chance that a positive row outscores a negative one, ties counting half; ``None`` without both.
+
+    Scores lie between 0 and 1. They are ranked within narrow bands, and only one row per band is brought together.
+    """
+    per_score = (
+        rows.groupBy(score)
+        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
+        .withColumn("band", F.width_bucket(score, F.lit(0.0), F.lit(1.0), SCORE_BANDS))
+    )
+    bands = (
+        running_totals(per_score, ["band"], score, ["misses"])
+        .groupBy("band")
+        .agg(F.sum("hits"), F.sum("misses"), F.expr("sum(hits * (running_misses - misses / 2))"))
+    )
+    all_hits = all_misses = pairs_won = 0
+    for _, hits, misses, won_within_band in sorted(bands.collect()):
+        pairs_won += won_within_band + hits * all_misses
+        all_hits, all_misses = all_hits + hits, all_misses + misses
+    return pairs_won / (all_hits * all_misses) if all_hits and all_misses else None

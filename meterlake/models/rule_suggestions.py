@@ -40,8 +40,8 @@ NOISE_SHARE = 0.001
 
 def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules learnt from bronze, each with how often it fires there and in every new yellow file."""
-    suggestions = suggest_rules(raw_trips(spark, data_dir))
-    return try_rules(suggestions, {file.name: file.read() for file in deliveries(spark, data_dir, *YELLOW_FILES).files()})
+    new_files = {file.name: file.read() for file in deliveries(spark, data_dir, *YELLOW_FILES).files()}
+    return try_rules(suggest_rules(raw_trips(spark, data_dir)), new_files)
 
 
 def suggest_rules(rows: DataFrame, tolerance: float = TOLERANCE) -> dict[Rule, float]:
@@ -59,7 +59,7 @@ def suggest_rules(rows: DataFrame, tolerance: float = TOLERANCE) -> dict[Rule, f
 
 
 def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule and table. A rule ``holds`` unless it fires clearly more than twice as often as it was learnt to."""
+    """One row per rule and table. A rule ``holds`` unless it fires clearly more than twice as often as when learnt."""
     described = literal_rows(
         [(rule.reason, rule.fails_when, share) for rule, share in suggestions.items()],
         "reason string, fails_when string, learnt_share double",

@@ -1,37 +1,34 @@
 """Which card trips get a tip. Cash tips are not recorded, so only card trips can tell.
 
-A logistic regression over categories of vendor, time, place and distance. Trips of the same categories are counted
-into one weighted row first, so the optimiser's many passes run over those counts and not over the trips.
+The model is a logistic regression over categories of vendor, time, place and distance.
 """
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
-from meterlake.models.holdout import NothingToLearn, split_at_month
+from meterlake.models.additive import AdditiveModel, Factor, levels_of
+from meterlake.models.holdout import area_under_roc, split_at_month
 from meterlake.operators.lookup import Lookup
-from meterlake.operators.ordered import magnitude_block, running_totals
 from meterlake.sources.dataset import taxi_zones, valid_trips
-from meterlake.sources.scratch import materialize, materialize_with, scratch_folder
+from meterlake.sources.scratch import materialize_with, scratch_folder
+from meterlake.sources.tables import Table
 from meterlake.trips import ROUTE
 
-CATEGORIES = {
-    "vendor": "vendor_id",
-    "hour": "hour(pickup_datetime)",
-    "part_of_day": "hour(pickup_datetime) div 4",
-    "weekend": "weekday(pickup_datetime) >= 5",
-    "pickup_zone": "pulocationid",
-    "pickup_borough": "borough",
-    "pickup_service": "service_zone",
-    "dropoff_service": "dropoff_service_zone",
-    "miles_doubling": "if(trip_distance > 0 AND trip_distance <= 100, floor(log2(trip_distance + 1)), -1)",
+FACTORS = {
+    "vendor": Factor("vendor_id", 16),
+    "hour": Factor("hour(pickup_datetime)", 24),
+    "part_of_day": Factor("hour(pickup_datetime) div 4", 6),
+    "weekend": Factor("weekday(pickup_datetime) div 5", 2),
+    "pickup_zone": Factor("pulocationid", 384),
+    "pickup_borough": Factor("borough_code", 128),
+    "pickup_service": Factor("service_code", 64),
+    "dropoff_service": Factor("dropoff_service_code", 64),
+    "miles_doubling": Factor("if(trip_distance > 0 AND trip_distance <= 100, floor(log2(trip_distance + 1)), NULL)", 7),
 }
-FEATURE_SLOTS = 1 << 14
 
 # The precision of the normal prior on each category's effect, which keeps rare zones from being fitted to chance.
 PRIOR_PRECISION = 4
@@ -40,17 +37,23 @@ log = logging.getLogger(__name__)
 
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5) -> DataFrame:
-    """Store a model of the card trips before a month, score every later one, and log how well it ranks them."""
-    zones = Lookup.of(taxi_zones(spark, data_dir).select("locationid", "borough", "service_zone"))
+    """Store a model of the card trips before a month, score every later one, and report how well it ranks them."""
+    zones = zone_codes(taxi_zones(spark, data_dir))
     trips = card_trips(valid_trips(spark, data_dir, *ROUTE, "trip_distance", "payment_type", "tip_amount"))
     earlier, later = split_at_month(trips, year, month)
-    model_path = scratch_folder(spark, "tip-model")
-    train_tip_model(earlier, zones).save(model_path)
-    scored = materialize(score_tips(LogisticRegressionModel.load(model_path), later, zones))
+    stored_model = Table(spark, scratch_folder(spark, "tip-model"))
+    train_tip_model(earlier, zones).save(stored_model)
+    scored = score_tips(AdditiveModel.load(stored_model), later, zones)
     log.info("area under the ROC curve on later trips: %s", area_under_roc(scored, "tip_probability", "tipped"))
     return scored
 
 
+def zone_codes(zones: DataFrame) -> Lookup:
+    """What the model knows of each zone: its borough and kind of service, as numbers."""
+    codes = ("xxhash64(borough) AS borough_code", "xxhash64(service_zone) AS service_code")
+    return Lookup.of(zones.selectExpr("locationid", *codes))
+
+
 def card_trips(trips: DataFrame) -> DataFrame:
     """The card trips with a known tip: what the model may know of them, and whether they were ``tipped``."""
     return trips.where((F.col("payment_type") == 1) & is_finite("tip_amount")).select(
@@ -58,40 +61,27 @@ def card_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def train_tip_model(trips: DataFrame, zones: Lookup) -> LogisticRegressionModel:
-    """Fit the model to :func:`card_trips`."""
-    counted = _with_categories(trips, zones).groupBy(*CATEGORIES, F.col("tipped").cast("double").alias("label")).count()
-    counted, trip_count = materialize_with(counted, F.sum("count"))
+def train_tip_model(trips: DataFrame, zones: Lookup) -> AdditiveModel:
+    """Fit the log odds of a tip to :func:`card_trips`. Without any trips the odds are even."""
+    cells = _with_levels(trips, zones).groupBy(*FACTORS, F.col("tipped").cast("double").alias("label")).count()
+    cells, trip_count = materialize_with(cells, F.sum("count"))
     if not trip_count:
-        raise NothingToLearn("there are no card trips to learn tipping from")
+        log.warning("there are no card trips to learn tipping from")
+        return AdditiveModel(0.0, {}, {})
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=PRIOR_PRECISION / trip_count, standardization=False, tol=1e-4
     )
-    return regression.fit(_hashed(counted))
+    return AdditiveModel.fit(regression, cells, FACTORS)
 
 
-def score_tips(model: LogisticRegressionModel, trips: DataFrame, zones: Lookup) -> DataFrame:
+def score_tips(model: AdditiveModel, trips: DataFrame, zones: Lookup) -> DataFrame:
     """Add ``tip_probability`` to every trip, whatever it lacks."""
-    scored = model.transform(_hashed(_with_categories(trips, zones)))
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
-
+    probability = 1 / (1 + F.exp(-model.total()))
+    return _with_levels(trips, zones).select(*trips.columns, probability.alias("tip_probability"))
 
-def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
-    """The exact chance that a positive row outscores a negative one, ties counting half; ``None`` without both."""
-    per_score = rows.groupBy(score).agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
-    ranked = running_totals(per_score, [], score, ["misses"], magnitude_block(score, per_doubling=4096))
-    pairs_won = F.expr("sum(hits * (running_misses - misses / 2))")
-    return ranked.agg(F.try_divide(pairs_won, F.expr("double(sum(hits)) * sum(misses)"))).first()[0]
 
-
-def _with_categories(trips: DataFrame, zones: Lookup) -> DataFrame:
-    pickup_zones = zones.select(pulocationid="locationid", borough="borough", service_zone="service_zone")
-    dropoff_zones = zones.select(dolocationid="locationid", dropoff_service_zone="service_zone")
+def _with_levels(trips: DataFrame, zones: Lookup) -> DataFrame:
+    pickup_zones = zones.select(pulocationid="locationid", borough_code="borough_code", service_code="service_code")
+    dropoff_zones = zones.select(dolocationid="locationid", dropoff_service_code="service_code")
     placed = dropoff_zones.join_to(pickup_zones.join_to(trips, ["pulocationid"]), ["dolocationid"])
-    return placed.selectExpr(*trips.columns, *(f"{value} AS {name}" for name, value in CATEGORIES.items()))
-
-
-def _hashed(categorised: DataFrame) -> DataFrame:
-    names = list(CATEGORIES)
-    hasher = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=FEATURE_SLOTS, outputCol="features")
-    return hasher.transform(categorised)
+    return placed.select(*trips.columns, *levels_of(FACTORS))

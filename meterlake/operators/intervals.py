@@ -7,15 +7,15 @@ from meterlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_
 from meterlake.functions.numbers import floor_div
 
 _DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
-_STRETCH = 5 * MICROS_PER_SECOND
+_STRETCH = 60 * MICROS_PER_SECOND
 
 
 def daily_peak_overlap(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Per wall-clock ``day``: the ``peak`` of open intervals, its first ``peak_time``, and all that are ``active``.
 
     Intervals include their start and exclude their end. They are cut at midnight, so days are independent. Equal
-    instants are folded before the shuffle, every five seconds are swept on their own, and only a day's summaries of
-    these stretches meet in one task. The clock thus bounds every sort, however many intervals there are.
+    instants are folded before the shuffle, every minute is swept on its own, and only a day's summaries of these
+    stretches meet in one task. The clock thus bounds every sort, however many intervals there are.
     """
     instants = (
         _ends_within_days(rows.where(F.col(start) < F.col(end)), start, end)

@@ -1,4 +1,7 @@
-"""Deduplicate, merge and compare tables by key. Null matches null throughout."""
+"""Deduplicate, merge and compare tables by key. Null matches null throughout.
+
+Spark sorts by a prefix of the first key column, so a key is best given with its most varied column first.
+"""
 
 from collections.abc import Sequence
 
@@ -25,18 +28,19 @@ def merge(target: DataFrame, source: DataFrame, key: Sequence[str], values: Sequ
     The action is ``inserted``, ``updated`` or ``unchanged``. Other columns of ``target`` are kept, null where inserted.
     """
     others = [column for column in target.columns if column not in (*key, *values)]
-    stored = target.select(F.struct(*key).alias("_key"), F.struct(*values).alias("_stored"), *others)
-    offered = source.select(F.struct(*key).alias("_key"), F.struct(*values).alias("_offered"))
-    action = (
-        F.when(F.col("_stored").isNull(), "inserted")
-        .when(F.col("_offered") != F.col("_stored"), "updated")
-        .otherwise("unchanged")
-    )
-    return (
-        stored.join(offered, "_key", "full")
-        .withColumn("_values", F.coalesce("_offered", "_stored"))
-        .select("_key.*", "_values.*", *others, action.alias("merge_action"))
-    )
+    stored = target.withColumn("_is_stored", F.lit(True)).alias("stored")
+    offered = source.select(*key, *values, F.lit(True).alias("_is_offered")).alias("offered")
+
+    def agree_on(columns: Sequence[str]) -> str:
+        return " AND ".join(f"stored.{name} <=> offered.{name}" for name in map(quoted_name, columns))
+
+    latest = (f"if(_is_offered, offered.{name}, stored.{name}) AS {name}" for name in map(quoted_name, (*key, *values)))
+    action = f"""
+        CASE WHEN _is_stored IS NULL THEN 'inserted'
+             WHEN _is_offered AND NOT ({agree_on(values)}) THEN 'updated'
+             ELSE 'unchanged' END AS merge_action
+    """
+    return stored.join(offered, F.expr(agree_on(key)), "full").selectExpr(*latest, *map(quoted_name, others), action)
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Exact per-column statistics of any table with flat columns, from one scan."""
+"""Exact per-column statistics of any table with flat columns."""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.quoting import quoted_name
+from meterlake.operators.schemas import unite
+from meterlake.sources.literals import literal_table
 
 # Each value goes into the one slot that holds it exactly.
 _SLOTS = {"whole": "BIGINT", "fraction": "DOUBLE", "time": "TIMESTAMP_NTZ", "text": "STRING", "other": "STRING"}
@@ -13,19 +17,26 @@ _SLOTS = {"whole": "BIGINT", "fraction": "DOUBLE", "time": "TIMESTAMP_NTZ", "tex
 def value_counts(rows: DataFrame) -> DataFrame:
     """One row per column ``position`` and distinct value, null included, with its number of ``copies``.
 
-    The value is in one of the columns ``whole``, ``fraction``, ``time``, ``text`` and ``other``. Stacking the columns
-    like this shuffles narrow, partly counted rows; one ``count(DISTINCT)`` per column would widen every row instead.
+    The value is in one of the columns ``whole``, ``fraction``, ``time``, ``text`` and ``other``. Columns of one type
+    are unpivoted and counted together, so every column is read once and the shuffle carries narrow, partly counted
+    rows. One ``count(DISTINCT)`` per column would widen every row instead.
     """
-    cells = []
+    positions_by_type = defaultdict(list)
     for position, field in enumerate(rows.schema):
-        slots = _slots_of(field.dataType)
-        values = (
-            f"CAST({quoted_name(field.name) if slot in slots else 'NULL'} AS {slot_type}) AS {slot}"
-            for slot, slot_type in _SLOTS.items()
+        positions_by_type[field.dataType].append(position)
+
+    def count(data_type: T.DataType, positions: list[int]) -> DataFrame:
+        values = ", ".join(quoted_name(rows.columns[position]) for position in positions)
+        filled = _slots_of(data_type)
+        slots = (f"CAST({'value' if slot in filled else 'NULL'} AS {kind}) AS {slot}" for slot, kind in _SLOTS.items())
+        return (
+            rows.selectExpr(f"posexplode(array({values})) AS (index, value)")
+            .groupBy("index", "value")
+            .count()
+            .selectExpr(f"array({', '.join(map(str, positions))})[index] AS position", *slots, "count AS copies")
         )
-        cells.append(f"struct({position} AS position, {', '.join(values)})")
-    stacked = rows.selectExpr(f"inline(array({', '.join(cells)}))")
-    return stacked.groupBy("position", *_SLOTS).agg(F.count("*").alias("copies"))
+
+    return unite([count(data_type, positions) for data_type, positions in positions_by_type.items()])
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -35,7 +46,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS)
     number = F.expr("coalesce(double(whole), nanvl(fraction, NULL))")
-    every_column = rows.sparkSession.sql(f"SELECT explode(sequence(0, {len(rows.columns) - 1})) AS position, 0L AS copies")
+    no_values = [(position, 0) for position in range(len(rows.columns))]
+    every_column = literal_table(rows.sparkSession, no_values, "position int, copies bigint")
     return (
         value_counts(rows)
         .unionByName(every_column, allowMissingColumns=True)

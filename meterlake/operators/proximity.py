@@ -5,10 +5,11 @@ records are dense. Instead, points are laid on a grid whose cells are as wide as
 one cell are all linked, and can only be linked to those of the eight cells around it.
 
 1. Each cell is reduced to one row before the shuffle, however many records crowd into it.
-2. Cells are sorted within tiles of bounded size. Linked neighbours in that order become one group, and single records
-   with nothing near them are let go. In ordinary data that leaves next to nothing for the later steps.
-3. Groups are merged where the extremes of two touching cells prove a link.
-4. The extremes cannot always decide for cells that touch at a corner. Only then are their points looked at again.
+2. Cells are sorted within tiles of bounded size. Single records with no cell around them are let go, and linked
+   neighbours in that order become one group. In ordinary data that leaves next to nothing for the later steps.
+3. For touching cells of different groups, their extremes mostly prove or rule out a link. Where two cells touch at a
+   corner they may not, and only then are the points of those cells looked at again.
+4. Groups that are connected by links are merged.
 """
 
 from collections.abc import Sequence
@@ -18,19 +19,25 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from meterlake.functions.numbers import floor_div
-from meterlake.operators.graphs import connected_components
+from meterlake.operators.components import connected_components
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import materialize, materialize_with
 
 # Two offsets within a cell are packed into one 64-bit integer, which limits the width of a cell.
 MAX_TOLERANCE_SECONDS = 3_000
 
-# The side of a tile. No task has to sort more than its square, about 260,000 cells, for one key.
-_TILE_CELLS = 512
+# The side of a tile. No task has to sort more than its square, about a million cells, for one key.
+_TILE_CELLS = 1_024
+
+# Cells are numbered column by column within their tile, with a gap so that the ends of two columns are not adjacent.
+_COLUMN_STRIDE = _TILE_CELLS + 1
 
 # Four of a cell's eight neighbours; the other four see the pair from their side.
 _STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# The address of a cell. ``key`` is a struct, and structs match on null fields.
+_PLACE = ["cell_x", "cell_y", "key"]
+
 
 def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, tolerance_seconds: float) -> DataFrame:
     """One row per group of at least two records with equal ``keys``; null matches null.
@@ -41,20 +48,24 @@ def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, t
     if width < 1 or tolerance_seconds > MAX_TOLERANCE_SECONDS:
         raise ValueError(f"the tolerance must lie between a microsecond and {MAX_TOLERANCE_SECONDS} seconds")
     points = (
-        rows.dropna(subset=[start, end])
+        rows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
         .select(*keys, epoch_micros(start).alias("x"), epoch_micros(end).alias("y"))
         .withColumns({"cell_x": floor_div("x", width), "cell_y": floor_div("y", width)})
     )
-    cells = materialize(_grouped_within_tiles(_cells(points, keys, width), keys, width))
-    pairs, (proven, doubtful) = _pairs_across_groups(cells, width)
-    if proven:
-        cells = _merged(cells, pairs.where("proven"))
-        if doubtful:
-            pairs, (_, doubtful) = _pairs_across_groups(cells, width)
+    cells = _without_loners(_cells(points, keys, width), keys)
+    cells = materialize(_grouped_within_tiles(_with_extremes(cells, width), keys, width))
+
+    figures = F.expr("array(count_if(proven), count_if(NOT proven))")
+    pairs, (proven, doubtful) = materialize_with(_pairs_across_groups(cells, width), figures)
+    links = pairs.where("proven").select("a", "b")
     if doubtful:
-        cells = _merged(cells, _linked_at_corners(pairs, points.withColumn("place", _place(keys)), width))
+        keyed_points = points.select("cell_x", "cell_y", F.struct(*keys).alias("key"), "x", "y")
+        links = links.union(_linked_at_corners(pairs.where("NOT proven"), keyed_points, width))
+    if proven or doubtful:
+        cells = _merged(cells, links)
+
     return (
-        cells.groupBy("group")
+        cells.groupBy("group", "key")
         .agg(
             F.min(F.struct("extremes.first_x", "extremes.first_y")).alias("earliest"),
             F.max("extremes.last_x").alias("last_x"),
@@ -62,7 +73,7 @@ def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, t
         )
         .where(F.col("record_count") > 1)
         .select(
-            "group.key.*",
+            "key.*",
             from_epoch_micros(F.col("earliest.first_x")).alias(start),
             from_epoch_micros(F.col("earliest.first_y")).alias(end),
             from_epoch_micros(F.col("last_x")).alias("last_start"),
@@ -71,21 +82,11 @@ def chained_groups(rows: DataFrame, keys: Sequence[str], start: str, end: str, t
     )
 
 
-def _place(keys: Sequence[str]) -> Column:
-    """The address of a cell. Structs match on null fields, so it can serve as a join key."""
-    return F.struct(F.struct(*keys).alias("key"), "cell_x", "cell_y")
-
-
 def _cells(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Each cell's number of ``records`` and its ``extremes``: its first and last point, and its range of y."""
+    """Each cell's number of ``records``, its ``first`` and ``last`` point as packed offsets, and its range of y."""
     packed = F.expr(f"pmod(x, {width}) * {width} + pmod(y, {width})")
-    left, bottom = f"cell_x * {width}", f"cell_y * {width}"
-    extremes = f"""struct(
-        cell_x, cell_y, low_y, high_y,
-        {left} + first div {width} AS first_x, {bottom} + first % {width} AS first_y,
-        {left} + last div {width} AS last_x, {bottom} + last % {width} AS last_y)"""
     return (
-        points.groupBy(*keys, "cell_x", "cell_y")
+        points.groupBy("cell_x", "cell_y", *keys)
         .agg(
             F.count("*").alias("records"),
             F.min(packed).alias("first"),
@@ -93,85 +94,115 @@ def _cells(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
             F.min("y").alias("low_y"),
             F.max("y").alias("high_y"),
         )
-        .transform(_without_loners, keys)
-        .withColumn("extremes", F.expr(extremes))
+        .withColumns(
+            {
+                "tile_x": floor_div("cell_x", _TILE_CELLS),
+                "tile_y": floor_div("cell_y", _TILE_CELLS),
+                "number": F.expr(f"pmod(cell_x, {_TILE_CELLS}) * {_COLUMN_STRIDE} + pmod(cell_y, {_TILE_CELLS})"),
+            }
+        )
     )
 
 
 def _tile_order(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "tile_x", "tile_y").orderBy("cell_x", "cell_y")
+    return Window.partitionBy("tile_x", "tile_y", *keys).orderBy("number")
 
 
 def _without_loners(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the cells of one record that no other cell can touch."""
-    column, tile = F.col("cell_x"), _tile_order(keys)
-    crowded = (column - F.lag(column).over(tile) <= 1) | (F.lead(column).over(tile) - column <= 1)
+    """Drop the cells of one record that no other cell touches. On the border of a tile that cannot be told yet."""
+    tile, number = _tile_order(keys), F.col("number")
     on_border = " OR ".join(f"pmod({axis} + 1, {_TILE_CELLS}) < 2" for axis in ("cell_x", "cell_y"))
-    return (
-        cells.withColumns({"tile_x": floor_div("cell_x", _TILE_CELLS), "tile_y": floor_div("cell_y", _TILE_CELLS)})
-        .withColumn("crowded", crowded)
-        .where(f"records > 1 OR crowded OR {on_border}")
-    )
+    stays = f"records > 1 OR {on_border} OR has_company"
+
+    # A look at the next cells in order settles most; the exact test then runs on what is left.
+    nearest = F.least(number - F.lag(number).over(tile), F.lead(number).over(tile) - number)
+    cells = cells.withColumn("has_company", nearest <= _COLUMN_STRIDE + 1).where(stays)
+    columns = (tile.rangeBetween(middle - 1, middle + 1) for middle in (-_COLUMN_STRIDE, 0, _COLUMN_STRIDE))
+    return cells.withColumn("has_company", sum(F.count("*").over(column) for column in columns) > 1).where(stays)
+
+
+def _with_extremes(cells: DataFrame, width: int) -> DataFrame:
+    left, bottom = f"cell_x * {width}", f"cell_y * {width}"
+    extremes = f"""struct(
+        cell_x, cell_y, low_y, high_y,
+        {left} + first div {width} AS first_x, {bottom} + first % {width} AS first_y,
+        {left} + last div {width} AS last_x, {bottom} + last % {width} AS last_y)"""
+    return cells.withColumn("extremes", F.expr(extremes))
 
 
 def _grouped_within_tiles(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Give each cell a ``group``: the ``place`` of the first cell in its unbroken run of linked cells."""
+    """Give each cell a ``group``: the id of the first cell in its unbroken run of linked cells.
+
+    A tile lies within one task, which both hands out the ids and uses them, so a retried task cannot mix them up.
+    """
     tile = _tile_order(keys)
-    continues = _surely_linked(F.col("before"), F.col("extremes"), width).eqNullSafe(True)
-    group = F.last(F.when(~continues, F.col("place")), ignorenulls=True).over(tile)
-    placed = cells.withColumns({"place": _place(keys), "before": F.lag("extremes").over(tile)})
-    return placed.select("place", "extremes", "records", group.alias("group"))
+    continues = _surely_linked("before", "extremes", width).eqNullSafe(True)
+    so_far = tile.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = F.max(F.when(~continues, F.col("id"))).over(so_far)
+    return (
+        cells.withColumn("before", F.lag("extremes").over(tile))
+        .withColumn("id", F.monotonically_increasing_id())
+        .select("cell_x", "cell_y", F.struct(*keys).alias("key"), "extremes", "records", group.alias("group"))
+    )
 
 
-def _within_reach(near: Column, far: Column, width: int) -> Column:
+def _within_reach(near: str, far: str, width: int) -> Column:
     """Whether the boxes around two cells' points are close enough for a link. ``far`` is not left of ``near``."""
-    return F.greatest(far.first_x - near.last_x, far.low_y - near.high_y, near.low_y - far.high_y) <= width
+    gaps = f"{far}.first_x - {near}.last_x, {far}.low_y - {near}.high_y, {near}.low_y - {far}.high_y"
+    return F.expr(f"greatest({gaps}) <= {width}")
 
 
-def _surely_linked(near: Column, far: Column, width: int) -> Column:
+def _surely_linked(near: str, far: str, width: int) -> Column:
     """For cells of one row or column, reach is a link. Otherwise the two points closest in x may prove one."""
-    in_line = (near.cell_x == far.cell_x) | (near.cell_y == far.cell_y)
-    return _within_reach(near, far, width) & (in_line | (F.abs(far.first_y - near.last_y) <= width))
+    in_line = f"{near}.cell_x = {far}.cell_x OR {near}.cell_y = {far}.cell_y"
+    return _within_reach(near, far, width) & F.expr(f"{in_line} OR abs({far}.first_y - {near}.last_y) <= {width}")
+
 
+def _pairs_across_groups(cells: DataFrame, width: int) -> DataFrame:
+    """The touching cells within reach whose groups ``a`` and ``b`` differ, and whether their link is ``proven``.
 
-def _pairs_across_groups(cells: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
-    """The touching cells within reach whose groups ``a`` and ``b`` differ, and how many are ``proven`` and not."""
-    neighbours = ", ".join(
-        f"struct(place.key, place.cell_x + {dx} AS cell_x, place.cell_y + {dy} AS cell_y)" for dx, dy in _STEPS
+    A pair has the place of its far cell, which lies ``rise`` rows above the near one.
+    """
+    neighbours = ", ".join(f"cell_x + {run}, cell_y + {rise}, {rise}" for run, rise in _STEPS)
+    near = cells.selectExpr(
+        "key", "group AS a", "extremes AS near", f"stack({len(_STEPS)}, {neighbours}) AS (cell_x, cell_y, rise)"
     )
-    near = cells.selectExpr("group AS a", "place AS near", "extremes AS of_near", f"explode(array({neighbours})) AS far")
-    far = cells.selectExpr("group AS b", "place AS far", "extremes AS of_far")
-    pairs = (
-        near.join(far, "far")
-        .where((F.col("a") != F.col("b")) & _within_reach(F.col("of_near"), F.col("of_far"), width))
-        .select("a", "b", "near", "far", _surely_linked(F.col("of_near"), F.col("of_far"), width).alias("proven"))
+    far = cells.selectExpr(*_PLACE, "group AS b", "extremes AS far")
+    return (
+        near.join(far, _PLACE)
+        .where(F.expr("a != b") & _within_reach("near", "far", width))
+        .select("a", "b", *_PLACE, "rise", _surely_linked("near", "far", width).alias("proven"))
     )
-    return materialize_with(pairs, F.expr("array(count_if(proven), count_if(NOT proven))"))
-
-
-def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the same group to all cells whose groups are connected by ``links``."""
-    merges = Lookup.of(connected_components(links.select("a", "b")).withColumnRenamed("node", "group"))
-    return merges.join_to(cells, ["group"]).withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
 def _linked_at_corners(pairs: DataFrame, points: DataFrame, width: int) -> DataFrame:
-    """Those of the diagonal ``pairs`` of cells in which two points are linked.
+    """The groups ``a`` and ``b`` of those diagonal ``pairs`` of cells in which two points are linked.
 
     Move the far cell onto the near one, and mirror y if it lay below. Two points are then linked exactly if neither
     coordinate of the far one is greater, so a sweep along x need only remember the lowest far point so far. It has at
     most one stop for each microsecond of the tolerance.
     """
-    pair = ["a", "b", "near", "far"]
-    sides = Lookup.of(pairs.selectExpr(*pair, "posexplode(array(near, far)) AS (is_far, place)"))
-    height = F.expr(f"(far.cell_y - near.cell_y) * y - is_far * {width}")
+    sides = pairs.selectExpr(
+        "key",
+        "struct(cell_x, cell_y, rise, a, b) AS pair",
+        "stack(2, cell_x - 1, cell_y - rise, 0L, cell_x, cell_y, 1L) AS (cell_x, cell_y, is_far)",
+    )
+    height = f"pair.rise * y - is_far * {width}"
     return (
-        sides.join_to(points, ["place"], "inner")
-        .groupBy(*pair, F.expr(f"x - is_far * {width} AS stop"))
+        Lookup.of(sides)
+        .join_to(points, _PLACE, "inner")
+        .groupBy("pair", F.expr(f"x - is_far * {width} AS stop"))
         .agg(
-            F.max(F.when(F.col("is_far") == 0, height)).alias("highest_near"),
-            F.min(F.when(F.col("is_far") == 1, height)).alias("lowest_far"),
+            F.expr(f"max({height}) FILTER (WHERE is_far = 0) AS highest_near"),
+            F.expr(f"min({height}) FILTER (WHERE is_far = 1) AS lowest_far"),
         )
-        .withColumn("lowest_far", F.min("lowest_far").over(Window.partitionBy("near", "far").orderBy("stop")))
-        .where(F.col("lowest_far") <= F.col("highest_near"))
+        .withColumn("lowest_far", F.min("lowest_far").over(Window.partitionBy("pair").orderBy("stop")))
+        .where("lowest_far <= highest_near")
+        .select("pair.a", "pair.b")
     )
+
+
+def _merged(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the same group to all cells whose groups are connected by ``links``."""
+    merges = Lookup.of(connected_components(links).withColumnRenamed("node", "group"))
+    return merges.join_to(cells, ["group"]).withColumn("group", F.coalesce("component", "group")).drop("component")

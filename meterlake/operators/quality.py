@@ -72,10 +72,12 @@ def broken_rule_count(rules: Sequence[Rule]) -> Column:
 def reasons(rules: Sequence[Rule]) -> Column:
     """The reasons of the rules that a row breaks, in rule order, as an array without nulls.
 
-    Concatenating one-element arrays stays inside generated code, which filtering an array with a lambda does not.
+    Only the few rows that fail build an array. Concatenating one-element arrays stays inside generated code, which
+    filtering an array with a lambda does not.
     """
+    none = "CAST(array() AS ARRAY<STRING>)"
     parts = [f"if({rule.fails_when}, array({quoted_text(rule.reason)}), array())" for rule in rules]
-    return F.expr(f"concat({', '.join(['CAST(array() AS ARRAY<STRING>)', *parts])})")
+    return F.when(breaks_any(rules), F.expr(f"concat({', '.join([none, *parts])})")).otherwise(F.expr(none))
 
 
 def reasons_text(rules: Sequence[Rule]) -> Column:
@@ -100,6 +102,16 @@ def label_as_text(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return described.withColumn("dq_status", status(F.col("dq_failures") != ""))
 
 
+def aggregate_by_label(rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str], *figures: Column) -> DataFrame:
+    """``figures`` per ``keys`` and combination of broken rules, labelled as by :func:`label_as_text`.
+
+    Rows are grouped by one flag per rule, so that only the groups have their reasons spelt out.
+    """
+    flags = [Rule(rule.reason, f"_breaks_{number}") for number, rule in enumerate(rules)]
+    groups = rows.groupBy(*keys, *(rule.fires.alias(flag.fails_when) for rule, flag in zip(rules, flags)))
+    return label_as_text(groups.agg(*figures), flags).drop(*(flag.fails_when for flag in flags))
+
+
 @dataclass(frozen=True)
 class QualitySpec:
     """How one kind of raw row is conformed, which rules it must pass, and which time files it under a month.

@@ -40,20 +40,15 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load between silver and quarantine, start it again, and describe the three layers."""
-
-    def up_to_bronze(lake: Lakehouse, last_month: str) -> None:
-        run_task(lake, "Extract", "2023", "5", last_month)
-        run_task(lake, "Bronze")
-
     stopped = trial_lakehouse(spark, data_dir, registered=True)
-    up_to_bronze(stopped, last_month="5")
-    run_task(stopped, "Silver")
-    up_to_bronze(stopped, last_month="7")
+    run_task(stopped, "Load", "2023", "5", "5")
+
+    run_task(stopped, "Extract", "2023", "5", "7")
+    run_task(stopped, "Bronze")
     SilverLoad(stopped.bronze.read(), stopped.spec).write_silver(stopped.silver)
 
     restarted = Lakehouse(spark, stopped.settings)
-    up_to_bronze(restarted, last_month="7")
-    run_task(restarted, "Silver")
+    run_task(restarted, "Load", "2023", "5", "7")
     figures = F.count("*").alias("row_count"), F.sum("passenger_count").alias("passenger_sum"), *pickup_span()
     totals = {layer: rows.agg(*figures) for layer, rows in _registered_layers(restarted).items()}
     return unite_labelled(totals, "layer", "*")

@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.lakehouse import Lakehouse
-from meterlake.lakehouse.silver import append_batch, load_silver, publish_good_files, replace_month
+from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.quality import Field, QualitySpec, Rule
 from meterlake.operators.schemas import unite
-from meterlake.sources.dataset import GREEN_MAY, JULY, JUNE, MAY, YELLOW_FILES, deliveries, delivery, raw_trips, read_table
+from meterlake.sources.dataset import (
+    GREEN_MAY,
+    JULY,
+    JUNE,
+    MAY,
+    YELLOW_FILES,
+    deliveries,
+    delivery,
+    raw_trips,
+    read_table,
+)
 from meterlake.sources.landing import SOURCE_COLUMN, unite_files
 from meterlake.sources.scratch import materialize, scratch_folder
 from meterlake.sources.tables import Table
@@ -55,10 +65,13 @@ def green_conform_lenient(spark: SparkSession, data_dir: str, spec: QualitySpec
 def lineitem_quality_split(
     spark: SparkSession, data_dir: str, spec: QualitySpec = LINEITEM_SPEC, price: str = "l_extendedprice"
 ) -> DataFrame:
-    """Run the silver job on order lines with their own rules; count rows and average the price by month and reasons."""
+    """Run the silver job on order lines with their own rules; count and average them by month and reasons.
+
+    Order lines do not lie in order of time, so they are gathered by month before they are written.
+    """
     year, month = F.year(spec.time_column).alias(spec.year_column), F.month(spec.time_column).alias(spec.month_column)
     return (
-        _split_and_read_back(read_table(spark, data_dir, "lineitem"), spec)
+        _split_and_read_back(read_table(spark, data_dir, "lineitem"), spec, rebalance=True)
         .groupBy(year, month, "dq_failures", "dq_status")
         .agg(F.count("*").alias("row_count"), F.avg(price).alias("average_price"))
     )
@@ -69,8 +82,7 @@ def silver_append_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = loaded_lakehouse(spark, data_dir)
     before = materialize(lake.silver.read().groupBy(*MONTH).agg(F.count("*").alias("rows_before")))
     files = deliveries(spark, data_dir, JUNE, JULY).files()
-    for file in files:
-        append_batch(file.read(), lake.spec, lake.silver, lake.quarantine, file.name)
+    append_batches({file.name: file.read() for file in files}, lake.spec, lake.silver, lake.quarantine)
     added = lake.spec.passing(unite_files(files)).groupBy(*MONTH).agg(F.count("*").alias("rows_added"))
     return (
         lake.silver.read()
@@ -103,11 +115,12 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def _split_and_read_back(raw: DataFrame, spec: QualitySpec) -> DataFrame:
+def _split_and_read_back(raw: DataFrame, spec: QualitySpec, rebalance: bool = False) -> DataFrame:
     """Write passing and failing rows to two new tables, and read both back with reasons and status."""
     spark = raw.sparkSession
     folder = scratch_folder(spark, "split")
-    silver, quarantine = Table(spark, f"{folder}/silver", spec.partition_columns), Table(spark, f"{folder}/quarantine")
+    silver = Table(spark, f"{folder}/silver", spec.partition_columns, rebalance=rebalance)
+    quarantine = Table(spark, f"{folder}/quarantine")
     counts = load_silver(raw, spec, silver, quarantine)
     passed = silver.read().drop(*spec.partition_columns).selectExpr("*", "'' AS dq_failures", "'PASS' AS dq_status")
     return unite([passed, quarantine.read()]) if counts.failed else passed

@@ -1,18 +1,17 @@
 """Plans that correct, tidy and reconcile tables after they have been loaded."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import cents, sum_or_zero
-from meterlake.lakehouse.maintenance import archive_strays, replay_quarantine
+from meterlake.audits.reconciliation import reconcile
+from meterlake.lakehouse.archive import archive_strays
+from meterlake.lakehouse.replay import replay_quarantine
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.lakehouse.unique_trips import TRIP_VALUES, action_of, merge_trips, write_unique_trips
 from meterlake.operators.schemas import unite_labelled
 from meterlake.plans.silver_loads import loaded_lakehouse
 from meterlake.sources.dataset import MAY, delivery, raw_trips, valid_trips
-from meterlake.trips import MONTH, RAW_PICKUP, ROUTE, TRIP_KEY, YELLOW, pickup_month, pickup_span
+from meterlake.trips import MONTH, RAW_PICKUP, ROUTE, TRIP_KEY, YELLOW, pickup_span
 
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +57,3 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = raw_trips(spark, data_dir).withColumnRenamed(RAW_PICKUP, "pickup_datetime")
     silver = lake.silver.read()
     return reconcile(bronze, {"silver": silver, "quarantine": lake.quarantine.read_or_empty(silver.schema)})
-
-
-def reconcile(bronze: DataFrame, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per pickup month, the rows and cents of bronze and of each named part, and whether the parts add up to bronze.
-
-    Money is added in whole cents, so the comparison is exact in whatever order rows are summed.
-    """
-    layers = {"bronze": bronze, **parts}
-    sums = {"rows": F.lit(1), "cents": F.col("cents")}
-    figures = (
-        sum_or_zero(F.when(F.col("layer") == layer, value)).alias(f"{layer}_{unit}")
-        for unit, value in sums.items()
-        for layer in layers
-    )
-    balanced = " AND ".join(f"bronze_{unit} = {' + '.join(f'{part}_{unit}' for part in parts)}" for unit in sums)
-    return (
-        unite_labelled(layers, "layer", *pickup_month(), cents("total_amount").alias("cents"))
-        .groupBy(*MONTH)
-        .agg(*figures)
-        .withColumn("balanced", F.expr(balanced))
-    )

@@ -4,7 +4,12 @@ from meterlake.reports.answers import hourly_average_passengers, monthly_average
 from meterlake.reports.demand import daily_peak_concurrency, hourly_duration_percentiles, weekday_hour_demand
 from meterlake.reports.estimates import approx_amount_quantiles, approx_heavy_routes, sampled_monthly_average
 from meterlake.reports.passengers import fleet_hourly_passengers, passenger_count_imputation
-from meterlake.reports.revenue import daily_revenue_rolling, monthly_revenue_growth, vendor_month_subtotals
+from meterlake.reports.revenue import (
+    daily_revenue_rolling,
+    monthly_average_bridge,
+    monthly_revenue_growth,
+    vendor_month_subtotals,
+)
 from meterlake.reports.routes import borough_flow_matrix, monthly_top_routes, zone_flow_rank
 
 __all__ = [
@@ -16,6 +21,7 @@ __all__ = [
     "fleet_hourly_passengers",
     "hourly_average_passengers",
     "hourly_duration_percentiles",
+    "monthly_average_bridge",
     "monthly_average_total",
     "monthly_revenue_growth",
     "monthly_top_routes",

@@ -57,7 +57,7 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
     are. Here that is under an eighth of ``min_share``, and routes are reported from three quarters of it.
     """
     counters, candidates = ceil(30 / min_share), ceil(2 / min_share)
-    route = F.split("item", ">")
+    route = (F.split("item", ">")[end].cast("long").alias(name) for end, name in enumerate(ROUTE))
     return (
         with_route(trips)
         .select(F.concat_ws(">", *ROUTE).alias("route"), F.pmod(F.spark_partition_id(), MERGE_FAN_IN).alias("merger"))
@@ -67,7 +67,7 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("trips").alias("trips"))
         .selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(F.col("count") >= F.col("trips") * (0.75 * min_share))
-        .select(*(route[end].cast("long").alias(name) for end, name in enumerate(ROUTE)), F.col("count").alias("estimated_trips"))
+        .select(*route, F.col("count").alias("estimated_trips"))
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import month_number, month_of, year_of
+from meterlake.functions.clock import month_number
 from meterlake.functions.numbers import finite, is_finite, sum_or_zero
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.sources.dataset import valid_trips
-from meterlake.trips import MONTH
+from meterlake.trips import MONTH, numbered_month
 
 GRAINS = {
     "vendor_month": ("vendor_id", "pickup_year", "pickup_month"),
@@ -35,24 +35,64 @@ def vendor_month_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(summary.name)
 
 
+def monthly_average_bridge(spark: SparkSession, data_dir: str, segment: str = "ratecodeid") -> DataFrame:
+    """Why the average amount moved from month to month: another mix of rate codes, or other prices within them."""
+    return mix_and_price_effects(valid_trips(spark, data_dir, segment), segment)
+
+
 def revenue_growth(trips: DataFrame) -> DataFrame:
     """One row per month with trips. The month before is the calendar's, so it is null after a month without trips."""
     to_this_and_next = """
         stack(2, month, trip_count, revenue, NULL, month + 1, NULL, NULL, revenue)
         AS (month, trip_count, revenue, previous_revenue)
     """
+    year_so_far = Window.partitionBy("pickup_year").orderBy("pickup_month")
     return (
         trips.groupBy(month_number("pickup_datetime").alias("month"))
         .agg(F.count("*").alias("trip_count"), sum_or_zero(finite("total_amount")).alias("revenue"))
         .selectExpr(to_this_and_next)
-        .groupBy(year_of(F.col("month")).alias("pickup_year"), month_of(F.col("month")).alias("pickup_month"))
+        .groupBy(*numbered_month("month"))
         .agg(*(F.max(figure).alias(figure) for figure in ("trip_count", "revenue", "previous_revenue")))
         .where(F.col("trip_count").isNotNull())
-        .withColumns(
-            {
-                "growth_factor": F.try_divide("revenue", "previous_revenue"),
-                "year_to_date_revenue": F.sum("revenue").over(Window.partitionBy("pickup_year").orderBy("pickup_month")),
-            }
+        .withColumn("growth_factor", F.try_divide("revenue", "previous_revenue"))
+        .withColumn("year_to_date_revenue", F.sum("revenue").over(year_so_far))
+    )
+
+
+def mix_and_price_effects(trips: DataFrame, segment: str) -> DataFrame:
+    """Split each change in the monthly mean of the finite amounts among the values of ``segment``; null is a value.
+
+    ``mix_effect`` is what a segment's changed share of the trips contributes at its mean price over both months, and
+    ``price_effect`` what its changed price contributes at its mean share. A month's effects add up to its change. A
+    segment that occurs in only one of the two months has no price effect.
+    """
+    to_this_and_next = """
+        stack(2, month, trips, average, 0L, NULL, month + 1, 0L, NULL, trips, average)
+        AS (month, trips, average_amount, previous_trips, previous_average)
+    """
+    figures = ("trips", "average_amount", "previous_trips", "previous_average")
+    shares = {
+        share: F.try_divide(count, F.sum(count).over(Window.partitionBy(*MONTH)))
+        for share, count in (("trip_share", "trips"), ("previous_share", "previous_trips"))
+    }
+    mean_price = "coalesce((average_amount + previous_average) / 2, average_amount, previous_average)"
+    return (
+        trips.where(is_finite("total_amount"))
+        .groupBy(month_number("pickup_datetime").alias("month"), segment)
+        .agg(F.count("*").alias("trips"), F.avg("total_amount").alias("average"))
+        .selectExpr(segment, to_this_and_next)
+        .groupBy(*numbered_month("month"), segment)
+        .agg(*(F.max(figure).alias(figure) for figure in figures))
+        .withColumns(shares)
+        .where("trip_share IS NOT NULL AND previous_share IS NOT NULL")
+        .selectExpr(
+            *MONTH,
+            segment,
+            *shares,
+            "average_amount",
+            "previous_average",
+            f"(trip_share - previous_share) * {mean_price} AS mix_effect",
+            "coalesce(average_amount - previous_average, 0) * (trip_share + previous_share) / 2 AS price_effect",
         )
     )
 

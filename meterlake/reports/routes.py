@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.graphs import page_rank
 from meterlake.operators.ordered import top_per_group
+from meterlake.operators.page_rank import page_rank
 from meterlake.sources.dataset import taxi_zones, valid_trips
 from meterlake.trips import MONTH, ROUTE
 from meterlake.zones import borough_lookup, with_borough

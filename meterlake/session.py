@@ -1,5 +1,7 @@
 """Helpers for working inside a Spark session that the caller owns."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,9 @@ CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_defaults_lock = threading.Lock()
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, in the caller's job group, and return their results in order."""
@@ -39,3 +44,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves unset a value, until the last of any overlapping blocks has ended."""
+    use = (spark, key)
+    with _defaults_lock:
+        is_ours = use in _defaults_in_use or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _defaults_in_use[use] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _defaults_lock:
+                _defaults_in_use[use] -= 1
+                if not _defaults_in_use[use]:
+                    del _defaults_in_use[use]
+                    spark.conf.unset(key)

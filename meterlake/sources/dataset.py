@@ -13,9 +13,14 @@ GREEN_MAY = "green_tripdata_2023_05"
 YELLOW_FILES = (MAY, JUNE, JULY)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}{SUFFIX}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}{SUFFIX}")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

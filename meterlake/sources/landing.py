@@ -3,6 +3,8 @@
 A landing file is one Parquet file, or a folder of Parquet parts under the same kind of name, as Spark writes it.
 """
 
+import hashlib
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -16,7 +18,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from meterlake.operators.schemas import SchemaMismatch, colliding_names, normalize_names, unite
 from meterlake.session import concurrently
-from meterlake.sources.storage import Storage
+from meterlake.sources.storage import Entry, Storage
 
 SUFFIX = ".parquet"
 SOURCE_COLUMN = "source_table"
@@ -61,9 +63,12 @@ class LandingFolder:
 
     def names(self) -> list[str]:
         """The names of the files, without the suffix, in order."""
-        entries = Storage(self.spark).entries(self.path)
-        names = (entry.name.removesuffix(SUFFIX) for entry in entries if entry.name.endswith(SUFFIX))
-        return [name for name in names if any(fnmatchcase(name, pattern) for pattern in self.patterns)]
+        return [entry.name.removesuffix(SUFFIX) for entry in self._entries()]
+
+    def fingerprint(self) -> str:
+        """A digest of the listing that changes whenever a file is added, withdrawn or replaced."""
+        listing = [(entry.name, entry.size, entry.modified) for entry in self._entries()]
+        return hashlib.sha256(json.dumps(listing).encode()).hexdigest()
 
     def files(self) -> list[LandingFile]:
         """Every file with its schema. It is an error if there is none."""
@@ -75,6 +80,10 @@ class LandingFolder:
         """The named files with their schemas."""
         return open_files(self.spark, {name: [f"{self.path}/{name}{SUFFIX}"] for name in names})
 
+    def _entries(self) -> list[Entry]:
+        entries = Storage(self.spark).entries(self.path)
+        return [e for e in entries if any(fnmatchcase(e.name, pattern + SUFFIX) for pattern in self.patterns)]
+
 
 def open_files(spark: SparkSession, paths_by_name: dict[str, list[str]]) -> list[LandingFile]:
     """Read the footers of several deliveries side by side."""

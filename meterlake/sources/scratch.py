@@ -2,20 +2,38 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from meterlake.sources.storage import Storage
+
+# The folders of the temporary_scratch blocks that are open, innermost last.
+_temporary_folders: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own below ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = _local_folder()
-    return f"{shared.rstrip('/')}/meterlake/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folders[-1] if _temporary_folders else _scratch_root(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all that this process writes to scratch space during a ``with`` block into a folder that is then removed.
+
+    Outside such a block scratch tables stay, because the DataFrames that read them may be used at any later time.
+    """
+    folder = Storage(spark).new_folder(_scratch_root(spark), prefix="run-")
+    _temporary_folders.append(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folders.pop()
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +54,14 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
     return stored, observation.get["figure"]
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return f"{shared.rstrip('/')}/meterlake"
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_folder()
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="meterlake-")

@@ -5,17 +5,20 @@ This goes through Hadoop, so paths and credentials mean the same as they do to S
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder found by a listing."""
+    """A file or folder found by a listing, with its size in bytes and its last change in milliseconds since 1970."""
 
     name: str
     path: str
     is_folder: bool
+    size: int
+    modified: int
 
 
 class Storage:
@@ -41,30 +44,29 @@ class Storage:
         file_system, target = self._resolve(folder)
         if not file_system.exists(target):
             return []
-        named = ((status.getPath().getName(), status) for status in file_system.listStatus(target))
-        return sorted(
-            Entry(name, f"{folder.rstrip('/')}/{name}", status.isDirectory())
-            for name, status in named
-            if not name.startswith(("_", "."))
-        )
-
-    def data_files(self, folder: str) -> list[str]:
-        """The visible files at any depth below ``folder``, relative to it."""
-        files = []
+        found = []
+        for status in file_system.listStatus(target):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                path = f"{folder.rstrip('/')}/{name}"
+                found.append(Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def data_files(self, folder: str) -> Iterator[str]:
+        """The visible files at any depth below ``folder``, relative to it. Folders are listed as they are reached."""
         for entry in self.entries(folder):
             if entry.is_folder:
-                files += [f"{entry.name}/{name}" for name in self.data_files(entry.path)]
+                yield from (f"{entry.name}/{name}" for name in self.data_files(entry.path))
             else:
-                files.append(entry.name)
-        return files
+                yield entry.name
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, never onto something that exists."""
         file_system, target = self._resolve(destination)
         if file_system.exists(target):
             raise FileExistsError(destination)
-        if not file_system.exists(target.getParent()):
-            file_system.mkdirs(target.getParent())
+        if not file_system.exists(parent := target.getParent()):
+            file_system.mkdirs(parent)
         if not file_system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
@@ -92,9 +94,10 @@ class Storage:
         """The names in the footer of a Parquet file, or of a folder's first part, even if Spark would refuse them."""
         file_system, target = self._resolve(path)
         if file_system.getFileStatus(target).isDirectory():
-            target = self._hadoop_path(f"{path}/{self.data_files(path)[0]}")
-        footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._configuration, target)
-        return [column.getName() for column in footer.getFileMetaData().getSchema().getFields()]
+            target = self._hadoop_path(f"{path}/{next(self.data_files(path))}")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        columns = reader.readFooter(self._configuration, target).getFileMetaData().getSchema().getFields()
+        return [column.getName() for column in columns]
 
     def new_folder(self, parent: str, prefix: str = "") -> "OwnFolder":
         """Reserve a folder below ``parent`` that no other run uses."""

@@ -1,55 +1,71 @@
 """Parquet tables whose writes can be repeated after a failure without losing or doubling a row.
 
 Overwrites are plain Spark writes: running them again repairs them. Appends, and rewrites that are computed from the
-table itself, cannot simply be run again. They are first written in full to a staging folder beside the table, marked
-as ready, and only then applied. A run that finds such a mark finishes that write before it starts its own.
+table itself, cannot simply be run again. They are written once, as a draft beside the table, and then moved into it
+(see :mod:`meterlake.sources.staging`). A run that finds such a move unfinished completes it before it starts its own.
 
 A table has one writer at a time, and readers are not isolated from it.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterlake.functions.quoting import quoted_name
 from meterlake.operators.schemas import require_same_columns
-from meterlake.session import concurrently
+from meterlake.session import concurrently, default_setting
 from meterlake.sources.catalog import register_table
 from meterlake.sources.literals import literal_table
-from meterlake.sources.storage import Storage
+from meterlake.sources.staging import Staging
+from meterlake.sources.storage import Entry, Storage
+
+# Rows arrive roughly in order of time, so a task meets few months. Keeping a file open for each spares the sort that
+# Spark otherwise puts before a partitioned write; a task that meets more than this falls back to sorting.
+OPEN_FILES_PER_TASK = 32
+
+# Streams skip files that are a week older than the newest, but a file that is moved into place keeps its old time.
+ANY_FILE_AGE = "36500d"
 
 _SCHEMA = "_schema.json"
 _RECEIPTS = "_loads"
-_READY = "_ready.json"
-_APPLIED = "_applied.json"
 
 Partition = tuple[int, ...]
 """The values of a table's whole-number partition columns, such as a year and a month."""
 
-Verifier = Callable[[DataFrame], None]
-
 log = logging.getLogger(__name__)
 
 
+class Draft(NamedTuple):
+    """Rows that are stored in full beside a table, but are not part of it yet."""
+
+    stored: "Table"
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files. With a ``name``, every write also brings the catalog up to date.
 
-    Writes return the number of rows written, counted during the write itself.
+    Writes return the number of rows written, counted during the write itself. They do not shuffle unless the table
+    asks to ``rebalance``, which gives files of even size where each task would write a sliver of every partition.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     name: str | None = None
+    rebalance: bool = False
+
+    # Reading
 
     def schema(self) -> StructType | None:
         """The stored schema, or ``None`` if the table does not exist.
@@ -58,7 +74,7 @@ class Table:
         """
         if self._storage.exists(marker := f"{self.path}/{_SCHEMA}"):
             return StructType.fromJson(self._storage.read_json(marker))
-        if self._storage.data_files(self.path):
+        if any(self._storage.data_files(self.path)):
             return self.spark.read.parquet(self.path).schema
         return None
 
@@ -72,7 +88,8 @@ class Table:
 
     def read_stream(self, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
-        return self._scan(self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+        limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": ANY_FILE_AGE}
+        return self._scan(self.spark.readStream.options(**limits))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """:meth:`read`, or no rows of ``schema`` if the table does not exist."""
@@ -84,140 +101,201 @@ class Table:
             return F.lit(False)
         return F.expr(f"array({', '.join(map(quoted_name, self.partition_by))}) IN ({values})")
 
+    def files_of(self, partition: Partition) -> dict[str, Entry]:
+        """The data files of one partition, by their paths within the table."""
+        folder = self._folder_of(partition)
+        return {f"{folder}/{entry.name}": entry for entry in self._storage.entries(f"{self.path}/{folder}")}
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the table holds a receipt for this load. An interrupted append is finished first."""
+        self.recover()
+        return self._storage.exists(f"{self.path}/{_receipt_path(load_id)}")
+
+    def loads(self) -> list[dict[str, Any]]:
+        """The receipts of the loads since the last overwrite: each has a ``load_id``, its ``rows`` and any details."""
+        return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
+
+    # Writing in place
+
     def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> int:
         """Replace the whole table. Other columns or types than the stored ones need ``replace_schema``."""
         self.recover()
         if not replace_schema:
             self.require_fit(rows)
-        return self._announce(self._write(rows, "static"))
+        return self._announce(self._write([rows], "static"))
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` has rows for, and touch no others."""
         self.recover()
         self.require_fit(rows)
-        return self._announce(self._write(rows, "dynamic"))
+        return self._announce(self._write([rows], "dynamic"))
 
-    def empty_partitions(self, partitions: Sequence[Partition]) -> None:
-        """Overwrite the given partitions with no rows, and touch no others."""
-        self.recover()
-        nothing = literal_table(self.spark, [], self.schema())
+    def record_load(self, load_id: str, row_count: int, **details: Any) -> None:
+        """Leave a receipt for rows that have been written."""
+        receipt = {**details, "load_id": load_id, "rows": row_count}
+        self._storage.write_json(f"{self.path}/{_receipt_path(load_id)}", receipt)
 
-        def empty(partition: Partition) -> None:
-            levels = (f"{column}={value:d}" for column, value in zip(self.partition_by, partition, strict=True))
-            self._writer(nothing, "static").parquet("/".join([self.path, *levels]))
-
-        concurrently(self.spark, empty, partitions)
-        self.register()
+    # Writing through a draft
 
     def append_once(self, rows: DataFrame, load_id: str, **details: Any) -> int:
-        """Add ``rows`` without touching stored files, unless this load has been added since the last overwrite.
+        """Add ``rows`` without touching stored files, unless the table holds a receipt for this load."""
+        return append_all([Append(self, rows, load_id, details)])[0]
+
+    def rewrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> int:
+        """Replace all rows by rows computed from the table itself, keeping its receipts.
 
-        The load leaves a receipt with its id, its number of rows and any ``details``.
+        ``verify`` sees the drafted rows and can raise to leave the table as it is.
         """
-        if self.has_load(load_id):
-            log.info("%s already holds load %s", self.path, load_id)
-            return 0
-        return self._stage_and_apply(rows, {**details, "load_id": load_id})
+        with self.draft(rows) as draft:
+            if verify:
+                verify(draft.stored.read())
+            entering, leaving = ([e.name for e in self._storage.entries(table.path)] for table in (draft.stored, self))
+            self._commit(draft, entering, leaving)
+        return draft.row_count
 
-    def rewrite(self, rows: DataFrame, verify: Verifier | None = None) -> int:
-        """Replace the partitions that ``rows`` covers, or an unpartitioned table, by rows computed from the table.
+    @contextmanager
+    def draft(self, *parts: DataFrame) -> Iterator[Draft]:
+        """Store rows beside the table for a ``with`` block. Several ``parts`` must not share a partition.
 
-        ``verify`` sees the staged rows and can raise to leave the table as it is. Call :meth:`recover` before reading
-        the rows to rewrite.
+        Call :meth:`recover` before reading rows of this table that go into a draft.
         """
-        if self._unfinished():
+        if self._staging.unfinished():
             raise RuntimeError(f"{self.path} has an unfinished write; recover it before reading rows to rewrite")
-        return self._stage_and_apply(rows, {}, verify)
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether :meth:`append_once` has added this load. An interrupted append is finished first."""
+        self.require_fit(*parts)
+        with self._staging.folder() as folder:
+            stored = replace(self, path=folder, name=None)
+            yield Draft(stored, stored._write(parts, "static" if len(parts) == 1 else "dynamic"))
+
+    def add(self, draft: Draft, load_id: str, **details: Any) -> None:
+        """Move a draft into the table. Its receipt comes last, and so says that the whole load is in."""
+        draft.stored.record_load(load_id, draft.row_count, **details)
+        self._commit(draft, [*self._staging.new_paths(draft.stored.path), _receipt_path(load_id)], [])
+        log.info("added %d rows to %s as load %s", draft.row_count, self.name or self.path, load_id)
+
+    def swap_partitions(self, draft: Draft, partitions: Iterable[Partition]) -> None:
+        """Replace the given partitions by those of a draft, and let the rest of the draft go."""
+        folders = [self._folder_of(partition) for partition in partitions]
+        self._commit(draft, folders, folders)
+
+    def swap_files(self, draft: Draft, files: Iterable[str]) -> None:
+        """Replace some files, named as :meth:`files_of` does, by all those of a draft."""
+        self._commit(draft, list(self._staging.new_paths(draft.stored.path)), list(files))
+
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Take the given partitions out of the table, and touch no others."""
         self.recover()
-        return self._storage.exists(self._receipt(load_id))
+        with self._staging.folder() as folder:
+            self._staging.commit(folder, [], [self._folder_of(partition) for partition in partitions])
+        self.register()
 
-    def loads(self) -> list[dict[str, Any]]:
-        """The receipts of the appended loads."""
-        return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
+    # Keeping the table sound
 
     def recover(self) -> None:
-        """Finish an append or rewrite that was staged in full but stopped while it was applied."""
-        for staged in self._unfinished():
-            log.warning("finishing the interrupted write staged at %s", staged.path)
-            self._apply(staged)
+        """Finish a change that stopped while its draft was being moved into the table."""
+        for folder in self._staging.unfinished():
+            log.warning("finishing the interrupted write staged at %s", folder)
+            self._staging.finish(folder)
+            self.register()
 
     def register(self) -> None:
         """Make the table's name, if it has one, show the stored columns, partitions and files."""
         if self.name:
-            register_table(self.spark, self.name, self._storage.qualified(self.path), self.schema(), self.partition_by)
+            location = self._storage.qualified(self.path)
+            register_table(self.spark, self.name, location, self._stored_schema(), self.partition_by)
 
-    def require_fit(self, rows: DataFrame) -> None:
-        """Raise if the table exists with other columns or types than ``rows``."""
+    def require_fit(self, *frames: DataFrame) -> None:
+        """Raise if the table exists with other columns or types than any of ``frames``."""
         if (stored := self.schema()) is not None:
-            require_same_columns(stored, rows.schema)
+            for rows in frames:
+                require_same_columns(stored, rows.schema)
 
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path.rstrip('/')}.staging"
-
-    def _receipt(self, load_id: str) -> str:
-        return f"{self.path}/{_RECEIPTS}/load-{quote(load_id, safe='')}.json"
-
-    def _unfinished(self) -> list["Table"]:
-        folders = (entry.path for entry in self._storage.entries(self._staging))
-        return [Table(self.spark, f, self.partition_by) for f in folders if self._storage.exists(f"{f}/{_READY}")]
+    @cached_property
+    def _staging(self) -> Staging:
+        return Staging(self._storage, self.path)
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _stored_schema(self) -> StructType:
         if (schema := self.schema()) is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return reader.schema(schema).parquet(self.path).selectExpr(*map(quoted_name, schema.names))
+        return schema
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join(f"{column}={value:d}" for column, value in zip(self.partition_by, partition, strict=True))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> int:
-        written = Observation()
-        self._writer(rows.observe(written, F.count("*").alias("rows")), overwrite_mode).parquet(self.path)
-        self._mark(f"{self.path}/{_SCHEMA}", rows.schema.toNullable().jsonValue())
-        return written.get["rows"]
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = self._stored_schema()
+        return reader.schema(schema).parquet(self.path).selectExpr(*map(quoted_name, schema.names))
 
-    def _stage_and_apply(self, rows: DataFrame, intent: dict[str, Any], verify: Verifier | None = None) -> int:
-        self.require_fit(rows)
-        folder = self._storage.new_folder(self._staging)
-        staged = Table(self.spark, folder.path, self.partition_by)
-        try:
-            row_count = staged._write(rows, "static")
-            if verify:
-                verify(staged.read())
-        except Exception:
-            folder.remove()
-            raise
-        self._storage.write_json(f"{staged.path}/{_READY}", {**intent, "rows": row_count})
-        self._apply(staged)
-        folder.remove()
+    def _write(self, parts: Sequence[DataFrame], overwrite_mode: str) -> int:
+        def write(rows: DataFrame) -> int:
+            written = Observation()
+            arranged = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+            writer = arranged.observe(written, F.count("*").alias("rows")).write
+            writer.option("partitionOverwriteMode", overwrite_mode).parquet(
+                self.path, mode="overwrite", partitionBy=list(self.partition_by) or None
+            )
+            return written.get["rows"]
+
+        session = parts[0].sparkSession
+        with default_setting(session, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)):
+            row_count = sum(concurrently(session, write, parts))
+        if not self._storage.exists(marker := f"{self.path}/{_SCHEMA}"):
+            self._storage.write_json(marker, parts[0].schema.toNullable().jsonValue())
         return row_count
 
-    def _apply(self, staged: "Table") -> None:
-        """Bring a staged write into the table. Every step can be repeated."""
-        intent = self._storage.read_json(f"{staged.path}/{_READY}")
-        if "load_id" not in intent:
-            self._write(staged.read(), "dynamic")
-        else:
-            self._mark(f"{self.path}/{_SCHEMA}", staged.schema().jsonValue())
-            for file in self._storage.data_files(staged.path):
-                self._storage.move(f"{staged.path}/{file}", f"{self.path}/{file}")
-            self._mark(self._receipt(intent["load_id"]), intent)
-        self._announce(intent["rows"])
-        self._storage.move(f"{staged.path}/{_READY}", f"{staged.path}/{_APPLIED}")
-
-    def _mark(self, marker: str, content: dict) -> None:
-        if not self._storage.exists(marker):
-            self._storage.write_json(marker, content)
+    def _commit(self, draft: Draft, entering: Sequence[str], leaving: Sequence[str]) -> None:
+        self._staging.commit(draft.stored.path, [_SCHEMA, *entering], leaving)
+        self.register()
 
     def _announce(self, row_count: int) -> int:
         self.register()
         log.info("wrote %d rows to %s", row_count, self.name or self.path)
         return row_count
+
+
+@dataclass(frozen=True)
+class Append:
+    """Rows to add to a table as one load, with any ``details`` for its receipt."""
+
+    table: Table
+    rows: DataFrame
+    load_id: str
+    details: Mapping[str, Any] = field(default_factory=dict)
+
+
+def append_all(appends: Sequence[Append]) -> list[int]:
+    """Carry out the appends that have no receipt yet, and return the rows that each added.
+
+    All are drafted side by side before the first enters its table, so a value that fails one of them changes no table.
+    They then enter in the order given.
+    """
+    first_of_load: dict[tuple[str, str], int] = {}
+    for position, append in enumerate(appends):
+        if append.table.has_load(append.load_id):
+            log.info("%s already holds load %s", append.table.path, append.load_id)
+            # The run that added it may have stopped just before it told the catalog.
+            append.table.register()
+        else:
+            first_of_load.setdefault((append.table.path, append.load_id), position)
+    added = [0] * len(appends)
+    if not (pending := {position: appends[position] for position in first_of_load.values()}):
+        return added
+
+    with ExitStack() as open_drafts:
+
+        def write_draft(append: Append) -> Draft:
+            return open_drafts.enter_context(append.table.draft(append.rows))
+
+        drafts = concurrently(appends[0].table.spark, write_draft, pending.values())
+        for (position, append), draft in zip(pending.items(), drafts):
+            append.table.require_fit(append.rows)
+            append.table.add(draft, append.load_id, **append.details)
+            added[position] = draft.row_count
+    return added
+
+
+def _receipt_path(load_id: str) -> str:
+    return f"{_RECEIPTS}/load-{quote(load_id, safe='')}.json"

@@ -7,6 +7,7 @@ also corrects earlier rows, withdraws cancelled alarms, and makes a replayed bat
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from meterlake.functions.numbers import rounded_mean
 from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.quality import breaks_any
-from meterlake.sources.dataset import raw_trips, taxi_zones
+from meterlake.sources.dataset import RAW_TRIPS, table_path, taxi_zones
 from meterlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, replay, start_stream
 from meterlake.trips import MONTH
 from meterlake.zones import borough_lookup, with_borough
@@ -33,24 +34,24 @@ STATE_PARTITIONS = 4
 def stream_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a gold table of trips and average amount per month, and read it back."""
     lake = trial_lakehouse(spark, data_dir)
-    bronze = raw_trips(spark, data_dir).select(*lake.spec.source_columns)
-    replay(bronze, lambda rows: start_monthly_average(rows, lake))
+    start = partial(start_monthly_average, lake=lake)
+    replay(spark, table_path(data_dir, RAW_TRIPS), lake.spec.source_columns, start)
     return lake.gold_table(MONTHLY_TABLE).read()
 
 
 def stream_borough_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a gold table of trips and average passengers per borough and clock hour, and read it back."""
-    lake, zones = trial_lakehouse(spark, data_dir), taxi_zones(spark, data_dir)
-    bronze = raw_trips(spark, data_dir).select(*lake.spec.source_columns, "pulocationid")
-    replay(bronze, lambda rows: start_borough_hours(rows, zones, lake))
+    lake = trial_lakehouse(spark, data_dir)
+    start = partial(start_borough_hours, zones=taxi_zones(spark, data_dir), lake=lake)
+    replay(spark, table_path(data_dir, RAW_TRIPS), [*lake.spec.source_columns, "pulocationid"], start)
     return lake.gold_table(HOURLY_TABLE).read()
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a gold table of the sliding windows in which a vendor fails too often, and read it back."""
     lake = trial_lakehouse(spark, data_dir)
-    bronze = raw_trips(spark, data_dir).select(*lake.spec.source_columns)
-    replay(bronze, lambda rows: start_quality_alarms(rows, lake))
+    start = partial(start_quality_alarms, lake=lake)
+    replay(spark, table_path(data_dir, RAW_TRIPS), lake.spec.source_columns, start)
     return lake.gold_table(ALARM_TABLE).read()
 
 

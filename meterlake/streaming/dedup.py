@@ -1,11 +1,13 @@
 """A stream that passes each valid trip record on once, however far apart its copies arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.quality import QualitySpec
-from meterlake.sources.dataset import raw_trips
+from meterlake.sources.dataset import RAW_TRIPS, table_path
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, replay, start_stream
@@ -27,8 +29,8 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table of distinct valid records across a restart, and read it back."""
     folder = scratch_folder(spark, "distinct-records")
     output = Table(spark, f"{folder}/records")
-    bronze = raw_trips(spark, data_dir).select(*YELLOW.source_columns, *ROUTE)
-    replay(bronze, lambda rows: start_deduplication(rows, YELLOW, output, f"{folder}/checkpoint"))
+    start = partial(start_deduplication, spec=YELLOW, output=output, checkpoint=f"{folder}/checkpoint")
+    replay(spark, table_path(data_dir, RAW_TRIPS), [*YELLOW.source_columns, *ROUTE], start)
     return output.read()
 
 

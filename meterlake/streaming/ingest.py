@@ -1,77 +1,73 @@
 """Streams that store every row exactly once: landing files into bronze, and bronze into silver and quarantine."""
 
 from collections import defaultdict
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.functions.quoting import quoted_glob
 from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.bronze import as_bronze_rows
-from meterlake.lakehouse.extract import land_file
-from meterlake.lakehouse.silver import append_batch
+from meterlake.lakehouse.silver import append_batches
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.schemas import unite
-from meterlake.session import concurrently
-from meterlake.sources.dataset import JULY, JUNE, MAY, raw_trips
-from meterlake.sources.landing import SUFFIX, open_files
+from meterlake.sources.dataset import JUNE, MAY, RAW_TRIPS, YELLOW_FILES, deliveries, table_path
+from meterlake.sources.landing import SUFFIX, LandingFolder, open_files
 from meterlake.sources.storage import Storage
-from meterlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, replay, start_stream
-from meterlake.trips import BRONZE_COLUMNS
-
-MAX_FILES_PER_BATCH = 10_000
+from meterlake.sources.tables import ANY_FILE_AGE
+from meterlake.streaming.runner import MAX_FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, replay, start_stream
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
-# A file that was moved into the folder keeps its old modification time, and must be loaded all the same.
-_ANY_AGE = "36500d"
-
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream May and June into bronze, stop, land July, start again, and read bronze back."""
+    """Stream May and June into bronze, stop, start again once July has arrived too, and read bronze back."""
     lake = trial_lakehouse(spark, data_dir)
-    for arrivals in ((MAY, JUNE), (JULY,)):
-        concurrently(spark, lambda name: land_file(lake.landing, f"{data_dir}/{name}{SUFFIX}", name), arrivals)
-        start_bronze_stream(lake).awaitTermination()
+    for arrived in ((MAY, JUNE), YELLOW_FILES):
+        start_bronze_stream(lake, deliveries(spark, data_dir, *arrived)).awaitTermination()
     return lake.bronze.read()
 
 
 def stream_silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver and quarantine across a restart, and read both tables back under their ``layer``."""
     lake = trial_lakehouse(spark, data_dir)
-    replay(raw_trips(spark, data_dir).select(*lake.spec.source_columns), lambda rows: start_silver_stream(rows, lake))
+    replay(spark, table_path(data_dir, RAW_TRIPS), lake.spec.source_columns, partial(start_silver_stream, lake=lake))
     layers = {"silver": lake.silver, "quarantine": lake.quarantine}
     stored = [table.read().select(F.lit(layer).alias("layer"), "*") for layer, table in layers.items()]
     return unite(stored, allow_missing=True).drop("dq_status")
 
 
 def start_bronze_stream(
-    lake: Lakehouse, columns: str = BRONZE_COLUMNS, trigger: Trigger = UNTIL_CAUGHT_UP
+    lake: Lakehouse, landing: LandingFolder | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append each file to bronze as it lands, widened to ``columns`` and with its name as ``source_table``.
+    """Append each file to bronze as it lands, widened to its fleet's columns and with its name as ``source_table``.
 
-    A Parquet stream has one fixed schema, which the next file may not have. So the stream tracks which files are new,
-    without opening them, and each batch scans its files with their own schemas. Every batch leaves a receipt with the
-    rows it wrote.
+    ``landing`` is by default the lakehouse's own folder. A Parquet stream has one fixed schema, which the next file
+    may not have. So the stream tracks which files are new, without opening them, and each batch scans its files with
+    their own schemas. Every batch leaves a receipt with its files and the rows it wrote.
     """
-    folder = Storage(lake.spark).qualified(lake.landing.path)
+    landing = landing or lake.landing
+    folder = Storage(lake.spark).qualified(landing.path)
 
     def load(listing: DataFrame, load_id: str) -> None:
         parts = defaultdict(list)
-        for (listed,) in listing.toLocalIterator():
+        # At most MAX_FILES_PER_BATCH paths.
+        for (listed,) in listing.collect():
             path = unquote(listed)
             landed_as = path.removeprefix(f"{folder}/").partition("/")[0]
             parts[landed_as.removesuffix(SUFFIX)].append(path)
         if parts:
-            rows = unite([as_bronze_rows(file, columns) for file in open_files(lake.spark, parts)])
-            lake.bronze.append_once(rows, load_id)
+            rows = unite([as_bronze_rows(file, lake.bronze_columns) for file in open_files(lake.spark, parts)])
+            lake.bronze.append_once(rows, load_id, files=sorted(parts))
 
     new_files = (
         lake.spark.readStream.format("binaryFile")
         .schema(_LISTING_COLUMNS)
-        .options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=_ANY_AGE)
-        .load(f"{folder}/*{SUFFIX}")
+        .options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+        .load(f"{quoted_glob(folder)}/{{{','.join(landing.patterns)}}}{SUFFIX}")
         .select("path")
     )
     return start_stream(new_files, load, lake.stream_checkpoint("bronze"), trigger)
@@ -81,6 +77,6 @@ def start_silver_stream(bronze: DataFrame, lake: Lakehouse, trigger: Trigger = U
     """Check a stream of bronze rows and append each to silver or quarantine. A replayed batch doubles no row."""
 
     def route(batch: DataFrame, load_id: str) -> None:
-        append_batch(batch, lake.spec, lake.silver, lake.quarantine, load_id)
+        append_batches({load_id: batch}, lake.spec, lake.silver, lake.quarantine)
 
     return start_stream(bronze, route, lake.stream_checkpoint("silver"), trigger)

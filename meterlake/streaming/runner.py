@@ -1,23 +1,31 @@
-"""Start streams with durable progress and suitable state settings, and replay stored tables through them."""
+"""Start streams with durable progress, and replay stored tables through them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 from types import MappingProxyType
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.functions.quoting import quoted_glob
 from meterlake.session import session_settings
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.storage import Storage
+from meterlake.sources.tables import ANY_FILE_AGE
 
 Trigger = Mapping[str, Any]
 """The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``."""
 
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# Further files wait for the next batch, which limits how much work a failed batch has to repeat.
+MAX_FILES_PER_BATCH = 10_000
+
+# The files of a replay's first run are named in one pattern, which has to stay short.
+_FILES_BEFORE_STOP = 100
+
 
 def start_stream(
     rows: DataFrame,
@@ -42,23 +50,29 @@ def start_stream(
         return writer.foreachBatch(write).start()
 
 
-def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
-    """Feed all of a stored table to a stream job in several deliveries, which are not in order of time.
+def replay(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    start: Callable[[DataFrame], StreamingQuery],
+    batches: int = 3,
+) -> None:
+    """Feed ``columns`` of all rows of a stored Parquet table to a stream job, in several batches.
 
-    The job is stopped before the last delivery and started again from its checkpoint, as a scheduled stream is.
+    The job runs twice on its checkpoint, as a scheduled stream does: first with only some of the files in sight, and
+    then with all. Files are streamed where they lie; only a table with fewer files than ``batches`` is split first.
     """
-    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
-    folder = scratch_folder(spark, "replay")
-    dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    waiting = [entry.path for entry in storage.entries(f"{folder}/waiting")]
-    if not waiting:
-        rows.write.parquet(f"{folder}/empty")
-        waiting = [f"{folder}/empty"]
-
-    files_per_delivery = ceil(sum(len(storage.data_files(path)) for path in waiting) / len(waiting))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_delivery)
-    for number, path in enumerate(waiting, start=1):
-        storage.move(path, f"{folder}/inbox/{number}")
-        if number >= len(waiting) - 1:
-            start(reader.parquet(f"{folder}/inbox/*")).awaitTermination()
+    table = spark.read.parquet(path).select(*columns)
+    if len(files := table.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
+        files = spark.read.schema(table.schema).parquet(path).inputFiles()
+    files_per_batch = min(ceil(len(files) / batches), MAX_FILES_PER_BATCH)
+
+    names = sorted(quoted_glob(unquote(file.rpartition("/")[2])) for file in files)
+    first_files = "{" + ",".join(names[: min(files_per_batch, _FILES_BEFORE_STOP)]) + "}"
+    for in_sight in (first_files, "*"):
+        reader = spark.readStream.schema(table.schema).options(
+            pathGlobFilter=in_sight, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+        )
+        start(reader.parquet(path)).awaitTermination()

@@ -1,16 +1,25 @@
 """One entry point that runs the tasks of a lakehouse by name, as a scheduler or the command line calls them."""
 
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.sql import DataFrame
+
+from meterlake.audits.failures import SEGMENT_COLUMNS, daily_alerts, root_causes, vendor_scorecard
+from meterlake.audits.reconciliation import reconcile
+from meterlake.audits.rules import rule_counts
 from meterlake.audits.selftest import require_sound_rules
-from meterlake.lakehouse import bronze, extract, gold, maintenance, silver, unique_trips
+from meterlake.lakehouse import archive, bronze, compaction, extract, gold, replay, silver, unique_trips
 from meterlake.lakehouse.layout import Lakehouse
+from meterlake.session import concurrently
 from meterlake.sources.landing import LandingFile
 from meterlake.streaming.ingest import start_bronze_stream, start_silver_stream
 from meterlake.trips import ROUTE
 
+log = logging.getLogger(__name__)
+
 
 class UsageError(ValueError):
     """The task or its arguments are missing or not understood."""
@@ -31,26 +40,45 @@ def _silver(lake: Lakehouse) -> silver.SplitCounts:
     return silver.load_silver(lake.bronze.read(), lake.spec, lake.silver, lake.quarantine)
 
 
-def _gold(lake: Lakehouse, year: int, month: int) -> None:
-    """Publish the monthly view, and the hourly view for one month."""
+def _load(lake: Lakehouse, year: int, first_month: int, last_month: int) -> silver.SplitCounts:
+    """Run Extract, Bronze and Silver in turn. After a stop, landed files and a finished bronze table are kept."""
+    _extract(lake, year, first_month, last_month)
+    if bronze.is_current(lake.landing, lake.bronze):
+        log.info("bronze already holds exactly the landed files")
+        lake.bronze.register()
+    else:
+        _bronze(lake)
+    return _silver(lake)
+
+
+def _gold(lake: Lakehouse, year: int, month: int) -> DataFrame:
+    """Publish the monthly view and the hourly view for one month, and give their answers."""
     gold.publish_views(lake, year, month)
+    return gold.dashboard_series(lake)
 
 
-def _check_rules(lake: Lakehouse) -> None:
-    """Fail if the rules misjudge a known case at any pickup time in bronze."""
-    require_sound_rules(lake.bronze.read(), lake.spec)
+def _bronze_append(lake: Lakehouse) -> dict[str, int]:
+    """Append the landing files that are not loaded yet to bronze, each row with the name of its file."""
+    return bronze.load_new_files(lake.landing, lake.bronze, lake.bronze_columns)
 
 
 def _stream(lake: Lakehouse) -> None:
     """Stream the files that landed since the last such run into bronze, and on into silver and quarantine."""
     start_bronze_stream(lake).awaitTermination()
-    start_silver_stream(lake.bronze.read_stream(), lake).awaitTermination()
+    if lake.bronze.exists():
+        start_silver_stream(lake.bronze.read_stream(), lake).awaitTermination()
 
 
 def _append(lake: Lakehouse, year: int, month: int) -> silver.SplitCounts:
     """Add one newly landed file to silver and quarantine."""
     file = _landed(lake, year, month)
-    return silver.append_batch(file.read(), lake.spec, lake.silver, lake.quarantine, file.name)
+    return silver.append_batches({file.name: file.read()}, lake.spec, lake.silver, lake.quarantine)
+
+
+def _publish(lake: Lakehouse, year: int, month: int) -> silver.QualityVerdict:
+    """Add one landed file to silver only if at most a tenth of its rows fail, each row with the name of its file."""
+    files, verdicts = [_landed(lake, year, month)], lake.audit_table("quality_verdicts")
+    return silver.publish_good_files(files, lake.spec, lake.silver, lake.quarantine, verdicts)[0]
 
 
 def _replace(lake: Lakehouse, year: int, month: int) -> int:
@@ -71,17 +99,43 @@ def _merge(lake: Lakehouse, year: int, month: int) -> unique_trips.MergeCounts:
 
 def _replay(lake: Lakehouse) -> None:
     """Move quarantined rows that can be repaired into silver."""
-    maintenance.replay_quarantine(lake.spec, lake.silver, lake.quarantine)
+    replay.replay_quarantine(lake.spec, lake.silver, lake.quarantine)
 
 
 def _compact(lake: Lakehouse) -> int:
-    """Rewrite the months of silver that have too many files."""
-    return maintenance.compact(lake.silver)
+    """Merge the small files in each month of silver."""
+    return compaction.compact(lake.silver)
 
 
 def _archive(lake: Lakehouse, year: int, first_month: int, last_month: int) -> int:
     """Move the months outside a reporting period from silver to the archive."""
-    return maintenance.archive_strays(lake.silver, lake.archive, year, first_month, last_month)
+    return archive.archive_strays(lake.silver, lake.archive, year, first_month, last_month)
+
+
+def _check_rules(lake: Lakehouse) -> None:
+    """Fail if the rules misjudge a known case at any pickup time in bronze."""
+    require_sound_rules(lake.bronze.read(), lake.spec)
+
+
+def _audit(lake: Lakehouse) -> None:
+    """Store and register the failures of bronze by rule, vendor, day and segment."""
+    raw = lake.bronze.read()
+    findings = {
+        "quality_rule_counts": rule_counts(raw, lake.spec),
+        "vendor_quality_scorecard": vendor_scorecard(raw, lake.spec),
+        "daily_quality_alerts": daily_alerts(raw, lake.spec),
+        "quarantine_root_causes": root_causes(raw, lake.spec, SEGMENT_COLUMNS),
+    }
+    concurrently(lake.spark, lambda name: lake.audit_table(name).overwrite(findings[name]), findings)
+
+
+def _reconcile(lake: Lakehouse) -> DataFrame:
+    """Store, month by month, whether the rows and money of silver, quarantine and the archive add up to bronze."""
+    raw = lake.spec.conform(lake.bronze.read())
+    parts = {"silver": lake.silver, "quarantine": lake.quarantine, "archive": lake.archive}
+    result = lake.audit_table("layer_reconciliation")
+    result.overwrite(reconcile(raw, {name: table.read_or_empty(raw.schema) for name, table in parts.items()}))
+    return result.read()
 
 
 def _landed(lake: Lakehouse, year: int, month: int) -> LandingFile:
@@ -92,16 +146,21 @@ TASKS: dict[str, Callable[..., Any]] = {
     "Extract": _extract,
     "Bronze": _bronze,
     "Silver": _silver,
+    "Load": _load,
     "Gold": _gold,
-    "CheckRules": _check_rules,
+    "BronzeAppend": _bronze_append,
     "Stream": _stream,
     "Append": _append,
+    "Publish": _publish,
     "Replace": _replace,
     "Deduplicate": _deduplicate,
     "Merge": _merge,
     "Replay": _replay,
     "Compact": _compact,
     "Archive": _archive,
+    "CheckRules": _check_rules,
+    "Audit": _audit,
+    "Reconcile": _reconcile,
 }
 
 

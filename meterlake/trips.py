@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import SECONDS_PER_DAY, elapsed_seconds_sql
+from meterlake.functions.clock import SECONDS_PER_DAY, elapsed_seconds_sql, month_of, year_of
 from meterlake.operators.quality import UNCASTABLE_VALUE, Field, QualitySpec, Rule
 
 RAW_PICKUP = "tpep_pickup_datetime"
@@ -16,6 +16,7 @@ ROUTE = ("pulocationid", "dolocationid")
 
 # Trips have no id. Records with the same vendor, times and route are the same trip; null matches null.
 TRIP_KEY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+RAW_KEY = (RAW_PICKUP, RAW_DROPOFF, "vendorid", *ROUTE)
 
 # The columns of a yellow file, each in the widest type in which it has been published.
 BRONZE_COLUMNS = """
@@ -25,6 +26,14 @@ BRONZE_COLUMNS = """
     improvement_surcharge double, total_amount double, congestion_surcharge double, airport_fee double
 """
 
+# The same for a green file.
+GREEN_BRONZE_COLUMNS = """
+    vendorid bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, passenger_count double,
+    trip_distance double, ratecodeid double, store_and_fwd_flag string, pulocationid bigint, dolocationid bigint,
+    payment_type double, fare_amount double, extra double, mta_tax double, tip_amount double, tolls_amount double,
+    improvement_surcharge double, total_amount double, congestion_surcharge double, ehail_fee double, trip_type double
+"""
+
 _DURATION = elapsed_seconds_sql("pickup_datetime", "dropoff_datetime")
 
 # The reasons that quarantine stores, in the order in which they are listed, with the condition for each.
@@ -61,7 +70,8 @@ YELLOW = fleet_spec(RAW_PICKUP, RAW_DROPOFF)
 GREEN_TIMES = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
 GREEN = fleet_spec(*GREEN_TIMES, lenient=("vendor_id", "passenger_count"), rules=(UNCASTABLE_VALUE, *TRIP_RULES))
 
-FLEETS = {"yellow": YELLOW, "green": GREEN}
+# How each fleet's rows are checked, and the columns of its bronze table.
+FLEETS = {"yellow": (YELLOW, BRONZE_COLUMNS), "green": (GREEN, GREEN_BRONZE_COLUMNS)}
 
 
 def duration_seconds() -> Column:
@@ -74,6 +84,11 @@ def pickup_month(pickup: str = "pickup_datetime") -> list[Column]:
     return [F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month")]
 
 
+def numbered_month(number: str) -> list[Column]:
+    """:func:`pickup_month` for a column that holds a ``month_number``."""
+    return [year_of(F.col(number)).alias("pickup_year"), month_of(F.col(number)).alias("pickup_month")]
+
+
 def pickup_hour() -> Column:
     """The hour of the day, 0 to 23, in which a conformed trip was picked up."""
     return F.hour("pickup_datetime").alias("pickup_hour")

@@ -78,8 +78,10 @@ def write_awkward_folder(folder: Path) -> str:
     pick = random.Random(0).choice
     counts = ["100", "49", "50", "0", "007", "9" * 18, "1" * 19, "12\n", " 12", "-3", "１２", "", None]
     metrics = [None, {}, {"numoutputrows": "5"}, *({"numOutputRows": count} for count in counts)]
+    operations = ["WRITE"] * 4 + ["OPTIMIZE", "write"]
     history = [
-        (f"fleet_{table}.taxi_silver", version, NOON - timedelta(minutes=version), pick(["WRITE"] * 4 + ["OPTIMIZE", "write"]), pick(metrics))
+        (f"fleet_{table}.taxi_{layer}", version, NOON - timedelta(minutes=version), pick(operations), pick(metrics))
+        for layer in ("silver", "bronze")
         for table in range(30)
         for version in range(0, table * 30_000, 19_000)
     ]

@@ -10,8 +10,8 @@ from meterlake.lakehouse.bronze import load_bronze, load_fitting_files, load_new
 from meterlake.lakehouse.extract import land_months
 from meterlake.operators.schemas import SchemaMismatch
 from meterlake.sources.landing import unite_files
+from meterlake.sources.staging import Staging
 from meterlake.sources.storage import Storage
-from meterlake.sources.tables import Table
 from tests.support import data_files, physical_plan, rows_of
 
 
@@ -99,7 +99,7 @@ def test_the_schema_gate_refuses_files_with_reasons(spark, lake):
 def test_an_incremental_load_that_stopped_midway_doubles_nothing(lake, stopping_at):
     publish(lake.landing.path, "1.parquet", ("N", pa.array([1, 1], "int32")))
     publish(lake.landing.path, "2.parquet", ("n", [2.5]))
-    with stopping_at(Table, "_apply", call=2):
+    with stopping_at(Staging, "finish", call=2):
         load_new_files(lake.landing, lake.bronze, "n double")
     files = data_files(lake.bronze.path)
     publish(lake.landing.path, "3.parquet", ("n", [3]))

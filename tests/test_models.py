@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from meterlake import models
 from meterlake.models import anomalies
 from meterlake.models.forecast import weekly_rates
+from meterlake.models.holdout import area_under_roc
 from meterlake.models.rule_suggestions import suggest_rules, try_rules
 from meterlake.models.tariff import monthly_tariff
-from meterlake.models.tips import area_under_roc
 from meterlake.models.zone_profiles import cluster_profiles, mean_profiles
 from meterlake.sources.dataset import valid_trips
 from meterlake.trips import YELLOW

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from meterlake import audits, reports
 from meterlake.operators.clipping import sigma_clip
-from meterlake.operators.graphs import connected_components, page_rank
+from meterlake.operators.components import connected_components
 from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.keyed import best_per_key, changed_rows, merge
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordered import exact_quantiles, gaps, magnitude_block, with_previous
+from meterlake.operators.page_rank import DIRECT_SOLVE_NODES, page_rank
 from meterlake.operators.profile import column_profile
 from meterlake.operators.proximity import chained_groups
 from tests.support import NOON, assert_same_rows, frame, physical_plan, rows_of, sql_rows
@@ -172,8 +173,10 @@ def solved_page_rank(edges: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("edges", [[(7, 7, 1)], [(1, 2, 3)], [(1, 2, 1), (2, 1, 1), (3, 1, 5), (3, 4, 1)]])
-def test_page_rank_with_loops_dead_ends_and_cycles(spark, edges):
-    assert_same_rows(rows_of(page_rank(table_of(spark, edges, "source", "target", "weight"))), solved_page_rank(edges))
+@pytest.mark.parametrize("direct_solve_nodes", [0, DIRECT_SOLVE_NODES])
+def test_page_rank_with_loops_dead_ends_and_cycles(spark, edges, direct_solve_nodes):
+    ranked = page_rank(table_of(spark, edges, "source", "target", "weight"), direct_solve_nodes=direct_solve_nodes)
+    assert_same_rows(rows_of(ranked), solved_page_rank(edges))
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "awkward", "empty"])

@@ -5,12 +5,15 @@ from math import nan
 
 import pytest
 
-from meterlake.lakehouse import maintenance
+from meterlake.audits.reconciliation import reconcile
+from meterlake.lakehouse import compaction
+from meterlake.lakehouse.archive import archive_strays
+from meterlake.lakehouse.compaction import RowsChanged, compact, file_layout
 from meterlake.lakehouse.gold import HOURLY_VIEW, MonthlyTotals, dashboard_series, publish_views
-from meterlake.lakehouse.maintenance import RowsChanged, archive_strays, compact, file_layout, replay_quarantine
-from meterlake.lakehouse.silver import append_batch, load_silver, publish_good_files, replace_month
+from meterlake.lakehouse.replay import replay_quarantine
+from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.unique_trips import merge_trips, write_unique_trips
-from meterlake.plans.upkeep import reconcile
+from meterlake.sources.staging import Staging
 from meterlake.sources.tables import Table
 from meterlake.sources.versions import VersionedTable
 from meterlake.trips import GREEN, ROUTE, YELLOW
@@ -28,7 +31,10 @@ def load(spark, lake):
 
 @pytest.fixture
 def append(spark, lake):
-    return lambda load_id, *trips: append_batch(raw_frame(spark, trips), YELLOW, lake.silver, lake.quarantine, load_id)
+    def append_batch(load_id: str, *trips: dict):
+        return append_batches({load_id: raw_frame(spark, trips)}, YELLOW, lake.silver, lake.quarantine)
+
+    return append_batch
 
 
 def april_files(table: Table) -> dict:
@@ -60,7 +66,7 @@ def test_a_load_that_fails_on_a_value_leaves_both_tables_as_they_were(lake, load
 def test_an_append_stopped_between_the_tables_is_completed_once(lake, load, append, stopping_at):
     load(trip(APRIL), trip())
     files = april_files(lake.silver)
-    with stopping_at(Table, "append_once", call=2):
+    with stopping_at(Table, "add", call=2):
         append("june", trip(), REFUND)
     append("june", trip(), REFUND)
     assert append("june", trip(), REFUND) == (0, 0)
@@ -103,10 +109,12 @@ def test_a_merge_rewrites_only_changed_months_and_changes_nothing_the_second_tim
     assert rows_of(table.read(), "total_amount") == [(5.0,), (20.0,), (20.0,), (20.0,)]
 
 
-@pytest.mark.parametrize(("method", "call"), [("append_once", 1), ("_apply", 1), ("rewrite", 1), ("_apply", 2)])
-def test_a_stopped_replay_moves_each_repaired_row_once(lake, load, stopping_at, method, call):
+@pytest.mark.parametrize(
+    "step", [(Table, "append_once", 1), (Staging, "finish", 1), (Table, "rewrite", 1), (Staging, "finish", 2)]
+)
+def test_a_stopped_replay_moves_each_repaired_row_once(lake, load, stopping_at, step):
     load(trip(), REFUND, trip(passenger_count=0.0), trip(datetime(2023, 5, 1), seconds=-600))
-    with stopping_at(Table, method, call):
+    with stopping_at(*step):
         replay_quarantine(YELLOW, lake.silver, lake.quarantine)
     replay_quarantine(YELLOW, lake.silver, lake.quarantine)
     assert rows_of(replay_quarantine(YELLOW, lake.silver, lake.quarantine), "dq_status") == [("FAIL",)]
@@ -143,25 +151,25 @@ def test_compaction_spreads_equal_rows_evenly_and_skips_tidy_months(fragmented):
 
 
 def test_a_stopped_compaction_is_finished_by_the_next(fragmented, stopping_at):
-    with stopping_at(Table, "_apply"):
+    with stopping_at(Staging, "finish"):
         compact(fragmented)
     compact(fragmented)
     assert rows_of(file_layout(fragmented)) == [(2023, 4, 1, 1), (2023, 5, 600, 1)]
 
 
 def test_compaction_refuses_files_whose_checksum_differs(fragmented, monkeypatch):
-    files, true_checksum, hashed = data_files(fragmented.path), maintenance.checksum, iter(["vendor_id", "total_amount"])
-    monkeypatch.setattr(maintenance, "checksum", lambda *_: true_checksum(next(hashed)))
+    files, true_checksum, hashed = data_files(fragmented.path), compaction.checksum, iter(["vendor_id", "total_amount"])
+    monkeypatch.setattr(compaction, "checksum", lambda *_: true_checksum(next(hashed)))
     with pytest.raises(RowsChanged):
         compact(fragmented)
     assert data_files(fragmented.path) == files
 
 
-@pytest.mark.parametrize("method", ["append_once", "_apply", "empty_partitions"])
-def test_stopped_archiving_ends_with_each_stray_in_the_archive_once(spark, lake, load, append, stopping_at, method):
+@pytest.mark.parametrize("step", [(Table, "append_once"), (Staging, "finish"), (Table, "drop_partitions")])
+def test_stopped_archiving_ends_with_each_stray_in_the_archive_once(spark, lake, load, append, stopping_at, step):
     load(trip(APRIL), trip(STRAY), trip(STRAY))
     files = april_files(lake.silver)
-    with stopping_at(Table, method):
+    with stopping_at(*step):
         archive_strays(lake.silver, lake.archive, 2023, 1, 5)
     append("meanwhile", trip(STRAY))
     archive_strays(lake.silver, lake.archive, 2023, 1, 5)

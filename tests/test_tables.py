@@ -6,6 +6,7 @@ import pytest
 
 from meterlake.operators.schemas import SchemaMismatch
 from meterlake.sources.scratch import materialize
+from meterlake.sources.staging import Staging
 from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Table
 from meterlake.sources.versions import VersionedTable
@@ -74,9 +75,9 @@ def test_an_append_stopped_at_any_step_is_completed_once(spark, table, stopping_
 
 
 def test_a_rewrite_stopped_while_files_are_swapped_loses_no_row(table, stopping_at):
-    with stopping_at(Table, "_apply"):
+    with stopping_at(Staging, "finish"):
         table.rewrite(table.read().selectExpr("part", "value + 1 AS value"))
-    # Spark's commit has let go of a partition's old files and not yet put the new ones there.
+    # A partition's old files have left, and the new ones are not there yet.
     for file in Path(table.path, "part=1").glob("*.parquet"):
         file.unlink()
     with pytest.raises(RuntimeError, match="unfinished"):
