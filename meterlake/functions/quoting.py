@@ -16,3 +16,8 @@ def quoted_text(text: str) -> str:
 def quoted_glob(text: str) -> str:
     """Part of a Hadoop path pattern that matches ``text`` and nothing else."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
+
+
+def looks_like_glob(path: str) -> bool:
+    """Whether Spark would take ``path`` for a pattern. A file stream that meets such a path reads rows twice."""
+    return bool(re.search(r"[\\*?\[\]{}]", path))

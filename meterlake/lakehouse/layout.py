@@ -5,7 +5,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.functions.quoting import quoted_name, quoted_text
+from meterlake.functions.quoting import looks_like_glob, quoted_name, quoted_text
 from meterlake.sources.landing import LandingFolder
 from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Table
@@ -46,6 +46,8 @@ class Settings:
         escapes = any(part in ("", ".", "..") for folder in folders for part in folder[:-1].split("/"))
         if not self.root or escapes or any(inner.startswith(outer) for outer, inner in zip(folders, folders[1:])):
             raise ValueError("every layer needs a folder of its own below the root, since writes replace whole folders")
+        if any(map(looks_like_glob, [self.root, *folders])):
+            raise ValueError("the root and the folders must not look like path patterns")
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from meterlake.functions.quoting import quoted_glob
 from meterlake.operators.schemas import SchemaMismatch, colliding_names, normalize_names, unite
 from meterlake.session import concurrently
 from meterlake.sources.storage import Entry, Storage
@@ -49,7 +50,7 @@ class LandingFile:
 
     def row_count(self) -> DataFrame:
         """One row with the file's name and size. No column is read, so this works even where names collide."""
-        no_columns = self.spark.read.schema(StructType()).parquet(*self.paths)
+        no_columns = self.spark.read.schema(StructType()).parquet(*map(quoted_glob, self.paths))
         return no_columns.agg(F.lit(self.name).alias(SOURCE_COLUMN), F.count("*").alias("row_count"))
 
 
@@ -113,14 +114,14 @@ def _scan(files: Sequence[LandingFile]) -> DataFrame:
     first = files[0]
     if collisions := colliding_names(first.schema.names):
         raise SchemaMismatch(f"column names of {first.name} collide once normalised: {', '.join(collisions)}")
-    paths = [path for file in files for path in file.paths]
+    paths = [quoted_glob(path) for file in files for path in file.paths]
     return normalize_names(first.spark.read.schema(first.schema).parquet(*paths))
 
 
 def _published_schema(spark: SparkSession, path: str) -> StructType:
     """Spark cannot read a file with a repeated name. Its names, without types, are still needed to refuse it."""
     try:
-        return spark.read.parquet(path).schema
+        return spark.read.parquet(quoted_glob(path)).schema
     except AnalysisException as error:
         if error.getCondition() != "COLUMN_ALREADY_EXISTS":
             raise

@@ -54,9 +54,8 @@ def start_bronze_stream(
 
     def load(listing: DataFrame, load_id: str) -> None:
         parts = defaultdict(list)
-        # At most MAX_FILES_PER_BATCH paths.
-        for (listed,) in listing.collect():
-            path = unquote(listed)
+        # At most MAX_FILES_PER_BATCH files, which Spark lists twice if one of their names looks like a pattern.
+        for path in sorted({unquote(listed.path) for listed in listing.collect()}):
             landed_as = path.removeprefix(f"{folder}/").partition("/")[0]
             parts[landed_as.removesuffix(SUFFIX)].append(path)
         if parts:

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.quoting import quoted_glob
+from meterlake.functions.quoting import looks_like_glob, quoted_glob
 from meterlake.session import session_settings
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.storage import Storage
@@ -60,10 +60,12 @@ def replay(
     """Feed ``columns`` of all rows of a stored Parquet table to a stream job, in several batches.
 
     The job runs twice on its checkpoint, as a scheduled stream does: first with only some of the files in sight, and
-    then with all. Files are streamed where they lie; only a table with fewer files than ``batches`` is split first.
+    then with all. Files are streamed where they lie, unless there are fewer than ``batches`` or their names would
+    mislead the stream; then the columns are first copied into new files.
     """
     table = spark.read.parquet(path).select(*columns)
-    if len(files := table.inputFiles()) < batches:
+    files = table.inputFiles()
+    if len(files) < batches or any(looks_like_glob(unquote(file)) for file in files):
         path = scratch_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(path)
         files = spark.read.schema(table.schema).parquet(path).inputFiles()

@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from tests.support import NOON, RAW_SCHEMA, TIME, trip, write_parquet
 
 _SPELLING = {"vendorid": "VendorID", "ratecodeid": "RatecodeID", "pulocationid": "PULocationID"}
-_ZONES = pa.schema({"locationid": pa.int64(), "borough": pa.string(), "zone_name": pa.string(), "service_zone": pa.string()})
+_ZONES = pa.schema(
+    {"locationid": pa.int64(), "borough": pa.string(), "zone_name": pa.string(), "service_zone": pa.string()}
+)
 _HISTORY = pa.schema(
     {
         "table_name": pa.string(),
@@ -91,8 +93,10 @@ def write_awkward_folder(folder: Path) -> str:
     ]
     faulty_day = [trip(datetime(2023, 5, 12, 9), vendorid=7, passenger_count=0.0)] * 12
     raw = awkward_trips(2_000, seed=1) + faulty_day
-    green = awkward_trips(200, seed=5) + [trip(passenger_count=count) for count in (nan, inf, 3e9, -3e9, 2_147_483_647.0)]
-    monthly = [raw[::3] + awkward_trips(300, seed=2), awkward_trips(300, seed=3), [trip()] * 9 + [trip(total_amount=0.0)]]
+    overfull = [trip(passenger_count=count) for count in (nan, inf, 3e9, -3e9, 2_147_483_647.0)]
+    green = awkward_trips(200, seed=5) + overfull
+    a_tenth_failing = [trip()] * 9 + [trip(total_amount=0.0)]
+    monthly = [raw[::3] + awkward_trips(300, seed=2), awkward_trips(300, seed=3), a_tenth_failing]
     return _write_folder(folder, raw, monthly, green, history, lines)
 
 
@@ -112,18 +116,25 @@ def _write_folder(folder: Path, raw: list, monthly: list[list], green: list, his
     may, june, july, green = (pa.Table.from_pylist(rows, RAW_SCHEMA) for rows in (*monthly, green))
     unknown = pa.nulls(len(green), pa.float64())
     green = green.drop_columns("airport_fee").append_column("ehail_fee", unknown).append_column("trip_type", unknown)
+    green_times = {f"tpep_{end}_datetime": f"lpep_{end}_datetime" for end in ("pickup", "dropoff")}
     published = {
-        "yellow_tripdata_2023_05": _drifted(may, {"airport_fee": "Airport_fee"}, vendorid="int32", passenger_count="int64"),
+        "yellow_tripdata_2023_05": _drifted(
+            may, {"airport_fee": "Airport_fee"}, vendorid="int32", passenger_count="int64"
+        ),
         "yellow_tripdata_2023_06": _drifted(june.select(RAW_SCHEMA.names[::-1]), {}),
         "yellow_tripdata_2023_07": _drifted(july, {"passenger_count": "Passenger_Count"}, passenger_count="int32"),
-        "green_tripdata_2023_05": _drifted(
-            green, {f"tpep_{end}_datetime": f"lpep_{end}_datetime" for end in ("pickup", "dropoff")}, payment_type="double"
-        ),
+        "green_tripdata_2023_05": _drifted(green, green_times, payment_type="double"),
     }
     for name, table in published.items():
         pq.write_table(table, folder / f"{name}.parquet")
-    zones = [(1, "Île Nord", "Port", "Core"), (2, "Unknown", "Port", None), (3, None, "Hill", "Outer"), (4, " port", None, "")]
-    for name, rows, schema in (("taxi_zones", zones, _ZONES), ("table_history", history, _HISTORY), ("lineitem", lines, _LINEITEM)):
+    zones = [
+        (1, "Île Nord", "Port", "Core"),
+        (2, "Unknown", "Port", None),
+        (3, None, "Hill", "Outer"),
+        (4, " port", None, ""),
+    ]
+    others = ("taxi_zones", zones, _ZONES), ("table_history", history, _HISTORY), ("lineitem", lines, _LINEITEM)
+    for name, rows, schema in others:
         write_parquet(folder / f"{name}.parquet", (dict(zip(schema.names, row)) for row in rows), schema)
     return str(folder)
 

@@ -113,10 +113,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -18,7 +18,8 @@ def config(lake, tmp_path) -> str:
     write_parquet(f"{lake.settings.offer_folder}/yellow_tripdata_2023-05.parquet", [trip(), trip(), trip(seconds=0)])
     write_parquet(f"{lake.settings.offer_folder}/yellow_tripdata_2023-06.parquet", june)
     path = tmp_path / "lakehouse.toml"
-    path.write_text("".join(f'{key} = "{getattr(lake.settings, key)}"\n' for key in ("root", "offer_folder", "database")))
+    chosen = ("root", "offer_folder", "database")
+    path.write_text("".join(f'{key} = "{getattr(lake.settings, key)}"\n' for key in chosen))
     return str(path)
 
 
@@ -36,6 +37,27 @@ def test_the_tasks_keep_one_lakehouse_from_first_load_to_upkeep(spark, lake, con
     assert [spark.table(table.name).count() for table in tables] == [3, 3, 1, 1, 3]
 
 
+def test_audits_are_stored_and_sql_finds_every_table_in_a_new_catalog(spark, lake, config, tmp_path):
+    for task in ("Load 2023 5 6", "Archive 2023 1 6", "Audit", "Reconcile"):
+        main(["run", "--config", config, *task.split()])
+    spark.sql(f"DROP DATABASE {lake.settings.database} CASCADE")
+    statement = """
+        SELECT (SELECT count(*) FROM taxi_silver) AS passed,
+               (SELECT sum(failed_rows) FROM quality_rule_counts) AS failed,
+               (SELECT every(balanced) FROM layer_reconciliation) AS balanced
+    """
+    main(["sql", "--config", config, "--output", str(tmp_path / "answer"), statement])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 2, True)]
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_lakehouse_can_be_fed_file_by_file_through_the_quality_gate(lake, config):
+    run_task(lake, "Extract", "2023", "5", "5")
+    assert run_task(lake, "BronzeAppend") == {"yellow_tripdata_2023-05": 3}
+    assert run_task(lake, "Publish", "2023", "5") == ("yellow_tripdata_2023-05", 3, 1, False)
+    assert not lake.silver.exists() and lake.quarantine.read().count() == 1
+
+
 def test_the_stream_task_carries_new_files_through_to_silver(lake, config):
     for last_month, silver_rows in (("5", 2), ("6", 4), ("6", 4)):
         run_task(lake, "Extract", "2023", "5", last_month)
@@ -70,6 +92,11 @@ def test_layers_that_could_overwrite_each_other_are_refused(silver_folder):
         Settings(root="/lake", silver_folder=silver_folder)
 
 
+def test_a_root_that_spark_would_read_as_a_pattern_is_refused():
+    with pytest.raises(ValueError, match="patterns"):
+        Settings(root="/lake[1]")
+
+
 def test_an_unknown_setting_is_refused(tmp_path):
     (tmp_path / "typo.toml").write_text('root = "/lake"\nsliver_folder = "silver"\n')
     with pytest.raises(ValueError, match="sliver_folder"):

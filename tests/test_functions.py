@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import epoch_micros, epoch_seconds, in_months, start_of_hour
-from meterlake.functions.hashing import row_hash
+from meterlake.functions.hashing import checksum, row_hash
 from meterlake.functions.numbers import cents, exact_product, rounded_mean
 from meterlake.functions.quoting import quoted_name, quoted_text
 from tests.support import frame, rows_of
@@ -26,8 +26,9 @@ TIMES = [
 def test_clock_arithmetic_ignores_the_session_time_zone(spark):
     figures = frame(spark, t=TIMES).select(epoch_seconds("t"), epoch_micros("t"), start_of_hour("t"))
     since_1970 = {time: time - datetime(1970, 1, 1) for time in TIMES}
+    full_hour = {"minute": 0, "second": 0, "microsecond": 0}
     assert rows_of(figures) == [
-        (span // timedelta(seconds=1), span // timedelta(microseconds=1), time.replace(minute=0, second=0, microsecond=0))
+        (span // timedelta(seconds=1), span // timedelta(microseconds=1), time.replace(**full_hour))
         for time, span in since_1970.items()
     ]
 
@@ -58,6 +59,11 @@ def test_row_hash_tells_where_a_null_is(spark):
     assert frame(spark, a=[1, None], b=[None, 1]).select(row_hash("a", "b")).distinct().count() == 2
 
 
+def test_a_checksum_ignores_order_but_not_pairs_of_equal_rows(spark):
+    same, shuffled, changed = (frame(spark, n=n).agg(checksum("n")).first() for n in ([1, 2, 2], [2, 1, 2], [1, 3, 3]))
+    assert same == shuffled != changed
+
+
 def test_quoting_keeps_any_text(spark):
     text, name = "it's a \\ ${spark.app.name}\n", "a.b `c`"
     assert spark.sql(f"SELECT {quoted_text(text)} AS {quoted_name(name)}").first().asDict() == {name: text}

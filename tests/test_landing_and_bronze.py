@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake.lakehouse.bronze import load_bronze, load_fitting_files, load_new_files
+from meterlake.lakehouse.bronze import is_current, load_bronze, load_fitting_files, load_new_files
 from meterlake.lakehouse.extract import land_months
 from meterlake.operators.schemas import SchemaMismatch
 from meterlake.sources.landing import unite_files
@@ -22,8 +22,9 @@ def publish(folder: str, name: str, *columns: tuple[str, list]) -> None:
 
 
 def test_months_are_landed_once_and_missing_ones_are_skipped(lake):
-    for name in ("yellow_tripdata_2023-02", "yellow_tripdata_2023-03", "yellow_tripdata_2023-04", "green_tripdata_2023-01"):
-        publish(lake.settings.offer_folder, f"{name}.parquet", ("Trip Miles", [1.5, 1.5]), ("ID", pa.array([7, 7], "int32")))
+    columns = ("Trip Miles", [1.5, 1.5]), ("ID", pa.array([7, 7], "int32"))
+    for fleet, month in (("yellow", 2), ("yellow", 3), ("yellow", 4), ("green", 1)):
+        publish(lake.settings.offer_folder, f"{fleet}_tripdata_2023-{month:02d}.parquet", *columns)
     publish(lake.landing.path, "yellow_tripdata_2023-02.parquet", ("earlier", [1]))
 
     assert [landing.status for landing in land_months(lake, 2023, 1, 3)] == ["missing", "kept", "landed"]
@@ -109,6 +110,25 @@ def test_an_incremental_load_that_stopped_midway_doubles_nothing(lake, stopping_
     assert files.items() <= data_files(lake.bronze.path).items()
 
 
+def test_an_incremental_load_knows_the_files_of_a_full_load(lake):
+    publish(lake.landing.path, "1.parquet", ("n", [1.5]))
+    load_bronze(lake.landing, lake.bronze, with_source=True)
+    publish(lake.landing.path, "2.parquet", ("n", [2]))
+    assert load_new_files(lake.landing, lake.bronze, "n double") == {"2": 1}
+
+
+def test_bronze_is_current_only_after_a_complete_load_of_the_same_files(lake, stopping_at):
+    publish(lake.landing.path, "1.parquet", ("n", [1]))
+    with stopping_at(Storage, "write_json"):
+        load_bronze(lake.landing, lake.bronze)
+    assert not is_current(lake.landing, lake.bronze)
+    for changed in ("1.parquet", "2.parquet"):
+        load_bronze(lake.landing, lake.bronze)
+        assert is_current(lake.landing, lake.bronze)
+        publish(lake.landing.path, changed, ("n", [2]))
+        assert not is_current(lake.landing, lake.bronze)
+
+
 def test_an_incremental_load_never_narrows_a_value(lake):
     publish(lake.landing.path, "1.parquet", ("n", [2.5]))
     with pytest.raises(SchemaMismatch, match="do not fit"):

@@ -2,7 +2,7 @@
 
 import random
 from datetime import date, datetime
-from math import isfinite, nan
+from math import inf, isfinite, nan
 
 import pandas as pd
 import pytest
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from meterlake import models
 from meterlake.models import anomalies
+from meterlake.models.additive import AdditiveModel
 from meterlake.models.forecast import weekly_rates
 from meterlake.models.holdout import area_under_roc
 from meterlake.models.rule_suggestions import suggest_rules, try_rules
 from meterlake.models.tariff import monthly_tariff
 from meterlake.models.zone_profiles import cluster_profiles, mean_profiles
 from meterlake.sources.dataset import valid_trips
+from meterlake.sources.tables import Table
 from meterlake.trips import YELLOW
 from tests.support import assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip
 
@@ -69,11 +71,26 @@ def test_every_later_card_trip_gets_a_calibrated_tip_probability(spark, folder_o
         assert abs(scored.tip_probability.mean() - scored.tipped.mean()) <= 0.04
 
 
+@pytest.mark.parametrize("query", [models.trip_duration_prediction, models.tip_likelihood_model])
+@pytest.mark.parametrize("year", [2020, 2023])
+def test_models_cope_with_no_training_trips_and_with_trips_that_are_all_alike(spark, folder_of, query, year):
+    predictions = [row[-1] for row in rows_of(query(spark, folder_of("spotless"), year))]
+    expected = 900 if query is models.trip_duration_prediction else {2020: 0.5, 2023: 1.0}[year]
+    assert predictions and predictions == pytest.approx([expected] * len(predictions))
+
+
+def test_a_stored_model_comes_back_exactly(spark, tmp_path):
+    model, table = AdditiveModel(-inf, {"miles": 1 / 3}, {"zone": [1e-300, -0.1, 2.0] * 5}), Table(spark, str(tmp_path))
+    model.save(table)
+    assert AdditiveModel.load(table) == model
+
+
 def test_area_under_roc_counts_ties_as_half(spark):
     draw = random.Random(1)
     scores = [draw.randrange(40) / 40 for _ in range(300)]
     hits = [draw.random() < score for score in scores]
-    duels = [(a > b) + (a == b) / 2 for a, a_hit in zip(scores, hits) for b, b_hit in zip(scores, hits) if a_hit > b_hit]
+    scored = list(zip(scores, hits))
+    duels = [(a > b) + (a == b) / 2 for a, a_hit in scored for b, b_hit in scored if a_hit > b_hit]
     assert area_under_roc(frame(spark, p=scores, hit=hits), "p", "hit") == pytest.approx(sum(duels) / len(duels))
     assert area_under_roc(frame(spark, p=[0.5], hit=[True]), "p", "hit") is None
 
@@ -104,7 +121,8 @@ def test_the_forecast_covers_may_and_beats_a_flat_one(spark, folder_of, scale):
     result = models.zone_demand_forecast(spark, data_dir)
     in_2023 = "FROM valid_trips WHERE pulocationid IS NOT NULL AND pickup_year = 2023"
     flat = dict(sql_rows(data_dir, f"SELECT pulocationid, count(*) / 2880 {in_2023} AND pickup_month < 5 GROUP BY 1"))
-    may = f"SELECT pulocationid, date_trunc('hour', pickup_datetime), count(*) {in_2023} AND pickup_month = 5 GROUP BY ALL"
+    hour_start = "date_trunc('hour', pickup_datetime)"
+    may = f"SELECT pulocationid, {hour_start}, count(*) {in_2023} AND pickup_month = 5 GROUP BY ALL"
     busy_hours = result.where("actual_trips > 0").drop("forecast_trips")
     assert_same_rows(rows_of(busy_hours), [row for row in sql_rows(data_dir, may) if row[0] in flat])
 
@@ -158,7 +176,9 @@ def test_suggested_rules_hold_on_like_rows_and_catch_changes(spark):
             "if(id % 10 = 0, NULL, 2.75D) AS surcharge",
         )
 
-    changed = rows(30).selectExpr("'X' AS flag", "fare * 100 AS fare", "total", "heads - 1 AS heads", "2.75D AS surcharge")
+    changed = rows(30).selectExpr(
+        "'X' AS flag", "fare * 100 AS fare", "total", "heads - 1 AS heads", "2.75D AS surcharge"
+    )
     trials = try_rules(suggest_rules(rows(10)), {"alike": rows(20), "changed": changed})
     broken = ["fare_exceeds_total", "fare_out_of_range", "heads_not_positive", "surcharge_null_unlike_heads"]
     broken += ["unknown_flag", "unknown_heads"]

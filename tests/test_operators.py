@@ -133,14 +133,14 @@ def test_connected_components_of_chains_stars_and_cycles(spark):
 
 
 @pytest.mark.parametrize(("seed", "spread", "step"), [(1, 60, 1), (2, 400, 0.25), (3, 9_000_000, 0.00001)])
-@pytest.mark.parametrize("corner", [NOON, datetime(1970, 1, 1)])
-def test_chained_groups_of_points_scattered_around_a_full_hour(spark, corner, seed, spread, step):
+@pytest.mark.parametrize(("corner", "hours"), [(NOON, 1), (datetime(1970, 1, 1), 1), (datetime(1970, 1, 1), 0)])
+def test_chained_groups_of_points_scattered_around_a_full_hour(spark, corner, hours, seed, spread, step):
     draw = random.Random(seed)
 
     def near(time: datetime) -> datetime:
         return time + timedelta(seconds=draw.randint(-spread // 2, spread // 2) * step)
 
-    records = [(draw.choice([1, 1, None]), near(corner), near(corner + timedelta(hours=1))) for _ in range(260)]
+    records = [(draw.choice([1, 1, None]), near(corner), near(corner + timedelta(hours=hours))) for _ in range(260)]
     records += records[:15]
 
     def linked(a: tuple, b: tuple) -> bool:

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from meterlake import audits, reports
+from meterlake import audits, models, reports
+from meterlake.session import session_settings
 from tests.support import data_folder, physical_plan
 
 READ_ONLY_QUERIES = [getattr(package, name) for package in (audits, reports) for name in package.__all__]
@@ -33,10 +34,21 @@ def test_the_hourly_answer_pushes_its_month_into_the_scan(spark):
 
 
 def test_labelling_is_one_stage_of_generated_code(spark):
-    steps = [line for line in plan_of(spark, audits.trip_quality_labels).splitlines() if re.search("Project|Filter ", line)]
+    steps = re.findall(".*(?:Project|Filter) .*", plan_of(spark, audits.trip_quality_labels))
     assert steps and all("*(1)" in step for step in steps)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [audits.fare_component_audit, audits.missing_value_patterns, audits.reissue_changes, models.trip_anomaly_scores],
+)
+def test_the_widest_queries_stay_within_what_the_jvm_compiles(spark, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(query(spark, data_folder("sf0.001")), "codegen")
+    # The JVM interprets any method of more than 8000 bytes, which makes its stage several times slower.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
 @pytest.mark.parametrize("query", [reports.monthly_top_routes, audits.quarantine_review_sample])
 def test_top_rows_are_picked_before_the_shuffle(spark, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, query))

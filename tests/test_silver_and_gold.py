@@ -122,6 +122,15 @@ def test_a_stopped_replay_moves_each_repaired_row_once(lake, load, stopping_at,
     assert rows_of(lake.silver.read(), "pickup_month", "pickup_datetime", "passenger_count") == expected
 
 
+def test_a_load_between_a_stopped_replay_and_its_restart_doubles_nothing(lake, load, append, stopping_at):
+    load(trip(), trip(passenger_count=0.0))
+    with stopping_at(Table, "rewrite"):
+        replay_quarantine(YELLOW, lake.silver, lake.quarantine)
+    append("meanwhile", trip(passenger_count=0.0), REFUND)
+    replay_quarantine(YELLOW, lake.silver, lake.quarantine)
+    assert stored_counts(lake) == (3, 1)
+
+
 def test_a_delivery_is_still_recognised_after_its_failures_were_replayed(lake, append):
     for _ in range(2):
         append("june", trip(), trip(passenger_count=0.0))
@@ -150,6 +159,17 @@ def test_compaction_spreads_equal_rows_evenly_and_skips_tidy_months(fragmented):
     assert rows_of(fragmented.read()) == rows and april_files(fragmented) == files
 
 
+def test_compaction_leaves_large_files_alone(spark, lake, append):
+    many = [trip(total_amount=1 + number / 7) for number in range(3_000)]
+    lake.silver.overwrite(YELLOW.passing(raw_frame(spark, many)).coalesce(1))
+    large = data_files(lake.silver.path)
+    for day in ("monday", "tuesday"):
+        append(day, trip())
+    assert compact(lake.silver, large_file_bytes=5_000) == 2
+    assert rows_of(file_layout(lake.silver)) == [(2023, 5, 3_002, 2)]
+    assert large.items() <= data_files(lake.silver.path).items()
+
+
 def test_a_stopped_compaction_is_finished_by_the_next(fragmented, stopping_at):
     with stopping_at(Staging, "finish"):
         compact(fragmented)
@@ -182,7 +202,8 @@ def test_stopped_archiving_ends_with_each_stray_in_the_archive_once(spark, lake,
 def test_reconciliation_notices_a_lost_row_and_a_changed_cent(spark):
     bronze = YELLOW.conform(raw_frame(spark, [trip(), trip(APRIL), trip(STRAY, total_amount=None)]))
     silver = YELLOW.conform(raw_frame(spark, [trip(), trip(APRIL, total_amount=20.01)]))
-    assert rows_of(reconcile(bronze, {"silver": silver}), "pickup_month", "balanced") == [(4, False), (5, True), (7, False)]
+    months = reconcile(bronze, {"silver": silver})
+    assert rows_of(months, "pickup_month", "balanced") == [(4, False), (5, True), (7, False)]
 
 
 def test_the_views_follow_silver_and_the_hourly_one_reads_only_its_month(spark, lake, load):

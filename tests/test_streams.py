@@ -10,9 +10,12 @@ from meterlake.sources.tables import Table
 from meterlake.streaming.aggregates import ALARM_TABLE, MONTHLY_TABLE, start_monthly_average, start_quality_alarms
 from meterlake.streaming.dedup import start_deduplication
 from meterlake.streaming.ingest import start_bronze_stream, start_silver_stream
+from meterlake.streaming.runner import UNTIL_CAUGHT_UP, replay, start_stream
 from meterlake.trips import BRONZE_COLUMNS, YELLOW
 from tests.support import assert_same_rows, rows_of, trip, write_parquet
 
+NAMES_OF_FILES = [["only"], ["a,b", "c d", "e 100%", "f+g", "h"], ["a,b", "{c}", "d 100%", "e+f", "[g]"]]
+
 
 class Inbox:
     """A folder of raw files that a test fills between the runs of a stream."""
@@ -39,6 +42,21 @@ def forget_last_commit(checkpoint: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@pytest.mark.parametrize("names", NAMES_OF_FILES)
+def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark, tmp_path, names):
+    for number, name in enumerate(names):
+        write_parquet(tmp_path / "table" / f"{name}.parquet", [trip(vendorid=number)] * 6)
+    output, runs = Table(spark, str(tmp_path / "output")), []
+
+    def start(rows):
+        runs.append(len(output.loads()))
+        return start_stream(rows, output.append_once, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP)
+
+    replay(spark, str(tmp_path / "table"), ["vendorid"], start)
+    assert rows_of(output.read()) == [(number,) for number in range(len(names)) for _ in range(6)]
+    assert runs == [0, 1] and len(output.loads()) == 3
+
+
 def test_a_running_bronze_stream_takes_files_as_they_land_and_reports_each_batch(lake):
     write_parquet(f"{lake.landing.path}/first file.parquet", [trip()] * 2)
     query = start_bronze_stream(lake, trigger={"processingTime": "100 milliseconds"})
@@ -54,6 +72,13 @@ def test_a_running_bronze_stream_takes_files_as_they_land_and_reports_each_batch
     assert [receipt["rows"] for receipt in lake.bronze.loads()] == [2, 1]
 
 
+def test_a_landing_file_whose_name_looks_like_a_pattern_is_loaded_once(lake):
+    for name in ("may [2]", "may 2"):
+        write_parquet(f"{lake.landing.path}/{name}.parquet", [trip(store_and_fwd_flag=name)])
+    start_bronze_stream(lake).awaitTermination()
+    assert rows_of(lake.bronze.read(), "source_table", "store_and_fwd_flag") == [("may 2",) * 2, ("may [2]",) * 2]
+
+
 def test_a_replayed_batch_doubles_no_row_in_silver_or_quarantine(lake, inbox):
     inbox.deliver(trip(), trip(seconds=0))
     start_silver_stream(inbox.stream, lake).awaitTermination()

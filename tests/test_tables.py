@@ -8,7 +8,7 @@ from meterlake.operators.schemas import SchemaMismatch
 from meterlake.sources.scratch import materialize
 from meterlake.sources.staging import Staging
 from meterlake.sources.storage import Storage
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import Append, Table, append_all
 from meterlake.sources.versions import VersionedTable
 from tests.support import data_files, frame, rows_of
 
@@ -86,6 +86,50 @@ def test_a_rewrite_stopped_while_files_are_swapped_loses_no_row(table, stopping_
     assert rows_of(table.read()) == [(1, 11), (2, 21)]
 
 
+@pytest.mark.parametrize("move", range(1, 8))
+def test_a_rewrite_stopped_at_any_step_happens_wholly_or_not_at_all(spark, table, stopping_at, move):
+    with stopping_at(Storage, "move", call=move):
+        table.rewrite(table.read().selectExpr("part + 1 AS part", "value"))
+    table.recover()
+    assert rows_of(spark.table(table.name), "part", "value") in ([(1, 10), (2, 20)], [(2, 10), (3, 20)])
+
+
+def test_a_failed_rename_keeps_the_draft_that_is_needed_to_finish(table, monkeypatch):
+    def refuse_to_enter(storage, source, destination):
+        if destination.startswith(f"{table.path}/"):
+            raise OSError("storage is away")
+        move(storage, source, destination)
+
+    move = Storage.move
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="away"):
+        patch.setattr(Storage, "move", refuse_to_enter)
+        table.rewrite(table.read().selectExpr("part", "value + 1 AS value"))
+    table.recover()
+    assert rows_of(table.read()) == [(1, 11), (2, 21)]
+
+
+def test_dropped_partitions_are_kept_beside_the_table(spark, table):
+    dropped = data_files(f"{table.path}/part=1")
+    table.drop_partitions([(1,), (9,)])
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("part=2",)]
+    assert [Path(file).name for file in data_files(f"{table.path}.replaced")] == list(dropped)
+
+
+def test_appends_that_go_together_fail_together_and_count_once(spark, table):
+    good = Append(table, frame(spark, part=[3], value=[30]), "good")
+    bad = Append(table, spark.range(1).selectExpr("id AS part", "bigint(raise_error('broken')) AS value"), "bad")
+    with pytest.raises(Exception, match="broken"):
+        append_all([good, bad])
+    assert table.loads() == [] and not data_files(f"{table.path}.staging")
+    assert append_all([good, good]) == [1, 0]
+
+
+def test_a_rebalanced_table_gathers_each_small_partition_in_one_file(spark, tmp_path):
+    rows = spark.range(600, numPartitions=6).selectExpr("id % 3 AS part", "id")
+    assert Table(spark, str(tmp_path / "even"), ("part",), rebalance=True).overwrite(rows) == 600
+    assert len(data_files(str(tmp_path / "even"))) == 3
+
+
 def test_a_rewrite_that_fails_verification_changes_nothing(table):
     def refuse(_):
         raise ValueError("not the same")
