@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import elapsed_seconds_sql
+from meterlake.functions.clock import elapsed_seconds_sql, epoch_seconds
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.sources.dataset import raw_trips
-from meterlake.trips import YELLOW, duration_seconds
+from meterlake.trips import YELLOW
+
+_ENDS = ("pickup", "dropoff")
+_QUARTER_HOUR = 900
 
 
 def clock_change_audit(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
@@ -20,28 +23,36 @@ def trips_at_clock_changes(raw: DataFrame, spec: QualitySpec, time_zone: str) ->
     ``skipped_time_rows`` have a time that never was, the sign of a meter that missed the change. The other rows are
     ``spanning_rows``: their wall-clock duration is off, by ``excess_seconds`` in all. Of a time that occurs twice the
     first occurrence is assumed. ``failed_rows`` are those of either kind that end in quarantine.
+
+    Converting a time is slow, and clocks change only on the quarter hour. Rows are therefore counted by the quarters
+    of their two times first, and one time of each quarter is converted for all of them.
     """
+    quarters = (
+        spec.conform(raw)
+        .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
+        .groupBy("vendor_id", *(F.floor(epoch_seconds(f"{end}_datetime") / _QUARTER_HOUR) for end in _ENDS))
+        .agg(
+            *(F.min(f"{end}_datetime").alias(end) for end in _ENDS),
+            F.count("*").alias("rows"),
+            F.count_if(breaks_any(spec.rules)).alias("failed"),
+        )
+    )
 
     def convert(time: str, source: str, target: str) -> Column:
         return F.convert_timezone(F.lit(source), F.lit(target), time)
 
-    in_utc = {f"{end}_utc": convert(f"{end}_datetime", time_zone, "UTC") for end in ("pickup", "dropoff")}
-    # A skipped time is the only kind that comes back changed from a round trip through UTC.
-    pickup_skipped, dropoff_skipped = (
-        convert(f"{end}_utc", "UTC", time_zone) != F.col(f"{end}_datetime") for end in ("pickup", "dropoff")
-    )
-    excess = duration_seconds() - F.expr(elapsed_seconds_sql("pickup_utc", "dropoff_utc"))
+    # A skipped time is the only kind that is changed by converting it to UTC and back.
+    pickup_skipped, dropoff_skipped = (convert(f"{end}_utc", "UTC", time_zone) != F.col(end) for end in _ENDS)
+    excess = F.expr(f"{elapsed_seconds_sql('pickup', 'dropoff')} - {elapsed_seconds_sql('pickup_utc', 'dropoff_utc')}")
     return (
-        spec.conform(raw)
-        .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
-        .withColumns(in_utc)
+        quarters.withColumns({f"{end}_utc": convert(end, time_zone, "UTC") for end in _ENDS})
         .withColumns({"skipped": pickup_skipped | dropoff_skipped, "excess": excess})
         .where("skipped OR excess != 0")
-        .groupBy("vendor_id", F.to_date("pickup_datetime").alias("pickup_date"))
+        .groupBy("vendor_id", F.to_date("pickup").alias("pickup_date"))
         .agg(
-            F.count_if("skipped").alias("skipped_time_rows"),
-            F.expr("count_if(NOT skipped) AS spanning_rows"),
-            F.expr("sum(if(skipped, 0, excess)) AS excess_seconds"),
-            F.count_if(breaks_any(spec.rules)).alias("failed_rows"),
+            F.expr("sum(if(skipped, rows, 0)) AS skipped_time_rows"),
+            F.expr("sum(if(skipped, 0, rows)) AS spanning_rows"),
+            F.expr("sum(if(skipped, 0, rows * excess)) AS excess_seconds"),
+            F.sum("failed").alias("failed_rows"),
         )
     )

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_number
-from meterlake.functions.hashing import row_hash
+from meterlake.functions.hashing import merging_task, row_hash
 from meterlake.functions.quoting import quoted_name
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.operators.schemas import normal_name, unite, widest_type
 from meterlake.sources.dataset import GREEN_MAY, RAW_TRIPS, YELLOW_FILES, deliveries
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
-from meterlake.sources.literals import literal_rows
+from meterlake.sources.literals import literal_rows, literal_table
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
-from meterlake.trips import RAW_DROPOFF, RAW_PICKUP, ROUTE, YELLOW
+from meterlake.trips import RAW_DROPOFF, RAW_KEY, RAW_PICKUP, ROUTE, YELLOW
 
 # 2^16 registers: about 32 KB per sketch and a standard error of 0.4%.
 SKETCH_PRECISION = 16
@@ -87,21 +87,21 @@ def stray_pickups(files: Sequence[LandingFile], spec: QualitySpec) -> DataFrame:
 
 
 def trip_sketches(files: Sequence[LandingFile]) -> DataFrame:
-    """One row per file with its ``row_count`` and a HyperLogLog ``sketch`` of its trip keys.
+    """One row per file with its ``row_count`` and a HyperLogLog ``sketch`` of its trip keys, if it has any.
 
     Ids are widened before hashing, so a trip is recognised across files that store them in different widths.
     """
     key = [RAW_PICKUP, RAW_DROPOFF, *(f"bigint({column}) AS {column}" for column in ("vendorid", *ROUTE))]
-
-    def sketch(file: LandingFile) -> DataFrame:
-        keys = file.read().selectExpr(*key)
-        return keys.select(row_hash(*keys.columns).alias("trip")).agg(
-            F.lit(file.name).alias(SOURCE_COLUMN),
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("trip", SKETCH_PRECISION).alias("sketch"),
-        )
-
-    return unite([sketch(file) for file in files])
+    keys = unite([file.read_with_source().selectExpr(SOURCE_COLUMN, *key) for file in files])
+    no_rows = literal_table(keys.sparkSession, [(file.name, 0) for file in files], "source_table string, rows bigint")
+    return (
+        keys.select(SOURCE_COLUMN, merging_task(), row_hash(*RAW_KEY).alias("trip"))
+        .groupBy(SOURCE_COLUMN, "merging_task")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("trip", SKETCH_PRECISION).alias("part"))
+        .unionByName(no_rows, allowMissingColumns=True)
+        .groupBy(SOURCE_COLUMN)
+        .agg(F.sum("rows").alias("row_count"), F.when(F.sum("rows") > 0, F.hll_union_agg("part")).alias("sketch"))
+    )
 
 
 def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:

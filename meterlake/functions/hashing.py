@@ -1,4 +1,4 @@
-"""Hashes of whole rows."""
+"""Hashes of whole rows, and a key that spreads the merging of sketches."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from meterlake.functions.quoting import quoted_name
 # Adding up only the top 18 bits of each hash cannot overflow 64 bits below 70 trillion rows.
 _DROPPED_BITS = 46
 
+MERGING_TASKS = 256
+
 
 def row_hash(*columns: str) -> Column:
     """A 64-bit hash of some columns. ``xxhash64`` alone skips nulls, and confuses ``(1, null)`` with ``(null, 1)``."""
@@ -21,3 +23,8 @@ def checksum(*columns: str) -> Column:
     """
     hashed = row_hash(*columns)
     return F.struct(F.bit_xor(hashed).alias("xor"), F.sum(F.shiftright(hashed, _DROPPED_BITS)).alias("sum"))
+
+
+def merging_task() -> Column:
+    """A grouping key for a first level of merging, so that no one task receives the sketch of every input partition."""
+    return F.pmod(F.spark_partition_id(), MERGING_TASKS).alias("merging_task")

@@ -19,6 +19,7 @@ class Settings:
     ``offer_folder`` is where the publisher's monthly files can be read, under names that follow ``offer_pattern``.
     ``fleet`` picks the column mapping. Tables are registered in ``database``, or nowhere if that is empty.
     ``rebalance_silver`` pays a shuffle in every silver write for files of even size that need no compaction.
+    ``keep_replaced`` swaps a rebuilt layer in by renames and keeps the old one; without it Spark overwrites in place.
     """
 
     root: str
@@ -28,6 +29,7 @@ class Settings:
     fleet: str = "yellow"
     database: str = "default"
     rebalance_silver: bool = False
+    keep_replaced: bool = True
     landing_folder: str = "landing"
     bronze_folder: str = "bronze"
     silver_folder: str = "silver"
@@ -69,11 +71,11 @@ class Lakehouse:
         self.settings = settings
         self.spec, self.bronze_columns = FLEETS[settings.fleet]
         self.landing = LandingFolder(spark, self._path(settings.landing_folder))
-        self.bronze = self._table(settings.bronze_folder, "taxi_bronze")
-        self.silver = self._table(settings.silver_folder, "taxi_silver", MONTH, settings.rebalance_silver)
-        self.quarantine = self._table(settings.quarantine_folder, "taxi_quarantine")
-        self.archive = self._table(settings.archive_folder, "taxi_archive", MONTH)
-        self.unique_trips = self._table(settings.unique_trips_folder, "taxi_unique_trips", MONTH)
+        self.bronze = self._layer(settings.bronze_folder, "taxi_bronze")
+        self.silver = self._layer(settings.silver_folder, "taxi_silver", MONTH, settings.rebalance_silver)
+        self.quarantine = self._layer(settings.quarantine_folder, "taxi_quarantine")
+        self.archive = self._layer(settings.archive_folder, "taxi_archive", MONTH)
+        self.unique_trips = self._layer(settings.unique_trips_folder, "taxi_unique_trips", MONTH)
         if settings.database and not spark.catalog.databaseExists(settings.database):
             location = quoted_text(self._path("catalog"))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(settings.database)} LOCATION {location}")
@@ -84,11 +86,11 @@ class Lakehouse:
 
     def gold_table(self, name: str) -> Table:
         """A summary table of the gold layer."""
-        return self._table(f"{self.settings.gold_folder.strip('/')}/{name}", name)
+        return Table(self.spark, f"{self._path(self.settings.gold_folder)}/{name}", name=self.catalog_name(name))
 
     def audit_table(self, name: str) -> Table:
         """A table in which a job records what it found or decided."""
-        return self._table(f"{self.settings.audit_folder.strip('/')}/{name}", name)
+        return Table(self.spark, f"{self._path(self.settings.audit_folder)}/{name}", name=self.catalog_name(name))
 
     def stored_tables(self) -> list[Table]:
         """All tables that have been written, those of the gold and audit folders included."""
@@ -112,8 +114,9 @@ class Lakehouse:
         """The folder in which a stream keeps its progress and state."""
         return f"{self._path(self.settings.streams_folder)}/{name}"
 
-    def _table(self, folder: str, name: str, partition_by: tuple[str, ...] = (), rebalance: bool = False) -> Table:
-        return Table(self.spark, self._path(folder), partition_by, self.catalog_name(name), rebalance)
+    def _layer(self, folder: str, name: str, partition_by: tuple[str, ...] = (), rebalance: bool = False) -> Table:
+        path, keep_replaced = self._path(folder), self.settings.keep_replaced
+        return Table(self.spark, path, partition_by, self.catalog_name(name), rebalance, keep_replaced)
 
     def _table_names(self, folder: str) -> list[str]:
         return [entry.name for entry in Storage(self.spark).entries(self._path(folder)) if entry.name.isidentifier()]

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,8 +63,10 @@ class SilverLoad:
 
 def load_silver(raw: DataFrame, spec: QualitySpec, silver: Table, quarantine: Table) -> SplitCounts:
     """Run all steps of a :class:`SilverLoad`. If it stops between the tables, running it again makes them agree."""
+    silver.require_fit(spec.passing(raw))
     load = SilverLoad(raw, spec)
-    return SplitCounts(load.write_silver(silver), load.write_quarantine(quarantine))
+    writes = partial(load.write_silver, silver), partial(load.write_quarantine, quarantine)
+    return SplitCounts(*concurrently(raw.sparkSession, lambda write: write(), writes))
 
 
 def append_batches(

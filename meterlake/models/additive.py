@@ -7,17 +7,21 @@ looks them up in constant arrays inside generated code, without building a vecto
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.hashing import row_hash
 from meterlake.sources.literals import literal_table
+from meterlake.sources.scratch import materialize_with
 from meterlake.sources.tables import Table
 
+# A fit hardly notices weights that are off by this share, and the sketch behind each then takes only 32 bytes.
+_WEIGHT_ERROR = 0.2
+
 _INTERCEPT = "intercept"
 _MODEL_COLUMNS = "term string, level int, effect double"
 
@@ -43,6 +47,14 @@ def levels_of(factors: Mapping[str, Factor]) -> list[Column]:
     return [factor.level.alias(name) for name, factor in factors.items()]
 
 
+def distinct_records(columns: Sequence[str]) -> Column:
+    """An aggregate for the ``weight`` of a summary row: roughly how many different records it stands for.
+
+    Copies tell nothing new, so one record that a faulty meter sent millions of times cannot outvote all others.
+    """
+    return F.approx_count_distinct(row_hash(*columns), _WEIGHT_ERROR).alias("weight")
+
+
 @dataclass(frozen=True)
 class AdditiveModel:
     """An intercept, a slope for each numeric column, and an effect for each level of each factor."""
@@ -57,19 +69,30 @@ class AdditiveModel:
         estimator: LinearRegression | LogisticRegression,
         cells: DataFrame,
         factors: Mapping[str, Factor],
-        numbers: Sequence[str] = (),
-    ) -> "AdditiveModel":
-        """Fit to rows that hold :func:`levels_of` the factors, the ``numbers``, and the estimator's own columns."""
-        encoded = [f"{name}_encoded" for name in factors]
-        for name, factor in factors.items():
-            cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": factor.size + 1}})
-        cells = OneHotEncoder(inputCols=list(factors), outputCols=encoded, dropLast=False).fit(cells).transform(cells)
-        fitted = estimator.fit(VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features").transform(cells))
-
-        coefficients = iter(fitted.coefficients.toArray().tolist())
-        slopes = {name: next(coefficients) for name in numbers}
-        effects = {name: list(islice(coefficients, factor.size + 1)) for name, factor in factors.items()}
-        return cls(fitted.intercept, slopes, effects)
+        numbers: Sequence[str],
+        prior_weight: float,
+    ) -> "AdditiveModel | None":
+        """Fit to rows of :func:`levels_of` the factors, the ``numbers``, a ``label`` and a ``weight``, if any.
+
+        A ridge penalty as strong as ``prior_weight`` keeps the effects of rare levels from being fitted to chance.
+        Levels that do not occur have no effect.
+        """
+        figures = F.struct(F.sum("weight"), *(F.collect_set(name) for name in factors))
+        cells, (total_weight, *seen_levels) = materialize_with(cells, figures)
+        if not total_weight:
+            return None
+        terms = [(name, level) for name, levels in zip(factors, seen_levels) for level in sorted(levels)]
+        encoder = CountVectorizerModel.from_vocabulary([f"{name}={level}" for name, level in terms], "terms", "levels")
+        assembler = VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features")
+        described = cells.withColumn("terms", F.array(*(F.expr(f"'{name}=' || {name}") for name in factors)))
+        estimator.setParams(weightCol="weight", regParam=prior_weight / total_weight, standardization=False)
+        fitted = estimator.fit(assembler.transform(encoder.transform(described)))
+
+        coefficients = fitted.coefficients.toArray().tolist()
+        effects = {name: [0.0] * (factor.size + 1) for name, factor in factors.items()}
+        for (name, level), effect in zip(terms, coefficients[len(numbers) :], strict=True):
+            effects[name][level] = effect
+        return cls(fitted.intercept, dict(zip(numbers, coefficients)), effects)
 
     @classmethod
     def load(cls, table: Table) -> "AdditiveModel":

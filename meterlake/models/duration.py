@@ -5,16 +5,16 @@ and weekends, and on the pickup zone. On that scale the fit aims at the median,
 """
 
 import logging
-from math import log as ln
+import math
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.models.additive import AdditiveModel, Factor, levels_of
+from meterlake.models.additive import AdditiveModel, Factor, distinct_records, levels_of
 from meterlake.models.holdout import split_at_month
 from meterlake.sources.dataset import valid_trips
-from meterlake.sources.scratch import materialize_with, scratch_folder
+from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.trips import ROUTE, duration_seconds
 
@@ -62,19 +62,15 @@ def train_duration_model(trips: DataFrame) -> AdditiveModel:
         _with_terms(trips)
         .groupBy(*FACTORS, F.floor("log_miles").alias("miles_band"))
         .agg(
-            F.count("*").alias("trips"),
+            distinct_records(trips.columns),
             F.avg(F.log("actual_seconds")).alias("label"),
             *(F.avg(name).alias(name) for name in NUMBERS),
         )
     )
-    cells, trip_count = materialize_with(cells, F.sum("trips"))
-    if not trip_count:
-        log.warning("there are no trips to learn durations from")
-        return AdditiveModel(ln(UNTRAINED_SECONDS), {}, {})
-    regression = LinearRegression(
-        solver="normal", weightCol="trips", regParam=PRIOR_TRIPS / trip_count, standardization=False
-    )
-    return AdditiveModel.fit(regression, cells, FACTORS, list(NUMBERS))
+    if model := AdditiveModel.fit(LinearRegression(solver="normal"), cells, FACTORS, list(NUMBERS), PRIOR_TRIPS):
+        return model
+    log.warning("there are no trips to learn durations from")
+    return AdditiveModel(math.log(UNTRAINED_SECONDS), {}, {})
 
 
 def predict_durations(model: AdditiveModel, trips: DataFrame) -> DataFrame:

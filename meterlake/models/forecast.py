@@ -20,6 +20,10 @@ CORRECTIONS = ((("hour",), 5), (("weekend", "hour"), 30), (("weekday", "hour"),
 # The fleet's level is taken from its last weeks, since demand drifts.
 RECENT_DAYS = 28
 
+# An hour beyond this multiple of its usual pickups, plus a margin for chance, is an event or a meter repeating itself.
+BURST_FACTOR = 3
+BURST_MARGIN = 10
+
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups in every hour of May 2023, forecast from January to April, beside what really happened."""
@@ -35,9 +39,12 @@ def weekly_rates(trips: DataFrame, first_day: date, last_day: date) -> DataFrame
         raise ValueError("a weekly pattern needs at least a week of history")
     recent_days = days[-RECENT_DAYS:]
     counted = (
-        _pickups(trips, first_day, last_day)
-        .groupBy("pulocationid", F.weekday("day").alias("weekday"), "hour")
-        .agg(F.count("*").alias("trips"), F.count_if(F.col("day") >= recent_days[0]).alias("recent_trips"))
+        _with_bursts_levelled(_hourly_pickups(trips, first_day, last_day), weeks=len(days) // 7)
+        .groupBy("pulocationid", "weekday", "hour")
+        .agg(
+            F.sum("count").alias("trips"),
+            F.sum(F.when(F.col("day") >= recent_days[0], F.col("count"))).alias("recent_trips"),
+        )
     )
     counted, (all_trips, recent_trips) = materialize_with(
         counted, F.array(sum_or_zero("trips"), sum_or_zero("recent_trips"))
@@ -65,7 +72,7 @@ def weekly_rates(trips: DataFrame, first_day: date, last_day: date) -> DataFrame
 
 def forecast_beside_actual(rates: DataFrame, trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One row for every zone of ``rates`` and every wall-clock hour between the days, with or without pickups."""
-    actual = _pickups(trips, first_day, last_day).groupBy("pulocationid", "day", "hour").count()
+    actual = _hourly_pickups(trips, first_day, last_day)
     return (
         rates.withColumn("day", _each(first_day, last_day))
         .where(F.weekday("day") == F.col("weekday"))
@@ -79,10 +86,21 @@ def forecast_beside_actual(rates: DataFrame, trips: DataFrame, first_day: date,
     )
 
 
-def _pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _hourly_pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (first_day, last_day + timedelta(1)))
     placed = trips.where(f"pulocationid IS NOT NULL AND pickup_datetime >= {start} AND pickup_datetime < {end}")
-    return placed.selectExpr("pulocationid", "date(pickup_datetime) AS day", "hour(pickup_datetime) AS hour")
+    hours = placed.selectExpr("pulocationid", "date(pickup_datetime) AS day", "hour(pickup_datetime) AS hour")
+    return hours.groupBy(hours.columns).count()
+
+
+def _with_bursts_levelled(hours: DataFrame, weeks: int) -> DataFrame:
+    """Add the ``weekday``, and level any one hour that dwarfs the same hour of all other weeks. It will not recur."""
+    hours = hours.withColumn("weekday", F.weekday("day"))
+    if weeks < 2:
+        return hours
+    same_hour = Window.partitionBy("pulocationid", "weekday", "hour")
+    usual = (F.sum("count").over(same_hour) - F.max("count").over(same_hour)) / (weeks - 1)
+    return hours.withColumn("count", F.least("count", usual * BURST_FACTOR + BURST_MARGIN))
 
 
 def _each(first: int | date, last: int | date) -> Column:

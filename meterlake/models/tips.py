@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
-from meterlake.models.additive import AdditiveModel, Factor, levels_of
+from meterlake.models.additive import AdditiveModel, Factor, distinct_records, levels_of
 from meterlake.models.holdout import area_under_roc, split_at_month
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.dataset import taxi_zones, valid_trips
-from meterlake.sources.scratch import materialize_with, scratch_folder
+from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.trips import ROUTE
 
@@ -63,15 +63,12 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def train_tip_model(trips: DataFrame, zones: Lookup) -> AdditiveModel:
     """Fit the log odds of a tip to :func:`card_trips`. Without any trips the odds are even."""
-    cells = _with_levels(trips, zones).groupBy(*FACTORS, F.col("tipped").cast("double").alias("label")).count()
-    cells, trip_count = materialize_with(cells, F.sum("count"))
-    if not trip_count:
-        log.warning("there are no card trips to learn tipping from")
-        return AdditiveModel(0.0, {}, {})
-    regression = LogisticRegression(
-        family="binomial", weightCol="count", regParam=PRIOR_PRECISION / trip_count, standardization=False, tol=1e-4
-    )
-    return AdditiveModel.fit(regression, cells, FACTORS)
+    label = F.col("tipped").cast("double").alias("label")
+    cells = _with_levels(trips, zones).groupBy(*FACTORS, label).agg(distinct_records(trips.columns))
+    if model := AdditiveModel.fit(LogisticRegression(family="binomial", tol=1e-4), cells, FACTORS, [], PRIOR_PRECISION):
+        return model
+    log.warning("there are no card trips to learn tipping from")
+    return AdditiveModel(0.0, {}, {})
 
 
 def score_tips(model: AdditiveModel, trips: DataFrame, zones: Lookup) -> DataFrame:

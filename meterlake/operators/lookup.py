@@ -12,9 +12,8 @@ from meterlake.sources.scratch import materialize_with
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
-# A table beyond the broadcast limit is copied as often as fits into the budget, within these bounds.
+# A table beyond the broadcast limit is copied once per core, as far as all copies fit into this budget.
 COPY_BUDGET_BYTES = 16 << 30
-MIN_COPIES, MAX_COPIES = 2, 128
 
 _SLOT_BYTES = 8
 
@@ -28,10 +27,10 @@ class Lookup:
     limit_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> "Lookup":
+    def of(cls, rows: DataFrame, limit_bytes: int | None = None) -> "Lookup":
         """Store ``rows`` and take their uncompressed size in the same job."""
         stored, size = materialize_with(rows, F.expr(f"sum({_bytes_sql(rows.schema)})"))
-        return cls(stored, size or 0, limit_bytes)
+        return cls(stored, size or 0, BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
 
     def where(self, condition: Column) -> "Lookup":
         """Some of the rows."""
@@ -52,7 +51,8 @@ class Lookup:
             raise ValueError(f"a lookup joins 'left' or 'inner', not {how!r}")
         if self.size_bytes <= self.limit_bytes:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        salts = min(max(COPY_BUDGET_BYTES // self.size_bytes, MIN_COPIES), MAX_COPIES)
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        salts = max(min(cores, COPY_BUDGET_BYTES // self.size_bytes), 2)
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

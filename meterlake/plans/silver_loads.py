@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.lakehouse import Lakehouse
-from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
+from meterlake.lakehouse.silver import SilverLoad, append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.quality import Field, QualitySpec, Rule
 from meterlake.operators.schemas import unite
@@ -50,11 +50,11 @@ def silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver job and read the failing rows, with all their reasons, back from ``taxi_quarantine``."""
-    lake = loaded_lakehouse(spark, data_dir, registered=True)
-    if lake.quarantine.exists():
+    """Check bronze, store the failing rows with all their reasons in ``taxi_quarantine``, and read them back."""
+    lake, bronze = trial_lakehouse(spark, data_dir, registered=True), raw_trips(spark, data_dir)
+    if SilverLoad(bronze, lake.spec).write_quarantine(lake.quarantine):
         return lake.quarantine.read()
-    return lake.spec.failing(raw_trips(spark, data_dir)).limit(0)
+    return lake.spec.failing(bronze).limit(0)
 
 
 def green_conform_lenient(spark: SparkSession, data_dir: str, spec: QualitySpec = GREEN) -> DataFrame:
@@ -78,11 +78,12 @@ def lineitem_quality_split(
 
 
 def silver_append_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the June and July files to a loaded silver table, and show how every month grew."""
+    """Add the June and July files to a loaded silver table, deliver July again, and show how every month grew."""
     lake = loaded_lakehouse(spark, data_dir)
     before = materialize(lake.silver.read().groupBy(*MONTH).agg(F.count("*").alias("rows_before")))
     files = deliveries(spark, data_dir, JUNE, JULY).files()
-    append_batches({file.name: file.read() for file in files}, lake.spec, lake.silver, lake.quarantine)
+    for delivered in (files, files[-1:]):
+        append_batches({file.name: file.read() for file in delivered}, lake.spec, lake.silver, lake.quarantine)
     added = lake.spec.passing(unite_files(files)).groupBy(*MONTH).agg(F.count("*").alias("rows_added"))
     return (
         lake.silver.read()

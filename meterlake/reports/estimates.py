@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.hashing import merging_task
 from meterlake.functions.numbers import is_finite
 from meterlake.operators.lookup import Lookup
 from meterlake.reports.routes import with_route
@@ -17,9 +18,6 @@ from meterlake.trips import MONTH, ROUTE
 # The rank of an approximate quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
 
-# Sketches of the input partitions are first merged in this many tasks, so that no single task receives them all.
-MERGE_FAN_IN = 256
-
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate quartiles and tail of the amounts in each month, to read beside the monthly average."""
@@ -60,8 +58,8 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
     route = (F.split("item", ">")[end].cast("long").alias(name) for end, name in enumerate(ROUTE))
     return (
         with_route(trips)
-        .select(F.concat_ws(">", *ROUTE).alias("route"), F.pmod(F.spark_partition_id(), MERGE_FAN_IN).alias("merger"))
-        .groupBy("merger")
+        .select(F.concat_ws(">", *ROUTE).alias("route"), merging_task())
+        .groupBy("merging_task")
         .agg(F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"), F.count("*").alias("trips"))
         .groupBy(F.col("trips") > 0)
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("trips").alias("trips"))

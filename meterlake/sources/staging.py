@@ -8,15 +8,30 @@ Like Spark's own stream checkpoints, this relies on a file system whose renames
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from meterlake.sources.storage import OwnFolder, Storage
 
+WHOLE_TABLE = ""
+
 _PLANNED = "_planned.json"
 _DONE = "_done.json"
 
 log = logging.getLogger(__name__)
 
 
+class Change(NamedTuple):
+    """The staging folder of one change, which holds its note and its new files."""
+
+    folder: str
+
+    @property
+    def new_files(self) -> str:
+        """Where the new files are written, laid out as in the table."""
+        return f"{self.folder}/new"
+
+
 class Staging:
     """The staging area of one table. Paths that enter or leave the table are relative to its folder."""
 
@@ -25,43 +40,43 @@ class Staging:
         self._table = table_path.rstrip("/")
 
     @contextmanager
-    def folder(self) -> Iterator[str]:
-        """A new folder for one change. It is removed afterwards, unless it is needed to finish that change."""
-        folder = self._storage.new_folder(f"{self._table}.staging")
+    def change(self) -> Iterator[Change]:
+        """Begin a change. Its folder is removed afterwards, unless it is needed to finish the change."""
+        folder = self._storage.new_folder(f"{self._table}.staging", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
         try:
-            yield folder.path
+            yield Change(folder.path)
         except Exception:
             self._discard(folder)
             raise
         self._discard(folder)
 
-    def new_paths(self, folder: str, below: str = "") -> Iterator[str]:
-        """The fewest paths that carry all data of a staged folder: whole folders, where the table lacks them."""
-        for entry in self._storage.entries(f"{folder}/{below}"):
+    def new_paths(self, change: Change, below: str = "") -> Iterator[str]:
+        """The fewest paths that carry all new data files: whole folders, where the table lacks them."""
+        for entry in self._storage.entries(f"{change.new_files}/{below}"):
             path = below + entry.name
             if entry.is_folder and self._storage.exists(f"{self._table}/{path}"):
-                yield from self.new_paths(folder, f"{path}/")
+                yield from self.new_paths(change, f"{path}/")
             else:
                 yield path
 
-    def commit(self, folder: str, entering: Sequence[str], leaving: Sequence[str]) -> None:
-        """Take ``leaving`` out of the table, then move ``entering`` from the staged folder into it, in that order."""
+    def commit(self, change: Change, entering: Sequence[str], leaving: Sequence[str]) -> None:
+        """Take ``leaving`` out of the table, then move ``entering`` from the new files into it, in that order."""
         stored = [path for path in leaving if self._storage.exists(f"{self._table}/{path}")]
-        self._storage.write_json(f"{folder}/{_PLANNED}", {"leaving": stored, "entering": list(entering)})
-        self.finish(folder)
+        self._storage.write_json(f"{change.folder}/{_PLANNED}", {"leaving": stored, "entering": list(entering)})
+        self.finish(change)
 
-    def unfinished(self) -> list[str]:
-        """The staged folders whose change was noted but not completed."""
+    def unfinished(self) -> list[Change]:
+        """The changes that were noted but not completed."""
         folders = (entry.path for entry in self._storage.entries(f"{self._table}.staging"))
-        return [folder for folder in folders if self._storage.exists(f"{folder}/{_PLANNED}")]
+        return [Change(folder) for folder in folders if self._storage.exists(f"{folder}/{_PLANNED}")]
 
-    def finish(self, folder: str) -> None:
+    def finish(self, change: Change) -> None:
         """Carry out a noted change. A rename whose destination exists has been done before."""
-        plan = self._storage.read_json(f"{folder}/{_PLANNED}")
-        kept = f"{self._table}.replaced/{folder.rpartition('/')[2]}"
+        plan = self._storage.read_json(f"{change.folder}/{_PLANNED}")
+        kept = f"{self._table}.replaced/{change.folder.rpartition('/')[2]}"
         self._move_missing(plan["leaving"], self._table, kept)
-        self._move_missing(plan["entering"], folder, self._table)
-        self._storage.move(f"{folder}/{_PLANNED}", f"{folder}/{_DONE}")
+        self._move_missing(plan["entering"], change.new_files, self._table)
+        self._storage.move(f"{change.folder}/{_PLANNED}", f"{change.folder}/{_DONE}")
         if plan["leaving"]:
             log.info("what left %s is kept in %s", self._table, kept)
 

@@ -1,15 +1,15 @@
 """Parquet tables whose writes can be repeated after a failure without losing or doubling a row.
 
-Overwrites are plain Spark writes: running them again repairs them. Appends, and rewrites that are computed from the
-table itself, cannot simply be run again. They are written once, as a draft beside the table, and then moved into it
-(see :mod:`meterlake.sources.staging`). A run that finds such a move unfinished completes it before it starts its own.
+A plain Spark overwrite is repaired by running it again. Appends, and rewrites that are computed from the table itself,
+cannot simply be run again. They are written once, as a draft beside the table, and then moved into it (see
+:mod:`meterlake.sources.staging`). A run that finds such a move unfinished completes it before it starts its own.
 
 A table has one writer at a time, and readers are not isolated from it.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -25,7 +25,7 @@ from meterlake.operators.schemas import require_same_columns
 from meterlake.session import concurrently, default_setting
 from meterlake.sources.catalog import register_table
 from meterlake.sources.literals import literal_table
-from meterlake.sources.staging import Staging
+from meterlake.sources.staging import WHOLE_TABLE, Change, Staging
 from meterlake.sources.storage import Entry, Storage
 
 # Rows arrive roughly in order of time, so a task meets few months. Keeping a file open for each spares the sort that
@@ -49,6 +49,7 @@ class Draft(NamedTuple):
 
     stored: "Table"
     row_count: int
+    change: Change
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ class Table:
 
     Writes return the number of rows written, counted during the write itself. They do not shuffle unless the table
     asks to ``rebalance``, which gives files of even size where each task would write a sliver of every partition.
+    With ``keep_replaced``, overwrites also go through a draft, so one that fails leaves the table as it was.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     name: str | None = None
     rebalance: bool = False
+    keep_replaced: bool = False
 
     # Reading
 
@@ -115,14 +118,18 @@ class Table:
         """The receipts of the loads since the last overwrite: each has a ``load_id``, its ``rows`` and any details."""
         return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
 
-    # Writing in place
+    # Overwriting
 
     def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> int:
         """Replace the whole table. Other columns or types than the stored ones need ``replace_schema``."""
         self.recover()
         if not replace_schema:
             self.require_fit(rows)
-        return self._announce(self._write([rows], "static"))
+        if not (self.keep_replaced and self._storage.exists(self.path)):
+            return self._announce(self._write([rows], "static"))
+        with self._draft([rows]) as draft:
+            self._staging.commit(draft.change, [WHOLE_TABLE], [WHOLE_TABLE])
+        return self._announce(draft.row_count)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` has rows for, and touch no others."""
@@ -135,7 +142,7 @@ class Table:
         receipt = {**details, "load_id": load_id, "rows": row_count}
         self._storage.write_json(f"{self.path}/{_receipt_path(load_id)}", receipt)
 
-    # Writing through a draft
+    # Appending and rewriting
 
     def append_once(self, rows: DataFrame, load_id: str, **details: Any) -> int:
         """Add ``rows`` without touching stored files, unless the table holds a receipt for this load."""
@@ -153,8 +160,7 @@ class Table:
             self._commit(draft, entering, leaving)
         return draft.row_count
 
-    @contextmanager
-    def draft(self, *parts: DataFrame) -> Iterator[Draft]:
+    def draft(self, *parts: DataFrame) -> AbstractContextManager[Draft]:
         """Store rows beside the table for a ``with`` block. Several ``parts`` must not share a partition.
 
         Call :meth:`recover` before reading rows of this table that go into a draft.
@@ -162,14 +168,12 @@ class Table:
         if self._staging.unfinished():
             raise RuntimeError(f"{self.path} has an unfinished write; recover it before reading rows to rewrite")
         self.require_fit(*parts)
-        with self._staging.folder() as folder:
-            stored = replace(self, path=folder, name=None)
-            yield Draft(stored, stored._write(parts, "static" if len(parts) == 1 else "dynamic"))
+        return self._draft(parts)
 
     def add(self, draft: Draft, load_id: str, **details: Any) -> None:
         """Move a draft into the table. Its receipt comes last, and so says that the whole load is in."""
         draft.stored.record_load(load_id, draft.row_count, **details)
-        self._commit(draft, [*self._staging.new_paths(draft.stored.path), _receipt_path(load_id)], [])
+        self._commit(draft, [*self._staging.new_paths(draft.change), _receipt_path(load_id)], [])
         log.info("added %d rows to %s as load %s", draft.row_count, self.name or self.path, load_id)
 
     def swap_partitions(self, draft: Draft, partitions: Iterable[Partition]) -> None:
@@ -179,22 +183,22 @@ class Table:
 
     def swap_files(self, draft: Draft, files: Iterable[str]) -> None:
         """Replace some files, named as :meth:`files_of` does, by all those of a draft."""
-        self._commit(draft, list(self._staging.new_paths(draft.stored.path)), list(files))
+        self._commit(draft, list(self._staging.new_paths(draft.change)), list(files))
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Take the given partitions out of the table, and touch no others."""
         self.recover()
-        with self._staging.folder() as folder:
-            self._staging.commit(folder, [], [self._folder_of(partition) for partition in partitions])
+        with self._staging.change() as change:
+            self._staging.commit(change, [], [self._folder_of(partition) for partition in partitions])
         self.register()
 
     # Keeping the table sound
 
     def recover(self) -> None:
         """Finish a change that stopped while its draft was being moved into the table."""
-        for folder in self._staging.unfinished():
-            log.warning("finishing the interrupted write staged at %s", folder)
-            self._staging.finish(folder)
+        for change in self._staging.unfinished():
+            log.warning("finishing the interrupted write staged at %s", change.folder)
+            self._staging.finish(change)
             self.register()
 
     def register(self) -> None:
@@ -246,8 +250,14 @@ class Table:
             self._storage.write_json(marker, parts[0].schema.toNullable().jsonValue())
         return row_count
 
+    @contextmanager
+    def _draft(self, parts: Sequence[DataFrame]) -> Iterator[Draft]:
+        with self._staging.change() as change:
+            stored = replace(self, path=change.new_files, name=None)
+            yield Draft(stored, stored._write(parts, "static" if len(parts) == 1 else "dynamic"), change)
+
     def _commit(self, draft: Draft, entering: Sequence[str], leaving: Sequence[str]) -> None:
-        self._staging.commit(draft.stored.path, [_SCHEMA, *entering], leaving)
+        self._staging.commit(draft.change, [_SCHEMA, *entering], leaving)
         self.register()
 
     def _announce(self, row_count: int) -> int:

@@ -28,7 +28,8 @@ HOURLY_TABLE = "live_borough_hours"
 ALARM_TABLE = "live_quality_alarms"
 
 # Every state partition commits its own files in every batch, so small state is best kept in few of them.
-STATE_PARTITIONS = 4
+MIN_STATE_PARTITIONS = 4
+CORES_PER_STATE_PARTITION = 32
 
 
 def stream_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +99,12 @@ def start_quality_alarms(
 
 def _keep_current(summary: DataFrame, lake: Lakehouse, name: str, trigger: Trigger) -> StreamingQuery:
     table = lake.gold_table(name)
+    partitions = max(MIN_STATE_PARTITIONS, lake.spark.sparkContext.defaultParallelism // CORES_PER_STATE_PARTITION)
     return start_stream(
         summary,
         lambda batch, _: table.overwrite(batch),
         lake.stream_checkpoint(name),
         trigger,
         output_mode="complete",
-        settings={"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)},
+        settings={"spark.sql.shuffle.partitions": str(partitions)},
     )

@@ -1,13 +1,14 @@
 """A stream that passes each valid trip record on once, however far apart its copies arrive."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.quality import QualitySpec
-from meterlake.sources.dataset import RAW_TRIPS, table_path
+from meterlake.sources.dataset import RAW_TRIPS, raw_trips, table_path
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.streaming.runner import UNTIL_CAUGHT_UP, Trigger, replay, start_stream
@@ -15,6 +16,9 @@ from meterlake.trips import ROUTE, TRIP_KEY, YELLOW
 
 RECORD = (*TRIP_KEY, "passenger_count", "total_amount")
 
+# About 2 GB of state, which another executor can take over quickly when one is lost.
+RECORDS_PER_STATE_PARTITION = 40_000_000
+
 _STORE = "spark.sql.streaming.stateStore"
 
 # With no limit on lateness, state has an entry per distinct record. It is kept on disk, and only changes are uploaded.
@@ -29,20 +33,35 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table of distinct valid records across a restart, and read it back."""
     folder = scratch_folder(spark, "distinct-records")
     output = Table(spark, f"{folder}/records")
-    start = partial(start_deduplication, spec=YELLOW, output=output, checkpoint=f"{folder}/checkpoint")
+    start = partial(
+        start_deduplication,
+        spec=YELLOW,
+        output=output,
+        checkpoint=f"{folder}/checkpoint",
+        expected_records=raw_trips(spark, data_dir).count(),
+    )
     replay(spark, table_path(data_dir, RAW_TRIPS), [*YELLOW.source_columns, *ROUTE], start)
     return output.read()
 
 
 def start_deduplication(
-    bronze: DataFrame, spec: QualitySpec, output: Table, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    bronze: DataFrame,
+    spec: QualitySpec,
+    output: Table,
+    checkpoint: str,
+    expected_records: int = 0,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each distinct valid record to ``output`` in the batch in which it is first seen.
 
     ``dropDuplicates`` on a stream shuffles every copy of a record to one task. An aggregate folds the copies where
     they are read instead. It remembers the first and the last batch that had the record, known by their timestamps,
     and the record is new while those are the same batch.
+
+    The first start fixes the number of state partitions for good: enough for ``expected_records``, and one per core.
     """
+    cores = bronze.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, ceil(expected_records / RECORDS_PER_STATE_PARTITION))
     new_records = (
         spec.passing(bronze, *ROUTE)
         .withColumn("batch_time", F.current_timestamp())
@@ -59,4 +78,5 @@ def start_deduplication(
         else:
             output.append_once(batch, load_id)
 
-    return start_stream(new_records, append, checkpoint, trigger, "update", _STATE_ON_DISK)
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    return start_stream(new_records, append, checkpoint, trigger, "update", settings)

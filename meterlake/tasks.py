@@ -54,7 +54,7 @@ def _load(lake: Lakehouse, year: int, first_month: int, last_month: int) -> silv
 def _gold(lake: Lakehouse, year: int, month: int) -> DataFrame:
     """Publish the monthly view and the hourly view for one month, and give their answers."""
     gold.publish_views(lake, year, month)
-    return gold.dashboard_series(lake)
+    return gold.dashboard_series(lake).orderBy("view_name", "label")
 
 
 def _bronze_append(lake: Lakehouse) -> dict[str, int]:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from math import inf, isfinite, nan
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from meterlake.models.zone_profiles import cluster_profiles, mean_profiles
 from meterlake.sources.dataset import valid_trips
 from meterlake.sources.tables import Table
 from meterlake.trips import YELLOW
-from tests.support import assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip
+from tests.support import assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip, write_parquet
 
 SCALES = ["sf0.001", "sf0.01"]
 TIMED = "FROM valid_trips WHERE seconds BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100"
@@ -79,6 +80,24 @@ def test_models_cope_with_no_training_trips_and_with_trips_that_are_all_alike(sp
     assert predictions and predictions == pytest.approx([expected] * len(predictions))
 
 
+@pytest.fixture(scope="module")
+def flooded(folder_of, tmp_path_factory) -> str:
+    """The ordinary trips with a flood, made up for the test, of one slow untipped trip: a third of all rows."""
+    folder, trips = tmp_path_factory.mktemp("flooded"), pq.read_table(f"{folder_of('sf0.01')}/raw_trips.parquet")
+    copies = [trip(datetime(2023, 4, 20, 18), 9_000, pulocationid=57, tip_amount=0.0)] * (len(trips) // 2)
+    write_parquet(folder / "raw_trips.parquet", trips.to_pylist() + copies)
+    pq.write_table(pq.read_table(f"{folder_of('sf0.01')}/taxi_zones.parquet"), folder / "taxi_zones.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query", [models.trip_duration_prediction, models.tip_likelihood_model, models.zone_demand_forecast]
+)
+def test_a_flood_of_one_record_hardly_moves_the_predictions(spark, folder_of, flooded, query):
+    usual, moved = ([row[-1] for row in rows_of(query(spark, data_dir))] for data_dir in (folder_of("sf0.01"), flooded))
+    assert sum(abs(a - b) for a, b in zip(usual, moved, strict=True)) <= 0.01 * sum(usual)
+
+
 def test_a_stored_model_comes_back_exactly(spark, tmp_path):
     model, table = AdditiveModel(-inf, {"miles": 1 / 3}, {"zone": [1e-300, -0.1, 2.0] * 5}), Table(spark, str(tmp_path))
     model.save(table)

@@ -13,10 +13,11 @@ from meterlake.lakehouse.gold import HOURLY_VIEW, MonthlyTotals, dashboard_serie
 from meterlake.lakehouse.replay import replay_quarantine
 from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.unique_trips import merge_trips, write_unique_trips
+from meterlake.operators.schemas import SchemaMismatch
 from meterlake.sources.staging import Staging
 from meterlake.sources.tables import Table
 from meterlake.sources.versions import VersionedTable
-from meterlake.trips import GREEN, ROUTE, YELLOW
+from meterlake.trips import GREEN, RAW_DROPOFF, RAW_PICKUP, ROUTE, YELLOW
 from tests.support import NOON, as_green, data_files, physical_plan, raw_frame, rows_of, trip, write_parquet
 
 APRIL = datetime(2023, 4, 30, 23, 50)
@@ -63,6 +64,15 @@ def test_a_load_that_fails_on_a_value_leaves_both_tables_as_they_were(lake, load
     assert stored_counts(lake) == (1, 1)
 
 
+def test_a_load_whose_schema_differs_from_silver_leaves_both_tables_as_they_were(spark, lake, load):
+    load(trip(), REFUND)
+    raw = raw_frame(spark, [trip(), REFUND] * 2)
+    zoned = raw.withColumns({name: raw[name].cast("timestamp") for name in (RAW_PICKUP, RAW_DROPOFF)})
+    with pytest.raises(SchemaMismatch):
+        load_silver(zoned, YELLOW, lake.silver, lake.quarantine)
+    assert stored_counts(lake) == (1, 1)
+
+
 def test_an_append_stopped_between_the_tables_is_completed_once(lake, load, append, stopping_at):
     load(trip(APRIL), trip())
     files = april_files(lake.silver)

@@ -2,8 +2,10 @@
 
 import pytest
 
-from meterlake import plans, streaming
+from meterlake import audits, plans, reports, streaming
+from meterlake.operators import lookup
 from meterlake.queries import all_queries
+from meterlake.session import session_settings
 from meterlake.sql_definitions import has_sql_definition, sql_definition
 from tests.support import assert_matches_sql
 
@@ -21,6 +23,13 @@ NEED_NO_QUARANTINE = [
     streaming.stream_silver_quarantine,
 ]
 
+USE_A_LOOKUP = [
+    audits.near_duplicate_trip_groups,
+    audits.zone_amount_outliers,
+    reports.borough_flow_matrix,
+    streaming.stream_borough_hourly_passengers,
+]
+
 
 @pytest.mark.parametrize("query", DEFINED_IN_SQL)
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
@@ -31,3 +40,10 @@ def test_query_matches_its_sql(spark, folder_of, tables, query):
 @pytest.mark.parametrize("query", NEED_NO_QUARANTINE)
 def test_plan_copes_when_there_is_nothing_to_put_right(spark, folder_of, query):
     assert_matches_sql(query(spark, folder_of("spotless")), folder_of("spotless"), sql_definition(query))
+
+
+@pytest.mark.parametrize("query", USE_A_LOOKUP)
+def test_query_gives_the_same_rows_when_nothing_may_be_broadcast(spark, folder_of, monkeypatch, query):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, folder_of("awkward")), folder_of("awkward"), sql_definition(query))

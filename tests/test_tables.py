@@ -1,5 +1,6 @@
 """Stored tables: schemas, the catalog, versions, and writes that are stopped halfway."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,25 @@ def test_an_overwrite_drops_old_partitions_also_from_the_catalog(spark, table):
     assert rows_of(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("part=2",), ("part=3",)]
 
 
+def test_a_table_that_keeps_what_it_replaces_survives_a_failed_overwrite(spark, table):
+    careful, files = replace(table, keep_replaced=True), data_files(table.path)
+    with pytest.raises(Exception, match="broken"):
+        careful.overwrite(spark.range(1).selectExpr("id AS part", "bigint(raise_error('broken')) AS value"))
+    assert data_files(table.path) == files
+    assert careful.overwrite(frame(spark, part=[3], note=["new"]), replace_schema=True) == 1
+    assert rows_of(spark.table(table.name), "part", "note") == [(3, "new")]
+    [kept] = Path(f"{table.path}.replaced").iterdir()
+    assert rows_of(Table(spark, str(kept)).read()) == [(1, 10), (2, 20)]
+
+
+@pytest.mark.parametrize("move", range(1, 6))
+def test_a_swap_of_the_whole_table_happens_wholly_or_not_at_all(spark, table, stopping_at, move):
+    with stopping_at(Storage, "move", call=move):
+        replace(table, keep_replaced=True).overwrite(frame(spark, part=[3], value=[30]))
+    table.recover()
+    assert rows_of(spark.table(table.name), "part", "value") in ([(1, 10), (2, 20)], [(3, 30)])
+
+
 def test_a_table_without_rows_keeps_its_schema(table):
     columns = table.read().dtypes
     assert table.overwrite(materialize(table.read()).limit(0)) == 0
