@@ -28,7 +28,7 @@ CASES = (
 )
 
 
-class RulesMisjudge(RuntimeError):
+class RulesMislabel(RuntimeError):
     """The rules gave a known case another label than it must have."""
 
 
@@ -54,7 +54,7 @@ def try_known_cases(raw: DataFrame, spec: QualitySpec) -> DataFrame:
 def require_sound_rules(raw: DataFrame, spec: QualitySpec) -> None:
     """Raise if any known case is labelled wrongly at any pickup time of ``raw``."""
     if wrong := try_known_cases(raw, spec).where("dq_failures != expected").first():
-        raise RulesMisjudge(f"case {wrong.case_number} got {wrong.dq_failures!r} instead of {wrong.expected!r}")
+        raise RulesMislabel(f"case {wrong.case_number} got {wrong.dq_failures!r} instead of {wrong.expected!r}")
 
 
 def _after_pickup(minutes: str) -> Column:

@@ -3,7 +3,9 @@ WITH commits AS (
     FROM (SELECT *, operation_metrics['numOutputRows'] AS metric FROM table_history)
 ),
 latest AS (SELECT DISTINCT ON (table_name) * FROM commits ORDER BY commit_version DESC),
-last_write AS (SELECT DISTINCT ON (table_name) * FROM commits WHERE operation_name = 'WRITE' ORDER BY commit_version DESC)
+last_write AS (
+    SELECT DISTINCT ON (table_name) * FROM commits WHERE operation_name = 'WRITE' ORDER BY commit_version DESC
+)
 SELECT table_name, latest.commit_version AS latest_version, latest.operation_name AS latest_operation,
        latest.commit_time AS latest_time, latest.rows_written AS latest_rows,
        last_write.commit_version AS last_write_version, last_write.rows_written AS last_write_rows

@@ -1,5 +1,6 @@
 WITH writes AS (
-    SELECT table_name, commit_version, commit_time, try_cast(operation_metrics['numOutputRows'] AS BIGINT) AS rows_written
+    SELECT table_name, commit_version, commit_time,
+           try_cast(operation_metrics['numOutputRows'] AS BIGINT) AS rows_written
     FROM table_history
     WHERE operation_name = 'WRITE' AND regexp_full_match(operation_metrics['numOutputRows'], '[0-9]{1,18}')
 )

@@ -51,7 +51,7 @@ def exact_product(left: Column, right: Column) -> Column:
 
 
 def floor_div(column: str, divisor: int) -> Column:
-    """Whole-number division that rounds down, also below zero, and is exact where a double would not be."""
+    """Whole-number division that floors, also below zero, and is exact where a double would not be."""
     return F.expr(f"({column} - pmod({column}, {divisor})) div {divisor}")
 
 

@@ -78,7 +78,7 @@ def as_bronze_rows(file: LandingFile, columns: str) -> DataFrame:
     return widen_to(file.read(), StructType.fromDDL(columns)).withColumn(SOURCE_COLUMN, F.lit(file.name))
 
 
-def judge_schema(file: LandingFile, expected_names: Collection[str]) -> SchemaVerdict:
+def assess_schema(file: LandingFile, expected_names: Collection[str]) -> SchemaVerdict:
     """Accept a file that has exactly the expected normal names, each once. Order and types do not matter."""
     found, expected = set(map(normal_name, file.schema.names)), set(map(normal_name, expected_names))
     faults = [sorted(expected - found), sorted(found - expected), colliding_names(file.schema.names)]
@@ -90,11 +90,11 @@ def load_fitting_files(files: Sequence[LandingFile], expected: StructType, bronz
 
     Only footers decide. Every file's verdict goes to ``verdicts``, with the reasons for a refusal.
     """
-    judged = [judge_schema(file, expected.names) for file in files]
-    for verdict in judged:
+    assessed = [assess_schema(file, expected.names) for file in files]
+    for verdict in assessed:
         if not verdict.accepted:
             log.warning("refused %s", verdict)
-    verdicts.overwrite(literal_table(bronze.spark, judged, _VERDICT_COLUMNS))
+    verdicts.overwrite(literal_table(bronze.spark, assessed, _VERDICT_COLUMNS))
     no_rows = literal_table(bronze.spark, [], expected).limit(0).withColumn(SOURCE_COLUMN, F.lit(""))
-    accepted = [file.read_with_source() for file, verdict in zip(files, judged) if verdict.accepted]
+    accepted = [file.read_with_source() for file, verdict in zip(files, assessed) if verdict.accepted]
     return bronze.overwrite(unite([no_rows, *accepted]), replace_schema=True)

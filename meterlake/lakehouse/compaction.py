@@ -11,11 +11,14 @@ from meterlake.functions.hashing import checksum
 from meterlake.functions.numbers import finite
 from meterlake.operators.keyed import changed_rows
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import Table
+from meterlake.sources.tables import Partition, Table
 
 # About 100 MB of silver rows, which is one Parquet row group and one read task.
 ROWS_PER_FILE = 6_000_000
 
+# Where full files would leave cores idle, smaller ones are written, down to this many rows.
+MIN_ROWS_PER_FILE = 500_000
+
 # A file of this size is worth a read task of its own, and is never rewritten.
 LARGE_FILE_BYTES = 32 << 20
 
@@ -40,13 +43,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, large_file_bytes:
     """
     table.recover()
     in_small_files = table.read().where(F.col("_metadata.file_size") < large_file_bytes)
-    # One row per calendar month.
-    files_needed = {
-        tuple(month): ceil(row_count / rows_per_file)
-        for *month, row_count, file_count in _layout(in_small_files, table).collect()
-        if file_count > ceil(row_count / rows_per_file)
-    }
-    if not files_needed:
+    if not (files_needed := _files_needed(_layout(in_small_files, table), rows_per_file)):
         return 0
 
     small_files = [
@@ -74,6 +71,14 @@ def compact_and_report(silver: Table, rows_per_file: int = ROWS_PER_FILE) -> Dat
     )
 
 
+def _files_needed(layout: DataFrame, rows_per_file: int) -> dict[Partition, int]:
+    """The months that can do with fewer files than they have. ``layout`` has one row per calendar month."""
+    months = layout.collect()
+    rows_per_core = sum(month.row_count for month in months) // layout.sparkSession.sparkContext.defaultParallelism
+    target = min(rows_per_file, max(rows_per_core, MIN_ROWS_PER_FILE))
+    return {tuple(month): ceil(rows / target) for *month, rows, files in months if ceil(rows / target) < files}
+
+
 def _layout(stored: DataFrame, table: Table, *figures: Column) -> DataFrame:
     first_rows = F.count_if(F.col("_metadata.row_index") == 0)
     return stored.groupBy(*table.partition_by).agg(

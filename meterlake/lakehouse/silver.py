@@ -95,7 +95,7 @@ def replace_month(raw: DataFrame, spec: QualitySpec, silver: Table, year: int, m
     return rows_written
 
 
-def judge_quality(file: LandingFile, spec: QualitySpec, max_failed_share: Fraction) -> QualityVerdict:
+def assess_quality(file: LandingFile, spec: QualitySpec, max_failed_share: Fraction) -> QualityVerdict:
     """A file is fit to be published if at most ``max_failed_share`` of its rows break a rule."""
     row_count, failed_rows = spec.conform(file.read()).agg(F.count("*"), F.count_if(breaks_any(spec.rules))).first()
     return QualityVerdict(file.name, row_count, failed_rows, failed_rows <= row_count * max_failed_share)
@@ -115,9 +115,9 @@ def publish_good_files(
     to quarantine, and both tables keep each row's ``source_table``. A file that was handled before adds nothing.
     """
     spark = silver.spark
-    judged = concurrently(spark, lambda file: judge_quality(file, spec, max_failed_share), files)
+    assessed = concurrently(spark, lambda file: assess_quality(file, spec, max_failed_share), files)
     appends = []
-    for file, verdict in zip(files, judged):
+    for file, verdict in zip(files, assessed):
         log.info("%s", verdict)
         rows = file.read_with_source()
         appends.append(_quarantining(spec.failing(rows, SOURCE_COLUMN), quarantine, file.name))
@@ -125,7 +125,7 @@ def publish_good_files(
             appends.append(Append(silver, spec.passing(rows, SOURCE_COLUMN), file.name))
         appends.append(Append(verdicts, literal_table(spark, [verdict], _VERDICT_COLUMNS), file.name))
     append_all(appends)
-    return judged
+    return assessed
 
 
 def _quarantining(failing: DataFrame, quarantine: Table, load_id: str) -> Append:

@@ -1,15 +1,17 @@
 """Learn candidate quality rules from a loaded table and try them on new files.
 
 Candidates come from each column's exact histogram: filled columns, signs, lists of codes, ranges, columns that bound
-each other, and columns that are null together. A candidate is suggested if next to no loaded row breaks it.
+each other, and columns that are null together. A rule that next to no loaded row breaks is fit to reject rows. One
+that a small, steady share breaks is not, but is worth watching: a faulty delivery shows as a jump in that share.
 Suggestions are ordinary rules over the table's own columns, which ``operators.quality.label`` accepts as they are.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations, permutations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +25,11 @@ from meterlake.sources.dataset import YELLOW_FILES, deliveries, raw_trips
 from meterlake.sources.literals import literal_rows
 from meterlake.sources.scratch import materialize_with
 
-# The share of the loaded rows that a suggested rule may reject.
-TOLERANCE = 0.02
+# A rule may reject rows if at most this share of the loaded rows breaks it, and is watched up to the second share.
+REJECT_SHARE = 0.02
+WATCH_SHARE = 0.1
 
-# A column holds codes if this many values, each no longer than this, cover all of it but the tolerance.
+# A column holds codes if this many values, each no longer than this, cover nearly all of it.
 MAX_CODES = 12
 MAX_CODE_LENGTH = 32
 
@@ -38,31 +41,57 @@ RANGE_MARGIN = 0.25
 NOISE_SHARE = 0.001
 
 
+class ColumnSummary(NamedTuple):
+    """What the histogram tells of one column. Shares are of all rows, and the quantiles are null for text."""
+
+    name: str
+    filled_share: float
+    negative_share: float
+    zero_share: float
+    common: dict[float | str, float]
+    low: float | None
+    median: float | None
+    high: float | None
+
+    @property
+    def never_negative(self) -> bool:
+        """Whether the column is numeric, and its negative values are so few that they must be faults."""
+        return self.median is not None and self.negative_share <= REJECT_SHARE
+
+
 def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learnt from bronze, each with how often it fires there and in every new yellow file."""
+    """Rules learnt from bronze, each with how often it fires there and whether it holds in every new yellow file."""
     new_files = {file.name: file.read() for file in deliveries(spark, data_dir, *YELLOW_FILES).files()}
     return try_rules(suggest_rules(raw_trips(spark, data_dir)), new_files)
 
 
-def suggest_rules(rows: DataFrame, tolerance: float = TOLERANCE) -> dict[Rule, float]:
-    """The candidates that at most ``tolerance`` of the rows break, each with the share that does."""
+def suggest_rules(rows: DataFrame) -> dict[Rule, float]:
+    """The candidates that few enough rows break, each with the share that does."""
     times = [f.name for f in rows.schema if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
-    candidates = [Rule(f"null_{name}", f"{quoted_name(name)} IS NULL") for name in rows.columns]
-    candidates += [_bound(earlier, later) for earlier, later in permutations(times, 2)]
-    valued = [f.name for f in rows.schema if isinstance(f.dataType, (T.NumericType, T.StringType))]
-    if valued:
-        summaries, row_count = _summarise_columns(rows.selectExpr(*map(quoted_name, valued)))
-        candidates += _value_candidates(summaries, row_count, tolerance)
-    counted = _count_failures(rows, candidates).first()
-    shares = {rule: failed / counted.row_count for rule, failed in zip(candidates, counted.failed) if counted.row_count}
-    return {rule: share for rule, share in shares.items() if share <= tolerance}
+    columns = summarise_columns(rows)
+    candidates = [
+        *(Rule(f"null_{name}", f"{quoted_name(name)} IS NULL") for name in rows.columns),
+        *(_bound(earlier, later) for earlier, later in permutations(times, 2)),
+        *(_sign(column) for column in columns if column.never_negative),
+        *_codes_and_ranges(columns),
+        *_null_together(columns),
+    ]
+    row_count, failed = _count_failures(rows, candidates).first()
+    shares = {rule: rows_failed / row_count for rule, rows_failed in zip(candidates, failed) if row_count}
+    return {rule: share for rule, share in shares.items() if share <= WATCH_SHARE}
 
 
 def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule and table. A rule ``holds`` unless it fires clearly more than twice as often as when learnt."""
+    """One row per rule and table, with the rule's suggested ``action``: ``reject`` or ``watch``.
+
+    A rule ``holds`` in a table unless it fires clearly more than twice as often there as when it was learnt.
+    """
     described = literal_rows(
-        [(rule.reason, rule.fails_when, share) for rule, share in suggestions.items()],
-        "reason string, fails_when string, learnt_share double",
+        [
+            (rule.reason, rule.fails_when, "reject" if share <= REJECT_SHARE else "watch", share)
+            for rule, share in suggestions.items()
+        ],
+        "reason string, fails_when string, action string, learnt_share double",
     )
     counted = {name: _count_failures(rows, list(suggestions)) for name, rows in tables.items()}
     allowed = F.col("row_count") * (2 * F.col("learnt_share") + NOISE_SHARE)
@@ -70,88 +99,101 @@ def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]
         unite_labelled(counted, "source_table", "*")
         .select("*", F.posexplode(described).alias("position", "rule"))
         .selectExpr("rule.*", "source_table", "row_count", "failed[position] AS failed_rows")
-        .withColumns(
-            {
-                "failed_share": F.try_divide("failed_rows", "row_count"),
-                "holds": F.col("failed_rows") <= allowed + 3 * F.sqrt(allowed),
-            }
-        )
+        .withColumn("failed_share", F.try_divide("failed_rows", "row_count"))
+        .withColumn("holds", F.col("failed_rows") <= allowed + 3 * F.sqrt(allowed))
     )
 
 
-def _count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    failed = ", ".join(f"count_if({rule.fails_when})" for rule in rules)
-    return rows.selectExpr("count(*) AS row_count", f"CAST(array({failed}) AS ARRAY<BIGINT>) AS failed")
-
-
-def _summarise_columns(rows: DataFrame) -> tuple[dict[str, Row], int]:
-    """Per column with values: how many it has, its most common ones, and its quantiles; and the table's rows."""
-    histogram = value_counts(rows).select(
-        "position", F.coalesce(F.col("whole").cast("double"), finite("fraction")).alias("number"), "text", "copies"
+def summarise_columns(rows: DataFrame) -> list[ColumnSummary]:
+    """A summary of bounded size for each numeric or text column that has values."""
+    if not (names := [f.name for f in rows.schema if isinstance(f.dataType, (T.NumericType, T.StringType))]):
+        return []
+    number = F.coalesce(F.col("whole").cast("double"), finite("fraction")).alias("number")
+    histogram = value_counts(rows.selectExpr(*map(quoted_name, names))).select("position", number, "text", "copies")
+    histogram, cell_count = materialize_with(histogram, F.sum("copies"))
+    if not cell_count:
+        return []
+
+    share = F.col("copies") * len(names) / cell_count
+    values = histogram.dropna(how="all", subset=["number", "text"]).withColumn("share", share)
+    shares = values.groupBy("position").agg(
+        F.sum("share").alias("filled"),
+        F.expr("sum(if(number < 0, share, 0)) AS negative"),
+        F.expr("sum(if(number = 0, share, 0)) AS zero"),
     )
-    histogram, cells = materialize_with(histogram, F.sum("copies"))
-    values = histogram.dropna(how="all", subset=["number", "text"])
     short_values = values.where(F.col("text").isNull() | (F.length("text") <= MAX_CODE_LENGTH))
     common = (
         top_per_group(short_values, ["position"], [F.desc("copies"), "number", "text"], MAX_CODES)
         .groupBy("position")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "text", "copies"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "text", "share"))).alias("common"))
     )
     quantiles = {"low": RANGE_TAIL, "median": Fraction(1, 2), "high": 1 - RANGE_TAIL}
     ranges = exact_quantiles(values, ["position"], "number", quantiles, magnitude_block("number", 16), weight="copies")
-    filled = values.groupBy("position").agg(
-        F.sum("copies").alias("filled"),
-        F.expr("sum(if(number < 0, copies, 0)) AS negative"),
-        F.expr("sum(if(number <= 0, copies, 0)) AS not_positive"),
-    )
-    per_column = filled.join(common, "position", "left").join(ranges, "position", "left").collect()
-    summaries = {rows.columns[summary.position]: summary for summary in sorted(per_column)}
-    return summaries, (cells or 0) // len(rows.columns)
-
-
-def _value_candidates(summaries: Mapping[str, Row], row_count: int, tolerance: float) -> Iterator[Rule]:
-    measures = {}
-    for name, summary in summaries.items():
-        is_numeric = summary.median is not None
-        if is_numeric and summary.not_positive <= tolerance * row_count:
-            yield Rule(f"{name}_not_positive", f"{quoted_name(name)} <= 0")
-        elif is_numeric and summary.negative <= tolerance * row_count:
-            yield Rule(f"{name}_negative", f"{quoted_name(name)} < 0")
-
-        codes = [value for value in summary.common or () if value.copies >= NOISE_SHARE * summary.filled]
-        if sum(code.copies for code in codes) >= (1 - tolerance) * summary.filled:
-            yield _known_codes(name, codes)
-        elif is_numeric:
-            measures[name] = summary
-            yield _usual_range(name, summary.low, summary.high)
+    return [
+        ColumnSummary(
+            name=names[found.position],
+            filled_share=found.filled,
+            negative_share=found.negative,
+            zero_share=found.zero,
+            common={value.number if value.text is None else value.text: value.share for value in found.common or ()},
+            low=found.low,
+            median=found.median,
+            high=found.high,
+        )
+        for found in sorted(shares.join(common, "position", "left").join(ranges, "position", "left").collect())
+    ]
+
+
+def _count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    failed = ", ".join(f"count_if({rule.fails_when})" for rule in rules)
+    return rows.selectExpr("count(*) AS row_count", f"CAST(array({failed}) AS ARRAY<BIGINT>) AS failed")
+
+
+def _sign(column: ColumnSummary) -> Rule:
+    if column.negative_share + column.zero_share <= WATCH_SHARE:
+        return Rule(f"{column.name}_not_positive", f"{quoted_name(column.name)} <= 0")
+    return Rule(f"{column.name}_negative", f"{quoted_name(column.name)} < 0")
+
+
+def _codes_and_ranges(columns: Sequence[ColumnSummary]) -> Iterator[Rule]:
+    measures = []
+    for column in columns:
+        codes = {code: share for code, share in column.common.items() if share >= NOISE_SHARE * column.filled_share}
+        if sum(codes.values()) >= (1 - REJECT_SHARE) * column.filled_share:
+            if allowed := [code for code in codes if not (column.never_negative and code < 0)]:
+                yield _known_codes(column.name, allowed)
+        elif column.median is not None:
+            measures.append(column)
+            yield _usual_range(column)
 
     # A bound between two columns is only news where their ranges overlap.
     for smaller, larger in permutations(measures, 2):
-        if measures[smaller].median < measures[larger].median < measures[smaller].high:
-            yield _bound(smaller, larger)
-
-    nulls = {name: row_count - summary.filled for name, summary in summaries.items()}
-    paired = set()
-    for first, second in combinations([name for name in nulls if nulls[name] > tolerance * row_count], 2):
-        if second not in paired and abs(nulls[first] - nulls[second]) <= NOISE_SHARE * row_count:
-            paired.add(second)
-            yield _null_together(first, second)
+        if smaller.median < larger.median < smaller.high:
+            yield _bound(smaller.name, larger.name)
 
 
-def _known_codes(name: str, codes: Sequence[Row]) -> Rule:
-    listed = (repr(code.number).removesuffix(".0") if code.text is None else quoted_text(code.text) for code in codes)
+def _known_codes(name: str, codes: Sequence[float | str]) -> Rule:
+    listed = (quoted_text(code) if isinstance(code, str) else repr(code).removesuffix(".0") for code in codes)
     return Rule(f"unknown_{name}", f"{quoted_name(name)} NOT IN ({', '.join(listed)})")
 
 
-def _usual_range(name: str, low: float, high: float) -> Rule:
-    margin = RANGE_MARGIN * (high - low)
-    lowest = max(low - margin, 0) if low >= 0 else low - margin
-    return Rule(f"{name}_out_of_range", f"{quoted_name(name)} NOT BETWEEN {lowest:.12g} AND {high + margin:.12g}")
+def _usual_range(column: ColumnSummary) -> Rule:
+    """Where a sign rule guards the lower end, the range guards only the upper one."""
+    value = quoted_name(column.name)
+    margin = RANGE_MARGIN * (column.high - (0 if column.never_negative else column.low))
+    too_high, too_low = f"{value} > {column.high + margin:.12g}", f"{value} < {column.low - margin:.12g}"
+    return Rule(f"{column.name}_out_of_range", too_high if column.never_negative else f"{too_low} OR {too_high}")
 
 
 def _bound(smaller: str, larger: str) -> Rule:
     return Rule(f"{smaller}_exceeds_{larger}", f"{quoted_name(smaller)} > {quoted_name(larger)}")
 
 
-def _null_together(first: str, second: str) -> Rule:
-    return Rule(f"{second}_null_unlike_{first}", f"isnull({quoted_name(first)}) != isnull({quoted_name(second)})")
+def _null_together(columns: Sequence[ColumnSummary]) -> Iterator[Rule]:
+    """Tie each column that is often null to the first one that is null equally often."""
+    tied = set()
+    for first, second in combinations([column for column in columns if column.filled_share < 1 - REJECT_SHARE], 2):
+        if second.name not in tied and abs(first.filled_share - second.filled_share) <= NOISE_SHARE:
+            tied.add(second.name)
+            differ = f"isnull({quoted_name(first.name)}) != isnull({quoted_name(second.name)})"
+            yield Rule(f"{second.name}_null_unlike_{first.name}", differ)

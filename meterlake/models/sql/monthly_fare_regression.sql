@@ -21,7 +21,8 @@ fitted AS (
     WINDOW month AS (PARTITION BY pickup_year, pickup_month)
 )
 SELECT pickup_year, pickup_month, count(*) AS trip_count, min(base_fare) AS base_fare, min(per_mile) AS per_mile,
-       min(per_minute) AS per_minute, sqrt(avg((fare - base_fare - per_mile * miles - per_minute * minutes) ** 2)) AS rmse
+       min(per_minute) AS per_minute,
+       sqrt(avg((fare - base_fare - per_mile * miles - per_minute * minutes) ** 2)) AS rmse
 FROM fitted
 GROUP BY pickup_year, pickup_month
 HAVING trip_count >= 100

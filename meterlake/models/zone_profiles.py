@@ -22,7 +22,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 24) -> DataFrame:
-    """Per zone with ``min_trips``: its earliest ``peak_hour`` and its ``profile``, the 24 hourly shares of its trips."""
+    """Per zone with ``min_trips``: its earliest ``peak_hour`` and its ``profile`` of 24 hourly shares."""
     return (
         trips.where(F.col("pulocationid").isNotNull())
         .select("pulocationid", pickup_hour())
@@ -50,9 +50,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seeds: range = range(3)
     if not row_count:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    runs = concurrently(
-        profiles.sparkSession, lambda seed: KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors), seeds
-    )
+    estimators = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in seeds]
+    runs = concurrently(profiles.sparkSession, lambda estimator: estimator.fit(vectors), estimators)
     best = min(runs, key=lambda run: run.summary.trainingCost)
     clustered, used = materialize_with(best.transform(vectors).drop("features"), F.collect_set("cluster_id"))
     for empty_cluster in sorted(set(range(clusters)) - set(used)):

@@ -19,7 +19,7 @@ def magnitude_block(value: str, per_doubling: int = 256) -> Column:
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], block: Column | None = None
 ) -> DataFrame:
-    """Add ``running_W`` and ``total_W`` for each non-null weight ``W``, to rows that are unique by ``keys`` and ``order``.
+    """Add ``running_W`` and ``total_W`` for each non-null weight ``W`` to rows unique by ``keys`` and ``order``.
 
     Leave ``block`` out only where the number of rows of a group is known to be bounded.
     """
@@ -40,7 +40,8 @@ def running_totals(
     )
     so_far = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     continued = {f"running_{weight}": F.col(f"running_{weight}") + F.sum(weight).over(so_far) for weight in weights}
-    return blocked.join(offsets, "_block").withColumns(continued).drop("_block")
+    # The window needs the rows shuffled by block anyway, so a shuffled join is free and nothing is broadcast.
+    return blocked.join(offsets.hint("shuffle_hash"), "_block").withColumns(continued).drop("_block")
 
 
 def exact_quantiles(

@@ -1,31 +1,26 @@
-"""Weighted PageRank over an edge table.
+"""Weighted PageRank over an edge table, iterated through scratch tables that survive the loss of executors.
 
-Spark first folds the edges into one per pair of nodes, which is the only step that grows with the input. A graph that
-turns out to have few nodes is then solved directly; a larger one is iterated by joins, through scratch tables that
-survive the loss of executors.
+Edges are first folded into one per pair of nodes, which is the only step that reads the input. Jumps, and all moves
+from a dead end, then go through an extra hub node that passes what it gets evenly to all nodes. That leaves the
+proportions between the real nodes unchanged and makes a step one join and one sum, with no total to fetch in between,
+so that several steps run as a single query.
 """
 
 from math import ceil, log
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.literals import literal_table
 from meterlake.sources.scratch import materialize, materialize_with
 
-# Up to this many nodes the equations fill a matrix of 2 MB, and solving them costs less than starting one Spark job.
-DIRECT_SOLVE_NODES = 512
+STEPS_PER_CHECK = 6
 
-STEPS_PER_CHECK = 8
 
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, direct_solve_nodes: int = DIRECT_SOLVE_NODES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """For edges ``(source, target, weight)``, each ``node`` with its ``weight_out``, ``weight_in`` and ``score``.
 
-    A node without outgoing edges passes its score evenly to all nodes. Scores add up to 1.
+    A node without outgoing edges passes its score evenly to all nodes. Scores add up to 1, and the walk ends when a
+    step moves less than ``tolerance`` in all.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
@@ -38,48 +33,18 @@ def page_rank(
     nodes, node_count = materialize_with(degrees, F.count("*"))
     if not node_count:
         return nodes.withColumn("score", F.lit(None).cast("double"))
-    if node_count <= direct_solve_nodes:
-        return nodes.join(_solved(edges, damping), "node")
-    return nodes.join(_iterated(edges, nodes, node_count, damping, tolerance), "node")
-
-
-def _solved(edges: DataFrame, damping: float) -> DataFrame:
-    """Jumps and dead ends give every node the same amount, so they only scale the solution and can be left out."""
-    listed = edges.collect()
-    index = {node: number for number, node in enumerate({end for edge in listed for end in edge[:2]})}
-    weights = np.zeros((len(index), len(index)))
-    for source, target, weight in listed:
-        weights[index[target], index[source]] = weight
-    leaving = weights.sum(axis=0)
-    chances = np.divide(weights, leaving, out=weights, where=leaving > 0)
-    scores = np.linalg.solve(np.eye(len(index)) - damping * chances, np.ones(len(index)))
-    columns = f"node {edges.schema['source'].dataType.simpleString()}, score double"
-    return literal_table(edges.sparkSession, zip(index, (scores / scores.sum()).tolist()), columns)
-
 
-def _iterated(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float, tolerance: float) -> DataFrame:
-    """Walk until a step moves less than ``tolerance`` in all.
-
-    Jumps, and all moves from a dead end, go through an extra hub node that passes what it gets evenly to all nodes.
-    That leaves the proportions between the real nodes unchanged and makes a step one join and one sum, so that several
-    steps run as a single query.
-    """
     moves = materialize(_moves_through_hub(edges, nodes, node_count, damping))
-    scores = nodes.select(F.array("node").alias("state"), F.lit(1 / node_count).alias("score"))
-    for _ in range(ceil(10 * log(tolerance) / log(max(damping, 1 - damping)) / STEPS_PER_CHECK)):
-        for _ in range(STEPS_PER_CHECK):
-            scores = _step(scores, moves)
-        scores, moved = materialize_with(scores, F.expr("sum(abs(score - before))"))
-        if moved < tolerance:
-            real = scores.select(F.explode("state").alias("node"), "score")
-            return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
-    raise ArithmeticError(f"PageRank did not settle within a tolerance of {tolerance}")
+    even = nodes.select(F.array("node").alias("state"), F.lit(1 / node_count).alias("score"))
+    max_steps = ceil(10 * log(tolerance) / log(max(damping, 1 - damping)))
+    real = _walk(even, moves, tolerance, max_steps).select(F.explode("state").alias("node"), "score")
+    return nodes.join(real, "node").withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
 
 
 def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The ``chance`` of going from a ``state`` to the ``next``. A node is ``[id]`` and the hub is ``[]``.
 
-    The hub keeps half of what it holds, which stops scores from swinging back and forth through it. Every state has
+    The hub jumps to itself as often as a node jumps to it, so its own score settles in one step. Every state has
     exactly one move that is marked ``stays``, by which a step remembers the score before it.
     """
     along_edges = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
@@ -91,16 +56,22 @@ def _moves_through_hub(edges: DataFrame, nodes: DataFrame, node_count: int, damp
     of_nodes = nodes.selectExpr(
         f"""inline(array(
             (array(node), array(), if(weight_out > 0, 1 - {damping}D, 1D), false),
-            (array(), array(node), 0.5D / {node_count}, false),
+            (array(), array(node), {damping}D / {node_count}, false),
             (array(node), array(node), 0D, true)))"""
     )
-    of_hub = edges.sparkSession.sql("SELECT array(), array(), 0.5D, true")
+    of_hub = edges.sparkSession.sql(f"SELECT array(), array(), 1 - {damping}D, true")
     return along_edges.union(of_nodes).union(of_hub)
 
 
-def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    return (
-        moves.join(scores, "state")
-        .groupBy(F.col("next").alias("state"))
-        .agg(F.expr("sum(score * chance) AS score"), F.expr("sum(if(stays, score, 0D)) AS before"))
-    )
+def _walk(scores: DataFrame, moves: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    for _ in range(0, max_steps, STEPS_PER_CHECK):
+        for _ in range(STEPS_PER_CHECK):
+            scores = (
+                moves.join(scores, "state")
+                .groupBy(F.col("next").alias("state"))
+                .agg(F.expr("sum(score * chance) AS score"), F.expr("sum(if(stays, score, 0D)) AS before"))
+            )
+        scores, moved = materialize_with(scores, F.expr("sum(abs(score - before))"))
+        if moved < tolerance:
+            return scores
+    raise ArithmeticError(f"PageRank did not settle within a tolerance of {tolerance}")

@@ -72,7 +72,7 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
 def write_monthly_sample(
     trips: DataFrame, sample: Table, min_rate: float = 0.1, min_expected: int = 200, seed: int = 7
 ) -> DataFrame:
-    """Store a Bernoulli sample of the trips with a finite amount; return each month's ``trip_count`` and ``sample_rate``.
+    """Store a Bernoulli sample of the trips with a finite amount, and return each month's trips and rate.
 
     Small months are sampled more densely, up to all of their trips, so that ``min_expected`` trips represent them.
     """

@@ -52,7 +52,8 @@ def estimated_passengers(trips: DataFrame) -> DataFrame:
     hour_means = cells.groupBy("pickup_hour").agg(_mean_passengers().alias("hour_mean"))
     all_months = Window.partitionBy("pulocationid", "pickup_hour")
     zone_mean = F.try_divide(F.sum("passengers").over(all_months), F.sum("counted_trips").over(all_months))
-    estimate = F.coalesce(F.when(F.col("pulocationid").isNotNull(), zone_mean), "hour_mean", F.lit(overall_mean), F.lit(1.0))
+    in_a_zone = F.col("pulocationid").isNotNull()
+    estimate = F.coalesce(F.when(in_a_zone, zone_mean), "hour_mean", F.lit(overall_mean), F.lit(1.0))
     return (
         cells.join(hour_means, "pickup_hour")
         .withColumns({"estimate": estimate, "uncounted_trips": F.col("trips") - F.col("counted_trips")})

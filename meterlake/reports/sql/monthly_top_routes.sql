@@ -1,6 +1,7 @@
 SELECT pickup_year, pickup_month,
        (row_number() OVER (
-           PARTITION BY pickup_year, pickup_month ORDER BY count(*) DESC, pulocationid, dolocationid))::INT AS route_rank,
+           PARTITION BY pickup_year, pickup_month
+           ORDER BY count(*) DESC, pulocationid, dolocationid))::INT AS route_rank,
        pulocationid, dolocationid, origin.zone_name AS pickup_zone, goal.zone_name AS dropoff_zone,
        count(*) AS trip_count, avg(total_amount) AS average_total_amount
 FROM valid_trips

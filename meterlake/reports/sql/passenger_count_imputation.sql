@@ -1,4 +1,5 @@
-SELECT pickup_year, pickup_month, pickup_hour, count(*) AS trip_count, count(*) - count(passenger_count) AS imputed_trips,
+SELECT pickup_year, pickup_month, pickup_hour, count(*) AS trip_count,
+       count(*) - count(passenger_count) AS imputed_trips,
        coalesce(sum(passenger_count), 0)::BIGINT AS known_passengers, sum(estimate) AS estimated_passengers
 FROM (
     SELECT *,

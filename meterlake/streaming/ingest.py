@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def start_bronze_stream(
     def load(listing: DataFrame, load_id: str) -> None:
         parts = defaultdict(list)
         # At most MAX_FILES_PER_BATCH files, which Spark lists twice if one of their names looks like a pattern.
-        for path in sorted({unquote(listed.path) for listed in listing.collect()}):
+        for path in sorted({listed.path for listed in listing.collect()}):
             landed_as = path.removeprefix(f"{folder}/").partition("/")[0]
             parts[landed_as.removesuffix(SUFFIX)].append(path)
         if parts:

@@ -113,7 +113,7 @@ def _archive(lake: Lakehouse, year: int, first_month: int, last_month: int) -> i
 
 
 def _check_rules(lake: Lakehouse) -> None:
-    """Fail if the rules misjudge a known case at any pickup time in bronze."""
+    """Fail if the rules mislabel a known case at any pickup time in bronze."""
     require_sound_rules(lake.bronze.read(), lake.spec)
 
 

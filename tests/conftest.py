@@ -14,6 +14,7 @@ from tests.support import data_folder, local_session
 
 _MADE_UP = {
     "awkward": made_up_tables.write_awkward_folder,
+    "in_parts": made_up_tables.write_awkward_folder_in_parts,
     "spotless": made_up_tables.write_spotless_folder,
     "empty": made_up_tables.write_empty_folder,
 }

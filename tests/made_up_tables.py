@@ -100,6 +100,16 @@ def write_awkward_folder(folder: Path) -> str:
     return _write_folder(folder, raw, monthly, green, history, lines)
 
 
+def write_awkward_folder_in_parts(folder: Path) -> str:
+    """The awkward tables, each as a folder of several files, as large tables are stored."""
+    for file in Path(write_awkward_folder(folder / "whole")).glob("*.parquet"):
+        table = pq.read_table(file)
+        (parts := folder / "in parts" / file.name).mkdir(parents=True)
+        for number, batch in enumerate(table.to_batches(max_chunksize=len(table) // 4)):
+            pq.write_table(pa.Table.from_batches([batch]), parts / f"part-{number}.parquet")
+    return f"{folder}/in parts/"
+
+
 def write_spotless_folder(folder: Path) -> str:
     """Tables in which no row breaks a rule, repeats another or lies outside its month."""
     trips = [trip(NOON - timedelta(days=9 * number)) for number in range(8)]

@@ -38,7 +38,8 @@ def test_a_range_of_months_can_end_with_the_year(spark):
 
 
 def test_cents_take_halves_away_from_zero(spark):
-    expected = [(0.125, 13), (-0.125, -13), (0.025, 3), (1.005, 100), (19.99, 1999), (-0.0, 0), (nan, None), (-inf, None)]
+    expected = [(0.125, 13), (-0.125, -13), (0.025, 3), (1.005, 100), (19.99, 1999), (-0.0, 0)]
+    expected += [(nan, None), (-inf, None)]
     amounts = frame(spark, position=list(range(len(expected))), amount=[amount for amount, _ in expected])
     assert rows_of(amounts.select("position", cents("amount"))) == list(enumerate(whole for _, whole in expected))
 

@@ -1,8 +1,8 @@
-"""Models, judged on trips that they did not learn from and on made-up trips with known answers."""
+"""Models, tried on trips that they did not learn from and on made-up trips with known answers."""
 
 import random
 from datetime import date, datetime
-from math import inf, isfinite, nan
+from math import inf, isfinite
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from meterlake.models.holdout import area_under_roc
 from meterlake.models.rule_suggestions import suggest_rules, try_rules
 from meterlake.models.tariff import monthly_tariff
 from meterlake.models.zone_profiles import cluster_profiles, mean_profiles
-from meterlake.sources.dataset import valid_trips
+from meterlake.sources.dataset import JULY, MAY, valid_trips
 from meterlake.sources.tables import Table
 from meterlake.trips import YELLOW
 from tests.support import assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip, write_parquet
@@ -204,6 +204,15 @@ def test_suggested_rules_hold_on_like_rows_and_catch_changes(spark):
     assert rows_of(trials.where("NOT holds"), "source_table", "reason") == [("changed", reason) for reason in broken]
 
 
+def test_suggested_rules_find_what_is_new_in_may_and_july_and_nothing_else(spark, folder_of):
+    # The reissue of May fills in passenger counts but not the columns that were null with them. July has empty cabs.
+    companions = ("airport_fee", "congestion_surcharge", "ratecodeid", "store_and_fwd_flag")
+    expected = [(MAY, f"{column}_null_unlike_passenger_count") for column in companions]
+    expected += [(JULY, "passenger_count_not_positive")]
+    broken = models.quality_rule_suggestions(spark, folder_of("sf0.1")).where("NOT holds")
+    assert rows_of(broken, "source_table", "reason") == expected
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
 def test_suggested_rules_are_tried_on_every_row_of_every_file(spark, folder_of, tables):
     trials = models.quality_rule_suggestions(spark, folder_of(tables))

@@ -19,7 +19,7 @@ from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.keyed import best_per_key, changed_rows, merge
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordered import exact_quantiles, gaps, magnitude_block, with_previous
-from meterlake.operators.page_rank import DIRECT_SOLVE_NODES, page_rank
+from meterlake.operators.page_rank import page_rank
 from meterlake.operators.profile import column_profile
 from meterlake.operators.proximity import chained_groups
 from tests.support import NOON, assert_same_rows, frame, physical_plan, rows_of, sql_rows
@@ -55,7 +55,8 @@ def test_exact_quantiles(spark, blocked):
     rows = keyed_values(1, range(-300, 300))
     quantiles = {"first": Fraction(1, 1000), "half": Fraction(1, 2), "most": Fraction(9, 10), "last": Fraction(1)}
     block = magnitude_block("value", 4) if blocked else None
-    result = exact_quantiles(table_of(spark, [*rows, ("hot", None)], "key", "value"), ["key"], "value", quantiles, block)
+    with_a_null = table_of(spark, [*rows, ("hot", None)], "key", "value")
+    result = exact_quantiles(with_a_null, ["key"], "value", quantiles, block)
     expected = [
         (key, len(values), *(values[ceil(q * len(values)) - 1] for q in quantiles.values()))
         for key, values in sorted_per_key(rows).items()
@@ -173,10 +174,8 @@ def solved_page_rank(edges: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("edges", [[(7, 7, 1)], [(1, 2, 3)], [(1, 2, 1), (2, 1, 1), (3, 1, 5), (3, 4, 1)]])
-@pytest.mark.parametrize("direct_solve_nodes", [0, DIRECT_SOLVE_NODES])
-def test_page_rank_with_loops_dead_ends_and_cycles(spark, edges, direct_solve_nodes):
-    ranked = page_rank(table_of(spark, edges, "source", "target", "weight"), direct_solve_nodes=direct_solve_nodes)
-    assert_same_rows(rows_of(ranked), solved_page_rank(edges))
+def test_page_rank_with_loops_dead_ends_and_cycles(spark, edges):
+    assert_same_rows(rows_of(page_rank(table_of(spark, edges, "source", "target", "weight"))), solved_page_rank(edges))
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "awkward", "empty"])

@@ -5,7 +5,7 @@ from math import inf, nan
 
 import pytest
 
-from meterlake.audits.selftest import RulesMisjudge, require_sound_rules
+from meterlake.audits.selftest import RulesMislabel, require_sound_rules
 from meterlake.operators.quality import Rule, label
 from meterlake.reports.answers import monthly_average
 from meterlake.session import session_settings
@@ -62,7 +62,8 @@ def test_every_row_is_either_passing_or_failing(cases):
 
 def test_times_with_a_zone_keep_their_type(spark):
     raw = raw_frame(spark, [trip(), trip(seconds=2 * DAY)])
-    labelled = YELLOW.labelled(raw.withColumns({name: raw[name].cast("timestamp") for name in (RAW_PICKUP, RAW_DROPOFF)}))
+    zoned = raw.withColumns({name: raw[name].cast("timestamp") for name in (RAW_PICKUP, RAW_DROPOFF)})
+    labelled = YELLOW.labelled(zoned)
     assert dict(labelled.dtypes)["pickup_datetime"] == "timestamp"
     assert rows_of(labelled, "dq_failures") == [([],), (["trip_duration_too_long"],)]
 
@@ -84,7 +85,8 @@ def test_a_lenient_spec_quarantines_values_that_do_not_fit(spark):
 
 def test_any_table_can_be_labelled_with_its_own_rules_or_none(spark):
     rows = frame(spark, price=[1, -1, None])
-    assert rows_of(label(rows, [Rule("owner's loss", "price < 0")]), "dq_failures") == [([],), ([],), (["owner's loss"],)]
+    own_rule = Rule("owner's loss", "price < 0")
+    assert rows_of(label(rows, [own_rule]), "dq_failures") == [([],), ([],), (["owner's loss"],)]
     assert rows_of(label(rows, []), "dq_status") == [("PASS",)] * 3
 
 
@@ -98,5 +100,5 @@ def test_reasons_must_be_distinct_and_free_of_commas():
 def test_the_self_test_notices_a_missing_rule(cases):
     require_sound_rules(cases, YELLOW)
     require_sound_rules(as_green(cases), GREEN)
-    with pytest.raises(RulesMisjudge, match="trip_duration_too_long"):
+    with pytest.raises(RulesMislabel, match="trip_duration_too_long"):
         require_sound_rules(cases, fleet_spec(RAW_PICKUP, RAW_DROPOFF, rules=TRIP_RULES[:-1]))

@@ -222,7 +222,8 @@ def test_the_views_follow_silver_and_the_hourly_one_reads_only_its_month(spark,
     assert rows_of(dashboard_series(lake), "label", "average") == [("12", 1.0), ("2023-05", 20.0)]
     load(trip(APRIL, total_amount=7.0))
     assert rows_of(dashboard_series(lake), "label", "average") == [("2023-04", 7.0)]
-    pruning = physical_plan(spark.table(lake.catalog_name(HOURLY_VIEW))).partition("PartitionFilters")[2].partition("]")[0]
+    plan = physical_plan(spark.table(lake.catalog_name(HOURLY_VIEW)))
+    pruning = plan.partition("PartitionFilters")[2].partition("]")[0]
     assert "= 2023" in pruning and "= 5" in pruning
 
 

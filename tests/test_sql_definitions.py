@@ -23,6 +23,15 @@ NEED_NO_QUARANTINE = [
     streaming.stream_silver_quarantine,
 ]
 
+DEPEND_ON_THE_FILES = [
+    audits.landing_schema_drift,
+    plans.bronze_ingest,
+    plans.landing_month_range,
+    streaming.stream_landing_to_bronze,
+    streaming.stream_silver_quarantine,
+    streaming.stream_trip_dedup,
+]
+
 USE_A_LOOKUP = [
     audits.near_duplicate_trip_groups,
     audits.zone_amount_outliers,
@@ -42,6 +51,11 @@ def test_plan_copes_when_there_is_nothing_to_put_right(spark, folder_of, query):
     assert_matches_sql(query(spark, folder_of("spotless")), folder_of("spotless"), sql_definition(query))
 
 
+@pytest.mark.parametrize("query", DEPEND_ON_THE_FILES)
+def test_a_table_may_be_a_folder_of_parts(spark, folder_of, query):
+    assert_matches_sql(query(spark, folder_of("in_parts")), folder_of("in_parts"), sql_definition(query))
+
+
 @pytest.mark.parametrize("query", USE_A_LOOKUP)
 def test_query_gives_the_same_rows_when_nothing_may_be_broadcast(spark, folder_of, monkeypatch, query):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)

@@ -73,10 +73,11 @@ def test_a_running_bronze_stream_takes_files_as_they_land_and_reports_each_batch
 
 
 def test_a_landing_file_whose_name_looks_like_a_pattern_is_loaded_once(lake):
-    for name in ("may [2]", "may 2"):
+    names = ("may 2", "may [2]", "may%202")
+    for name in names:
         write_parquet(f"{lake.landing.path}/{name}.parquet", [trip(store_and_fwd_flag=name)])
     start_bronze_stream(lake).awaitTermination()
-    assert rows_of(lake.bronze.read(), "source_table", "store_and_fwd_flag") == [("may 2",) * 2, ("may [2]",) * 2]
+    assert rows_of(lake.bronze.read(), "source_table", "store_and_fwd_flag") == [(name, name) for name in names]
 
 
 def test_a_replayed_batch_doubles_no_row_in_silver_or_quarantine(lake, inbox):

@@ -1,6 +1,7 @@
 """Stored tables: schemas, the catalog, versions, and writes that are stopped halfway."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -55,7 +56,7 @@ def test_a_table_without_rows_keeps_its_schema(table):
 
 def test_another_schema_is_refused_unless_it_is_meant_to_replace(spark, table):
     wider = frame(spark, part=[1], value=[0.5], note=["new"])
-    for write in (table.overwrite, table.overwrite_partitions, table.rewrite, lambda rows: table.append_once(rows, "a")):
+    for write in (table.overwrite, table.overwrite_partitions, table.rewrite, partial(table.append_once, load_id="a")):
         with pytest.raises(SchemaMismatch):
             write(wider)
     assert rows_of(table.read()) == [(1, 10), (2, 20)]
