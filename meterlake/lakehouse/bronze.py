@@ -62,10 +62,8 @@ def load_new_files(landing: LandingFolder, bronze: Table, columns: str = BRONZE_
     Stored rows are never rewritten, so every file is widened to the same declared ``columns``. Receipts number the
     runs that loaded something as ``loaded_in_run``.
     """
-    bronze.recover()
-    receipts = bronze.loads()
-    loaded = {name for receipt in receipts for name in receipt["files"]}
-    run = 1 + max((receipt.get("loaded_in_run", 0) for receipt in receipts), default=0)
+    loaded = bronze.loaded_files()
+    run = 1 + max((receipt.get("loaded_in_run", 0) for receipt in bronze.loads()), default=0)
     appends = [
         Append(bronze, as_bronze_rows(file, columns), file.name, {"files": [file.name], "loaded_in_run": run})
         for file in landing.open(name for name in landing.names() if name not in loaded)

@@ -118,6 +118,11 @@ class Table:
         """The receipts of the loads since the last overwrite: each has a ``load_id``, its ``rows`` and any details."""
         return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
 
+    def loaded_files(self) -> set[str]:
+        """The landing files that the receipts name under ``files``. An interrupted append is finished first."""
+        self.recover()
+        return {name for receipt in self.loads() for name in receipt.get("files", ())}
+
     # Overwriting
 
     def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> int:

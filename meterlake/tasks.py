@@ -37,7 +37,10 @@ def _bronze(lake: Lakehouse) -> int:
 
 def _silver(lake: Lakehouse) -> silver.SplitCounts:
     """Rebuild silver and quarantine from bronze."""
-    return silver.load_silver(lake.bronze.read(), lake.spec, lake.silver, lake.quarantine)
+    files = lake.bronze.loaded_files()
+    counts = silver.load_silver(lake.bronze.read(), lake.spec, lake.silver, lake.quarantine)
+    lake.silver.record_load("bronze", counts.passed, files=sorted(files))
+    return counts
 
 
 def _load(lake: Lakehouse, year: int, first_month: int, last_month: int) -> silver.SplitCounts:
@@ -70,8 +73,11 @@ def _stream(lake: Lakehouse) -> None:
 
 
 def _append(lake: Lakehouse, year: int, month: int) -> silver.SplitCounts:
-    """Add one newly landed file to silver and quarantine."""
+    """Add one landed file to silver and quarantine, unless they already have it."""
     file = _landed(lake, year, month)
+    if file.name in lake.silver.loaded_files():
+        log.info("%s came into silver with the last full load", file.name)
+        return silver.SplitCounts(0, 0)
     return silver.append_batches({file.name: file.read()}, lake.spec, lake.silver, lake.quarantine)
 
 

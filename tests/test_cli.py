@@ -1,15 +1,16 @@
 """The command line, its configuration, and all tasks working on one lakehouse."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from meterlake.cli import main
-from meterlake.lakehouse import Settings
+from meterlake.lakehouse import Lakehouse, Settings
 from meterlake.queries import all_queries
 from meterlake.tasks import run_task
-from tests.support import rows_of, trip, write_parquet
+from tests.support import data_files, rows_of, trip, write_parquet
 
 
 @pytest.fixture
@@ -51,6 +52,21 @@ def test_audits_are_stored_and_sql_finds_every_table_in_a_new_catalog(spark, lak
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_file_that_came_with_a_full_load_is_neither_loaded_nor_appended_again(lake, config):
+    assert run_task(lake, "Load", "2023", "5", "5") == (2, 1)
+    bronze_files = data_files(lake.bronze.path)
+    assert run_task(lake, "Load", "2023", "5", "5") == (2, 1)
+    assert run_task(lake, "Append", "2023", "5") == (0, 0)
+    assert data_files(lake.bronze.path) == bronze_files and lake.silver.read().count() == 2
+
+
+def test_a_lakehouse_that_keeps_nothing_overwrites_in_place(spark, lake, config):
+    plain = Lakehouse(spark, replace(lake.settings, keep_replaced=False, rebalance_silver=True))
+    assert [run_task(plain, "Load", "2023", "5", last_month) for last_month in ("5", "6")] == [(2, 1), (4, 2)]
+    assert spark.table(plain.silver.name).count() == 4
+    assert not list(Path(lake.settings.root).glob("*.*"))
+
+
 def test_a_lakehouse_can_be_fed_file_by_file_through_the_quality_gate(lake, config):
     run_task(lake, "Extract", "2023", "5", "5")
     assert run_task(lake, "BronzeAppend") == {"yellow_tripdata_2023-05": 3}
@@ -58,6 +74,14 @@ def test_a_lakehouse_can_be_fed_file_by_file_through_the_quality_gate(lake, conf
     assert not lake.silver.exists() and lake.quarantine.read().count() == 1
 
 
+def test_the_second_fleet_has_a_lakehouse_of_its_own(spark, lake, folder_of):
+    offer = {"offer_folder": folder_of("sf0.001"), "offer_pattern": "{source}_{year}_{month:02d}.parquet"}
+    green = Lakehouse(spark, replace(lake.settings, fleet="green", source="green_tripdata", **offer))
+    for task in ("Extract 2023 5 5", "Stream", "Audit"):
+        run_task(green, *task.split())
+    assert set(rows_of(run_task(green, "Reconcile"), "balanced")) == {(True,)}
+
+
 def test_the_stream_task_carries_new_files_through_to_silver(lake, config):
     for last_month, silver_rows in (("5", 2), ("6", 4), ("6", 4)):
         run_task(lake, "Extract", "2023", "5", last_month)
