@@ -56,9 +56,9 @@ _SPARK_TYPES = {
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A session in a time zone with clock changes, so that any dependence on the zone shows."""
+    """A session in a time zone with clock changes, so that any dependence on the zone shows. Tasks get two tries."""
     return (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
