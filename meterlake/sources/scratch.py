@@ -21,6 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`scratch_folder` for what the session needs until its end: :func:`temporary_scratch` leaves it alone."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put all that this process writes to scratch space during a ``with`` block into a folder that is then removed.

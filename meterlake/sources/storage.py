@@ -81,11 +81,15 @@ class Storage:
 
     def write_json(self, path: str, content: Any) -> None:
         """Create a marker, which appears whole or not at all. It is an error if it exists."""
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all. It is an error if it exists."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         file_system, target = self._resolve(draft)
         stream = file_system.create(target, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
