@@ -19,21 +19,11 @@ from pyspark.sql import functions as F
 from meterlake.llm.execution import map_rows, map_slices
 from meterlake.llm.texts import quality_labels, text_bytes, whole_row
 
-STATISTICS = (
-    "length",
-    "word_length",
-    "capitals",
-    "digits",
-    "stops",
-    "symbols",
-    "stutter",
-    "repeated_phrases",
-    "repeated_lines",
-)
+STATISTICS = ("length", "word_length", "capitals", "digits", "stops", "symbols", "stutter", "repeated_phrases")
 ACCEPTED_SCORE = 0.5
 
 # Shares are taken of a text this much longer, so that one address in a short text does not look like a page of them.
-_DAMPING_BYTES, _DAMPING_WORDS, _DAMPING_LINES = 60, 10, 3
+_DAMPING_BYTES, _DAMPING_WORDS = 60, 10
 
 # Capitals, digits, stops, and the symbols that prose rarely uses.
 _COUNTED_CHARACTERS = (string.ascii_uppercase, string.digits, ".,", "!#$%&*<>^`{|}~\\")
@@ -43,14 +33,12 @@ _BYTE_CLASSES = np.array([[chr(byte) in counted for byte in range(256)] for coun
 def document_statistics(text: bytes) -> list[float]:
     """The values of :data:`STATISTICS`: logarithms of two sizes, and shares with their high end compressed."""
     words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
     n_bytes, n_words = len(text) + _DAMPING_BYTES, len(words) + _DAMPING_WORDS
     by_class = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = [
         *(count / n_bytes for count in by_class.tolist()),
         sum(map(operator.eq, words, words[1:])) / n_words,
         (len(words[2:]) - len(set(zip(words, words[1:], words[2:])))) / n_words,
-        (len(lines) - len(set(lines))) / (len(lines) + _DAMPING_LINES),
     ]
     return [math.log(n_words), math.log(n_bytes / n_words), *(math.log1p(10 * share) for share in shares)]
 
@@ -84,7 +72,7 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.1
     ) -> "QualityClassifier":
         """Learn from every document that ``labels`` marks with a ``quality`` of 0 or 1. Repeated rows count once.
 
