@@ -110,7 +110,8 @@ class Decisions:
         steps = joined_ranges(self.first[windows >> BYTE_SHIFT], lengths)
         sizes = np.array(CONTEXT_BYTES)
         contexts = (windows[:, None] & (1 << BYTE_SHIFT) - 1) >> (BYTE_SHIFT - 8 * sizes) | sizes << BYTE_SHIFT
-        slots = np.repeat((scramble(contexts.view(np.uint64)) >> 64 - self.table_bits).astype(np.int32), lengths, axis=0)
+        first_slots = scramble(contexts.view(np.uint64)) >> (64 - self.table_bits)
+        slots = np.repeat(first_slots.astype(np.int32), lengths, axis=0)
         slots += self.node[steps][:, None]
         slots &= self.slots - 1
         return lengths, self.bit[steps], slots

@@ -50,7 +50,7 @@ class OrderMinHash:
         """One bucket per hash function: a hash of the smallest labelled shingles under it, in the order of the text."""
         labelled = occurrence_labelled(self.shingles(text))
         step = max(_RANKS_AT_ONCE // len(labelled), 1)
-        places = [self._smallest(labelled, self._seeds[start : start + step]) for start in range(0, self.sketches, step)]
+        places = [self._smallest(labelled, self._seeds[at : at + step]) for at in range(0, self.sketches, step)]
         return reduce(combine, labelled[np.sort(np.hstack(places), axis=0)], self._seeds).view(np.int64)
 
     def are_near(self, first_text: str, second_text: str) -> bool:

@@ -25,7 +25,7 @@ _BOUNDARY = r"(?:\A|\z|[\W_])"
 
 
 def judge_urls(pages: DataFrame, sites: DataFrame, patterns: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Per row of ``pages``: ``page_id``, ``url``, ``host``, ``path``, the ``rule`` and ``pattern`` that fit, ``verdict``.
+    """Per row: ``page_id``, ``url``, ``host``, ``path``, the ``rule`` and ``pattern`` that fit, and the ``verdict``.
 
     ``sites`` has ``host``, ``path`` and ``action``. Such a rule fits its host and all subdomains if the URL's path
     starts with its own. ``patterns`` has ``pattern`` and ``action``; see :func:`compile_patterns`. The longest site

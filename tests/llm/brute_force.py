@@ -114,14 +114,15 @@ def near_duplicate_classes(docs: Documents) -> list[int]:
     """Per document, the least id linked to it by five-word shingle sequences of edit similarity 0.8 or more."""
     words = [words_of((text or "").lower()) for _, text in docs]
     shingles = [windows_of(own, 5) or [tuple(own)] for own in words]
-    counts, holders = [Counter(own) for own in shingles], defaultdict(list)
-    for number, own in enumerate(counts):
-        for shingle in own:
-            holders[shingle].append(number)
+    holders = defaultdict(list)
+    for number, own in enumerate(shingles):
+        for shingle, count in Counter(own).items():
+            for occurrence in range(count):
+                holders[shingle, occurrence].append(number)
     classes = [doc_id for doc_id, _ in docs]
-    for a, b in {pair for numbers in holders.values() for pair in combinations(numbers, 2)}:
+    for (a, b), shared in Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2)).items():
         longest = max(len(shingles[a]), len(shingles[b]))
-        worth_aligning = classes[a] != classes[b] and (counts[a] & counts[b]).total() >= longest / 2
+        worth_aligning = classes[a] != classes[b] and shared >= longest / 2
         if worth_aligning and last_row_of_edits(shingles[a], shingles[b])[-1] <= longest // 5:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
