@@ -1,11 +1,12 @@
 """Linear models over numbers and categories that MLlib fits on summarised trips and plain SQL applies to every trip.
 
 Trips that agree in all terms are counted into one weighted row before the fit, so the optimiser's passes do not grow
-with the trips. The result is a fixed number of effects. They are stored as a table that anyone can read, and scoring
-looks them up in constant arrays inside generated code, without building a vector per trip.
+with the trips. The result is a table with one effect for each value that a category took, which scoring joins.
+
+``factors`` are the categories, as SQL by their names.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,73 +15,47 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.hashing import row_hash
+from meterlake.operators.lookup import Lookup
 from meterlake.sources.literals import literal_table
 from meterlake.sources.scratch import materialize_with
 from meterlake.sources.tables import Table
 
-# A fit hardly notices weights that are off by this share, and the sketch behind each then takes only 32 bytes.
-_WEIGHT_ERROR = 0.2
+UNKNOWN_LEVEL = "(null)"
 
 _INTERCEPT = "intercept"
-_MODEL_COLUMNS = "term string, level int, effect double"
-
-
-@dataclass(frozen=True)
-class Factor:
-    """A category, given as SQL for a whole number, with one effect for each of ``size`` values and one for null.
-
-    Larger numbers wrap around, so the model keeps its size and copes with values that it has never seen.
-    """
-
-    value: str
-    size: int
-
-    @property
-    def level(self) -> Column:
-        """Which of the factor's effects applies to a row."""
-        return F.expr(f"int(coalesce(pmod({self.value}, {self.size}), {self.size}))")
-
-
-def levels_of(factors: Mapping[str, Factor]) -> list[Column]:
-    """Each factor's level under the factor's name."""
-    return [factor.level.alias(name) for name, factor in factors.items()]
-
+_MODEL_COLUMNS = "term string, level string, effect double"
 
-def distinct_records(columns: Sequence[str]) -> Column:
-    """An aggregate for the ``weight`` of a summary row: roughly how many different records it stands for.
 
-    Copies tell nothing new, so one record that a faulty meter sent millions of times cannot outvote all others.
-    """
-    return F.approx_count_distinct(row_hash(*columns), _WEIGHT_ERROR).alias("weight")
+def levels_of(factors: Mapping[str, str]) -> list[Column]:
+    """Each factor's value as text, under the factor's name. Null is a level of its own."""
+    return [F.expr(f"coalesce(string({value}), '{UNKNOWN_LEVEL}')").alias(name) for name, value in factors.items()]
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, a slope for each numeric column, and an effect for each level of each factor."""
+    """One row per ``term`` and ``level`` with its ``effect``. The intercept and the numeric columns have no level."""
 
-    intercept: float
-    slopes: Mapping[str, float]
-    effects: Mapping[str, Sequence[float]]
+    effects: DataFrame
 
     @classmethod
     def fit(
         cls,
         estimator: LinearRegression | LogisticRegression,
         cells: DataFrame,
-        factors: Mapping[str, Factor],
+        factors: Mapping[str, str],
         numbers: Sequence[str],
         prior_weight: float,
-    ) -> "AdditiveModel | None":
-        """Fit to rows of :func:`levels_of` the factors, the ``numbers``, a ``label`` and a ``weight``, if any.
+        untrained: float,
+    ) -> "AdditiveModel":
+        """Fit to rows of :func:`levels_of` the factors, the ``numbers``, a ``label`` and a ``weight``.
 
         A ridge penalty as strong as ``prior_weight`` keeps the effects of rare levels from being fitted to chance.
-        Levels that do not occur have no effect.
+        Without rows, the model is the constant ``untrained``.
         """
-        figures = F.struct(F.sum("weight"), *(F.collect_set(name) for name in factors))
+        spark, figures = cells.sparkSession, F.struct(F.sum("weight"), *(F.collect_set(name) for name in factors))
         cells, (total_weight, *seen_levels) = materialize_with(cells, figures)
         if not total_weight:
-            return None
+            return cls(literal_table(spark, [(_INTERCEPT, None, untrained)], _MODEL_COLUMNS))
         terms = [(name, level) for name, levels in zip(factors, seen_levels) for level in sorted(levels)]
         encoder = CountVectorizerModel.from_vocabulary([f"{name}={level}" for name, level in terms], "terms", "levels")
         assembler = VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features")
@@ -88,32 +63,25 @@ class AdditiveModel:
         estimator.setParams(weightCol="weight", regParam=prior_weight / total_weight, standardization=False)
         fitted = estimator.fit(assembler.transform(encoder.transform(described)))
 
-        coefficients = fitted.coefficients.toArray().tolist()
-        effects = {name: [0.0] * (factor.size + 1) for name, factor in factors.items()}
-        for (name, level), effect in zip(terms, coefficients[len(numbers) :], strict=True):
-            effects[name][level] = effect
-        return cls(fitted.intercept, dict(zip(numbers, coefficients)), effects)
+        names = [*((name, None) for name in (_INTERCEPT, *numbers)), *terms]
+        effects = zip(names, [fitted.intercept, *fitted.coefficients.toArray().tolist()], strict=True)
+        return cls(literal_table(spark, [(*name, effect) for name, effect in effects], _MODEL_COLUMNS))
 
     @classmethod
     def load(cls, table: Table) -> "AdditiveModel":
-        """Read a model that :meth:`save` stored. Its size is set by its factors and not by the data."""
-        slopes, effects = {}, {}
-        for term, level, effect in sorted(table.read().collect()):
-            if level is None:
-                slopes[term] = effect
-            else:
-                effects.setdefault(term, []).append(effect)
-        return cls(slopes.pop(_INTERCEPT), slopes, effects)
+        """The model that :meth:`save` stored."""
+        return cls(table.read())
 
     def save(self, table: Table) -> None:
-        """Store one row per ``term`` and ``level`` with its ``effect``. Only factors have levels."""
-        rows = [(term, None, slope) for term, slope in {_INTERCEPT: self.intercept, **self.slopes}.items()]
-        rows += [(term, *entry) for term, effects in self.effects.items() for entry in enumerate(effects)]
-        table.overwrite(literal_table(table.spark, rows, _MODEL_COLUMNS))
-
-    def total(self) -> Column:
-        """The sum of all terms, for rows that hold the numeric columns and the levels of the factors."""
-        terms = [f"{slope!r}D * {name}" for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            terms.append(f"array({', '.join(f'{effect!r}D' for effect in effects)})[{name}]")
-        return F.lit(self.intercept) + F.expr(" + ".join(terms) or "0D")
+        """Store the effects as a table that anyone can read."""
+        table.overwrite(self.effects)
+
+    def with_total(self, rows: DataFrame, factors: Iterable[str]) -> DataFrame:
+        """Add the ``total`` of all terms to rows that hold the numbers and levels. An unseen level has no effect."""
+        slopes = dict(self.effects.where("level IS NULL").select("term", "effect").collect())
+        total = sum((slope * F.col(term) for term, slope in slopes.items() if term != _INTERCEPT), slopes[_INTERCEPT])
+        effects, joined = Lookup.of(self.effects), rows
+        for name in factors:
+            of_factor = effects.where(F.col("term") == name).select(**{name: "level", f"{name}_effect": "effect"})
+            joined, total = of_factor.join_to(joined, [name]), total + F.coalesce(f"{name}_effect", F.lit(0.0))
+        return joined.select(*rows.columns, F.lit(total).alias("total"))

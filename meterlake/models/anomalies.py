@@ -2,9 +2,11 @@
 
 Each signal compares one figure of a trip, on a logarithmic scale, with that of its peers: the distance with trips of
 the same route, the duration and the fare with trips of a similar distance, the total with bills of a similar fare.
-Medians and quartiles set the norm, so the faults themselves do not bend it.
+Medians and quartiles set the norm, so the faults themselves do not bend it. A value that is not a finite number
+has no place on that scale, and is a signal of its own.
 """
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import row_hash
+from meterlake.functions.numbers import finite, is_finite
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordered import exact_quantiles
 from meterlake.sources.dataset import valid_trips
@@ -33,9 +36,12 @@ SIGNALS = {
 }
 RAW_COLUMNS = (*ROUTE, "trip_distance", "fare_amount", "ratecodeid", "payment_type")
 
-# Figures are counted in steps of about 2%, and capped, which bounds the histogram of any peer group.
+# Figures are counted in steps of about 2%. The logarithm of a double is bounded, and so is every histogram.
 STEPS_PER_UNIT = 50
-LARGEST_LOG = 25
+
+# The signal of a distance or an amount that is NaN or infinite, and its score, which no deviation can reach.
+NOT_FINITE = "not_finite"
+NOT_FINITE_SCORE = 100_000.0
 
 # Differences under about 10% are never remarkable, even among peers that all pay one flat fare.
 MIN_SPREAD_STEPS = 5
@@ -84,6 +90,8 @@ def score_trips(trips: DataFrame, norms: Lookup) -> DataFrame:
         scored = of_peers.join_to(scored, [f"{name}_peers"]).withColumn(f"{name}_deviation", deviation)
         scored = scored.drop("median", "spread")
     sizes = {name: f"abs({name}_deviation)" for name in SIGNALS}
+    sizes[NOT_FINITE] = f"if({NOT_FINITE}, {NOT_FINITE_SCORE}D, NULL)"
+    scored = scored.withColumn(NOT_FINITE, ~F.least(*map(is_finite, ("trip_distance", "fare_amount", "total_amount"))))
     main_signal = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
     return scored.withColumn("anomaly_score", F.expr(f"greatest({', '.join(sizes.values())})")).selectExpr(
         *TRIP_KEY,
@@ -99,10 +107,10 @@ def score_trips(trips: DataFrame, norms: Lookup) -> DataFrame:
 def _with_readings(trips: DataFrame) -> DataFrame:
     """Add each signal's figure in whole steps, and the hash of its peer group."""
     logarithms = {
-        "log_miles": _capped_log(F.col("trip_distance"), 0.1),
-        "log_seconds": _capped_log(duration_seconds(), 30),
-        "log_fare": _capped_log(F.col("fare_amount"), 1),
-        "log_total": _capped_log(F.col("total_amount"), 1),
+        "log_miles": _signed_log(finite("trip_distance"), 0.1),
+        "log_seconds": F.log(duration_seconds() + 30),
+        "log_fare": _signed_log(finite("fare_amount"), 1),
+        "log_total": _signed_log(finite("total_amount"), 1),
     }
     bands = {
         "miles_band": F.expr("floor(log_miles * 5)"),
@@ -116,7 +124,6 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     return trips.withColumns(logarithms).withColumns(bands).withColumns(readings)
 
 
-def _capped_log(value: Column, offset: float) -> Column:
-    """A negative value counts as zero, and NaN, which Spark orders above all numbers, as the cap."""
-    logarithm = F.log(F.greatest(value, F.lit(0)) + offset)
-    return F.when(value.isNotNull(), F.least(logarithm, F.lit(LARGEST_LOG)))
+def _signed_log(value: Column, offset: float) -> Column:
+    """``ln(value + offset)`` from zero upwards, and its mirror image below, so that a negative value stands out."""
+    return F.signum(value) * (F.log(F.abs(value) + offset) - math.log(offset)) + math.log(offset)

@@ -4,14 +4,13 @@ The logarithm of the duration is regressed on the logarithm of the distance, on
 and weekends, and on the pickup zone. On that scale the fit aims at the median, and a few long waits do not bend it.
 """
 
-import logging
 import math
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.models.additive import AdditiveModel, Factor, distinct_records, levels_of
+from meterlake.models.additive import AdditiveModel, levels_of
 from meterlake.models.holdout import split_at_month
 from meterlake.sources.dataset import valid_trips
 from meterlake.sources.scratch import scratch_folder
@@ -23,9 +22,9 @@ LONGEST_SECONDS = 10_800
 LONGEST_MILES = 100
 
 FACTORS = {
-    "hour": Factor("hour(pickup_datetime)", 24),
-    "hour_and_weekend": Factor("hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)", 48),
-    "pickup_zone": Factor("pulocationid", 384),
+    "hour": "hour(pickup_datetime)",
+    "hour_and_weekend": "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)",
+    "pickup_zone": "pulocationid",
 }
 NUMBERS = {"log_miles": "ln(trip_distance + 0.1)", "log_miles_squared": "pow(ln(trip_distance + 0.1), 2)"}
 
@@ -35,8 +34,6 @@ PRIOR_TRIPS = 10
 # What is predicted as long as there are no trips to learn from.
 UNTRAINED_SECONDS = 900
 
-log = logging.getLogger(__name__)
-
 
 def trip_duration_prediction(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5) -> DataFrame:
     """Train on the trips before a month, store the model, and predict the duration of every later trip with it."""
@@ -62,21 +59,18 @@ def train_duration_model(trips: DataFrame) -> AdditiveModel:
         _with_terms(trips)
         .groupBy(*FACTORS, F.floor("log_miles").alias("miles_band"))
         .agg(
-            distinct_records(trips.columns),
+            F.count("*").alias("weight"),
             F.avg(F.log("actual_seconds")).alias("label"),
             *(F.avg(name).alias(name) for name in NUMBERS),
         )
     )
-    if model := AdditiveModel.fit(LinearRegression(solver="normal"), cells, FACTORS, list(NUMBERS), PRIOR_TRIPS):
-        return model
-    log.warning("there are no trips to learn durations from")
-    return AdditiveModel(math.log(UNTRAINED_SECONDS), {}, {})
+    return AdditiveModel.fit(LinearRegression(), cells, FACTORS, [*NUMBERS], PRIOR_TRIPS, math.log(UNTRAINED_SECONDS))
 
 
 def predict_durations(model: AdditiveModel, trips: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``, which depends only on the pickup time, the pickup zone and the distance."""
-    seconds = F.least(F.greatest(F.exp(model.total()), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
-    return _with_terms(trips).select(*trips.columns, seconds.alias("predicted_seconds"))
+    seconds = F.least(F.greatest(F.exp("total"), F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+    return model.with_total(_with_terms(trips), FACTORS).select(*trips.columns, seconds.alias("predicted_seconds"))
 
 
 def _with_terms(trips: DataFrame) -> DataFrame:

@@ -20,10 +20,6 @@ CORRECTIONS = ((("hour",), 5), (("weekend", "hour"), 30), (("weekday", "hour"),
 # The fleet's level is taken from its last weeks, since demand drifts.
 RECENT_DAYS = 28
 
-# An hour beyond this multiple of its usual pickups, plus a margin for chance, is an event or a meter repeating itself.
-BURST_FACTOR = 3
-BURST_MARGIN = 10
-
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups in every hour of May 2023, forecast from January to April, beside what really happened."""
@@ -39,8 +35,8 @@ def weekly_rates(trips: DataFrame, first_day: date, last_day: date) -> DataFrame
         raise ValueError("a weekly pattern needs at least a week of history")
     recent_days = days[-RECENT_DAYS:]
     counted = (
-        _with_bursts_levelled(_hourly_pickups(trips, first_day, last_day), weeks=len(days) // 7)
-        .groupBy("pulocationid", "weekday", "hour")
+        _hourly_pickups(trips, first_day, last_day)
+        .groupBy("pulocationid", F.weekday("day").alias("weekday"), "hour")
         .agg(
             F.sum("count").alias("trips"),
             F.sum(F.when(F.col("day") >= recent_days[0], F.col("count"))).alias("recent_trips"),
@@ -93,15 +89,5 @@ def _hourly_pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFr
     return hours.groupBy(hours.columns).count()
 
 
-def _with_bursts_levelled(hours: DataFrame, weeks: int) -> DataFrame:
-    """Add the ``weekday``, and level any one hour that dwarfs the same hour of all other weeks. It will not recur."""
-    hours = hours.withColumn("weekday", F.weekday("day"))
-    if weeks < 2:
-        return hours
-    same_hour = Window.partitionBy("pulocationid", "weekday", "hour")
-    usual = (F.sum("count").over(same_hour) - F.max("count").over(same_hour)) / (weeks - 1)
-    return hours.withColumn("count", F.least("count", usual * BURST_FACTOR + BURST_MARGIN))
-
-
 def _each(first: int | date, last: int | date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

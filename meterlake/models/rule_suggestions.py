@@ -3,10 +3,11 @@
 Candidates come from each column's exact histogram: filled columns, signs, lists of codes, ranges, columns that bound
 each other, and columns that are null together. A rule that next to no loaded row breaks is fit to reject rows. One
 that a small, steady share breaks is not, but is worth watching: a faulty delivery shows as a jump in that share.
-Suggestions are ordinary rules over the table's own columns, which ``operators.quality.label`` accepts as they are.
+Suggestions are ordinary rules, which ``operators.quality.label`` accepts for rows that have had their codes looked up.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import combinations, permutations
 from typing import NamedTuple
@@ -16,23 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.numbers import finite
-from meterlake.functions.quoting import quoted_name, quoted_text
-from meterlake.operators.ordered import exact_quantiles, magnitude_block, top_per_group
+from meterlake.functions.quoting import quoted_name
+from meterlake.operators.lookup import Lookup
+from meterlake.operators.ordered import exact_quantiles, magnitude_block
 from meterlake.operators.profile import value_counts
 from meterlake.operators.quality import Rule
 from meterlake.operators.schemas import unite_labelled
 from meterlake.sources.dataset import YELLOW_FILES, deliveries, raw_trips
-from meterlake.sources.literals import literal_rows
+from meterlake.sources.literals import literal_rows, literal_table
 from meterlake.sources.scratch import materialize_with
 
 # A rule may reject rows if at most this share of the loaded rows breaks it, and is watched up to the second share.
 REJECT_SHARE = 0.02
 WATCH_SHARE = 0.1
 
-# A column holds codes if this many values, each no longer than this, cover nearly all of it.
-MAX_CODES = 12
-MAX_CODE_LENGTH = 32
-
 # A range spans all but this share at either end, and half as much again for what the table has not seen yet.
 RANGE_TAIL = Fraction(1, 1000)
 RANGE_MARGIN = 0.25
@@ -48,7 +46,7 @@ class ColumnSummary(NamedTuple):
     filled_share: float
     negative_share: float
     zero_share: float
-    common: dict[float | str, float]
+    coded_share: float
     low: float | None
     median: float | None
     high: float | None
@@ -58,6 +56,34 @@ class ColumnSummary(NamedTuple):
         """Whether the column is numeric, and its negative values are so few that they must be faults."""
         return self.median is not None and self.negative_share <= REJECT_SHARE
 
+    @property
+    def holds_codes(self) -> bool:
+        """Whether established values, however many or long, cover nearly all of the column."""
+        return self.coded_share >= (1 - REJECT_SHARE) * self.filled_share
+
+
+@dataclass(frozen=True)
+class Suggestions:
+    """Rules with the share of loaded rows that breaks each, and the allowed values of the ``coded_columns``.
+
+    ``codes`` has a row per ``column_name`` and allowed ``number`` or ``text``.
+    """
+
+    rules: Mapping[Rule, float]
+    coded_columns: Sequence[str]
+    codes: Lookup
+
+    def with_codes_looked_up(self, rows: DataFrame) -> DataFrame:
+        """Add ``NAME_in_allowed_codes`` for each coded column: true, or null if the value is not on the list."""
+        looked_up = rows
+        for name in self.coded_columns:
+            is_text = isinstance(rows.schema[name].dataType, T.StringType)
+            columns = {"_code": "text" if is_text else "number", _listed_flag(name): "listed"}
+            allowed = self.codes.where(F.col("column_name") == name).select(**columns)
+            code = F.col(quoted_name(name)).cast("string" if is_text else "double")
+            looked_up = allowed.join_to(looked_up.withColumn("_code", code), ["_code"]).drop("_code")
+        return looked_up
+
 
 def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules learnt from bronze, each with how often it fires there and whether it holds in every new yellow file."""
@@ -65,10 +91,10 @@ def quality_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return try_rules(suggest_rules(raw_trips(spark, data_dir)), new_files)
 
 
-def suggest_rules(rows: DataFrame) -> dict[Rule, float]:
+def suggest_rules(rows: DataFrame) -> Suggestions:
     """The candidates that few enough rows break, each with the share that does."""
     times = [f.name for f in rows.schema if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
-    columns = summarise_columns(rows)
+    columns, established = summarise_columns(rows)
     candidates = [
         *(Rule(f"null_{name}", f"{quoted_name(name)} IS NULL") for name in rows.columns),
         *(_bound(earlier, later) for earlier, later in permutations(times, 2)),
@@ -76,12 +102,16 @@ def suggest_rules(rows: DataFrame) -> dict[Rule, float]:
         *_codes_and_ranges(columns),
         *_null_together(columns),
     ]
-    row_count, failed = _count_failures(rows, candidates).first()
-    shares = {rule: rows_failed / row_count for rule, rows_failed in zip(candidates, failed) if row_count}
-    return {rule: share for rule, share in shares.items() if share <= WATCH_SHARE}
+    coded = [column.name for column in columns if column.holds_codes]
+    is_fault = F.col("column_name").isin([c.name for c in columns if c.never_negative]) & (F.col("number") < 0)
+    allowed = established.where(F.col("column_name").isin(coded) & ~is_fault).withColumn("listed", F.lit(True))
+    untried = Suggestions(dict.fromkeys(candidates, 0.0), coded, Lookup.of(allowed))
+    row_count, failed = _count_failures(rows, untried).first()
+    shares = {rule: rows_failed / row_count for rule, rows_failed in zip(untried.rules, failed) if row_count}
+    return replace(untried, rules={rule: share for rule, share in shares.items() if share <= WATCH_SHARE})
 
 
-def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]) -> DataFrame:
+def try_rules(suggestions: Suggestions, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule and table, with the rule's suggested ``action``: ``reject`` or ``watch``.
 
     A rule ``holds`` in a table unless it fires clearly more than twice as often there as when it was learnt.
@@ -89,11 +119,11 @@ def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]
     described = literal_rows(
         [
             (rule.reason, rule.fails_when, "reject" if share <= REJECT_SHARE else "watch", share)
-            for rule, share in suggestions.items()
+            for rule, share in suggestions.rules.items()
         ],
         "reason string, fails_when string, action string, learnt_share double",
     )
-    counted = {name: _count_failures(rows, list(suggestions)) for name, rows in tables.items()}
+    counted = {name: _count_failures(rows, suggestions) for name, rows in tables.items()}
     allowed = F.col("row_count") * (2 * F.col("learnt_share") + NOISE_SHARE)
     return (
         unite_labelled(counted, "source_table", "*")
@@ -104,49 +134,51 @@ def try_rules(suggestions: Mapping[Rule, float], tables: Mapping[str, DataFrame]
     )
 
 
-def summarise_columns(rows: DataFrame) -> list[ColumnSummary]:
-    """A summary of bounded size for each numeric or text column that has values."""
+def summarise_columns(rows: DataFrame) -> tuple[list[ColumnSummary], DataFrame]:
+    """A summary of each numeric or text column that has values, and a table of their established values.
+
+    Such a value recurs, and is no rarity. Text and whole numbers may be ids, of which there can be any number, so they
+    are measured against the column's most common value. A fraction is measured against the whole column.
+    """
+    no_columns = [], literal_table(rows.sparkSession, [], "column_name string, number double, text string")
     if not (names := [f.name for f in rows.schema if isinstance(f.dataType, (T.NumericType, T.StringType))]):
-        return []
-    number = F.coalesce(F.col("whole").cast("double"), finite("fraction")).alias("number")
-    histogram = value_counts(rows.selectExpr(*map(quoted_name, names))).select("position", number, "text", "copies")
+        return no_columns
+    histogram = value_counts(rows.selectExpr(*map(quoted_name, names))).select(
+        F.lit(names)[F.col("position")].alias("column_name"),
+        F.coalesce(F.col("whole").cast("double"), finite("fraction")).alias("number"),
+        "text",
+        "copies",
+    )
     histogram, cell_count = materialize_with(histogram, F.sum("copies"))
     if not cell_count:
-        return []
+        return no_columns
 
     share = F.col("copies") * len(names) / cell_count
     values = histogram.dropna(how="all", subset=["number", "text"]).withColumn("share", share)
-    shares = values.groupBy("position").agg(
-        F.sum("share").alias("filled"),
-        F.expr("sum(if(number < 0, share, 0)) AS negative"),
-        F.expr("sum(if(number = 0, share, 0)) AS zero"),
+    shares = Lookup.of(
+        values.groupBy("column_name").agg(
+            F.sum("share").alias("filled_share"),
+            F.expr("sum(if(number < 0, share, 0)) AS negative_share"),
+            F.expr("sum(if(number = 0, share, 0)) AS zero_share"),
+            F.max("share").alias("top_share"),
+        )
     )
-    short_values = values.where(F.col("text").isNull() | (F.length("text") <= MAX_CODE_LENGTH))
-    common = (
-        top_per_group(short_values, ["position"], [F.desc("copies"), "number", "text"], MAX_CODES)
-        .groupBy("position")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "text", "share"))).alias("common"))
+    established = shares.join_to(values, ["column_name"]).where(
+        f"copies > 1 AND share >= {NOISE_SHARE} * if(number != rint(number), filled_share, top_share)"
     )
+    coverage = established.groupBy("column_name").agg(F.sum("share").alias("coded_share"))
     quantiles = {"low": RANGE_TAIL, "median": Fraction(1, 2), "high": 1 - RANGE_TAIL}
-    ranges = exact_quantiles(values, ["position"], "number", quantiles, magnitude_block("number", 16), weight="copies")
-    return [
-        ColumnSummary(
-            name=names[found.position],
-            filled_share=found.filled,
-            negative_share=found.negative,
-            zero_share=found.zero,
-            common={value.number if value.text is None else value.text: value.share for value in found.common or ()},
-            low=found.low,
-            median=found.median,
-            high=found.high,
-        )
-        for found in sorted(shares.join(common, "position", "left").join(ranges, "position", "left").collect())
-    ]
+    ranges = exact_quantiles(values, ["column_name"], "number", quantiles, magnitude_block("number", 16), "copies")
+    found = shares.rows.join(coverage, "column_name", "left").join(ranges, "column_name", "left")
+    found = found.fillna({"coded_share": 0.0}).select("column_name", *ColumnSummary._fields[1:])
+    summaries = sorted((ColumnSummary(*row) for row in found.collect()), key=lambda column: names.index(column.name))
+    return summaries, established.select("column_name", "number", "text")
 
 
-def _count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    failed = ", ".join(f"count_if({rule.fails_when})" for rule in rules)
-    return rows.selectExpr("count(*) AS row_count", f"CAST(array({failed}) AS ARRAY<BIGINT>) AS failed")
+def _count_failures(rows: DataFrame, suggestions: Suggestions) -> DataFrame:
+    failed = ", ".join(f"count_if({rule.fails_when})" for rule in suggestions.rules)
+    figures = "count(*) AS row_count", f"CAST(array({failed}) AS ARRAY<BIGINT>) AS failed"
+    return suggestions.with_codes_looked_up(rows).selectExpr(*figures)
 
 
 def _sign(column: ColumnSummary) -> Rule:
@@ -158,10 +190,9 @@ def _sign(column: ColumnSummary) -> Rule:
 def _codes_and_ranges(columns: Sequence[ColumnSummary]) -> Iterator[Rule]:
     measures = []
     for column in columns:
-        codes = {code: share for code, share in column.common.items() if share >= NOISE_SHARE * column.filled_share}
-        if sum(codes.values()) >= (1 - REJECT_SHARE) * column.filled_share:
-            if allowed := [code for code in codes if not (column.never_negative and code < 0)]:
-                yield _known_codes(column.name, allowed)
+        if column.holds_codes:
+            unlisted = f"{quoted_name(column.name)} IS NOT NULL AND {quoted_name(_listed_flag(column.name))} IS NULL"
+            yield Rule(f"unknown_{column.name}", unlisted)
         elif column.median is not None:
             measures.append(column)
             yield _usual_range(column)
@@ -172,9 +203,8 @@ def _codes_and_ranges(columns: Sequence[ColumnSummary]) -> Iterator[Rule]:
             yield _bound(smaller.name, larger.name)
 
 
-def _known_codes(name: str, codes: Sequence[float | str]) -> Rule:
-    listed = (quoted_text(code) if isinstance(code, str) else repr(code).removesuffix(".0") for code in codes)
-    return Rule(f"unknown_{name}", f"{quoted_name(name)} NOT IN ({', '.join(listed)})")
+def _listed_flag(name: str) -> str:
+    return f"{name}_in_allowed_codes"
 
 
 def _usual_range(column: ColumnSummary) -> Rule:

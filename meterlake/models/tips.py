@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
-from meterlake.models.additive import AdditiveModel, Factor, distinct_records, levels_of
+from meterlake.models.additive import AdditiveModel, levels_of
 from meterlake.models.holdout import area_under_roc, split_at_month
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.dataset import taxi_zones, valid_trips
+from meterlake.sources.literals import literal_table
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.trips import ROUTE
 
 FACTORS = {
-    "vendor": Factor("vendor_id", 16),
-    "hour": Factor("hour(pickup_datetime)", 24),
-    "part_of_day": Factor("hour(pickup_datetime) div 4", 6),
-    "weekend": Factor("weekday(pickup_datetime) div 5", 2),
-    "pickup_zone": Factor("pulocationid", 384),
-    "pickup_borough": Factor("borough_code", 128),
-    "pickup_service": Factor("service_code", 64),
-    "dropoff_service": Factor("dropoff_service_code", 64),
-    "miles_doubling": Factor("if(trip_distance > 0 AND trip_distance <= 100, floor(log2(trip_distance + 1)), NULL)", 7),
+    "vendor": "vendor_id",
+    "hour": "hour(pickup_datetime)",
+    "part_of_day": "hour(pickup_datetime) div 4",
+    "weekend": "weekday(pickup_datetime) div 5",
+    "pickup_zone": "pulocationid",
+    "pickup_borough": "borough",
+    "pickup_service": "service_zone",
+    "dropoff_service": "dropoff_service_zone",
+    "miles_doubling": "if(trip_distance > 0 AND trip_distance <= 100, floor(log2(trip_distance + 1)), NULL)",
 }
 
 # The precision of the normal prior on each category's effect, which keeps rare zones from being fitted to chance.
@@ -36,22 +37,29 @@ PRIOR_PRECISION = 4
 log = logging.getLogger(__name__)
 
 
-def tip_likelihood_model(spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5) -> DataFrame:
-    """Store a model of the card trips before a month, score every later one, and report how well it ranks them."""
-    zones = zone_codes(taxi_zones(spark, data_dir))
+def tip_likelihood_model(
+    spark: SparkSession, data_dir: str, year: int = 2023, month: int = 5, model_folder: str | None = None
+) -> DataFrame:
+    """Store a model of the card trips before a month, score every later one, and store how well it ranks them.
+
+    The tables ``effects`` and ``evaluation`` go into ``model_folder``, or else into scratch space.
+    """
+    zones = Lookup.of(taxi_zones(spark, data_dir).select("locationid", "borough", "service_zone"))
     trips = card_trips(valid_trips(spark, data_dir, *ROUTE, "trip_distance", "payment_type", "tip_amount"))
     earlier, later = split_at_month(trips, year, month)
-    stored_model = Table(spark, scratch_folder(spark, "tip-model"))
+    folder = model_folder or scratch_folder(spark, "tip-model")
+    stored_model = Table(spark, f"{folder}/effects")
     train_tip_model(earlier, zones).save(stored_model)
     scored = score_tips(AdditiveModel.load(stored_model), later, zones)
-    log.info("area under the ROC curve on later trips: %s", area_under_roc(scored, "tip_probability", "tipped"))
+    record_evaluation(scored, Table(spark, f"{folder}/evaluation"))
     return scored
 
 
-def zone_codes(zones: DataFrame) -> Lookup:
-    """What the model knows of each zone: its borough and kind of service, as numbers."""
-    codes = ("xxhash64(borough) AS borough_code", "xxhash64(service_zone) AS service_code")
-    return Lookup.of(zones.selectExpr("locationid", *codes))
+def record_evaluation(scored: DataFrame, table: Table) -> None:
+    """Store and log the ``area_under_roc`` of scored trips. It is null unless both outcomes occur."""
+    area = area_under_roc(scored, "tip_probability", "tipped")
+    table.overwrite(literal_table(table.spark, [(area,)], "area_under_roc double"))
+    log.info("area under the ROC curve on later trips: %s", area)
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -64,21 +72,19 @@ def card_trips(trips: DataFrame) -> DataFrame:
 def train_tip_model(trips: DataFrame, zones: Lookup) -> AdditiveModel:
     """Fit the log odds of a tip to :func:`card_trips`. Without any trips the odds are even."""
     label = F.col("tipped").cast("double").alias("label")
-    cells = _with_levels(trips, zones).groupBy(*FACTORS, label).agg(distinct_records(trips.columns))
-    if model := AdditiveModel.fit(LogisticRegression(family="binomial", tol=1e-4), cells, FACTORS, [], PRIOR_PRECISION):
-        return model
-    log.warning("there are no card trips to learn tipping from")
-    return AdditiveModel(0.0, {}, {})
+    cells = _with_levels(trips, zones).groupBy(*FACTORS, label).agg(F.count("*").alias("weight"))
+    estimator = LogisticRegression(family="binomial", tol=1e-4)
+    return AdditiveModel.fit(estimator, cells, FACTORS, [], PRIOR_PRECISION, untrained=0.0)
 
 
 def score_tips(model: AdditiveModel, trips: DataFrame, zones: Lookup) -> DataFrame:
     """Add ``tip_probability`` to every trip, whatever it lacks."""
-    probability = 1 / (1 + F.exp(-model.total()))
-    return _with_levels(trips, zones).select(*trips.columns, probability.alias("tip_probability"))
+    probability = (1 / (1 + F.exp(-F.col("total")))).alias("tip_probability")
+    return model.with_total(_with_levels(trips, zones), FACTORS).select(*trips.columns, probability)
 
 
 def _with_levels(trips: DataFrame, zones: Lookup) -> DataFrame:
-    pickup_zones = zones.select(pulocationid="locationid", borough_code="borough_code", service_code="service_code")
-    dropoff_zones = zones.select(dolocationid="locationid", dropoff_service_code="service_code")
+    pickup_zones = zones.select(pulocationid="locationid", borough="borough", service_zone="service_zone")
+    dropoff_zones = zones.select(dolocationid="locationid", dropoff_service_zone="service_zone")
     placed = dropoff_zones.join_to(pickup_zones.join_to(trips, ["pulocationid"]), ["dolocationid"])
     return placed.select(*trips.columns, *levels_of(FACTORS))

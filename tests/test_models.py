@@ -2,25 +2,26 @@
 
 import random
 from datetime import date, datetime
-from math import inf, isfinite
+from math import inf, isfinite, nan
 
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake import models
 from meterlake.models import anomalies
-from meterlake.models.additive import AdditiveModel
+from meterlake.models.duration import predict_durations, train_duration_model
 from meterlake.models.forecast import weekly_rates
 from meterlake.models.holdout import area_under_roc
 from meterlake.models.rule_suggestions import suggest_rules, try_rules
 from meterlake.models.tariff import monthly_tariff
+from meterlake.models.tips import score_tips, train_tip_model
 from meterlake.models.zone_profiles import cluster_profiles, mean_profiles
+from meterlake.operators.lookup import Lookup
 from meterlake.sources.dataset import JULY, MAY, valid_trips
 from meterlake.sources.tables import Table
 from meterlake.trips import YELLOW
-from tests.support import assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip, write_parquet
+from tests.support import NOON, assert_same_rows, frame, raw_frame, rows_of, sql_rows, trip
 
 SCALES = ["sf0.001", "sf0.01"]
 TIMED = "FROM valid_trips WHERE seconds BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100"
@@ -80,28 +81,39 @@ def test_models_cope_with_no_training_trips_and_with_trips_that_are_all_alike(sp
     assert predictions and predictions == pytest.approx([expected] * len(predictions))
 
 
-@pytest.fixture(scope="module")
-def flooded(folder_of, tmp_path_factory) -> str:
-    """The ordinary trips with a flood, made up for the test, of one slow untipped trip: a third of all rows."""
-    folder, trips = tmp_path_factory.mktemp("flooded"), pq.read_table(f"{folder_of('sf0.01')}/raw_trips.parquet")
-    copies = [trip(datetime(2023, 4, 20, 18), 9_000, pulocationid=57, tip_amount=0.0)] * (len(trips) // 2)
-    write_parquet(folder / "raw_trips.parquet", trips.to_pylist() + copies)
-    pq.write_table(pq.read_table(f"{folder_of('sf0.01')}/taxi_zones.parquet"), folder / "taxi_zones.parquet")
-    return str(folder)
+def alike_but_for(spark, **columns: list):
+    """Made-up trips with what the models know of them, which differ only in the given columns."""
+    [size] = set(map(len, columns.values()))
+    usual = {"vendor_id": 2, "pickup_datetime": NOON, "pulocationid": 1, "dolocationid": 1, "trip_distance": 2.5}
+    return frame(spark, **{name: [value] * size for name, value in usual.items()} | columns)
 
 
-@pytest.mark.parametrize(
-    "query", [models.trip_duration_prediction, models.tip_likelihood_model, models.zone_demand_forecast]
-)
-def test_a_flood_of_one_record_hardly_moves_the_predictions(spark, folder_of, flooded, query):
-    usual, moved = ([row[-1] for row in rows_of(query(spark, data_dir))] for data_dir in (folder_of("sf0.01"), flooded))
-    assert sum(abs(a - b) for a, b in zip(usual, moved, strict=True)) <= 0.01 * sum(usual)
+def test_every_zone_has_its_own_effect_and_an_unseen_one_has_none(spark):
+    trips = alike_but_for(spark, pulocationid=[231, 999] * 2000, actual_seconds=[400, 3600] * 2000)
+    predicted = predict_durations(train_duration_model(trips), alike_but_for(spark, pulocationid=[231, 615, 999]))
+    assert [seconds for (seconds,) in rows_of(predicted, "predicted_seconds")] == pytest.approx([400, 1200, 3600], 0.01)
 
 
-def test_a_stored_model_comes_back_exactly(spark, tmp_path):
-    model, table = AdditiveModel(-inf, {"miles": 1 / 3}, {"zone": [1e-300, -0.1, 2.0] * 5}), Table(spark, str(tmp_path))
-    model.save(table)
-    assert AdditiveModel.load(table) == model
+def test_every_repeated_record_counts_in_full(spark):
+    zones = Lookup.of(frame(spark, locationid=[1], borough=["North"], service_zone=["Core"]))
+    trips = alike_but_for(spark, tipped=[True] * 100 + [False] * 300)
+    assert score_tips(train_tip_model(trips, zones), trips, zones).first().tip_probability == pytest.approx(0.25, 0.01)
+
+
+def test_the_forecast_cuts_no_busy_hour_short(spark):
+    trips = alike_but_for(spark, pickup_datetime=[datetime(2023, 2, 1, 9)] * 400)
+    rates = weekly_rates(trips, date(2023, 2, 1), date(2023, 2, 28))
+    assert rates.agg(F.sum("rate")).first()[0] == pytest.approx(100)
+
+
+def test_the_tip_model_is_stored_with_an_effect_per_borough_and_with_its_evaluation(spark, folder_of, tmp_path):
+    scored = models.tip_likelihood_model(spark, folder_of("sf0.01"), model_folder=str(tmp_path))
+    effects, evaluation = (Table(spark, str(tmp_path / name)).read() for name in ("effects", "evaluation"))
+    assert_same_rows(rows_of(evaluation), [(area_under_roc(scored, "tip_probability", "tipped"),)])
+    trained_on = f"SELECT pulocationid {CARD} AND NOT {LATER}"
+    boroughs = f"SELECT DISTINCT borough FROM taxi_zones WHERE borough IS NOT NULL AND locationid IN ({trained_on})"
+    levels = rows_of(effects.where("term = 'pickup_borough'"), "level")
+    assert set(levels) >= set(sql_rows(folder_of("sf0.01"), boroughs))
 
 
 def test_area_under_roc_counts_ties_as_half(spark):
@@ -176,13 +188,18 @@ def test_anomaly_scores_find_faults_put_into_later_trips(spark, folder_of):
     assert flagged_share(later, "anomaly_score") < 0.01
     for signal, fault in faults.items():
         assert flagged_share(later.withColumns(fault), f"{signal}_deviation") > 0.9
+    for miles in (-500.0, nan, -inf):
+        assert flagged_share(later.withColumn("trip_distance", F.lit(miles)), "anomaly_score") == 1
+
+    far, farther = (anomalies.score_trips(later.withColumn("trip_distance", F.lit(x)), norms) for x in (1e20, 1e300))
+    assert max(rows_of(far, "distance_deviation")) < max(rows_of(farther, "distance_deviation"))
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_every_valid_trip_gets_a_finite_anomaly_score(spark, folder_of, tables):
     scores = rows_of(models.trip_anomaly_scores(spark, folder_of(tables)), "anomaly_score", "main_signal")
     assert [(len(scores),)] == sql_rows(folder_of(tables), "SELECT count(*) FROM valid_trips")
-    assert all(isfinite(score) and signal in anomalies.SIGNALS for score, signal in scores)
+    assert all(isfinite(score) and signal in (*anomalies.SIGNALS, anomalies.NOT_FINITE) for score, signal in scores)
 
 
 def test_suggested_rules_hold_on_like_rows_and_catch_changes(spark):
@@ -204,13 +221,23 @@ def test_suggested_rules_hold_on_like_rows_and_catch_changes(spark):
     assert rows_of(trials.where("NOT holds"), "source_table", "reason") == [("changed", reason) for reason in broken]
 
 
+def test_any_number_of_codes_of_any_length_make_a_list_that_notices_gaps(spark):
+    rows = spark.range(9_000).selectExpr("2 + 2 * (id % 300) AS zone", "repeat('long name ', 9) || (id % 40) AS depot")
+    changed = rows.selectExpr("zone - 1 AS zone", "depot || '0' AS depot")
+    suggestions = suggest_rules(rows)
+    broken = try_rules(suggestions, {"alike": rows, "changed": changed}).where("NOT holds")
+    assert rows_of(broken, "source_table", "reason") == [("changed", "unknown_depot"), ("changed", "unknown_zone")]
+    assert rows_of(suggestions.codes.rows.groupBy("column_name").count()) == [("depot", 40), ("zone", 300)]
+
+
 def test_suggested_rules_find_what_is_new_in_may_and_july_and_nothing_else(spark, folder_of):
     # The reissue of May fills in passenger counts but not the columns that were null with them. July has empty cabs.
     companions = ("airport_fee", "congestion_surcharge", "ratecodeid", "store_and_fwd_flag")
     expected = [(MAY, f"{column}_null_unlike_passenger_count") for column in companions]
     expected += [(JULY, "passenger_count_not_positive")]
-    broken = models.quality_rule_suggestions(spark, folder_of("sf0.1")).where("NOT holds")
-    assert rows_of(broken, "source_table", "reason") == expected
+    trials = rows_of(models.quality_rule_suggestions(spark, folder_of("sf0.1")), "source_table", "reason", "holds")
+    assert [(table, reason) for table, reason, holds in trials if not holds] == expected
+    assert {"unknown_pulocationid", "unknown_dolocationid"} <= {reason for _, reason, _ in trials}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
