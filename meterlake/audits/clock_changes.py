@@ -1,36 +1,42 @@
 """Trips around daylight-saving changes, whose wall-clock times make the duration rules see an hour too many or few."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import elapsed_seconds_sql, epoch_seconds
+from meterlake.functions.quoting import quoted_text
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.sources.dataset import raw_trips
 from meterlake.trips import YELLOW
 
 _ENDS = ("pickup", "dropoff")
 _QUARTER_HOUR = 900
+_PAST_ANY_CHANGE = "INTERVAL 3 HOURS"
 
 
 def clock_change_audit(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
-    """Per vendor and day, the trips that span a clock change or carry a time that the clocks skipped."""
+    """Per vendor and day, the trips that span a clock change or carry a time that was skipped or repeated."""
     return trips_at_clock_changes(raw_trips(spark, data_dir), YELLOW, time_zone)
 
 
 def trips_at_clock_changes(raw: DataFrame, spec: QualitySpec, time_zone: str) -> DataFrame:
     """Count the rows that a clock change in the city's ``time_zone`` touches.
 
-    ``skipped_time_rows`` have a time that never was, the sign of a meter that missed the change. The other rows are
-    ``spanning_rows``: their wall-clock duration is off, by ``excess_seconds`` in all. Of a time that occurs twice the
-    first occurrence is assumed. ``failed_rows`` are those of either kind that end in quarantine.
+    ``skipped_time_rows`` have a time that never was, the sign of a meter that missed the change. Other rows are
+    ``spanning_rows`` if their wall-clock duration is off, by ``excess_seconds`` in all. ``ambiguous_rows`` have a time
+    that occurs twice; it is read so that the trip is as short as it can be without running backwards, and only then
+    may it also be spanning. ``failed_rows`` are those of any kind that end in quarantine.
 
     Converting a time is slow, and clocks change only on the quarter hour. Rows are therefore counted by the quarters
     of their two times first, and one time of each quarter is converted for all of them.
     """
+    by_quarter = (F.floor(epoch_seconds(f"{end}_datetime") / _QUARTER_HOUR) for end in _ENDS)
     quarters = (
         spec.conform(raw)
         .where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
-        .groupBy("vendor_id", *(F.floor(epoch_seconds(f"{end}_datetime") / _QUARTER_HOUR) for end in _ENDS))
+        .groupBy("vendor_id", *by_quarter, F.col("dropoff_datetime") < F.col("pickup_datetime"))
         .agg(
             *(F.min(f"{end}_datetime").alias(end) for end in _ENDS),
             F.count("*").alias("rows"),
@@ -38,21 +44,33 @@ def trips_at_clock_changes(raw: DataFrame, spec: QualitySpec, time_zone: str) ->
         )
     )
 
-    def convert(time: str, source: str, target: str) -> Column:
-        return F.convert_timezone(F.lit(source), F.lit(target), time)
+    def to_utc(time: str) -> str:
+        return f"convert_timezone({quoted_text(time_zone)}, 'UTC', {time})"
+
+    def reads(utc: str, time: str) -> str:
+        return f"convert_timezone('UTC', {quoted_text(time_zone)}, {utc}) = {time}"
 
-    # A skipped time is the only kind that is changed by converting it to UTC and back.
-    pickup_skipped, dropoff_skipped = (convert(f"{end}_utc", "UTC", time_zone) != F.col(end) for end in _ENDS)
-    excess = F.expr(f"{elapsed_seconds_sql('pickup', 'dropoff')} - {elapsed_seconds_sql('pickup_utc', 'dropoff_utc')}")
+    # Spark takes a repeated time for its first occurrence. The second has the offset that holds some hours later.
+    instants = {}
+    for end in _ENDS:
+        later = f"{to_utc(f'{end} + {_PAST_ANY_CHANGE}')} - {_PAST_ANY_CHANGE}"
+        instants |= {f"first_{end}": to_utc(end), f"last_{end}": f"if({reads(later, end)}, {later}, {to_utc(end)})"}
+    durations = (elapsed_seconds_sql(f"{a}_pickup", f"{b}_dropoff") for a, b in product(("first", "last"), repeat=2))
+    likeliest = f"least({', '.join(f'struct({seconds} < 0, abs({seconds}), {seconds})' for seconds in durations)}).col3"
+    findings = {
+        "skipped": f"NOT ({reads('first_pickup', 'pickup')} AND {reads('first_dropoff', 'dropoff')})",
+        "ambiguous": "first_pickup != last_pickup OR first_dropoff != last_dropoff",
+        "excess": f"if(skipped, 0, {elapsed_seconds_sql('pickup', 'dropoff')} - {likeliest})",
+    }
     return (
-        quarters.withColumns({f"{end}_utc": convert(end, time_zone, "UTC") for end in _ENDS})
-        .withColumns({"skipped": pickup_skipped | dropoff_skipped, "excess": excess})
-        .where("skipped OR excess != 0")
+        quarters.selectExpr("*", *(f"{value} AS {name}" for name, value in (instants | findings).items()))
+        .where("skipped OR ambiguous OR excess != 0")
         .groupBy("vendor_id", F.to_date("pickup").alias("pickup_date"))
         .agg(
             F.expr("sum(if(skipped, rows, 0)) AS skipped_time_rows"),
-            F.expr("sum(if(skipped, 0, rows)) AS spanning_rows"),
-            F.expr("sum(if(skipped, 0, rows * excess)) AS excess_seconds"),
+            F.expr("sum(if(ambiguous, rows, 0)) AS ambiguous_rows"),
+            F.expr("sum(if(excess != 0, rows, 0)) AS spanning_rows"),
+            F.expr("sum(rows * excess) AS excess_seconds"),
             F.sum("failed").alias("failed_rows"),
         )
     )

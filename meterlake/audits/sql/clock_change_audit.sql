@@ -14,13 +14,21 @@ summers AS (
 placed AS (
     SELECT vendor_id, pickup_datetime::DATE AS pickup_date, is_valid,
            date_trunc('hour', pickup_datetime) = p.skip OR date_trunc('hour', dropoff_datetime) = d.skip AS skipped,
-           3600 * ((dropoff_datetime >= d.skip AND dropoff_datetime < d.fall_back)::INT
-                   - (pickup_datetime >= p.skip AND pickup_datetime < p.fall_back)::INT) AS excess
+           date_trunc('hour', pickup_datetime) = p.fall_back - INTERVAL 1 HOUR AS pickup_twice,
+           date_trunc('hour', dropoff_datetime) = d.fall_back - INTERVAL 1 HOUR AS dropoff_twice,
+           dropoff_datetime < pickup_datetime AS backwards,
+           p.year = d.year AND pickup_twice AND dropoff_twice AS within_hour,
+           -- A lone repeated time is taken for the occurrence that is nearer to the trip's other end.
+           if(pickup_twice, backwards, pickup_datetime >= p.skip AND pickup_datetime < p.fall_back) AS summer_pickup,
+           if(dropoff_twice, NOT backwards AND NOT within_hour,
+              dropoff_datetime >= d.skip AND dropoff_datetime < d.fall_back) AS summer_dropoff,
+           if(skipped, 0, 3600 * (summer_dropoff::INT - summer_pickup::INT)) AS excess
     FROM bronze_trips
     JOIN summers p ON p.year = year(pickup_datetime)
     JOIN summers d ON d.year = year(dropoff_datetime)
 )
 SELECT vendor_id, pickup_date, count(*) FILTER (skipped) AS skipped_time_rows,
-       count(*) FILTER (NOT skipped) AS spanning_rows, sum(if(skipped, 0, excess))::BIGINT AS excess_seconds,
+       count(*) FILTER (pickup_twice OR dropoff_twice) AS ambiguous_rows,
+       count(*) FILTER (excess != 0) AS spanning_rows, sum(excess)::BIGINT AS excess_seconds,
        count(*) FILTER (NOT is_valid) AS failed_rows
-FROM placed WHERE skipped OR excess != 0 GROUP BY ALL
+FROM placed WHERE skipped OR pickup_twice OR dropoff_twice OR excess != 0 GROUP BY ALL

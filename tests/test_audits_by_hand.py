@@ -1,6 +1,6 @@
 """Audits and reports on a few made-up trips whose answers can be worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from meterlake.audits.billing import net_revenue
 from meterlake.audits.clock_changes import trips_at_clock_changes
@@ -26,8 +26,24 @@ def test_clock_changes_are_those_of_the_given_zone(spark):
     autumn = [trip(datetime(2023, 10, 29, 2, 55), 600, passenger_count=0.0)]
     raw = raw_frame(spark, [*spring, *autumn, trip(), trip(datetime(2023, 3, 12, 2, 30))])
     assert rows_of(trips_at_clock_changes(raw, YELLOW, "Europe/Berlin")) == [
-        (2, date(2023, 3, 26), 1, 1, 3_600, 0),
-        (2, date(2023, 10, 29), 0, 1, -3_600, 1),
+        (2, date(2023, 3, 26), 1, 0, 1, 3_600, 0),
+        (2, date(2023, 10, 29), 0, 1, 0, 0, 1),
+    ]
+
+
+def test_a_repeated_time_is_read_so_that_the_trip_is_short_and_runs_forwards(spark):
+    # By vendor: the minute of the pickup after midnight, and the minutes that the meter's clock moves.
+    clocks = {1: (110, -40), 2: (110, 20), 3: (50, 20), 4: (30, 120), 5: (70, 3), 6: (73, -3)}
+    night = datetime(2023, 11, 5)
+    raw = [trip(night + timedelta(minutes=at), 60 * lasts, vendorid=vendor) for vendor, (at, lasts) in clocks.items()]
+    found = trips_at_clock_changes(raw_frame(spark, raw), YELLOW, "America/New_York")
+    assert rows_of(found, "vendor_id", "ambiguous_rows", "spanning_rows", "excess_seconds", "failed_rows") == [
+        (1, 1, 1, -3_600, 1),
+        (2, 1, 0, 0, 0),
+        (3, 1, 0, 0, 0),
+        (4, 0, 1, -3_600, 0),
+        (5, 1, 0, 0, 0),
+        (6, 1, 1, -3_600, 1),
     ]
 
 
