@@ -90,6 +90,23 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, carry: Seque
     return linked.where(F.col("previous").isNotNull()).unionByName(first_rows.drop("_first")).drop("_last")
 
 
+def with_next_marked(rows: DataFrame, keys: Sequence[str], order: str, marked: str, block: Column) -> DataFrame:
+    """An as-of join within rows unique by ``keys`` and ``order``: add the ``next_marked`` order after each row's own.
+
+    A row finds it in its own block or, failing that, as the first marked row of any later block.
+    """
+
+    def next_of(value: Column, group: str, position: str) -> Column:
+        backwards = Window.partitionBy(group).orderBy(F.desc(position))
+        return F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    blocked, if_marked = _in_blocks(rows, keys, block), F.when(F.col(marked), F.col(order))
+    firsts = blocked.groupBy("_block").agg(F.min(if_marked).alias("_first"))
+    beyond = firsts.select("_block", next_of(F.col("_first"), "_block.key", "_block.number").alias("next_marked"))
+    found = F.coalesce(next_of(if_marked, "_block", order), "next_marked")
+    return blocked.join(beyond.hint("shuffle_hash"), "_block").withColumn("next_marked", found).drop("_block")
+
+
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, longer_than: int) -> DataFrame:
     """Per group, the neighbouring positions ``gap_start`` and ``gap_end`` that are more than ``longer_than`` apart.
 

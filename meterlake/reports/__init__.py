@@ -11,6 +11,7 @@ from meterlake.reports.revenue import (
     vendor_month_subtotals,
 )
 from meterlake.reports.routes import borough_flow_matrix, monthly_top_routes, zone_flow_rank
+from meterlake.reports.waits import zone_next_pickup_waits
 
 __all__ = [
     "approx_amount_quantiles",
@@ -30,4 +31,5 @@ __all__ = [
     "vendor_month_subtotals",
     "weekday_hour_demand",
     "zone_flow_rank",
+    "zone_next_pickup_waits",
 ]

@@ -1,6 +1,7 @@
 """Quick answers with a known error, from sketches and samples."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,16 @@ from pyspark.sql import functions as F
 from meterlake.functions.hashing import merging_task
 from meterlake.functions.numbers import is_finite
 from meterlake.operators.lookup import Lookup
+from meterlake.operators.ordered import exact_quantiles, magnitude_block
 from meterlake.reports.routes import with_route
 from meterlake.sources.dataset import valid_trips
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.tables import Table
 from meterlake.trips import MONTH, ROUTE
 
-# The rank of an approximate quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
-
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate quartiles and tail of the amounts in each month, to read beside the monthly average."""
+    """The quartiles and tail of the amounts in each month, to read beside the monthly average."""
     return amount_quantiles(valid_trips(spark, data_dir), (25, 50, 75, 90, 99))
 
 
@@ -37,15 +36,17 @@ def sampled_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_quantiles(trips: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """One row per month and percent. Each ``amount`` is one of the month's finite amounts."""
-    amounts = F.percentile_approx("total_amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        trips.where(is_finite("total_amount"))
-        .groupBy(*MONTH)
-        .agg(F.count("*").alias("amount_count"), F.map_from_arrays(F.lit(list(percents)), amounts).alias("quantiles"))
-        .select(*MONTH, "amount_count", F.explode("quantiles").alias("quantile_percent", "amount"))
-        .select(*MONTH, "quantile_percent", "amount_count", "amount")
-    )
+    """One row per month and percent. Each ``amount`` is one of the month's finite amounts.
+
+    Amounts repeat so often that their histogram is smaller than a sketch per input partition would be, and it has no
+    error. It is sorted in blocks of similar amounts, so no task gathers a month.
+    """
+    quantiles = {f"p{percent}": Fraction(percent, 100) for percent in percents}
+    priced = trips.where(is_finite("total_amount"))
+    found = exact_quantiles(priced, MONTH, "total_amount", quantiles, magnitude_block("total_amount", 16))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), F.array(*quantiles)))
+    rows = found.select(*MONTH, F.col("value_count").alias("amount_count"), by_percent.alias("percent", "amount"))
+    return rows.select(*MONTH, F.col("percent").alias("quantile_percent"), "amount_count", "amount")
 
 
 def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:

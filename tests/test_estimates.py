@@ -9,8 +9,8 @@ import pytest
 
 from meterlake import audits, reports
 from meterlake.audits.failures import sample_per_reason
-from meterlake.reports.estimates import heavy_routes
-from tests.support import frame, rows_of, sql_rows
+from meterlake.reports.estimates import amount_quantiles, heavy_routes
+from tests.support import frame, physical_plan, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sf0.01", "awkward", "empty"])
@@ -36,6 +36,15 @@ def test_quantiles_are_amounts_within_a_thousandth_of_their_rank(spark, data_dir
         assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_the_quantiles_of_one_month_in_hundreds_of_partitions_need_no_sketch_from_each(spark):
+    trips = spark.range(30_000, numPartitions=300).selectExpr(
+        "2023 AS pickup_year", "5 AS pickup_month", "double(1 + id * 7 % 30000) AS total_amount"
+    )
+    quantiles = amount_quantiles(trips, (25, 99))
+    assert "percentile_approx" not in physical_plan(quantiles)
+    assert rows_of(quantiles) == [(2023, 5, 25, 30_000, 7_500.0), (2023, 5, 99, 30_000, 29_700.0)]
+
+
 def test_distinct_trips_are_within_three_percent(spark, data_dir):
     statement = """
         SELECT coalesce(source_table, 'all'), count(*),
