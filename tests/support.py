@@ -3,15 +3,16 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlake.sql_definitions import over_trip_views
@@ -120,6 +121,19 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def plans_of_all_steps(job: Callable[[], DataFrame]) -> str:
+    """The physical plans of all that a job writes on its way, and of its result."""
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        create_writer(writer, rows)
+
+    plans, create_writer = [], DataFrameWriter.__init__
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        plans.append(physical_plan(job()))
+    return "\n".join(plans)
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files below a folder with their modification times, to tell whether a job touched them."""
     found = (path for path in Path(folder).rglob("*.parquet") if path.is_file())

@@ -6,9 +6,9 @@ import pytest
 
 from meterlake import audits, models, reports
 from meterlake.session import session_settings
-from tests.support import data_folder, physical_plan
+from tests.support import data_folder, physical_plan, plans_of_all_steps
 
-READ_ONLY_QUERIES = [getattr(package, name) for package in (audits, reports) for name in package.__all__]
+READ_ONLY_QUERIES = [getattr(package, name) for package in (audits, reports, models) for name in package.__all__]
 
 
 def plan_of(spark, query) -> str:
@@ -17,7 +17,7 @@ def plan_of(spark, query) -> str:
 
 @pytest.mark.parametrize("query", READ_ONLY_QUERIES)
 def test_no_plan_pairs_all_rows_calls_python_or_sorts_everything_in_one_task(spark, query):
-    plan = plan_of(spark, query)
+    plan = plans_of_all_steps(lambda: query(spark, data_folder("sf0.001")))
     assert not re.search(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
