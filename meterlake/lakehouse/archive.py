@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.sources.tables import Table
@@ -13,21 +14,29 @@ def archive_strays(silver: Table, archive: Table, year: int, first_month: int, l
 
     The months inside the period are neither read nor written. Strays leave silver only once the archive has them. It
     keeps the name of the ``silver_file`` each came from, by which a restarted run recognises what it already stored.
+    A rebuilt silver holds all strays again, so those of a new ``silver_build`` replace those of the one before.
     """
     if not 1 <= first_month <= last_month <= 12:
         raise ValueError(f"months {first_month} to {last_month} are not a reporting period")
     silver.recover()
     archive.recover()
     in_period = (F.col("pickup_year") == year) & F.col("pickup_month").between(first_month, last_month)
-    strays = silver.read().where(~in_period).withColumn("silver_file", F.col("_metadata.file_name"))
+    origin = {"silver_build": F.lit(silver.build_id()), "silver_file": F.col("_metadata.file_name")}
+    strays = silver.read().where(~in_period).withColumns(origin)
     # One row per calendar month.
     stray_months = [tuple(month) for month in strays.select(*MONTH).distinct().collect()]
-    if archive.exists():
-        if not stray_months:
-            return 0
-        origin = [*MONTH, "silver_file"]
-        stored = archive.read().where(archive.in_partitions(stray_months)).select(origin).distinct()
-        strays = strays.join(stored, origin, "left_anti")
-    archived = archive.append_once(strays, f"strays-{uuid.uuid4().hex}")
+    stored = archive.read_or_empty(strays.schema)
+    if not stored.where(F.col("silver_build") != silver.build_id()).isEmpty():
+        archived = archive.rewrite(strays)
+    elif stray_months or not archive.exists():
+        files = stored.where(archive.in_partitions(stray_months)).select(*MONTH, "silver_file").distinct()
+        archived = archive.append_once(strays.join(files, files.columns, "left_anti"), f"strays-{uuid.uuid4().hex}")
+    else:
+        return 0
     silver.drop_partitions(stray_months)
     return archived
+
+
+def current_strays(silver: Table, archive: Table) -> DataFrame:
+    """The archived trips that silver lacks: none if it has been rebuilt since they were moved."""
+    return archive.read().where(F.col("silver_build") == silver.build_id())

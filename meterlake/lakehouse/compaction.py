@@ -2,91 +2,64 @@
 
 import logging
 from dataclasses import replace
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.hashing import checksum
 from meterlake.functions.numbers import finite
-from meterlake.operators.keyed import changed_rows
+from meterlake.operators.keyed import require_same_rows
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import Partition, Table
+from meterlake.sources.tables import Table
 
-# About 100 MB of silver rows, which is one Parquet row group and one read task.
-ROWS_PER_FILE = 6_000_000
-
-# Where full files would leave cores idle, smaller ones are written, down to this many rows.
-MIN_ROWS_PER_FILE = 500_000
-
-# A file of this size is worth a read task of its own, and is never rewritten.
-LARGE_FILE_BYTES = 32 << 20
+# One row group and one read task.
+TARGET_FILE_BYTES = 128 << 20
 
 log = logging.getLogger(__name__)
 
 
-class RowsChanged(RuntimeError):
-    """A rewrite that must keep every row did not."""
-
-
-def file_layout(table: Table) -> DataFrame:
-    """Per partition, its ``row_count`` and the ``file_count`` that holds those rows. No data column is read."""
-    return _layout(table.read(), table)
+def file_layout(table: Table, *sums: Column) -> DataFrame:
+    """Per partition: its ``row_count``, the ``file_count`` and ``file_bytes`` that hold those rows, and any sums."""
+    month = table.partition_by
+    files = table.read().groupBy(*month, "_metadata.file_name").agg(
+        F.count("*").alias("row_count"),
+        F.lit(1).alias("file_count"),
+        F.max("_metadata.file_size").alias("file_bytes"),
+        *sums,
+    )
+    return files.groupBy(*month).agg(*(F.sum(figure).alias(figure) for figure in files.columns[len(month) + 1 :]))
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, large_file_bytes: int = LARGE_FILE_BYTES) -> int:
-    """Rewrite each month's small files into as few as their rows need, and return the rows rewritten.
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite months into files of about the target size, and return the rows rewritten.
 
-    Nothing is shuffled: every new file has a task of its own that reads a share of the small files, so a large month
-    is written by many tasks. The new files replace the old ones only after their counts and checksums have been found
-    equal. A run that stops anywhere loses no row, and the next run finishes it.
+    A month is rewritten if that at least halves its files, so a few late trips do not cause a tidy month to be copied.
+    Nothing is shuffled: every new file has a task of its own that reads a share of the old ones. The new months are
+    found equal to the old by count and checksum, and then each is swapped in by renaming its folder. A run that stops
+    anywhere loses no row, and the next run finishes it.
     """
     table.recover()
-    in_small_files = table.read().where(F.col("_metadata.file_size") < large_file_bytes)
-    if not (files_needed := _files_needed(_layout(in_small_files, table), rows_per_file)):
+    # One row per calendar month.
+    layout = file_layout(table).withColumn("needed", F.ceil(F.col("file_bytes") / target_file_bytes))
+    fragmented = layout.where("file_count >= 2 * needed").select(*table.partition_by, "needed").collect()
+    if not (wanted := {tuple(month): needed for *month, needed in fragmented}):
         return 0
 
-    small_files = [
-        path for month in files_needed for path, file in table.files_of(month).items() if file.size < large_file_bytes
-    ]
-    merged = [in_small_files.where(table.in_partitions([month])).coalesce(n) for month, n in files_needed.items()]
+    stored = table.read()
+    merged = [stored.where(table.in_partitions([month])).coalesce(files) for month, files in wanted.items()]
     with replace(table, rebalance=False).draft(*merged) as draft:
-        before = in_small_files.where(table.in_partitions(files_needed))
-        if not changed_rows(_digest(before, table), _digest(draft.stored.read(), table)).isEmpty():
-            raise RowsChanged(f"compacting {table.path} would change its rows")
-        table.swap_files(draft, small_files)
-    log.info("merged %d small files with %d rows in %s", len(small_files), draft.row_count, table.name or table.path)
+        require_same_rows(stored.where(table.in_partitions(wanted)), draft.stored.read(), f"compacting {table.path}")
+        table.swap_partitions(draft, wanted)
+    log.info("compacted %d months with %d rows in %s", len(wanted), draft.row_count, table.name or table.path)
     return draft.row_count
 
 
-def compact_and_report(silver: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_and_report(silver: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """:func:`compact` silver and give each month's rows, finite amounts, and files before and after."""
     month = list(silver.partition_by)
     before = materialize(file_layout(silver).select(*month, F.col("file_count").alias("files_before")))
-    compact(silver, rows_per_file)
+    compact(silver, target_file_bytes)
     return (
-        _layout(silver.read(), silver, F.sum(finite("total_amount")).alias("amount_sum"))
+        file_layout(silver, F.sum(finite("total_amount")).alias("amount_sum"))
         .join(before, month)
         .select(*month, "row_count", "amount_sum", "files_before", F.col("file_count").alias("files_after"))
     )
-
-
-def _files_needed(layout: DataFrame, rows_per_file: int) -> dict[Partition, int]:
-    """The months that can do with fewer files than they have. ``layout`` has one row per calendar month."""
-    months = layout.collect()
-    rows_per_core = sum(month.row_count for month in months) // layout.sparkSession.sparkContext.defaultParallelism
-    target = min(rows_per_file, max(rows_per_core, MIN_ROWS_PER_FILE))
-    return {tuple(month): ceil(rows / target) for *month, rows, files in months if ceil(rows / target) < files}
-
-
-def _layout(stored: DataFrame, table: Table, *figures: Column) -> DataFrame:
-    first_rows = F.count_if(F.col("_metadata.row_index") == 0)
-    return stored.groupBy(*table.partition_by).agg(
-        F.count("*").alias("row_count"), first_rows.alias("file_count"), *figures
-    )
-
-
-def _digest(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.groupBy(*table.partition_by).agg(
-        F.count("*").alias("row_count"), checksum(*rows.columns).alias("checksum")
-    )

@@ -1,12 +1,22 @@
 """Extract: fill the landing folder with the publisher's monthly files."""
 
 import logging
+from collections.abc import Callable
+from time import sleep, time_ns
 from typing import Literal, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
 from meterlake.lakehouse.layout import Lakehouse
 from meterlake.session import concurrently
 from meterlake.sources.landing import SUFFIX, LandingFolder
 from meterlake.sources.storage import Storage
+from meterlake.sources.transfer import copy_parquet
+
+Transfer = Callable[[SparkSession, str, str], str]
+"""Copies an offered file to somewhere below a new folder, and returns the path of the copy."""
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +26,17 @@ class Landing(NamedTuple):
 
     month: int
     name: str
-    status: Literal["kept", "landed", "missing"]
+    status: Literal["kept", "landed", "missing", "failed"]
+    attempts: int = 0
+    error: str | None = None
+
+
+class NothingLanded(FileNotFoundError):
+    """Every requested month is missing or has failed, as its entry in ``landings`` tells."""
+
+    def __init__(self, landings: list[Landing]) -> None:
+        super().__init__("; ".join(f"{landing.name}: {landing.error or 'not on offer'}" for landing in landings))
+        self.landings = landings
 
 
 def landing_name(source: str, year: int, month: int) -> str:
@@ -24,26 +44,36 @@ def landing_name(source: str, year: int, month: int) -> str:
     return f"{source}_{year}-{month:02d}"
 
 
-def land_file(landing: LandingFolder, offered_path: str, name: str) -> None:
-    """Copy a published file into the landing folder, keeping its rows and its names, order and types of columns.
+def land_file(landing: LandingFolder, offered_path: str, name: str, transfer: Transfer = copy_parquet) -> None:
+    """Copy a published file into the landing folder, byte for byte. An earlier one moves to ``LANDING.replaced``.
 
-    Executors copy it in parallel. The copy gets its final name only when it is complete, so a half-written file is
-    never taken for a landed one.
+    The copy gets its final name only when it is complete, so a half-written file is never taken for a landed one.
     """
-    storage = Storage(landing.spark)
+    storage, path = Storage(landing.spark), f"{landing.path}/{name}{SUFFIX}"
     draft = storage.new_folder(landing.path, prefix="_incoming-")
     try:
-        landing.spark.read.parquet(offered_path).write.parquet(draft.path)
-        storage.move(draft.path, f"{landing.path}/{name}{SUFFIX}")
+        copy = transfer(landing.spark, offered_path, draft.path)
+        if storage.exists(path):
+            storage.move(path, f"{landing.path}.replaced/{time_ns()}/{name}{SUFFIX}")
+        storage.move(copy, path)
     finally:
         draft.remove()
 
 
-def land_months(lake: Lakehouse, year: int, first_month: int, last_month: int, source: str = "") -> list[Landing]:
+def land_months(
+    lake: Lakehouse,
+    year: int,
+    first_month: int,
+    last_month: int,
+    source: str = "",
+    again: bool = False,
+    transfer: Transfer = copy_parquet,
+) -> list[Landing]:
     """Deliver an inclusive range of months of a source, by default the configured one, as ``SOURCE_YYYY-MM.parquet``.
 
-    Files already there are kept untouched and months that are not on offer are skipped, but it is an error if all
-    requested months are missing. A reversed range requests nothing.
+    Files already there are kept untouched, unless they are to be landed ``again``. A month that is not on offer is
+    skipped, and so is one whose transfer breaks as often as the settings allow; but it is an error if that leaves no
+    month at all. A reversed range requests nothing.
     """
     if not all(type(number) is int for number in (year, first_month, last_month)):
         raise TypeError(f"year and months must be integers, got {year!r}, {first_month!r} and {last_month!r}")
@@ -51,7 +81,7 @@ def land_months(lake: Lakehouse, year: int, first_month: int, last_month: int, s
     if not settings.offer_folder:
         raise ValueError("set offer_folder to the folder that holds the published files")
     source = source or settings.source
-    already_there = set(lake.landing.names())
+    already_there = set() if again else set(lake.landing.names())
 
     def land(month: int) -> Landing:
         name = landing_name(source, year, month)
@@ -61,12 +91,19 @@ def land_months(lake: Lakehouse, year: int, first_month: int, last_month: int, s
             return Landing(month, name, "kept")
         if not storage.exists(offered_path):
             return Landing(month, name, "missing")
-        land_file(lake.landing, offered_path, name)
-        return Landing(month, name, "landed")
+        for attempt in range(1, settings.transfer_attempts + 1):
+            sleep(settings.transfer_pause_seconds if attempt > 1 else 0)
+            try:
+                land_file(lake.landing, offered_path, name, transfer)
+                return Landing(month, name, "landed", attempt)
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                reason = " ".join(str(error).splitlines()[:2])
+                log.warning("attempt %d to land %s failed: %s", attempt, name, reason)
+        return Landing(month, name, "failed", attempt, reason)
 
     landings = concurrently(lake.spark, land, range(first_month, last_month + 1))
     for landing in landings:
         log.info("%s%s: %s", landing.name, SUFFIX, landing.status)
-    if landings and all(landing.status == "missing" for landing in landings):
-        raise FileNotFoundError(f"{source} has no month from {first_month} to {last_month} of {year} on offer")
+    if landings and all(landing.status in ("missing", "failed") for landing in landings):
+        raise NothingLanded(landings)
     return landings

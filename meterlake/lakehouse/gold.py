@@ -5,40 +5,43 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import rounded_mean_sql
+from meterlake.functions.numbers import rounded_mean, rounded_mean_sql
 from meterlake.lakehouse.layout import Lakehouse
 from meterlake.sources.versions import VersionedTable
 from meterlake.trips import MONTH
 
 MONTHLY_VIEW = "monthly_average_total"
 HOURLY_VIEW = "hourly_average_passengers"
+MONTHLY_MEANS = "monthly_means"
 
 log = logging.getLogger(__name__)
 
 
 def publish_views(lake: Lakehouse, year: int, month: int) -> None:
-    """Define both business answers as views over the registered silver table, so that they follow every load.
+    """Save both business answers as views over the registered silver table, so that they follow every load.
 
     The hourly view filters on the partition columns and reads only the files of its own month.
     """
-    if not lake.silver.name:
-        raise ValueError("views need a database in which silver is registered")
-    lake.silver.register()
-    lake.spark.sql(f"""
-        CREATE OR REPLACE VIEW {lake.catalog_name(MONTHLY_VIEW)} AS
+    monthly = f"""
         SELECT pickup_year, pickup_month, {rounded_mean_sql("total_amount")} AS average_total_amount
-        FROM {lake.silver.name}
+        FROM {{silver}}
         GROUP BY ALL
         ORDER BY ALL
-    """)
-    lake.spark.sql(f"""
-        CREATE OR REPLACE VIEW {lake.catalog_name(HOURLY_VIEW)} AS
+    """
+    hourly = f"""
         SELECT hour(pickup_datetime) AS pickup_hour, {rounded_mean_sql("passenger_count")} AS average_passenger_count
-        FROM {lake.silver.name}
+        FROM {{silver}}
         WHERE pickup_year = {year:d} AND pickup_month = {month:d}
         GROUP BY ALL
         ORDER BY ALL
-    """)
+    """
+    lake.save_views({MONTHLY_VIEW: monthly, HOURLY_VIEW: hourly})
+
+
+def store_monthly_means(lake: Lakehouse) -> int:
+    """Store silver's mean amount per month as a gold table, for dashboards that should not scan trips."""
+    means = lake.silver.read().groupBy(*MONTH).agg(rounded_mean("total_amount").alias("average_total_amount"))
+    return lake.gold_table(MONTHLY_MEANS).republish(means)
 
 
 def dashboard_series(lake: Lakehouse) -> DataFrame:

@@ -1,11 +1,13 @@
 """Where a lakehouse keeps its layers, and what it calls them."""
 
 import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.quoting import looks_like_glob, quoted_name, quoted_text
+from meterlake.session import concurrently
 from meterlake.sources.landing import LandingFolder
 from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Table
@@ -20,6 +22,8 @@ class Settings:
     ``fleet`` picks the column mapping. Tables are registered in ``database``, or nowhere if that is empty.
     ``rebalance_silver`` pays a shuffle in every silver write for files of even size that need no compaction.
     ``keep_replaced`` swaps a rebuilt layer in by renames and keeps the old one; without it Spark overwrites in place.
+    What has been kept for more than ``replaced_days`` is listed for removal. All tables have the ``table_format``.
+    A published file is tried ``transfer_attempts`` times, ``transfer_pause_seconds`` apart.
     """
 
     root: str
@@ -28,21 +32,29 @@ class Settings:
     source: str = "yellow_tripdata"
     fleet: str = "yellow"
     database: str = "default"
+    table_format: str = "parquet"
     rebalance_silver: bool = False
     keep_replaced: bool = True
+    replaced_days: float = 7
+    transfer_attempts: int = 3
+    transfer_pause_seconds: float = 5
     landing_folder: str = "landing"
     bronze_folder: str = "bronze"
     silver_folder: str = "silver"
     quarantine_folder: str = "quarantine"
     archive_folder: str = "archive"
     unique_trips_folder: str = "unique_trips"
+    facts_folder: str = "trip_facts"
     gold_folder: str = "gold"
     audit_folder: str = "audit"
+    views_folder: str = "views"
     streams_folder: str = "streams"
 
     def __post_init__(self) -> None:
         if self.fleet not in FLEETS:
             raise ValueError(f"fleet must be one of {', '.join(FLEETS)}, got {self.fleet!r}")
+        if self.transfer_attempts < 1 or min(self.transfer_pause_seconds, self.replaced_days) < 0:
+            raise ValueError("a transfer needs at least one attempt, and no length of time may be negative")
         layers = [f.name for f in fields(self) if f.name.endswith("_folder") and f.name != "offer_folder"]
         folders = sorted(getattr(self, layer).strip("/") + "/" for layer in layers)
         escapes = any(part in ("", ".", "..") for folder in folders for part in folder[:-1].split("/"))
@@ -76,6 +88,7 @@ class Lakehouse:
         self.quarantine = self._layer(settings.quarantine_folder, "taxi_quarantine")
         self.archive = self._layer(settings.archive_folder, "taxi_archive", MONTH)
         self.unique_trips = self._layer(settings.unique_trips_folder, "taxi_unique_trips", MONTH)
+        self.trip_facts = self._layer(settings.facts_folder, "fact_trip", MONTH)
         if settings.database and not spark.catalog.databaseExists(settings.database):
             location = quoted_text(self._path("catalog"))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(settings.database)} LOCATION {location}")
@@ -86,23 +99,44 @@ class Lakehouse:
 
     def gold_table(self, name: str) -> Table:
         """A summary table of the gold layer."""
-        return Table(self.spark, f"{self._path(self.settings.gold_folder)}/{name}", name=self.catalog_name(name))
+        return self._summary(self.settings.gold_folder, name)
 
     def audit_table(self, name: str) -> Table:
         """A table in which a job records what it found or decided."""
-        return Table(self.spark, f"{self._path(self.settings.audit_folder)}/{name}", name=self.catalog_name(name))
+        return self._summary(self.settings.audit_folder, name)
 
     def stored_tables(self) -> list[Table]:
         """All tables that have been written, those of the gold and audit folders included."""
-        tables = [self.bronze, self.silver, self.quarantine, self.archive, self.unique_trips]
+        tables = [self.bronze, self.silver, self.quarantine, self.archive, self.unique_trips, self.trip_facts]
         tables += map(self.gold_table, self._table_names(self.settings.gold_folder))
         tables += map(self.audit_table, self._table_names(self.settings.audit_folder))
         return [table for table in tables if table.exists()]
 
+    def saved_views(self) -> dict[str, str]:
+        """The statement of each saved view by its name. In them, ``{silver}`` stands for that table's SQL name."""
+        storage = Storage(self.spark)
+        editions = storage.entries(self._path(self.settings.views_folder))
+        return storage.read_json(editions[-1].path) if editions else {}
+
+    def save_views(self, statements: Mapping[str, str]) -> None:
+        """Define views, and store their statements with the lakehouse so that any later session can do so again."""
+        if not self.settings.database:
+            raise ValueError("views need a database in which silver is registered")
+        self.silver.register()
+        self._define_views(statements)
+        if not statements.items() <= (saved := self.saved_views()).items():
+            storage, folder = Storage(self.spark), self._path(self.settings.views_folder)
+            storage.write_json(f"{folder}/{len(storage.entries(folder)):010d}.json", {**saved, **statements})
+
+    def register(self) -> None:
+        """Make the catalog, which may have just started, show all stored tables and saved views. No row is read."""
+        if self.settings.database:
+            concurrently(self.spark, Table.register, self.stored_tables())
+            self._define_views(self.saved_views())
+
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL that calls the stored tables by their plain names, even if the session's catalog has just started."""
-        for table in self.stored_tables():
-            table.register()
+        """Run SQL that calls the stored tables and saved views by their plain names."""
+        self.register()
         database_before = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.settings.database)
         try:
@@ -115,8 +149,17 @@ class Lakehouse:
         return f"{self._path(self.settings.streams_folder)}/{name}"
 
     def _layer(self, folder: str, name: str, partition_by: tuple[str, ...] = (), rebalance: bool = False) -> Table:
-        path, keep_replaced = self._path(folder), self.settings.keep_replaced
-        return Table(self.spark, path, partition_by, self.catalog_name(name), rebalance, keep_replaced)
+        path, keep_replaced, file_format = self._path(folder), self.settings.keep_replaced, self.settings.table_format
+        return Table(self.spark, path, partition_by, self.catalog_name(name), rebalance, keep_replaced, file_format)
+
+    def _summary(self, folder: str, name: str) -> Table:
+        path = f"{self._path(folder)}/{name}"
+        return Table(self.spark, path, name=self.catalog_name(name), format=self.settings.table_format)
+
+    def _define_views(self, statements: Mapping[str, str]) -> None:
+        for name, statement in statements.items():
+            query = statement.replace("{silver}", self.silver.name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
 
     def _table_names(self, folder: str) -> list[str]:
         return [entry.name for entry in Storage(self.spark).entries(self._path(folder)) if entry.name.isidentifier()]

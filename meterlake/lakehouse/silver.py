@@ -1,7 +1,7 @@
 """Silver: raw rows are conformed and checked; passing rows are stored by month, and failing rows go to quarantine."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import in_months
+from meterlake.lakehouse.issues import store_issue
 from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.session import concurrently
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
@@ -77,12 +78,41 @@ def append_batches(
 
     Each passing row is filed under the month of its own time, however late it is. No stored file is touched.
     """
-    failing = [_quarantining(spec.failing(raw), quarantine, load_id) for load_id, raw in batches.items()]
+    failing = [Append(quarantine, _gathered(spec.failing(raw)), load_id) for load_id, raw in batches.items()]
     passing = [Append(silver, spec.passing(raw), load_id) for load_id, raw in batches.items()]
     added = append_all([*failing, *passing])
     return SplitCounts(passed=sum(added[len(failing) :]), failed=sum(added[: len(failing)]))
 
 
+def append_files(
+    raw: DataFrame,
+    files: Collection[str],
+    spec: QualitySpec,
+    silver: Table,
+    quarantine: Table,
+    load_id: str,
+    feed: str | None = None,
+) -> SplitCounts:
+    """Add the raw rows of landing ``files``, told apart by ``source_table``, but none of a file that is already in.
+
+    Every loader names its files in its receipts, so it does not matter which of them brought a file. A stream passes
+    its ``feed``, because its own earlier batches may hold other parts of the same file.
+    """
+    new_in_silver = set(files) - silver.loaded_files(ignoring_feed=feed)
+    new_in_quarantine = new_in_silver - quarantine.loaded_files(ignoring_feed=feed)
+    if not new_in_silver:
+        log.info("silver already holds %s", ", ".join(files))
+        return SplitCounts(0, 0)
+
+    def rows_of(names: set[str]) -> DataFrame:
+        return raw.where(F.col(SOURCE_COLUMN).isin(sorted(names)))
+
+    details = {"files": sorted(new_in_silver), "feed": feed or ""}
+    failing = Append(quarantine, _gathered(spec.failing(rows_of(new_in_quarantine))), load_id, details)
+    failed, passed = append_all([failing, Append(silver, spec.passing(rows_of(new_in_silver)), load_id, details)])
+    return SplitCounts(passed, failed)
+
+
 def replace_month(raw: DataFrame, spec: QualitySpec, silver: Table, year: int, month: int) -> int:
     """Replace one month of silver by that month's passing rows in ``raw``, even if there are none.
 
@@ -90,10 +120,7 @@ def replace_month(raw: DataFrame, spec: QualitySpec, silver: Table, year: int, m
     """
     if not 1 <= month <= 12:
         raise ValueError(f"there is no month {month}")
-    rows_written = silver.overwrite_partitions(spec.passing(raw).where(in_months(spec.time_column, year, month)))
-    if not rows_written:
-        silver.drop_partitions([(year, month)])
-    return rows_written
+    return silver.overwrite_partition(spec.passing(raw).where(in_months(spec.time_column, year, month)), (year, month))
 
 
 def assess_quality(file: LandingFile, spec: QualitySpec, max_failed_share: Fraction) -> QualityVerdict:
@@ -113,22 +140,23 @@ def publish_good_files(
     """Audit every file first, then add to silver only those in which at most ``max_failed_share`` of the rows fail.
 
     So many failures point at a fault that may also have spoilt the rows that pass. The failing rows of all files go
-    to quarantine, and both tables keep each row's ``source_table``. A file that was handled before adds nothing.
+    to quarantine, and both tables keep each row's ``source_table``. A file that was handled before adds nothing,
+    while a corrected one takes the place of its earlier issue: of its verdict, its failures and any trips.
     """
     spark = silver.spark
     assessed = concurrently(spark, lambda file: assess_quality(file, spec, max_failed_share), files)
-    appends = []
-    for file, verdict in zip(files, assessed):
+    for file, verdict, issue in zip(files, assessed, concurrently(spark, LandingFile.issue, files)):
         log.info("%s", verdict)
         rows = file.read_with_source()
-        appends.append(_quarantining(spec.failing(rows, SOURCE_COLUMN), quarantine, file.name))
-        if verdict.published:
-            appends.append(Append(silver, spec.passing(rows, SOURCE_COLUMN), file.name))
-        appends.append(Append(verdicts, literal_table(spark, [verdict], _VERDICT_COLUMNS), file.name))
-    append_all(appends)
+        contents = [
+            (quarantine, _gathered(spec.failing(rows, SOURCE_COLUMN))),
+            (silver, spec.passing(rows, SOURCE_COLUMN) if verdict.published else None),
+            (verdicts, literal_table(spark, [verdict], _VERDICT_COLUMNS)),
+        ]
+        store_issue(file.name, issue, contents)
     return assessed
 
 
-def _quarantining(failing: DataFrame, quarantine: Table, load_id: str) -> Append:
+def _gathered(failing: DataFrame) -> DataFrame:
     """Every task finds a few failing rows. Gathering them is a small shuffle that spares as many tiny files."""
-    return Append(quarantine, failing.hint("rebalance"), load_id)
+    return failing.hint("rebalance")

@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +15,10 @@ from meterlake.sources.scratch import scratch_folder, temporary_scratch
 _trial_databases: list[str] = []
 
 
-def trial_lakehouse(spark: SparkSession, data_dir: str, registered: bool = False) -> Lakehouse:
+def trial_lakehouse(spark: SparkSession, data_dir: str, registered: bool = False, **changes: Any) -> Lakehouse:
     """An empty lakehouse in shared scratch space, to which the tables ``SOURCE_YYYY_MM`` of ``data_dir`` are on offer.
 
-    If it is ``registered``, its tables get their usual names in a database of its own.
+    If it is ``registered``, its tables get their usual names in a database of its own. ``changes`` go to its settings.
     """
     settings = Settings(
         root=scratch_folder(spark, "lakehouse"),
@@ -26,7 +28,7 @@ def trial_lakehouse(spark: SparkSession, data_dir: str, registered: bool = False
     )
     if registered:
         _trial_databases.append(settings.database)
-    return Lakehouse(spark, settings)
+    return Lakehouse(spark, replace(settings, **changes))
 
 
 @contextmanager

@@ -6,9 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import start_of_hour
 from meterlake.functions.numbers import sum_or_zero
 from meterlake.operators.keyed import best_per_key, merge
-from meterlake.sources.tables import Table
+from meterlake.operators.lookup import Lookup
+from meterlake.sources.scratch import materialize_with
+from meterlake.sources.tables import Table, files_holding
 from meterlake.trips import MONTH, ROUTE, TRIP_KEY, pickup_month
 
 TRIP_VALUES = ("passenger_count", "total_amount")
@@ -38,10 +41,11 @@ def one_per_trip(trips: DataFrame) -> DataFrame:
 def write_unique_trips(trips: DataFrame, table: Table) -> int:
     """Replace ``table`` by one record per key of the valid ``trips``, and return how many records that removed.
 
-    ``inserted_by`` and ``updated_by`` stay null until a merge adds or corrects the trip.
+    ``inserted_by`` and ``updated_by`` stay null until a merge adds or corrects the trip. The trips of a day are
+    stored together, so that corrections, which come day by day, touch few files.
     """
     folded = Observation()
-    unique = one_per_trip(trips).observe(folded, sum_or_zero(F.col("copies") - 1).alias("removed"))
+    unique = _gathered_by_day(one_per_trip(trips)).observe(folded, sum_or_zero(F.col("copies") - 1).alias("removed"))
     no_merge = F.lit(None).cast("string")
     rows = unique.select("*", no_merge.alias("inserted_by"), no_merge.alias("updated_by"), *pickup_month())
     table.overwrite(rows)
@@ -52,33 +56,34 @@ def write_unique_trips(trips: DataFrame, table: Table) -> int:
 def merge_trips(trips: DataFrame, table: Table, load_id: str) -> MergeCounts:
     """Correct the stored trips that the valid ``trips`` repeat with other values, and add the new ones.
 
-    The pickup is part of the key, so a trip can only match within its own month: only the months of ``trips`` are
-    read, and only those that change are replaced. Both sides of the join are unique by key, so no key is hot.
+    The pickup is part of the key, so only the months of ``trips`` are read, and only the stored trips of the same
+    hours are shuffled. Only the files that hold a corrected trip are rewritten; new trips go into new files. Both
+    sides of the joins are unique by key, so no key is hot.
     """
     table.recover()
+    hour = start_of_hour("pickup_datetime").alias("hour")
+    hours = Lookup.of(trips.select(hour).distinct())
     # One row per calendar month.
-    months = trips.select(*pickup_month()).distinct().collect()
-    stored = table.read().where(table.in_partitions(months)).drop(*MONTH)
+    months = hours.rows.select(*pickup_month("hour")).distinct().collect()
+    of_months = table.read_with_file().where(table.in_partitions(months))
+    nearby = hours.join_to(of_months.select("*", hour), ["hour"], "inner")
+
     inserted, updated = F.col("merge_action") == "inserted", F.col("merge_action") == "updated"
-    changes = Observation()
-    merged = (
-        merge(stored, one_per_trip(trips), _SORT_KEY, TRIP_VALUES)
-        .select("*", *pickup_month())
-        .observe(
-            changes,
-            F.count_if(inserted).alias("inserted"),
-            F.count_if(updated).alias("updated"),
-            F.collect_set(F.when(inserted | updated, F.struct(*MONTH))).alias("months"),
+    changes = merge(nearby, one_per_trip(trips), _SORT_KEY, TRIP_VALUES).where(inserted | updated)
+    changes, figures = materialize_with(changes, F.array(F.count_if(inserted), F.count_if(updated)))
+    if any(figures):
+        files = files_holding(changes)
+        stored = table.read_files(files).drop(*MONTH)
+        merged = (
+            merge(stored, changes, _SORT_KEY, TRIP_VALUES)
+            .withColumn("inserted_by", F.when(inserted, load_id).otherwise(F.col("inserted_by")))
+            .withColumn("updated_by", F.when(updated, load_id).otherwise(F.col("updated_by")))
+            .select(*stored.columns, *pickup_month())
         )
-        .withColumn("inserted_by", F.when(inserted, load_id).otherwise(F.col("inserted_by")))
-        .withColumn("updated_by", F.when(updated, load_id).otherwise(F.col("updated_by")))
-        .select(*stored.columns, *MONTH)
-    )
-    with table.draft(merged) as draft:
-        table.swap_partitions(draft, changes.get["months"])
-    counts = MergeCounts(changes.get["inserted"], changes.get["updated"])
-    log.info("%s inserted %d trips and updated %d", load_id, *counts)
-    return counts
+        with table.draft(_gathered_by_day(merged)) as draft:
+            table.swap_files(draft, files)
+    log.info("%s inserted %d trips and updated %d", load_id, *figures)
+    return MergeCounts(*figures)
 
 
 def action_of(load_id: str) -> Column:
@@ -88,3 +93,8 @@ def action_of(load_id: str) -> Column:
         .when(F.col("updated_by") == load_id, "updated")
         .otherwise("unchanged")
     )
+
+
+def _gathered_by_day(trips: DataFrame) -> DataFrame:
+    """Adaptive execution splits a day that is too large for one file."""
+    return trips.withColumn("day", F.to_date("pickup_datetime")).hint("rebalance", "day").drop("day")

@@ -8,10 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.hashing import checksum
 from meterlake.functions.quoting import quoted_name
 from meterlake.operators.schemas import unite
 
 
+class RowsChanged(RuntimeError):
+    """A rewrite or a copy that must keep every row did not."""
+
+
 def best_per_key(rows: DataFrame, key: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """One row per key: the ``ranking`` columns of its highest row, and the number of ``copies`` folded into it.
 
@@ -54,3 +59,10 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("_is_new")).alias("old_count"), F.count_if("_is_new").alias("new_count"))
         .where(F.col("old_count") != F.col("new_count"))
     )
+
+
+def require_same_rows(original: DataFrame, copy: DataFrame, described_as: str) -> None:
+    """Raise unless both have the same columns, row count and checksum. Neither is shuffled."""
+    totals = [rows.agg(F.count("*"), checksum(*original.columns)) for rows in (original, copy)]
+    if original.dtypes != copy.dtypes or len(set(totals[0].union(totals[1]).collect())) > 1:
+        raise RowsChanged(f"{described_as} would change its rows")

@@ -4,12 +4,19 @@ from meterlake.plans.bronze_loads import (
     bronze_incremental_load,
     bronze_ingest,
     bronze_schema_replace,
+    bronze_version_expiry,
     bronze_version_read,
     landing_month_range,
     landing_schema_gate,
 )
-from meterlake.plans.gold_loads import gold_incremental_refresh, gold_views_publish
-from meterlake.plans.medallion import medallion_full_refresh, medallion_full_run, medallion_restart
+from meterlake.plans.gold_loads import gold_incremental_refresh, gold_star_schema, gold_views_publish
+from meterlake.plans.medallion import (
+    lakehouse_format_migration,
+    lakehouse_reopen,
+    medallion_full_refresh,
+    medallion_full_run,
+    medallion_restart,
+)
 from meterlake.plans.silver_loads import (
     green_conform_lenient,
     lineitem_quality_split,
@@ -31,10 +38,14 @@ __all__ = [
     "bronze_incremental_load",
     "bronze_ingest",
     "bronze_schema_replace",
+    "bronze_version_expiry",
     "bronze_version_read",
     "gold_incremental_refresh",
+    "gold_star_schema",
     "gold_views_publish",
     "green_conform_lenient",
+    "lakehouse_format_migration",
+    "lakehouse_reopen",
     "landing_month_range",
     "landing_schema_gate",
     "layer_reconciliation",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.lakehouse.bronze import load_bronze, load_fitting_files, load_new_files
 from meterlake.lakehouse.extract import land_months
 from meterlake.lakehouse.trial import trial_lakehouse
-from meterlake.operators.schemas import unite
+from meterlake.operators.schemas import unite, unite_labelled
 from meterlake.sources.dataset import GREEN_MAY, JUNE, MAY, YELLOW_FILES, deliveries, raw_trips
 from meterlake.sources.landing import SOURCE_COLUMN, SUFFIX, unite_files
 from meterlake.sources.literals import literal_table
@@ -27,7 +27,8 @@ def landing_month_range(
     lake = trial_lakehouse(spark, data_dir)
     land_months(lake, 2023, 5, 5)
     landings = land_months(lake, year, first_month, last_month, source)
-    requested = literal_table(spark, landings, "file_month int, source_table string, status string")
+    outcomes = [(landing.month, landing.name, landing.status) for landing in landings]
+    requested = literal_table(spark, outcomes, "file_month int, source_table string, status string")
     sizes = unite([file.row_count() for file in lake.landing.files()])
     file_name = F.concat(SOURCE_COLUMN, F.lit(SUFFIX)).alias("file_name")
     return requested.join(sizes, SOURCE_COLUMN, "left").select("file_month", file_name, "status", "row_count")
@@ -94,3 +95,22 @@ def bronze_version_read(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_version", *pickup_month(RAW_PICKUP))
         .agg(F.count("*").alias("row_count"), F.max("total_amount").alias("max_total_amount"))
     )
+
+
+def bronze_version_expiry(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Give bronze five versions, one of them a rollback, let all but the latest expire, and describe each."""
+    bronze = VersionedTable(spark, scratch_folder(spark, "bronze"))
+    files = deliveries(spark, data_dir, *YELLOW_FILES).files()
+    original = bronze.write(raw_trips(spark, data_dir))
+    bronze.write(unite_files(files[:1]))
+    bronze.write(unite_files(files[:2]))
+    bronze.restore(original.number)
+    bronze.write(unite_files(files))
+    bronze.expire(keep)
+
+    first_readable = bronze.first_readable()
+    history = [(version.number, version.rows_written, version.number >= first_readable) for version in bronze.history()]
+    figures = F.count("*").alias("row_count"), *pickup_span(RAW_PICKUP)
+    kept = {number: bronze.read(number).agg(*figures) for number, _, readable in history if readable}
+    versions = literal_table(spark, history, "table_version int, rows_written bigint, readable boolean")
+    return versions.join(unite_labelled(kept, "table_version", "*"), "table_version", "left")

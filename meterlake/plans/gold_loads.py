@@ -1,10 +1,14 @@
 """Plans that publish and refresh the gold layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.functions.numbers import finite
+from meterlake.lakehouse import star
 from meterlake.lakehouse.gold import MonthlyTotals, dashboard_series, publish_views
 from meterlake.lakehouse.trial import trial_lakehouse
-from meterlake.sources.dataset import JUNE, MAY, RAW_TRIPS, deliveries, valid_trips
+from meterlake.operators.schemas import unite
+from meterlake.sources.dataset import JUNE, MAY, RAW_TRIPS, deliveries, delivery, raw_trips, taxi_zones, valid_trips
 from meterlake.sources.scratch import scratch_folder
 from meterlake.sources.versions import VersionedTable
 from meterlake.trips import YELLOW
@@ -27,3 +31,21 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivered in (june, june):
         totals.add(delivered.name, YELLOW.passing(delivered.read()))
     return totals.averages()
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bronze and then June into a star schema, and give each dimension member's key, trips and revenue."""
+    lake, zones = trial_lakehouse(spark, data_dir, registered=True), taxi_zones(spark, data_dir)
+    for load, raw in enumerate((raw_trips(spark, data_dir), delivery(spark, data_dir, JUNE).read()), start=1):
+        star.load_star(lake, lake.spec.passing(raw, *star.RAW_COLUMNS), zones, load)
+    star.require_sound_references(lake)
+
+    figures = F.count("*").alias("trip_count"), F.sum(finite("total_amount")).alias("revenue")
+    used = star.references(lake.trip_facts.read(), *figures).where(F.col("key") != "dropoff_zone_key")
+    members = [star.dimension_table(lake, name).read().withColumn("dimension", F.lit(name)) for name in star.DIMENSIONS]
+    return (
+        unite(members, allow_missing=True)
+        .join(used, ["dimension", "member_key"], "left")
+        .select("dimension", "member", "member_key", "first_load", "borough", "trip_count", "revenue")
+        .fillna({"trip_count": 0, "revenue": 0.0})
+    )

@@ -1,16 +1,19 @@
-"""Plans that run all layers together: a first load, a refresh, and a restart after a stop."""
+"""Plans that run all layers together: a first load, a refresh, a restart, a change of format, a later session."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.bronze import load_bronze
-from meterlake.lakehouse.gold import dashboard_series
+from meterlake.lakehouse.gold import MONTHLY_MEANS, dashboard_series, store_monthly_means
+from meterlake.lakehouse.issues import deliver_file
+from meterlake.lakehouse.migration import migrate
 from meterlake.lakehouse.silver import SilverLoad
 from meterlake.lakehouse.trial import trial_lakehouse
-from meterlake.operators.schemas import unite_labelled
-from meterlake.sources.dataset import JULY, JUNE, MAY, deliveries
+from meterlake.operators.schemas import unite, unite_labelled
+from meterlake.sources.dataset import JULY, JUNE, MAY, YELLOW_FILES, deliveries, raw_trips
 from meterlake.sources.literals import literal_table
+from meterlake.sources.scratch import scratch_folder
 from meterlake.tasks import run_task
 from meterlake.trips import MONTH, pickup_month, pickup_span
 
@@ -54,6 +57,54 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return unite_labelled(totals, "layer", "*")
 
 
+def lakehouse_format_migration(spark: SparkSession, data_dir: str, table_format: str = "orc") -> DataFrame:
+    """Load May and June, move the lakehouse to another format, add July there, and describe the months of both."""
+    original = trial_lakehouse(spark, data_dir, registered=True)
+    *earlier, july = deliveries(spark, data_dir, *YELLOW_FILES).files()
+    for file in earlier:
+        deliver_file(original, file)
+    store_monthly_means(original)
+    moved = migrate(original, scratch_folder(spark, "lakehouse"), table_format)
+    deliver_file(moved, july)
+    store_monthly_means(moved)
+    return _stored_months(original).unionByName(_stored_months(moved))
+
+
+def lakehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a lakehouse with its views, open it in a new session with an empty database, and read all by name."""
+    stored = trial_lakehouse(spark, data_dir, registered=True)
+    stored.bronze.overwrite(raw_trips(spark, data_dir))
+    run_task(stored, "Silver")
+    run_task(stored, "Gold", "2023", "5")
+
+    later = trial_lakehouse(spark.newSession(), data_dir, registered=True, root=stored.settings.root)
+    later.register()
+    # The catalog is shared, so the result can belong to the caller's session.
+    reopened = Lakehouse(spark, later.settings)
+    names = {name: reopened.catalog_name(name) for name in ("taxi_bronze", "taxi_silver", "taxi_quarantine")}
+    size = F.lit("rows").alias("label"), F.count("*").cast("double").alias("figure")
+    sizes = {name: spark.table(full).agg(*size) for name, full in names.items() if spark.catalog.tableExists(full)}
+    return unite_labelled(sizes, "object_name", "*").union(dashboard_series(reopened).drop("measure"))
+
+
+def _stored_months(lake: Lakehouse) -> DataFrame:
+    layers = {
+        "bronze": lake.spec.conform(lake.bronze.read()),
+        "silver": lake.silver.read(),
+        "quarantine": lake.quarantine.read(),
+    }
+    trips = unite_labelled(layers, "layer", *pickup_month(), "pickup_datetime")
+    return (
+        unite([trips, lake.gold_table(MONTHLY_MEANS).read()], allow_missing=True)
+        .groupBy(F.lit(lake.settings.table_format).alias("table_format"), *MONTH)
+        .agg(
+            *(F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers),
+            F.max(F.when(F.col("layer") == "bronze", F.col("pickup_datetime"))).alias("last_pickup"),
+            F.max("average_total_amount").alias("average_total_amount"),
+        )
+    )
+
+
 def _registered_layers(lake: Lakehouse) -> dict[str, DataFrame]:
     """The three tables by their SQL names, all with conformed columns. A quarantine never written has no rows."""
     silver = lake.spark.table(lake.silver.name)

@@ -1,5 +1,7 @@
 """Plans that check raw rows and store them in silver and quarantine."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from meterlake.sources.tables import Table
 from meterlake.trips import GREEN, MONTH
 
 LINEITEM_SPEC = QualitySpec(
-    fields=tuple(Field(name, name) for name in ("l_orderkey", "l_extendedprice", "l_discount", "l_tax", "l_shipdate")),
+    fields=(),
     rules=(
         Rule("invalid_discount", "l_discount <= 0"),
         Rule("invalid_tax", "l_tax <= 0"),
@@ -67,11 +69,14 @@ def lineitem_quality_split(
 ) -> DataFrame:
     """Run the silver job on order lines with their own rules; count and average them by month and reasons.
 
-    Order lines do not lie in order of time, so they are gathered by month before they are written.
+    Order lines do not lie in order of time, so they are gathered by month before they are written. Columns that
+    the spec does not conform are stored as they are.
     """
+    lines = read_table(spark, data_dir, "lineitem")
+    others = (Field(name, name) for name in lines.columns if name not in spec.source_columns)
     year, month = F.year(spec.time_column).alias(spec.year_column), F.month(spec.time_column).alias(spec.month_column)
     return (
-        _split_and_read_back(read_table(spark, data_dir, "lineitem"), spec, rebalance=True)
+        _split_and_read_back(lines, replace(spec, fields=(*spec.fields, *others)), rebalance=True)
         .groupBy(year, month, "dq_failures", "dq_status")
         .agg(F.count("*").alias("row_count"), F.avg(price).alias("average_price"))
     )

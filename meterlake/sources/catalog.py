@@ -1,4 +1,4 @@
-"""Make stored Parquet tables available to SQL under a name."""
+"""Make stored tables available to SQL under a name."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -10,7 +10,9 @@ from meterlake.functions.quoting import quoted_name, quoted_text
 from meterlake.sources.storage import Storage
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
+def register_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str], file_format: str
+) -> None:
     """Register the folder as an external table if it is not yet, and make the name show its present state.
 
     A name that stands for other data is an error: it is neither taken over nor silently left to answer in its place.
@@ -23,14 +25,21 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
             registered = False
     if not registered:
         layout = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})" if partition_by else ""
-        columns = schema.toNullable().toDDL()
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION {quoted_text(path)}")
+        storage = f"USING {quoted_name(file_format)} {layout} LOCATION {quoted_text(path)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) {storage}")
     if partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     else:
         spark.catalog.refreshTable(name)
 
 
+def release_name(spark: SparkSession, name: str, path: str) -> None:
+    """Free a name that stands for the external table at ``path``, whose files stay. Any other use is an error."""
+    if spark.catalog.tableExists(name):
+        _require_external_at(spark, name, path)
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _columns(schema: StructType, partition_by: Sequence[str]) -> list[tuple[str, str]]:
     """Names and types in the catalog's order, which has the partition columns last."""
     names = [name for name in schema.names if name not in partition_by]

@@ -5,6 +5,7 @@ A landing file is one Parquet file, or a folder of Parquet parts under the same
 
 import hashlib
 import json
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -16,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from meterlake.functions.hashing import checksum
 from meterlake.functions.quoting import quoted_glob
 from meterlake.operators.schemas import SchemaMismatch, colliding_names, normalize_names, unite
 from meterlake.session import concurrently
-from meterlake.sources.storage import Entry, Storage
+from meterlake.sources.storage import Entry, Storage, is_hidden
 
 SUFFIX = ".parquet"
 SOURCE_COLUMN = "source_table"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LandingFile:
@@ -42,6 +46,12 @@ class LandingFile:
         """:meth:`read` with the file's name in every row."""
         return self.read().withColumn(SOURCE_COLUMN, F.lit(self.name))
 
+    def issue(self) -> str:
+        """A digest of the columns and rows, which tells a corrected file from the same one delivered again."""
+        rows = self.read()
+        content = rows.dtypes, rows.agg(F.count("*"), checksum(*rows.columns)).first()
+        return hashlib.sha256(json.dumps(content).encode()).hexdigest()
+
     def year_and_month(self) -> tuple[int, int]:
         """The month that the file is published for, from the end of its name."""
         if not (match := re.search(r"_(\d{4})[-_](\d{2})$", self.name)):
@@ -82,8 +92,11 @@ class LandingFolder:
         return open_files(self.spark, {name: [f"{self.path}/{name}{SUFFIX}"] for name in names})
 
     def _entries(self) -> list[Entry]:
-        entries = Storage(self.spark).entries(self.path)
-        return [e for e in entries if any(fnmatchcase(e.name, pattern + SUFFIX) for pattern in self.patterns)]
+        entries = Storage(self.spark).entries(self.path, hidden=True)
+        wanted = [e for e in entries if any(fnmatchcase(e.name, pattern + SUFFIX) for pattern in self.patterns)]
+        if hidden := [entry.name for entry in wanted if is_hidden(entry.name)]:
+            log.warning("not loading %s: Spark hides names that start with _ or a dot", ", ".join(hidden))
+        return [entry for entry in wanted if not is_hidden(entry.name)]
 
 
 def open_files(spark: SparkSession, paths_by_name: dict[str, list[str]]) -> list[LandingFile]:

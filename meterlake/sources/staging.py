@@ -1,7 +1,7 @@
 """Change a table's folder by renames that are noted first, so that a run which stops halfway can always be finished.
 
 New files are written in full to ``TABLE.staging``. A note there then lists which paths leave the table and which enter
-it, and only after that is anything renamed. What leaves the table is kept in ``TABLE.replaced`` and never deleted.
+it, and only after that is anything renamed. What leaves the table is kept in ``TABLE.replaced``.
 Like Spark's own stream checkpoints, this relies on a file system whose renames are atomic.
 """
 
@@ -17,6 +17,7 @@ WHOLE_TABLE = ""
 
 _PLANNED = "_planned.json"
 _DONE = "_done.json"
+_STAMP = "%Y%m%dT%H%M%S"
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ class Staging:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Begin a change. Its folder is removed afterwards, unless it is needed to finish the change."""
-        folder = self._storage.new_folder(f"{self._table}.staging", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+        folder = self._storage.new_folder(f"{self._table}.staging", prefix=f"{datetime.now(UTC):{_STAMP}}-")
         try:
             yield Change(folder.path)
         except Exception:
@@ -59,12 +60,22 @@ class Staging:
             else:
                 yield path
 
-    def commit(self, change: Change, entering: Sequence[str], leaving: Sequence[str]) -> None:
-        """Take ``leaving`` out of the table, then move ``entering`` from the new files into it, in that order."""
+    def commit(self, change: Change, entering: Sequence[str], leaving: Sequence[str], keep: bool = True) -> None:
+        """Take ``leaving`` out of the table, and move ``entering`` from the new files into it, in that order.
+
+        A path that does both leaves just before it enters, so readers miss one partition at a time and not all.
+        Only a caller that wrote what leaves, in this same run, may choose not to ``keep`` it.
+        """
         stored = [path for path in leaving if self._storage.exists(f"{self._table}/{path}")]
-        self._storage.write_json(f"{change.folder}/{_PLANNED}", {"leaving": stored, "entering": list(entering)})
+        plan = {"leaving": stored, "entering": list(entering), "keep": keep}
+        self._storage.write_json(f"{change.folder}/{_PLANNED}", plan)
         self.finish(change)
 
+    def replaced_before(self, time: datetime) -> list[str]:
+        """The folders that keep what left the table before ``time``."""
+        stamp = f"{time.astimezone(UTC):{_STAMP}}"
+        return [entry.path for entry in self._storage.entries(f"{self._table}.replaced") if entry.name < stamp]
+
     def unfinished(self) -> list[Change]:
         """The changes that were noted but not completed."""
         folders = (entry.path for entry in self._storage.entries(f"{self._table}.staging"))
@@ -73,12 +84,15 @@ class Staging:
     def finish(self, change: Change) -> None:
         """Carry out a noted change. A rename whose destination exists has been done before."""
         plan = self._storage.read_json(f"{change.folder}/{_PLANNED}")
-        kept = f"{self._table}.replaced/{change.folder.rpartition('/')[2]}"
-        self._move_missing(plan["leaving"], self._table, kept)
-        self._move_missing(plan["entering"], change.new_files, self._table)
+        keep, leaving = plan.get("keep", True), set(plan["leaving"])
+        aside = f"{self._table}.replaced/{change.folder.rpartition('/')[2]}" if keep else f"{change.folder}/old"
+        self._move_missing(sorted(leaving - set(plan["entering"])), self._table, aside)
+        for path in plan["entering"]:
+            self._move_missing([path] if path in leaving else [], self._table, aside)
+            self._move_missing([path], change.new_files, self._table)
         self._storage.move(f"{change.folder}/{_PLANNED}", f"{change.folder}/{_DONE}")
-        if plan["leaving"]:
-            log.info("what left %s is kept in %s", self._table, kept)
+        if leaving and keep:
+            log.info("what left %s is kept in %s", self._table, aside)
 
     def _move_missing(self, paths: Sequence[str], source: str, destination: str) -> None:
         for path in paths:

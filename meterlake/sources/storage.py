@@ -1,6 +1,6 @@
 """Listing, renaming and small JSON markers on any file system that the session can reach.
 
-This goes through Hadoop, so paths and credentials mean the same as they do to Spark's readers. No row passes here.
+This goes through Hadoop, so paths and credentials mean the same as they do to Spark's readers.
 """
 
 import json
@@ -21,6 +21,11 @@ class Entry(NamedTuple):
     modified: int
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 class Storage:
     """File operations with the Hadoop configuration of one session."""
 
@@ -34,20 +39,26 @@ class Storage:
         file_system, target = self._resolve(path)
         return file_system.exists(target)
 
+    def entry(self, path: str) -> Entry:
+        """What a listing would tell of ``path``."""
+        file_system, target = self._resolve(path)
+        status = file_system.getFileStatus(target)
+        return Entry(target.getName(), path, status.isDirectory(), status.getLen(), status.getModificationTime())
+
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         file_system, target = self._resolve(path)
         return file_system.makeQualified(target).toString()
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``, by name. Like Spark, this hides names that start with ``_`` or ``.``."""
+    def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
+        """What lies directly in ``folder``, by name. As for Spark, names that start with _ or a dot are ``hidden``."""
         file_system, target = self._resolve(folder)
         if not file_system.exists(target):
             return []
         found = []
         for status in file_system.listStatus(target):
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if hidden or not is_hidden(name):
                 path = f"{folder.rstrip('/')}/{name}"
                 found.append(Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime()))
         return sorted(found)
@@ -70,6 +81,12 @@ class Storage:
         if not file_system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
+    def copy(self, source: str, destination: str) -> None:
+        """Stream one file to a new place through this process."""
+        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        delete_source = overwrite = False
+        copier.copy(*self._resolve(source), *self._resolve(destination), delete_source, overwrite, self._configuration)
+
     def read_json(self, path: str) -> Any:
         """The content of a marker."""
         file_system, target = self._resolve(path)

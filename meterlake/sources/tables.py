@@ -1,4 +1,4 @@
-"""Parquet tables whose writes can be repeated after a failure without losing or doubling a row.
+"""Tables of files whose writes can be repeated after a failure without losing or doubling a row.
 
 A plain Spark overwrite is repaired by running it again. Appends, and rewrites that are computed from the table itself,
 cannot simply be run again. They are written once, as a draft beside the table, and then moved into it (see
@@ -8,9 +8,11 @@ A table has one writer at a time, and readers are not isolated from it.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -20,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from meterlake.functions.quoting import quoted_name
+from meterlake.functions.quoting import quoted_glob, quoted_name
 from meterlake.operators.schemas import require_same_columns
 from meterlake.session import concurrently, default_setting
 from meterlake.sources.catalog import register_table
 from meterlake.sources.literals import literal_table
 from meterlake.sources.staging import WHOLE_TABLE, Change, Staging
-from meterlake.sources.storage import Entry, Storage
+from meterlake.sources.storage import Storage
 
 # Rows arrive roughly in order of time, so a task meets few months. Keeping a file open for each spares the sort that
 # Spark otherwise puts before a partitioned write; a task that meets more than this falls back to sorting.
@@ -35,6 +37,8 @@ OPEN_FILES_PER_TASK = 32
 # Streams skip files that are a week older than the newest, but a file that is moved into place keeps its old time.
 ANY_FILE_AGE = "36500d"
 
+FILE_COLUMN = "stored_file"
+
 _SCHEMA = "_schema.json"
 _RECEIPTS = "_loads"
 
@@ -54,7 +58,7 @@ class Draft(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. With a ``name``, every write also brings the catalog up to date.
+    """A folder of files in a ``format`` such as Parquet or ORC. With a ``name``, every write also updates the catalog.
 
     Writes return the number of rows written, counted during the write itself. They do not shuffle unless the table
     asks to ``rebalance``, which gives files of even size where each task would write a sliver of every partition.
@@ -67,6 +71,7 @@ class Table:
     name: str | None = None
     rebalance: bool = False
     keep_replaced: bool = False
+    format: str = "parquet"
 
     # Reading
 
@@ -75,12 +80,16 @@ class Table:
 
         It is kept beside the data because a partitioned table without rows has no file to take it from.
         """
-        if self._storage.exists(marker := f"{self.path}/{_SCHEMA}"):
-            return StructType.fromJson(self._storage.read_json(marker))
+        if marker := self._marker():
+            return StructType.fromJson(marker)
         if any(self._storage.data_files(self.path)):
-            return self.spark.read.parquet(self.path).schema
+            return self.spark.read.load(self.path, self.format).schema
         return None
 
+    def build_id(self) -> str:
+        """An id that changes with every overwrite of the whole table, and with nothing else."""
+        return self._marker().get("build", "")
+
     def exists(self) -> bool:
         """Whether the table has been written, even without rows."""
         return self.schema() is not None
@@ -104,10 +113,17 @@ class Table:
             return F.lit(False)
         return F.expr(f"array({', '.join(map(quoted_name, self.partition_by))}) IN ({values})")
 
-    def files_of(self, partition: Partition) -> dict[str, Entry]:
-        """The data files of one partition, by their paths within the table."""
-        folder = self._folder_of(partition)
-        return {f"{folder}/{entry.name}": entry for entry in self._storage.entries(f"{self.path}/{folder}")}
+    def read_with_file(self) -> DataFrame:
+        """:meth:`read` with each row's ``stored_file``, as a path within the table."""
+        folders = (F.concat(F.lit(f"{column}="), F.col(quoted_name(column))) for column in self.partition_by)
+        return self.read().withColumn(FILE_COLUMN, F.concat_ws("/", *folders, "_metadata.file_name"))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files, named as :meth:`read_with_file` does. No other file is listed or opened."""
+        if not files:
+            return self.read().limit(0)
+        paths = [f"{self.path}/{quoted_glob(file)}" for file in files]
+        return self._scan(self.spark.read.option("basePath", self.path), paths)
 
     def has_load(self, load_id: str) -> bool:
         """Whether the table holds a receipt for this load. An interrupted append is finished first."""
@@ -118,10 +134,18 @@ class Table:
         """The receipts of the loads since the last overwrite: each has a ``load_id``, its ``rows`` and any details."""
         return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
 
-    def loaded_files(self) -> set[str]:
-        """The landing files that the receipts name under ``files``. An interrupted append is finished first."""
+    def loaded_files(self, ignoring_feed: str | None = None) -> set[str]:
+        """The landing files that receipts name under ``files``. An interrupted append is finished first.
+
+        A stream may load the parts of one file in several batches, so it ignores the receipts of its own ``feed``.
+        """
         self.recover()
-        return {name for receipt in self.loads() for name in receipt.get("files", ())}
+        receipts = (receipt for receipt in self.loads() if receipt.get("feed", "") != ignoring_feed)
+        return {name for receipt in receipts for name in receipt.get("files", ())}
+
+    def replaced_before(self, time: datetime) -> list[str]:
+        """The folders beside the table that keep what left it before ``time``. Nothing reads them."""
+        return self._staging.replaced_before(time)
 
     # Overwriting
 
@@ -136,11 +160,41 @@ class Table:
             self._staging.commit(draft.change, [WHOLE_TABLE], [WHOLE_TABLE])
         return self._announce(draft.row_count)
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` has rows for, and touch no others."""
+    def republish(self, rows: DataFrame) -> int:
+        """Replace the whole table through a draft, as often as every batch of a stream, without piling up copies.
+
+        A version that this very object published is dropped. Any other is kept beside the table.
+        """
+        self.recover()
+        is_own = self.build_id() in self._published_builds and not self.loads()
+        with self.draft(rows) as draft:
+            self._staging.commit(draft.change, [WHOLE_TABLE], [WHOLE_TABLE], keep=not is_own)
+        self._published_builds[:] = [self.build_id()]
+        return self._announce(draft.row_count)
+
+    def overwrite_partition(self, rows: DataFrame, partition: Partition) -> int:
+        """Replace one partition by the ``rows`` that belong in it, even if there are none, and touch no others."""
         self.recover()
         self.require_fit(rows)
-        return self._announce(self._write([rows], "dynamic"))
+        rows = rows.where(self.in_partitions([partition]))
+        if self.keep_replaced:
+            with self._draft([rows]) as draft:
+                self.swap_partitions(draft, [partition])
+            return draft.row_count
+        if not (row_count := self._write([rows], "dynamic")):
+            self.drop_partitions([partition])
+        return self._announce(row_count)
+
+    def copy_from(self, original: "Table") -> int:
+        """Become a copy of another table, with its build id and its receipts, so that loads can go on from here."""
+        self.recover()
+        with self._staging.change() as change:
+            copy = replace(self, path=change.new_files, name=None)
+            row_count = copy._write([original.read()], "static", original.build_id())
+            for receipt in original.loads():
+                self._storage.write_json(f"{copy.path}/{_receipt_path(receipt['load_id'])}", receipt)
+            self._staging.commit(change, [WHOLE_TABLE], [WHOLE_TABLE])
+        return self._announce(row_count)
 
     def record_load(self, load_id: str, row_count: int, **details: Any) -> None:
         """Leave a receipt for rows that have been written."""
@@ -175,19 +229,20 @@ class Table:
         self.require_fit(*parts)
         return self._draft(parts)
 
-    def add(self, draft: Draft, load_id: str, **details: Any) -> None:
-        """Move a draft into the table. Its receipt comes last, and so says that the whole load is in."""
+    def add(self, draft: Draft, load_id: str, in_place_of: Sequence[str] = (), **details: Any) -> None:
+        """Move a draft into the table, in place of any files. Its receipt comes last, and so says that all is in."""
         draft.stored.record_load(load_id, draft.row_count, **details)
-        self._commit(draft, [*self._staging.new_paths(draft.change), _receipt_path(load_id)], [])
+        self._commit(draft, [*self._staging.new_paths(draft.change), _receipt_path(load_id)], in_place_of)
         log.info("added %d rows to %s as load %s", draft.row_count, self.name or self.path, load_id)
 
     def swap_partitions(self, draft: Draft, partitions: Iterable[Partition]) -> None:
         """Replace the given partitions by those of a draft, and let the rest of the draft go."""
         folders = [self._folder_of(partition) for partition in partitions]
-        self._commit(draft, folders, folders)
+        drafted = [folder for folder in folders if self._storage.exists(f"{draft.stored.path}/{folder}")]
+        self._commit(draft, drafted, folders)
 
     def swap_files(self, draft: Draft, files: Iterable[str]) -> None:
-        """Replace some files, named as :meth:`files_of` does, by all those of a draft."""
+        """Replace some files, named as :meth:`read_with_file` does, by all those of a draft."""
         self._commit(draft, list(self._staging.new_paths(draft.change)), list(files))
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
@@ -210,7 +265,7 @@ class Table:
         """Make the table's name, if it has one, show the stored columns, partitions and files."""
         if self.name:
             location = self._storage.qualified(self.path)
-            register_table(self.spark, self.name, location, self._stored_schema(), self.partition_by)
+            register_table(self.spark, self.name, location, self._stored_schema(), self.partition_by, self.format)
 
     def require_fit(self, *frames: DataFrame) -> None:
         """Raise if the table exists with other columns or types than any of ``frames``."""
@@ -226,6 +281,17 @@ class Table:
     def _staging(self) -> Staging:
         return Staging(self._storage, self.path)
 
+    @cached_property
+    def _published_builds(self) -> list[str]:
+        return []
+
+    def _marker(self) -> dict[str, Any]:
+        path = f"{self.path}/{_SCHEMA}"
+        marker = self._storage.read_json(path) if self._storage.exists(path) else {}
+        if marker.get("format", self.format) != self.format:
+            raise ValueError(f"{self.path} is stored as {marker['format']}, not as {self.format}")
+        return marker
+
     def _stored_schema(self) -> StructType:
         if (schema := self.schema()) is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -234,17 +300,17 @@ class Table:
     def _folder_of(self, partition: Partition) -> str:
         return "/".join(f"{column}={value:d}" for column, value in zip(self.partition_by, partition, strict=True))
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader, paths: list[str] | None = None) -> DataFrame:
         schema = self._stored_schema()
-        return reader.schema(schema).parquet(self.path).selectExpr(*map(quoted_name, schema.names))
+        return reader.load(paths or self.path, self.format, schema).selectExpr(*map(quoted_name, schema.names))
 
-    def _write(self, parts: Sequence[DataFrame], overwrite_mode: str) -> int:
+    def _write(self, parts: Sequence[DataFrame], overwrite_mode: str, build_id: str | None = None) -> int:
         def write(rows: DataFrame) -> int:
             written = Observation()
             arranged = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
             writer = arranged.observe(written, F.count("*").alias("rows")).write
-            writer.option("partitionOverwriteMode", overwrite_mode).parquet(
-                self.path, mode="overwrite", partitionBy=list(self.partition_by) or None
+            writer.option("partitionOverwriteMode", overwrite_mode).save(
+                self.path, self.format, mode="overwrite", partitionBy=list(self.partition_by) or None
             )
             return written.get["rows"]
 
@@ -252,7 +318,8 @@ class Table:
         with default_setting(session, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)):
             row_count = sum(concurrently(session, write, parts))
         if not self._storage.exists(marker := f"{self.path}/{_SCHEMA}"):
-            self._storage.write_json(marker, parts[0].schema.toNullable().jsonValue())
+            build = {"format": self.format, "build": uuid.uuid4().hex if build_id is None else build_id}
+            self._storage.write_json(marker, parts[0].schema.toNullable().jsonValue() | build)
         return row_count
 
     @contextmanager
@@ -273,12 +340,21 @@ class Table:
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table as one load, with any ``details`` for its receipt."""
+    """Rows to add to a table as one load, with any ``details`` for its receipt.
+
+    The stored rows that meet ``replaces`` leave in the same step. Only the files that hold them are rewritten.
+    """
 
     table: Table
     rows: DataFrame
     load_id: str
     details: Mapping[str, Any] = field(default_factory=dict)
+    replaces: Column | None = None
+
+
+def files_holding(rows: DataFrame) -> list[str]:
+    """The files in which some rows of :meth:`Table.read_with_file` are stored."""
+    return sorted(file for (file,) in rows.select(FILE_COLUMN).dropna().distinct().collect())
 
 
 def append_all(appends: Sequence[Append]) -> list[int]:
@@ -299,15 +375,24 @@ def append_all(appends: Sequence[Append]) -> list[int]:
     if not (pending := {position: appends[position] for position in first_of_load.values()}):
         return added
 
+    rewritten = [append.table.path for append in pending.values() if append.replaces is not None]
+    if len(set(rewritten)) < len(rewritten):
+        raise ValueError("loads that replace rows of one table could rewrite the same file, and must run in turn")
+
     with ExitStack() as open_drafts:
 
-        def write_draft(append: Append) -> Draft:
-            return open_drafts.enter_context(append.table.draft(append.rows))
+        def write_draft(append: Append) -> tuple[Draft, list[str]]:
+            table, rows, files = append.table, append.rows, []
+            if append.replaces is not None:
+                table.require_fit(rows)
+                files = files_holding(table.read_with_file().where(append.replaces))
+                rows = rows.unionByName(table.read_files(files).where(~append.replaces.eqNullSafe(True)))
+            return open_drafts.enter_context(table.draft(rows)), files
 
         drafts = concurrently(appends[0].table.spark, write_draft, pending.values())
-        for (position, append), draft in zip(pending.items(), drafts):
+        for (position, append), (draft, files) in zip(pending.items(), drafts):
             append.table.require_fit(append.rows)
-            append.table.add(draft, append.load_id, **append.details)
+            append.table.add(draft, append.load_id, files, **append.details)
             added[position] = draft.row_count
     return added
 

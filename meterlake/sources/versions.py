@@ -1,14 +1,17 @@
 """A table that keeps every load as a numbered version, for audits and for rolling an overwrite back."""
 
-import uuid
+import logging
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.storage import Storage
+from meterlake.sources.storage import OwnFolder, Storage
 from meterlake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -22,13 +25,27 @@ class Version:
     committed_at: str
 
 
+class Expiry(NamedTuple):
+    """What an expiry freed, and the folders that no version needs any more but that another run wrote."""
+
+    files_freed: int
+    bytes_freed: int
+    left_to_remove: list[str]
+
+
+class VersionExpired(LookupError):
+    """The version is in the history, but its rows can no longer be read."""
+
+
 class VersionedTable:
     """Each write fills a new folder and then adds a history entry, so a version is visible whole or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self._spark = spark
-        self._path = path
+        self._path = path.rstrip("/")
+        self._format = file_format
         self._storage = Storage(spark)
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
@@ -44,19 +61,56 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        return Table(self._spark, f"{self._path}/{self.version(number).folder}").read()
+        return self._table(self._readable(number).folder).read()
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> Version:
         """Store ``rows``, of any schema, as the next version. They may be computed from earlier versions."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows_written = Table(self._spark, f"{self._path}/{folder}").overwrite(rows)
-        return self._commit("WRITE", rows_written, folder, load_id)
+        own = self._storage.new_folder(f"{self._path}/data")
+        folder = own.path.removeprefix(f"{self._path}/")
+        self._own_folders[folder] = own
+        return self._commit("WRITE", self._table(folder).overwrite(rows), folder, load_id)
 
     def restore(self, number: int) -> Version:
         """Make an earlier version the latest again. The new entry points at its files; no row is read or copied."""
-        earlier = self.version(number)
+        earlier = self._readable(number)
         return self._commit("RESTORE", earlier.rows_written, earlier.folder, None)
 
+    def first_readable(self) -> int:
+        """The number below which all versions have expired."""
+        marks = self._storage.entries(f"{self._path}/expiries")
+        return self._storage.read_json(marks[-1].path) if marks else 0
+
+    def expire(self, keep: int) -> Expiry:
+        """Make all but the latest ``keep`` versions unreadable, and free the files that no kept version needs.
+
+        Their history entries stay. Only folders that this object wrote are removed: a path that was read from storage
+        is never deleted, but is reported for the owner of the storage to remove.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        history = self.history()
+        if (first_kept := len(history) - keep) > self.first_readable():
+            self._storage.write_json(f"{self._path}/expiries/{first_kept:010d}.json", first_kept)
+        needed = {version.folder for version in history[self.first_readable() :]}
+        sizes, left_to_remove = [], []
+        for folder in sorted({version.folder for version in history} - needed):
+            if own := self._own_folders.pop(folder, None):
+                sizes += [file.size for file in self._storage.entries(own.path)]
+                own.remove()
+            elif self._storage.exists(path := f"{self._path}/{folder}"):
+                left_to_remove.append(path)
+        expiry = Expiry(len(sizes), sum(sizes), left_to_remove)
+        log.info("expired old versions of %s: %s", self._path, expiry)
+        return expiry
+
+    def _readable(self, number: int | None) -> Version:
+        if (version := self.version(number)).number < self.first_readable():
+            raise VersionExpired(f"version {number} of {self._path} has expired")
+        return version
+
+    def _table(self, folder: str) -> Table:
+        return Table(self._spark, f"{self._path}/{folder}", format=self._format)
+
     def _commit(self, operation: str, rows_written: int, folder: str, load_id: str | None) -> Version:
         version = Version(self._next_number(), operation, rows_written, folder, load_id, datetime.now(UTC).isoformat())
         self._storage.write_json(self._entry(version.number), asdict(version))

@@ -3,7 +3,8 @@
 Trips come months late and wrong clocks date some far ahead, so a watermark would drop real trips; there is none.
 State stays small all the same, because it has one row per stretch of the calendar and not per trip, and rows are
 summed within their partitions before they reach it. Each batch rewrites the whole small table from that state, which
-also corrects earlier rows, withdraws cancelled alarms, and makes a replayed batch harmless.
+also corrects earlier rows, withdraws cancelled alarms, and makes a replayed batch harmless. The new table is swapped
+in only once it is complete, so a batch that fails leaves the last one to be read.
 """
 
 from fractions import Fraction
@@ -102,7 +103,7 @@ def _keep_current(summary: DataFrame, lake: Lakehouse, name: str, trigger: Trigg
     partitions = max(MIN_STATE_PARTITIONS, lake.spark.sparkContext.defaultParallelism // CORES_PER_STATE_PARTITION)
     return start_stream(
         summary,
-        lambda batch, _: table.overwrite(batch),
+        lambda batch, _: table.republish(batch),
         lake.stream_checkpoint(name),
         trigger,
         output_mode="complete",

@@ -1,7 +1,7 @@
 """Streams that store every row exactly once: landing files into bronze, and bronze into silver and quarantine."""
 
 from collections import defaultdict
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions.quoting import quoted_glob
 from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.bronze import as_bronze_rows
-from meterlake.lakehouse.silver import append_batches
+from meterlake.lakehouse.silver import append_batches, append_files
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.schemas import unite
 from meterlake.sources.dataset import JUNE, MAY, RAW_TRIPS, YELLOW_FILES, deliveries, table_path
-from meterlake.sources.landing import SUFFIX, LandingFolder, open_files
+from meterlake.sources.landing import SOURCE_COLUMN, SUFFIX, LandingFolder, open_files
 from meterlake.sources.storage import Storage
 from meterlake.sources.tables import ANY_FILE_AGE
-from meterlake.streaming.runner import MAX_FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, replay, start_stream
+from meterlake.streaming.runner import MAX_FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, feed_of, replay, start_stream
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -46,20 +46,23 @@ def start_bronze_stream(
 
     ``landing`` is by default the lakehouse's own folder. A Parquet stream has one fixed schema, which the next file
     may not have. So the stream tracks which files are new, without opening them, and each batch scans its files with
-    their own schemas. Every batch leaves a receipt with its files and the rows it wrote.
+    their own schemas. Every batch leaves a receipt with its files and the rows it wrote. A file that the
+    receipt of any other loader names is passed over.
     """
     landing = landing or lake.landing
     folder = Storage(lake.spark).qualified(landing.path)
+    loaded_by_others = cache(lake.bronze.loaded_files)
 
     def load(listing: DataFrame, load_id: str) -> None:
-        parts = defaultdict(list)
+        feed, parts = feed_of(load_id), defaultdict(list)
         # At most MAX_FILES_PER_BATCH files, which Spark lists twice if one of their names looks like a pattern.
         for path in sorted({listed.path for listed in listing.collect()}):
-            landed_as = path.removeprefix(f"{folder}/").partition("/")[0]
-            parts[landed_as.removesuffix(SUFFIX)].append(path)
+            name = path.removeprefix(f"{folder}/").partition("/")[0].removesuffix(SUFFIX)
+            if name not in loaded_by_others(feed):
+                parts[name].append(path)
         if parts:
             rows = unite([as_bronze_rows(file, lake.bronze_columns) for file in open_files(lake.spark, parts)])
-            lake.bronze.append_once(rows, load_id, files=sorted(parts))
+            lake.bronze.append_once(rows, load_id, files=sorted(parts), feed=feed)
 
     new_files = (
         lake.spark.readStream.format("binaryFile")
@@ -72,9 +75,16 @@ def start_bronze_stream(
 
 
 def start_silver_stream(bronze: DataFrame, lake: Lakehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Check a stream of bronze rows and append each to silver or quarantine. A replayed batch doubles no row."""
+    """Check a stream of bronze rows and append each to silver or quarantine. A replayed batch doubles no row.
+
+    If the rows tell their ``source_table``, those of a file that another loader has put into silver are passed over.
+    """
 
     def route(batch: DataFrame, load_id: str) -> None:
-        append_batches({load_id: batch}, lake.spec, lake.silver, lake.quarantine)
+        if SOURCE_COLUMN in batch.columns:
+            files = [name for (name,) in batch.select(SOURCE_COLUMN).distinct().collect()]
+            append_files(batch, files, lake.spec, lake.silver, lake.quarantine, load_id, feed_of(load_id))
+        else:
+            append_batches({load_id: batch}, lake.spec, lake.silver, lake.quarantine)
 
     return start_stream(bronze, route, lake.stream_checkpoint("silver"), trigger)

@@ -50,6 +50,11 @@ def start_stream(
         return writer.foreachBatch(write).start()
 
 
+def feed_of(load_id: str) -> str:
+    """What the load ids of all batches of one stream have in common."""
+    return load_id.rpartition("-")[0]
+
+
 def replay(
     spark: SparkSession,
     path: str,

@@ -3,6 +3,7 @@
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,11 @@ from meterlake.audits.failures import SEGMENT_COLUMNS, daily_alerts, root_causes
 from meterlake.audits.reconciliation import reconcile
 from meterlake.audits.rules import rule_counts
 from meterlake.audits.selftest import require_sound_rules
-from meterlake.lakehouse import archive, bronze, compaction, extract, gold, replay, silver, unique_trips
+from meterlake.lakehouse import archive, bronze, compaction, extract, gold, issues, replay, silver, unique_trips
 from meterlake.lakehouse.layout import Lakehouse
 from meterlake.session import concurrently
-from meterlake.sources.landing import LandingFile
+from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
+from meterlake.sources.literals import literal_table
 from meterlake.streaming.ingest import start_bronze_stream, start_silver_stream
 from meterlake.trips import ROUTE
 
@@ -30,6 +32,11 @@ def _extract(lake: Lakehouse, year: int, first_month: int, last_month: int) -> l
     return extract.land_months(lake, year, first_month, last_month)
 
 
+def _reland(lake: Lakehouse, year: int, month: int) -> list[extract.Landing]:
+    """Land a month that has been published again, in place of the file that is there."""
+    return extract.land_months(lake, year, month, month, again=True)
+
+
 def _bronze(lake: Lakehouse) -> int:
     """Rebuild bronze from all landing files."""
     return bronze.load_bronze(lake.landing, lake.bronze)
@@ -67,6 +74,8 @@ def _bronze_append(lake: Lakehouse) -> dict[str, int]:
 
 def _stream(lake: Lakehouse) -> None:
     """Stream the files that landed since the last such run into bronze, and on into silver and quarantine."""
+    if lake.bronze.exists() and SOURCE_COLUMN not in lake.bronze.schema().names:
+        raise UsageError("bronze was built by a full load, so a stream cannot tell which of its rows silver has")
     start_bronze_stream(lake).awaitTermination()
     if lake.bronze.exists():
         start_silver_stream(lake.bronze.read_stream(), lake).awaitTermination()
@@ -75,10 +84,12 @@ def _stream(lake: Lakehouse) -> None:
 def _append(lake: Lakehouse, year: int, month: int) -> silver.SplitCounts:
     """Add one landed file to silver and quarantine, unless they already have it."""
     file = _landed(lake, year, month)
-    if file.name in lake.silver.loaded_files():
-        log.info("%s came into silver with the last full load", file.name)
-        return silver.SplitCounts(0, 0)
-    return silver.append_batches({file.name: file.read()}, lake.spec, lake.silver, lake.quarantine)
+    return silver.append_files(file.read_with_source(), [file.name], lake.spec, lake.silver, lake.quarantine, file.name)
+
+
+def _deliver(lake: Lakehouse, year: int, month: int) -> bool:
+    """Load one landed file into all three layers, each row with the name of its file, in place of any earlier issue."""
+    return issues.deliver_file(lake, _landed(lake, year, month))
 
 
 def _publish(lake: Lakehouse, year: int, month: int) -> silver.QualityVerdict:
@@ -138,18 +149,28 @@ def _audit(lake: Lakehouse) -> None:
 def _reconcile(lake: Lakehouse) -> DataFrame:
     """Store, month by month, whether the rows and money of silver, quarantine and the archive add up to bronze."""
     raw = lake.spec.conform(lake.bronze.read())
-    parts = {"silver": lake.silver, "quarantine": lake.quarantine, "archive": lake.archive}
+    parts = {name: getattr(lake, name).read_or_empty(raw.schema) for name in ("silver", "quarantine", "archive")}
+    if lake.archive.exists():
+        parts["archive"] = archive.current_strays(lake.silver, lake.archive)
     result = lake.audit_table("layer_reconciliation")
-    result.overwrite(reconcile(raw, {name: table.read_or_empty(raw.schema) for name, table in parts.items()}))
+    result.overwrite(reconcile(raw, parts))
     return result.read()
 
 
+def _expired(lake: Lakehouse) -> DataFrame:
+    """List the folders of replaced rows that have been kept for longer than configured, and may now be removed."""
+    limit = datetime.now(UTC) - timedelta(days=lake.settings.replaced_days)
+    folders = [(table.path, folder) for table in lake.stored_tables() for folder in table.replaced_before(limit)]
+    return literal_table(lake.spark, folders, "table_path string, folder string")
+
+
 def _landed(lake: Lakehouse, year: int, month: int) -> LandingFile:
     return lake.landing.open([extract.landing_name(lake.settings.source, year, month)])[0]
 
 
 TASKS: dict[str, Callable[..., Any]] = {
     "Extract": _extract,
+    "Reland": _reland,
     "Bronze": _bronze,
     "Silver": _silver,
     "Load": _load,
@@ -157,6 +178,7 @@ TASKS: dict[str, Callable[..., Any]] = {
     "BronzeAppend": _bronze_append,
     "Stream": _stream,
     "Append": _append,
+    "Deliver": _deliver,
     "Publish": _publish,
     "Replace": _replace,
     "Deduplicate": _deduplicate,
@@ -167,6 +189,7 @@ TASKS: dict[str, Callable[..., Any]] = {
     "CheckRules": _check_rules,
     "Audit": _audit,
     "Reconcile": _reconcile,
+    "Expired": _expired,
 }
 
 

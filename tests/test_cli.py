@@ -8,8 +8,9 @@ import pytest
 
 from meterlake.cli import main
 from meterlake.lakehouse import Lakehouse, Settings
+from meterlake.lakehouse.migration import migrate
 from meterlake.queries import all_queries
-from meterlake.tasks import run_task
+from meterlake.tasks import UsageError, run_task
 from tests.support import data_files, rows_of, trip, write_parquet
 
 
@@ -89,6 +90,81 @@ def test_the_stream_task_carries_new_files_through_to_silver(lake, config):
         assert lake.silver.read().count() == silver_rows
 
 
+@pytest.mark.parametrize(
+    "tasks",
+    [
+        "Load 2023 5 6, Archive 2023 1 6, Load 2023 5 6",
+        "Load 2023 5 6, Archive 2023 1 6, Load 2023 5 6, Archive 2023 1 6",
+        "BronzeAppend, Stream",
+        "BronzeAppend, Silver, Stream",
+        "Stream, BronzeAppend, Append 2023 5",
+        "Append 2023 5, Stream",
+        "Deliver 2023 5, Deliver 2023 6, Archive 2023 1 6, Deliver 2023 6, BronzeAppend, Stream, Append 2023 6",
+    ],
+)
+def test_no_order_of_loaders_doubles_a_row(lake, config, tasks):
+    for task in ("Extract 2023 5 6", *tasks.split(",")):
+        run_task(lake, *task.split())
+    assert lake.bronze.read().count() == 6 and lake.archive.read_or_empty("none int").count() <= 1
+    assert set(rows_of(run_task(lake, "Reconcile"), "balanced")) == {(True,)}
+
+
+def test_a_stream_refuses_a_bronze_table_whose_rows_do_not_tell_their_file(lake, config):
+    run_task(lake, "Load", "2023", "5", "5")
+    with pytest.raises(UsageError, match="full load"):
+        run_task(lake, "Stream")
+
+
+def test_a_republished_month_is_landed_on_request_and_replaces_its_rows_everywhere(lake, config):
+    def run(*tasks: str) -> list[int]:
+        for task in tasks:
+            run_task(lake, *task.split())
+        return [table.read().count() for table in (lake.bronze, lake.silver, lake.quarantine, lake.archive)]
+
+    assert run("Extract 2023 5 6", "Deliver 2023 5", "Deliver 2023 6", "Archive 2023 1 6") == [6, 3, 2, 1]
+    write_parquet(f"{lake.settings.offer_folder}/yellow_tripdata_2023-06.parquet", [trip(), trip()])
+    assert run("Extract 2023 6 6", "Deliver 2023 6") == [6, 3, 2, 1]
+    assert run("Reland 2023 6", "Deliver 2023 6") == [5, 4, 1, 0]
+    files = data_files(lake.silver.path)
+    assert run("Reland 2023 6", "Deliver 2023 6") == [5, 4, 1, 0] and data_files(lake.silver.path) == files
+
+
+def test_a_lakehouse_in_orc_runs_its_tasks_and_a_new_catalog_finds_both_views(spark, lake, config):
+    settings = replace(lake.settings, table_format="orc")
+    tasks = "Load 2023 5 5, Gold 2023 5, Extract 2023 6 6, Append 2023 6, Replay, Compact, Deduplicate, Merge 2023 6"
+    for task in tasks.split(","):
+        run_task(Lakehouse(spark, settings), *task.split())
+    spark.sql(f"DROP DATABASE {settings.database} CASCADE")
+    later = Lakehouse(spark.newSession(), settings)
+    assert rows_of(later.sql("SELECT * FROM hourly_average_passengers")) == [(12, 1.0)]
+    run_task(later, "Archive", "2023", "5", "5")
+    assert rows_of(later.sql("SELECT * FROM monthly_average_total")) == [(2023, 5, 30.0)]
+    for table in later.stored_tables():
+        assert {Path(file).suffix for file in later.spark.table(table.name).inputFiles()} == {".orc"}
+
+
+def test_a_migrated_lakehouse_knows_its_loads_its_strays_and_its_views(spark, lake, config, tmp_path):
+    for task in ("Load 2023 5 6", "Archive 2023 1 6", "Gold 2023 5"):
+        run_task(lake, *task.split())
+    files = data_files(lake.settings.root)
+    moved = migrate(lake, str(tmp_path / "moved"), "orc")
+    run_task(moved, "Extract", "2023", "6", "6")
+    assert run_task(moved, "Append", "2023", "6") == (0, 0)
+    assert set(rows_of(run_task(moved, "Reconcile"), "balanced")) == {(True,)}
+    assert {Path(file).suffix for file in moved.sql("SELECT * FROM monthly_average_total").inputFiles()} == {".orc"}
+    assert data_files(lake.settings.root) == files and moved.saved_views() == lake.saved_views()
+    with pytest.raises(ValueError, match="root of its own"):
+        migrate(moved, str(tmp_path), "parquet")
+
+
+def test_replaced_layers_are_listed_once_they_are_old_enough(spark, lake, config):
+    for _ in range(2):
+        run_task(lake, "Load", "2023", "5", "5")
+    [kept] = Path(f"{lake.silver.path}.replaced").iterdir()
+    old = kept.rename(kept.with_name("20200101T000000-old"))
+    assert rows_of(run_task(lake, "Expired")) == [(lake.silver.path, str(old))] and old.exists()
+
+
 @pytest.mark.parametrize("task", ["", "Platinum", "silver", "Extract 2023 1", "Extract 2023 May 6", "Bronze 1"])
 def test_a_missing_or_misspelt_task_is_refused(config, task):
     with pytest.raises(SystemExit) as stopped:

@@ -6,9 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterlake.lakehouse import extract
 from meterlake.lakehouse.bronze import is_current, load_bronze, load_fitting_files, load_new_files
-from meterlake.lakehouse.extract import land_months
+from meterlake.lakehouse.extract import NothingLanded, land_months
 from meterlake.operators.schemas import SchemaMismatch
+from meterlake.sources import transfer
 from meterlake.sources.landing import unite_files
 from meterlake.sources.staging import Staging
 from meterlake.sources.storage import Storage
@@ -38,6 +40,37 @@ def test_months_are_landed_once_and_missing_ones_are_skipped(lake):
     assert data_files(lake.landing.path) == files
 
 
+@pytest.mark.parametrize("task_copy_bytes", [transfer.TASK_COPY_BYTES, 0])
+def test_files_and_folders_of_parts_land_byte_for_byte(lake, monkeypatch, task_copy_bytes):
+    monkeypatch.setattr(transfer, "TASK_COPY_BYTES", task_copy_bytes)
+    names = [f"yellow_tripdata_2023-{rest}.parquet" for rest in ("01", "02.parquet/a", "02.parquet/b [1] 100%")]
+    for name in names:
+        publish(lake.settings.offer_folder, name, ("n", pa.array([255], "uint8")), ("N", [None]), ("name", [name]))
+    land_months(lake, 2023, 1, 2)
+    assert sorted(data_files(lake.landing.path)) == names
+    for name in names:
+        assert Path(lake.landing.path, name).read_bytes() == Path(lake.settings.offer_folder, name).read_bytes()
+
+
+def test_a_broken_month_is_retried_reported_and_skipped(lake, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(extract, "sleep", pauses.append)
+    publish(lake.settings.offer_folder, "yellow_tripdata_2023-04.parquet", ("a", [1]))
+    # Deliberately corrupted files: empty, cut short, and with a spoilt footer.
+    for month, content in enumerate([b"", b"PAR1 cut short", b"PAR1 no footer PAR1"], start=1):
+        Path(lake.settings.offer_folder, f"yellow_tripdata_2023-0{month}.parquet").write_bytes(content)
+    outcomes = [(one.status, one.attempts, bool(one.error)) for one in land_months(lake, 2023, 1, 4)]
+    assert outcomes == [("failed", 3, True)] * 3 + [("landed", 1, False)] and pauses.count(5) == 6
+    assert [path.name for path in Path(lake.landing.path).glob("[!.]*")] == ["yellow_tripdata_2023-04.parquet"]
+    with pytest.raises(NothingLanded, match="is empty"):
+        land_months(lake, 2023, 1, 1)
+
+
+def test_a_landing_file_that_spark_would_hide_is_mentioned(lake, caplog):
+    publish(lake.landing.path, "_may.parquet", ("a", [1]))
+    assert lake.landing.names() == [] and "_may.parquet" in caplog.text
+
+
 def test_bad_ranges_of_months(lake):
     assert land_months(lake, 2023, 5, 1) == []
     with pytest.raises(FileNotFoundError):

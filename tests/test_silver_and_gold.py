@@ -2,23 +2,27 @@
 
 from datetime import datetime
 from math import nan
+from pathlib import Path
 
 import pytest
 
 from meterlake.audits.reconciliation import reconcile
-from meterlake.lakehouse import compaction
+from meterlake.lakehouse import star
 from meterlake.lakehouse.archive import archive_strays
-from meterlake.lakehouse.compaction import RowsChanged, compact, file_layout
+from meterlake.lakehouse.compaction import compact, file_layout
 from meterlake.lakehouse.gold import HOURLY_VIEW, MonthlyTotals, dashboard_series, publish_views
 from meterlake.lakehouse.replay import replay_quarantine
 from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.unique_trips import merge_trips, write_unique_trips
+from meterlake.operators.keyed import RowsChanged
 from meterlake.operators.schemas import SchemaMismatch
+from meterlake.session import session_settings
 from meterlake.sources.staging import Staging
+from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Table
 from meterlake.sources.versions import VersionedTable
 from meterlake.trips import GREEN, RAW_DROPOFF, RAW_PICKUP, ROUTE, YELLOW
-from tests.support import NOON, as_green, data_files, physical_plan, raw_frame, rows_of, trip, write_parquet
+from tests.support import NOON, as_green, data_files, frame, physical_plan, raw_frame, rows_of, trip, write_parquet
 
 APRIL = datetime(2023, 4, 30, 23, 50)
 STRAY = datetime(2011, 7, 1)
@@ -103,6 +107,38 @@ def test_the_quality_gate_publishes_a_file_at_exactly_the_limit_and_only_once(la
     assert stored_counts(lake) == (9, 2)
 
 
+def test_a_corrected_file_replaces_its_verdict_its_failures_and_its_trips(lake):
+    def publish(passing: int, failing: int) -> tuple:
+        write_parquet(f"{lake.landing.path}/may.parquet", [trip()] * passing + [REFUND] * failing)
+        publish_good_files(lake.landing.files(), YELLOW, lake.silver, lake.quarantine, verdicts)
+        compact(lake.silver)
+        return *rows_of(verdicts.read().where("source_table = 'may'")), stored_counts(lake)
+
+    verdicts = lake.audit_table("verdicts")
+    write_parquet(f"{lake.landing.path}/other.parquet", [trip()] * 100 + [REFUND] * 10)
+    assert publish(5, 5) == (("may", 10, 5, False), (100, 15))
+    assert publish(9, 1) == (("may", 10, 1, True), (109, 11))
+    assert publish(5, 5) == (("may", 10, 5, False), (100, 15))
+
+
+def test_a_replaced_month_is_kept_beside_silver(spark, lake, load):
+    load(trip(APRIL), trip())
+    replace_month(raw_frame(spark, [trip(total_amount=30.0)]), YELLOW, lake.silver, 2023, 5)
+    [kept] = Path(f"{lake.silver.path}.replaced").iterdir()
+    assert rows_of(spark.read.parquet(str(kept)), "pickup_month", "total_amount") == [(5, 20.0)]
+
+
+def test_one_correction_and_one_new_trip_leave_the_other_files_of_their_month_alone(spark, lake):
+    month, table = [trip(datetime(2023, 5, day)) for day in range(1, 31)], lake.unique_trips
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "5"}):
+        write_unique_trips(YELLOW.passing(raw_frame(spark, month), *ROUTE), table)
+    before = data_files(table.path).items()
+    late = raw_frame(spark, [month[0], month[9] | {"total_amount": 99.0}, trip()])
+    assert merge_trips(YELLOW.passing(late, *ROUTE), table, "late") == (1, 1)
+    assert len(before) >= 6 and len(before - data_files(table.path).items()) == 1
+    assert rows_of(table.read(), "total_amount") == [(20.0,)] * 30 + [(99.0,)]
+
+
 def test_a_merge_rewrites_only_changed_months_and_changes_nothing_the_second_time(spark, lake):
     def valid(*trips):
         return YELLOW.passing(raw_frame(spark, trips), *ROUTE)
@@ -163,33 +199,41 @@ def fragmented(spark, lake) -> Table:
 
 def test_compaction_spreads_equal_rows_evenly_and_skips_tidy_months(fragmented):
     rows, files = rows_of(fragmented.read()), april_files(fragmented)
-    assert [compact(fragmented, rows_per_file=200) for _ in range(2)] == [600, 0]
-    assert rows_of(file_layout(fragmented)) == [(2023, 4, 1, 1), (2023, 5, 600, 3)]
+    [_, (may_bytes,)] = rows_of(file_layout(fragmented), "file_bytes")
+    assert [compact(fragmented, target_file_bytes=may_bytes // 3 + 1) for _ in range(2)] == [600, 0]
+    assert rows_of(file_layout(fragmented).drop("file_bytes")) == [(2023, 4, 1, 1), (2023, 5, 600, 3)]
     assert max(rows_of(fragmented.read().groupBy("_metadata.file_path").count(), "count")) < (260,)
     assert rows_of(fragmented.read()) == rows and april_files(fragmented) == files
 
 
-def test_compaction_leaves_large_files_alone(spark, lake, append):
-    many = [trip(total_amount=1 + number / 7) for number in range(3_000)]
-    lake.silver.overwrite(YELLOW.passing(raw_frame(spark, many)).coalesce(1))
-    large = data_files(lake.silver.path)
-    for day in ("monday", "tuesday"):
-        append(day, trip())
-    assert compact(lake.silver, large_file_bytes=5_000) == 2
-    assert rows_of(file_layout(lake.silver)) == [(2023, 5, 3_002, 2)]
-    assert large.items() <= data_files(lake.silver.path).items()
+def test_compaction_merges_files_of_half_the_target_but_not_those_near_it(spark, lake):
+    lake.silver.overwrite(YELLOW.passing(raw_frame(spark, [trip()] * 600)).repartition(6))
+    [(size,)] = rows_of(file_layout(lake.silver), "file_bytes")
+    assert [compact(lake.silver, target) for target in (size // 5, size // 3 + 1)] == [0, 600]
+
+
+def test_the_renames_of_a_compaction_do_not_grow_with_the_files(spark, lake, monkeypatch):
+    def renames(files: int) -> int:
+        lake.silver.overwrite(YELLOW.passing(raw_frame(spark, [trip()] * 600)).repartition(files))
+        moves.clear()
+        assert compact(lake.silver) == 600
+        return len(moves)
+
+    moves, move = [], Storage.move
+    monkeypatch.setattr(Storage, "move", lambda *arguments: moves.append(move(*arguments)))
+    assert renames(3) == renames(30)
 
 
 def test_a_stopped_compaction_is_finished_by_the_next(fragmented, stopping_at):
     with stopping_at(Staging, "finish"):
         compact(fragmented)
     compact(fragmented)
-    assert rows_of(file_layout(fragmented)) == [(2023, 4, 1, 1), (2023, 5, 600, 1)]
+    assert rows_of(file_layout(fragmented).drop("file_bytes")) == [(2023, 4, 1, 1), (2023, 5, 600, 1)]
 
 
 def test_compaction_refuses_files_whose_checksum_differs(fragmented, monkeypatch):
-    files, true_checksum, hashed = data_files(fragmented.path), compaction.checksum, iter(["vendor_id", "total_amount"])
-    monkeypatch.setattr(compaction, "checksum", lambda *_: true_checksum(next(hashed)))
+    files, draft = data_files(fragmented.path), Table.draft
+    monkeypatch.setattr(Table, "draft", lambda table, rows: draft(table, rows.replace(20.0, 20.01, "total_amount")))
     with pytest.raises(RowsChanged):
         compact(fragmented)
     assert data_files(fragmented.path) == files
@@ -237,3 +281,22 @@ def test_monthly_totals_recover_from_nan_and_drop_an_emptied_month(spark, tmp_pa
     assert totals.replace_month("april", valid(), 2023, 4)
     assert not totals.add("start", valid(trip()))
     assert rows_of(totals.averages()) == [(2023, 5, 1, 1, 20.0)]
+
+
+def test_a_star_schema_keeps_its_keys_and_facts_across_loads_stops_and_repeats(spark, lake, stopping_at):
+    def load_star(number: int, *trips: dict) -> int:
+        return star.load_star(lake, YELLOW.passing(raw_frame(spark, trips), *star.RAW_COLUMNS), zones, number)
+
+    zones, vendors = frame(spark, locationid=[1], borough=["North"]), star.dimension_table(lake, "vendor")
+    load_star(1, trip(APRIL), trip(vendorid=None))
+    members, files = rows_of(vendors.read()), data_files(lake.trip_facts.path)
+    with stopping_at(Table, "append_once"):
+        load_star(2, trip(vendorid=1), trip(vendorid=None))
+    assert [load_star(2, trip(vendorid=1), trip(vendorid=None)) for _ in range(2)] == [2, 0]
+    assert set(members) < set(rows_of(vendors.read())) and files.items() < data_files(lake.trip_facts.path).items()
+    facts = lake.sql("SELECT * FROM fact_trip JOIN dim_vendor ON vendor_key = member_key")
+    assert rows_of(facts.groupBy("member", "first_load").count()) == [(None, 1, 2), ("1", 2, 1), ("2", 1, 1)]
+    star.require_sound_references(lake)
+    vendors.rewrite(vendors.read().where("member IS NOT NULL"))
+    with pytest.raises(star.BrokenReference, match="2 facts have the vendor_key"):
+        star.require_sound_references(lake)

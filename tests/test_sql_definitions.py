@@ -1,18 +1,21 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from importlib.resources import files
+
 import pytest
 
 from meterlake import audits, plans, reports, streaming
 from meterlake.operators import lookup
 from meterlake.queries import all_queries
 from meterlake.session import session_settings
-from meterlake.sql_definitions import has_sql_definition, sql_definition
-from tests.support import assert_matches_sql
+from meterlake.sql_definitions import has_sql_definition, over_trip_views, sql_definition
+from tests.support import assert_matches_sql, rows_of
 
 DEFINED_IN_SQL = [query for query in all_queries().values() if has_sql_definition(query)]
 
 NEED_NO_QUARANTINE = [
     plans.green_conform_lenient,
+    plans.lakehouse_reopen,
     plans.layer_reconciliation,
     plans.medallion_full_refresh,
     plans.medallion_restart,
@@ -61,3 +64,12 @@ def test_query_gives_the_same_rows_when_nothing_may_be_broadcast(spark, folder_o
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(query(spark, folder_of("awkward")), folder_of("awkward"), sql_definition(query))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
+def test_the_members_of_the_star_schema_match_their_sql_and_have_keys_of_their_own(spark, folder_of, tables):
+    members = plans.gold_star_schema(spark, folder_of(tables))
+    statement = over_trip_views(files(plans).joinpath("sql", "star_members_without_keys.sql").read_text())
+    assert_matches_sql(members.drop("member_key"), folder_of(tables), statement)
+    keys = rows_of(members, "dimension", "member_key")
+    assert len(set(keys)) == len(keys) and all(key is not None for _, key in keys)

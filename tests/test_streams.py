@@ -7,12 +7,19 @@ from pathlib import Path
 import pytest
 
 from meterlake.sources.tables import Table
-from meterlake.streaming.aggregates import ALARM_TABLE, MONTHLY_TABLE, start_monthly_average, start_quality_alarms
+from meterlake.streaming.aggregates import (
+    ALARM_TABLE,
+    HOURLY_TABLE,
+    MONTHLY_TABLE,
+    start_borough_hours,
+    start_monthly_average,
+    start_quality_alarms,
+)
 from meterlake.streaming.dedup import start_deduplication
 from meterlake.streaming.ingest import start_bronze_stream, start_silver_stream
 from meterlake.streaming.runner import UNTIL_CAUGHT_UP, replay, start_stream
 from meterlake.trips import BRONZE_COLUMNS, YELLOW
-from tests.support import assert_same_rows, rows_of, trip, write_parquet
+from tests.support import assert_same_rows, frame, rows_of, trip, write_parquet
 
 NAMES_OF_FILES = [["only"], ["a,b", "c d", "e 100%", "f+g", "h"], ["a,b", "{c}", "d 100%", "e+f", "[g]"]]
 
@@ -109,6 +116,22 @@ def test_later_rows_cancel_an_alarm(lake, inbox):
     assert lake.gold_table(ALARM_TABLE).read().isEmpty()
 
 
+@pytest.mark.parametrize("name", [MONTHLY_TABLE, HOURLY_TABLE, ALARM_TABLE])
+def test_a_poisoned_batch_leaves_the_last_gold_table_readable(spark, lake, inbox, name):
+    start = {
+        MONTHLY_TABLE: lambda: start_monthly_average(inbox.stream, lake),
+        HOURLY_TABLE: lambda: start_borough_hours(inbox.stream, frame(spark, locationid=[1], borough=["North"]), lake),
+        ALARM_TABLE: lambda: start_quality_alarms(inbox.stream, lake),
+    }[name]
+    inbox.deliver(*[trip()] * 8, *[trip(seconds=0)] * 2)
+    start().awaitTermination()
+    published = rows_of(lake.gold_table(name).read())
+    inbox.deliver(trip(passenger_count=nan))
+    with pytest.raises(Exception, match="does not fit"):
+        start().awaitTermination()
+    assert published and rows_of(lake.gold_table(name).read()) == published
+
+
 def test_deduplication_remembers_records_across_a_restart_and_a_replay(spark, inbox, tmp_path):
     output, checkpoint = Table(spark, str(tmp_path / "records")), str(tmp_path / "checkpoint")
     inbox.deliver(*[trip()] * 50, trip(total_amount=nan), trip(vendorid=None, total_amount=None))

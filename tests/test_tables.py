@@ -11,7 +11,7 @@ from meterlake.sources.scratch import materialize
 from meterlake.sources.staging import Staging
 from meterlake.sources.storage import Storage
 from meterlake.sources.tables import Append, Table, append_all
-from meterlake.sources.versions import VersionedTable
+from meterlake.sources.versions import VersionedTable, VersionExpired
 from tests.support import data_files, frame, rows_of
 
 
@@ -56,7 +56,8 @@ def test_a_table_without_rows_keeps_its_schema(table):
 
 def test_another_schema_is_refused_unless_it_is_meant_to_replace(spark, table):
     wider = frame(spark, part=[1], value=[0.5], note=["new"])
-    for write in (table.overwrite, table.overwrite_partitions, table.rewrite, partial(table.append_once, load_id="a")):
+    in_part = partial(table.overwrite_partition, partition=(1,)), partial(table.append_once, load_id="a")
+    for write in (table.overwrite, table.republish, table.rewrite, *in_part):
         with pytest.raises(SchemaMismatch):
             write(wider)
     assert rows_of(table.read()) == [(1, 10), (2, 20)]
@@ -181,3 +182,33 @@ def test_a_version_that_was_not_committed_is_invisible(spark, tmp_path, stopping
     with stopping_at(VersionedTable, "_commit"):
         versions.write(frame(spark, a=[2]))
     assert rows_of(versions.read()) == [(1,)]
+
+
+def test_an_expiry_frees_what_no_kept_version_needs_and_only_reports_the_folders_of_other_runs(spark, tmp_path):
+    earlier_run = VersionedTable(spark, str(tmp_path)).write(frame(spark, a=[0]))
+    versions = VersionedTable(spark, str(tmp_path))
+    _, dropped = (versions.write(frame(spark, a=[number]).coalesce(1)) for number in (1, 2))
+    versions.restore(1)
+    [size] = (file.stat().st_size for file in (tmp_path / dropped.folder).glob("*.parquet"))
+    left = [str(tmp_path / earlier_run.folder)]
+    assert [versions.expire(keep) for keep in (1, 1, 3)] == [(1, size, left), (0, 0, left), (0, 0, left)]
+    assert rows_of(versions.read()) == [(1,)] and len(versions.history()) == 4
+    assert data_files(left[0]) and not (tmp_path / dropped.folder).exists()
+    for use in (versions.read, versions.restore):
+        with pytest.raises(VersionExpired):
+            use(1)
+    with pytest.raises(ValueError, match="at least one"):
+        versions.expire(0)
+
+
+def test_republishing_keeps_what_others_wrote_but_not_its_own_earlier_versions(spark, table):
+    for value in (1, 2, 3):
+        table.republish(frame(spark, part=[value], value=[value]))
+    [kept] = Path(f"{table.path}.replaced").iterdir()
+    assert rows_of(spark.table(table.name)) == [(3, 3)] and Table(spark, str(kept)).read().count() == 2
+    assert not data_files(f"{table.path}.staging")
+
+
+def test_a_table_is_not_opened_in_another_format(table):
+    with pytest.raises(ValueError, match="stored as parquet"):
+        replace(table, format="orc").read()
