@@ -64,7 +64,7 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     return map_rows(docs, there_and_back, [whole_text()], "ids array<int>, decoded string", ["doc_id"])
 
 
-def _shared_tokenizer(rows: DataFrame, model_path: str) -> Broadcast[Tokenizer]:
+def _shared_tokenizer(rows: DataFrame, model_path: str) -> Broadcast["Tokenizer"]:
     model = PieceModel.read(model_path)
     if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"{model_path} has more than {MAX_PIECES} pieces, too many to send to every executor")
