@@ -86,7 +86,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
 
 
 def _train_dictionary(rows: DataFrame, date: str) -> bytes:
-    sample = rows.limit(DICTIONARY_SAMPLES).withColumn("payload", F.substring("payload", 1, DICTIONARY_SAMPLE_BYTES))
+    sample = rows.withColumn("payload", F.substring("payload", 1, DICTIONARY_SAMPLE_BYTES)).limit(DICTIONARY_SAMPLES)
     records = [_page_record(date, **row.asDict()) for row in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=256, d=8).as_bytes()
