@@ -1,61 +1,67 @@
-"""Edit distance within a band of diagonals, computed a column at a time on bit vectors.
+"""Alignment within a band of diagonals, computed a column at a time on bit vectors.
 
 This follows Myers, "A fast bit-vector algorithm for approximate string matching based on dynamic programming" (1999),
-with the vectors sliding down the band as in Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit
-distances" (2003). Diagonal ``d`` holds the cells that set ``pattern[i]`` against ``text[i + d]``.
+and Hyyrö, "Bit-parallel LCS-length computation revisited" (2004), with vectors that slide down the band. Diagonal ``d``
+holds the cells that set ``pattern[i]`` against ``text[i + d]``. A bit tells how a row differs from the row above it.
 """
 
 from collections.abc import Hashable, Iterator, Sequence
 
 
-def within_distance(first: Sequence[Hashable], second: Sequence[Hashable], budget: int) -> bool:
-    """Whether at most ``budget`` insertions, deletions and substitutions turn one sequence into the other."""
-    shorter, longer = sorted((first, second), key=len)
-    surplus = len(longer) - len(shorter)
-    if surplus > budget or not shorter:
-        return surplus <= budget
-    # A path that strays from the diagonals between its start and its end pays for the way there and the way back.
-    detour = (budget - surplus) // 2
-    *_, (edits, _) = _last_row(shorter, longer, -detour, surplus + detour, free_start=False)
-    return edits <= budget
+def align_in_order(first: Sequence[Hashable], second: Sequence[Hashable], needed: int) -> bool:
+    """Whether two sequences have at least ``needed`` symbols in common in the same order."""
+    if needed > min(len(first), len(second)) or needed <= 0:
+        return needed <= 0
+    # Neither sequence can skip more symbols than it has to spare, which bounds the band.
+    common = level = 0
+    for matches, entering, leaving, band in _band_columns(first, second, needed - len(first), len(second) - needed):
+        level = (level | entering) >> leaving
+        matched = level & matches
+        carried = level + matched
+        common += carried > band
+        level = (carried | (level - matched)) & band
+    return common >= needed
 
 
 def best_occurrence(
     pattern: Sequence[Hashable], text: Sequence[Hashable], lowest: int, highest: int
 ) -> tuple[int, int] | None:
-    """The fewest edits that make ``pattern`` a part of ``text`` between two diagonals, and where that part ends."""
-    return min(_last_row(pattern, text, lowest, highest, free_start=True), default=None)
+    """The fewest edits that make ``pattern`` a part of ``text`` between two diagonals, and where that part ends.
+
+    The band must hold diagonal 0. Cells beside it count as one more than their neighbour in it, as a real path does.
+    """
+    occurrences = []
+    top = cost = rises = falls = 0
+    for column, (matches, entering, leaving, band) in enumerate(_band_columns(pattern, text, lowest, highest), 1):
+        rises, falls, top = (rises | entering) >> leaving, falls >> leaving, top + leaving
+        as_diagonal = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        grows, shrinks = falls | (band ^ (as_diagonal | rises)), rises & as_diagonal
+        last = band.bit_length() - 1
+        cost += entering.bit_count() + (grows >> last) - (shrinks >> last)
+        # An occurrence may start anywhere, so the row above the pattern's first does not grow.
+        grows = (grows << 1 | (top > 0)) & band
+        rises, falls = (shrinks << 1 & band) | (band ^ (as_diagonal | grows)), grows & as_diagonal
+        if top + last + 1 == len(pattern):
+            occurrences.append((cost, column))
+    return min(occurrences, default=None)
 
 
-def _last_row(
-    pattern: Sequence[Hashable], text: Sequence[Hashable], lowest: int, highest: int, free_start: bool
-) -> Iterator[tuple[int, int]]:
-    """The cost and the column of each cell of the band that has used up the pattern.
+def _band_columns(
+    pattern: Sequence[Hashable], text: Sequence[Hashable], lowest: int, highest: int
+) -> Iterator[tuple[int, int, bool, int]]:
+    """Per column: the bits of the rows that match, of those that enter below, whether one leaves above, and all bits.
 
-    Bit ``b`` of ``rises`` and ``falls`` tells how row ``top + b + 1`` differs from the row above. Cells beside the band
-    count as one more than their neighbour in it, which is the cost of a real path.
+    The entering bits are counted before the leaving row is shifted out.
     """
-    rows = len(pattern)
     places: dict[Hashable, tuple[int, int]] = {}
-    top = bottom = cost = rises = falls = band = 0
-    for column, symbol in enumerate(text[: rows + highest], 1):
-        while bottom < rows and bottom < column - lowest:
-            bit = 1 << (bottom - top)
-            bits, top_then = places.get(pattern[bottom], (0, 0))
-            places[pattern[bottom]] = (bits >> (top - top_then) | bit, top)
-            rises, band, bottom, cost = rises | bit, band | bit, bottom + 1, cost + 1
-        if top < column - highest - 1:
-            rises, falls, band, top = rises >> 1, falls >> 1, band >> 1, top + 1
-
+    top = bottom = band = 0
+    for column, symbol in enumerate(text[: len(pattern) + highest], 1):
+        entering = 0
+        for new in pattern[bottom : column - lowest]:
+            bit, (bits, top_then) = 1 << (bottom - top), places.get(new, (0, 0))
+            places[new] = (bits >> (top - top_then) | bit, top)
+            entering, bottom = entering | bit, bottom + 1
+        leaving = top < column - highest - 1
+        top, band = top + leaving, (band | entering) >> leaving
         bits, top_then = places.get(symbol, (0, 0))
-        matches = bits >> (top - top_then)
-        as_diagonal = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        grows = falls | (band ^ (as_diagonal | rises))
-        shrinks = rises & as_diagonal
-        last = bottom - top - 1
-        cost += (grows >> last) - (shrinks >> last)
-        grows = (grows << 1 | (top > 0 or not free_start)) & band
-        rises = (shrinks << 1 & band) | (band ^ (as_diagonal | grows))
-        falls = grows & as_diagonal
-        if bottom == rows:
-            yield cost, column
+        yield bits >> (top - top_then), entering, leaving, band

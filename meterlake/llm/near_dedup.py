@@ -14,11 +14,11 @@ split its large partitions.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.execution import map_rows, sparing_disk
-from meterlake.llm.order_minhash import OrderMinHash, occurrence_labelled
+from meterlake.llm.order_minhash import ROUNDING_SLACK, OrderMinHash, occurrence_labelled
 from meterlake.llm.texts import distinct_texts, text_digest, whole_row
 from meterlake.operators.components import connected_components
 from meterlake.sources.scratch import materialize
@@ -55,8 +55,8 @@ def _classes_of_texts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         sharing = _texts_sharing_buckets(texts, method)
         spokes = _spokes(sharing)
         classes = connected_components(_verified(spokes.selectExpr("text_id AS a", "hub AS b"), sharing, method))
-        pairs = _pairs_across_classes(_rarest_shingles(_unsettled_texts(sharing, spokes, classes), method))
-        if not (links := _verified(pairs, sharing, method)).isEmpty():
+        rarest = _rarest_shingles(_unsettled_texts(sharing, spokes, classes), method)
+        if not (links := _verified(_pairs_across_classes(rarest, method), sharing, method)).isEmpty():
             classes = connected_components(links.union(classes))
         return _named_classes(texts, classes)
 
@@ -105,17 +105,17 @@ def _unsettled_texts(sharing: DataFrame, spokes: DataFrame, classes: DataFrame)
 
 
 def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Of each text's rarest shingles, one more than its edit budget, those that another text has too.
+    """Of each text's rarest shingles, one more than it can afford to lose, those that another text has too.
 
     ``rest`` counts a text's shingles that are no rarer than the ``shingle`` of the row. Texts that differ only in
     shingles of their own align alike with every other text, so within one class one of them stands for all.
     """
 
-    def shingled(text: str) -> tuple[np.ndarray, int, int]:
+    def shingled(text: str) -> tuple[np.ndarray, int]:
         shingles = occurrence_labelled(method.shingles(text))
-        return shingles.view(np.int64), len(shingles), len(shingles) - method.edit_budget(len(shingles))
+        return shingles.view(np.int64), len(shingles)
 
-    outputs = "shingles array<long>, length int, needed int"
+    outputs = "shingles array<long>, length int"
     texts = materialize(map_rows(texts, shingled, ["text"], outputs, keep=["text_id", "component"]))
     shingles = texts.select("text_id", F.posexplode("shingles").alias("place", "shingle"))
     shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
@@ -124,27 +124,44 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("commonest_first"),
         F.bit_xor(F.xxhash64("place", "shingle")).alias("shared_part"),
     )
-    able = texts.drop("shingles").join(ranked, "text_id").where(F.size("commonest_first") >= F.col("needed"))
-    rarest = able.withColumn("rarest", F.slice("commonest_first", "needed", "length")).drop("commonest_first")
+    needed = F.ceil(method.similarity * F.col("length") - ROUNDING_SLACK).cast("int")
+    able = texts.drop("shingles").join(ranked, "text_id").where(F.size("commonest_first") >= needed)
+    rarest = able.withColumn("rarest", F.slice("commonest_first", needed, "length")).drop("commonest_first")
     rows = rarest.dropDuplicates(["component", "length", "shared_part"]).select(
-        "text_id", "component", "needed", F.posexplode("rarest").alias("place", "shingle")
+        "text_id", "component", "length", F.posexplode("rarest").alias("place", "shingle")
     )
-    return materialize(rows.withColumn("rest", F.col("needed") + F.col("place")).drop("place"))
+    return materialize(rows.withColumn("rest", needed + F.col("place")).drop("place"))
 
 
-def _pairs_across_classes(rarest: DataFrame) -> DataFrame:
+def _pairs_across_classes(rarest: DataFrame, method: OrderMinHash) -> DataFrame:
     """Texts ``a`` and ``b`` of different classes that share a rare shingle, with enough after it to be near duplicates.
 
-    A shingle's largest class is left out of one side, so that the join never walks through the pairs within it.
+    A shingle's largest class is left out of one side, so that the join never walks through the pairs within it. So is,
+    on both sides, a text that has too little left even for the shortest text with that shingle.
     """
-    sizes = rarest.groupBy("shingle", "component").count().groupBy("shingle")
-    largest = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("classes"))
-    contested = rarest.join(materialize(largest.where("classes > 1").drop("classes")), "shingle")
-    contested = materialize(contested.withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"))
-    pairs = contested.where("NOT in_largest").alias("a").join(contested.alias("b"), "shingle")
-    pairs = pairs.where("b.in_largest OR a.component < b.component")
-    pairs = pairs.where("least(a.rest, b.rest) >= greatest(a.needed, b.needed)")
-    return pairs.select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b"))
+
+    def suffices(rest: Column, length: str, other_length: str) -> Column:
+        return rest >= method.aligned_share * (F.col(length) + F.col(other_length)) - ROUNDING_SLACK
+
+    per_class = rarest.groupBy("shingle", "component").agg(F.count("*").alias("texts"), F.min("length").alias("length"))
+    per_shingle = per_class.groupBy("shingle").agg(
+        F.max_by("component", "texts").alias("largest"),
+        F.min("length").alias("shortest"),
+        F.count("*").alias("classes"),
+    )
+    contested = materialize(
+        rarest.join(materialize(per_shingle.where("classes > 1")), "shingle")
+        .where(suffices(F.col("rest"), "length", "shortest"))
+        .select(*rarest.columns, (F.col("component") == F.col("largest")).alias("in_largest"))
+    )
+    return (
+        contested.where("NOT in_largest")
+        .alias("a")
+        .join(contested.alias("b"), "shingle")
+        .where("b.in_largest OR a.component < b.component")
+        .where(suffices(F.least("a.rest", "b.rest"), "a.length", "b.length"))
+        .select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b"))
+    )
 
 
 def _named_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:

@@ -5,39 +5,45 @@ set of shingles. Here each shingle is labelled with how often it came before, so
 shingles keep their order in the text, so that texts with the same parts in another order fall apart.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 
-from meterlake.llm.alignment import within_distance
+from meterlake.llm.alignment import align_in_order
 from meterlake.llm.fingerprints import GOLDEN_RATIO, combine, scramble, window_hashes, word_hashes
 
+# Keeps a pair that lies exactly on the threshold from being lost to rounding.
+ROUNDING_SLACK = 1e-6
+
 _RANKS_AT_ONCE = 1 << 20
 _LAST_RANK = np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Texts are near duplicates if few edits turn the shingle sequence of one into that of the other.
+    """Texts are near duplicates if the shingles that align, in order, are ``similarity`` of the shingles of either.
 
-    A shingle is ``shingle_words`` words in lower case; a shorter text is a single shingle. The edits may be at most
-    ``1 - similarity`` of the longer sequence. Each of the ``sketches`` samples ``samples`` shingles. With the defaults
-    a pair at the very threshold shares a sketch with a probability of 0.9997.
+    That is one minus the share of insertions and deletions in the best alignment, and it equals the Jaccard similarity
+    unless parts are moved or repeated. A shingle is ``shingle_words`` words in lower case; a shorter text is a single
+    shingle. Each of the ``sketches`` samples ``samples`` shingles. With the defaults, a pair at the very threshold
+    shares a sketch with a probability of 0.99999.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     samples: int = 3
-    sketches: int = 24
+    sketches: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1 or min(self.shingle_words, self.samples, self.sketches) < 1:
             raise ValueError("similarity must lie in (0, 1], and all counts must be positive")
 
-    def edit_budget(self, shingles: int) -> int:
-        """The edits allowed between a sequence of this length and one that is no longer."""
-        return int(round((1 - self.similarity) * shingles, 6))
+    @property
+    def aligned_share(self) -> float:
+        """The share of two texts' added lengths that their alignment must reach."""
+        return self.similarity / (1 + self.similarity)
 
     def shingles(self, text: str) -> np.ndarray:
         """The hashes of a text's shingles, in order."""
@@ -56,11 +62,11 @@ class OrderMinHash:
     def are_near(self, first_text: str, second_text: str) -> bool:
         """Whether two texts are near duplicates. Cheap bounds settle clear cases, and banded alignment the others."""
         shorter, longer = sorted((self.shingles(first_text), self.shingles(second_text)), key=len)
-        budget = self.edit_budget(len(longer))
-        if _edits_with_one_gap(shorter, longer) <= budget:
+        needed = math.ceil(self.aligned_share * (len(shorter) + len(longer)) - ROUNDING_SLACK)
+        if _aligned_with_one_gap(shorter, longer) >= needed:
             return True
         common = np.intersect1d(occurrence_labelled(shorter), occurrence_labelled(longer), assume_unique=True)
-        return len(longer) - len(common) <= budget and within_distance(shorter.tolist(), longer.tolist(), budget)
+        return len(common) >= needed and align_in_order(shorter.tolist(), longer.tolist(), needed)
 
     @cached_property
     def _seeds(self) -> np.ndarray:
@@ -85,8 +91,7 @@ def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
     return scramble(shingles)
 
 
-def _edits_with_one_gap(shorter: np.ndarray, longer: np.ndarray) -> int:
-    """The cost of the best alignment that runs along the first diagonal and then along the last."""
-    gap = len(longer) - len(shorter)
-    on_first, on_last = shorter != longer[: len(shorter)], shorter != longer[gap:]
-    return gap + int(on_last.sum() + np.cumsum(on_first.view(np.int8) - on_last.view(np.int8)).min(initial=0))
+def _aligned_with_one_gap(shorter: np.ndarray, longer: np.ndarray) -> int:
+    """The matches of the best alignment that runs along the first diagonal and then along the last."""
+    on_first, on_last = shorter == longer[: len(shorter)], shorter == longer[-len(shorter) :]
+    return int(on_last.sum() + np.cumsum(on_first.view(np.int8) - on_last.view(np.int8)).max(initial=0))

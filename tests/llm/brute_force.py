@@ -98,20 +98,31 @@ def kept_words(docs: Documents, width: int) -> list[list[str]]:
     return kept
 
 
-def last_row_of_edits(pattern: Sequence, text: Sequence, free_start: bool = False) -> np.ndarray:
-    """The edit distance of the pattern to each prefix of the text, or to the best suffix of each prefix."""
+def _matches(pattern: Sequence, text: Sequence) -> Iterable[np.ndarray]:
     codes = {}
     symbols = np.array([codes.setdefault(symbol, len(codes)) for symbol in text], int)
-    steps = np.arange(len(text) + 1)
-    row = np.zeros_like(steps) if free_start else steps
-    for done, symbol in enumerate(pattern, 1):
-        from_above = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (symbols != codes.get(symbol, -1))))
+    return (symbols == codes.get(symbol, -1) for symbol in pattern)
+
+
+def last_row_of_edits(pattern: Sequence, text: Sequence) -> np.ndarray:
+    """For each prefix of the text, the edit distance of the pattern to its best suffix."""
+    steps, row = np.arange(len(text) + 1), np.zeros(len(text) + 1, int)
+    for done, matches in enumerate(_matches(pattern, text), 1):
+        from_above = np.append(done, np.minimum(row[1:] + 1, row[:-1] + ~matches))
         row = np.minimum.accumulate(from_above - steps) + steps
     return row
 
 
+def common_in_order(first: Sequence, second: Sequence) -> int:
+    """The length of the longest common subsequence."""
+    row = np.zeros(len(second) + 1, int)
+    for matches in _matches(first, second):
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + matches))
+    return int(row[-1])
+
+
 def near_duplicate_classes(docs: Documents) -> list[int]:
-    """Per document, the least id linked to it by five-word shingle sequences of edit similarity 0.8 or more."""
+    """Per document, the least id linked to it by texts that align in 0.8 of their five-word shingles."""
     words = [words_of((text or "").lower()) for _, text in docs]
     shingles = [windows_of(own, 5) or [tuple(own)] for own in words]
     holders = defaultdict(list)
@@ -121,9 +132,9 @@ def near_duplicate_classes(docs: Documents) -> list[int]:
                 holders[shingle, occurrence].append(number)
     classes = [doc_id for doc_id, _ in docs]
     for (a, b), shared in Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2)).items():
-        longest = max(len(shingles[a]), len(shingles[b]))
-        worth_aligning = classes[a] != classes[b] and shared >= longest / 2
-        if worth_aligning and last_row_of_edits(shingles[a], shingles[b])[-1] <= longest // 5:
+        both = len(shingles[a]) + len(shingles[b])
+        worth_aligning = classes[a] != classes[b] and shared >= both / 4
+        if worth_aligning and 5 * (common := common_in_order(shingles[a], shingles[b])) >= 4 * (both - common):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if label == high else label for label in classes]
     return classes

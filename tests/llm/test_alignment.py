@@ -1,25 +1,24 @@
-"""Banded bit-vector alignment agrees with the full table of edit distances."""
+"""Banded bit-vector alignment agrees with the full tables."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlake.llm.alignment import best_occurrence, within_distance
-from tests.llm.brute_force import last_row_of_edits
+from meterlake.llm.alignment import align_in_order, best_occurrence
+from tests.llm.brute_force import common_in_order, last_row_of_edits
 
 thoroughly = settings(max_examples=500, deadline=None, database=None)
 
 
 @thoroughly
 @given(st.text("abc", max_size=80), st.text("abc", max_size=80), st.integers(-2, 2))
-def test_the_budget_is_met_exactly_when_the_edit_distance_allows(first, second, slack):
-    distance = int(last_row_of_edits(first, second)[-1])
-    assert within_distance(first, second, distance + slack) == (slack >= 0)
+def test_sequences_align_exactly_as_far_as_their_longest_common_subsequence(first, second, surplus):
+    assert align_in_order(first, second, common_in_order(first, second) + surplus) == (surplus <= 0)
 
 
 @thoroughly
 @given(st.text("abc", min_size=1, max_size=20), st.text("abc", min_size=1, max_size=80))
 def test_the_best_occurrence_is_found_in_any_band_that_holds_it(pattern, text):
-    edits, end = min((int(cost), end) for end, cost in enumerate(last_row_of_edits(pattern, text, True)) if end)
+    edits, end = min((int(cost), end) for end, cost in enumerate(last_row_of_edits(pattern, text)) if end)
     assert best_occurrence(pattern, text, -len(pattern), len(text)) == (edits, end)
     diagonal = end - len(pattern)
     assert best_occurrence(pattern, text, min(diagonal - edits, 0), max(diagonal + edits, 0)) == (edits, end)

@@ -43,7 +43,7 @@ def test_filtering_finds_exactly_the_passages_that_full_alignment_finds(monkeypa
         text = f"{prose(seed, chance.choice([0, 20]))} {leaked} {prose(-seed, chance.choice([0, 20]))}"
         symbols, expected = normalize(text)[0].tolist(), {}
         for item_id, passage in index.passages:
-            if (edits := last_row_of_edits(passage.tolist(), symbols, True).min()) <= len(passage) * 8 // 100:
+            if (edits := last_row_of_edits(passage.tolist(), symbols).min()) <= len(passage) * 8 // 100:
                 expected.setdefault(item_id, []).append(edits)
         found = {item_id: (passages, edits) for item_id, _, _, passages, edits in index.leaks(text)}
         assert found == {item_id: (len(edits), min(edits)) for item_id, edits in expected.items()}

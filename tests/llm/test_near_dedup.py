@@ -18,7 +18,7 @@ def expected_classes(rows: list[tuple]) -> list[tuple]:
 
 def drifting_families() -> list[tuple]:
     """Each text is an earlier one with a few words changed, added or dropped, so many pairs lie near the threshold."""
-    chance, texts = random.Random(5), [prose(seed, 100) for seed in range(4)]
+    chance, texts = random.Random(5), [prose(seed, 160) for seed in range(4)]
     for number in range(200):
         words = chance.choice(texts).split()
         for place in chance.sample(range(len(words)), chance.randint(1, 6)):
@@ -71,11 +71,11 @@ def test_sketches_and_verification_notice_order_and_repetition():
 
 
 def test_pairs_at_the_very_threshold_are_near_and_share_a_bucket():
-    method, texts = OrderMinHash(), [prose(seed, 104) for seed in range(300)]
-    at_threshold = [(text, edited(text, [10, 30, 50, 70])) for text in texts]
+    method, texts = OrderMinHash(), [prose(seed, 139) for seed in range(300)]
+    at_threshold = [(text, edited(text, [10, 50, 90])) for text in texts]
     assert all(method.are_near(*pair) for pair in at_threshold)
-    assert not any(method.are_near(text, edited(text, [0, 10, 30, 50, 70])) for text in texts)
-    assert sum((method.sketch(a) == method.sketch(b)).any() for a, b in at_threshold) >= 299
+    assert not any(method.are_near(text, edited(text, [0, 10, 50, 90])) for text in texts)
+    assert sum((method.sketch(a) == method.sketch(b)).any() for a, b in at_threshold) == 300
 
 
 def test_odd_rows_get_a_class_each(odd_docs, odd_rows):
