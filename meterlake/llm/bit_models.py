@@ -26,7 +26,7 @@ END = b"\n"
 # Windows per step of training, and decisions per step of adapting to a text.
 TRAINING_STEP = 1024
 ADAPTING_STEP = 1024
-ADAPTING_RATE = 0.2 / ADAPTING_STEP
+ADAPTING_RATE = np.float32(0.2 / ADAPTING_STEP)
 
 WINDOWS_AT_ONCE = 4 << 20
 _WINDOWS_OF_ONE_TEXT = 1 << 17
@@ -40,8 +40,9 @@ _GATES = _LEVELS**2
 _PRIOR_WEIGHT, _PRIOR_PRECISION, _LONGEST_STEP = 1 / _PREDICTORS, 4.0, 0.25
 
 # The refinement table has cells for log-odds from -12 to 12, and starts out as the logistic function.
-_CELLS_PER_UNIT = 8
-_CELL_LOG_ODDS = np.arange(-12 * _CELLS_PER_UNIT, 12 * _CELLS_PER_UNIT + 1) / _CELLS_PER_UNIT
+_CELLS_PER_UNIT = np.float32(8)
+_CELL_LOG_ODDS = np.arange(-12 * _CELLS_PER_UNIT, 12 * _CELLS_PER_UNIT + 1, dtype=float) / _CELLS_PER_UNIT
+_MIDDLE_CELL = np.float32(len(_CELL_LOG_ODDS) / 2)
 _CELL_ERRORS = (1 / (1 + np.exp(_CELL_LOG_ODDS))).astype(np.float32)
 _PRIOR_DECISIONS = 100
 
@@ -186,13 +187,12 @@ class Mixer:
 
     def _code(self, inputs: np.ndarray, gains: np.ndarray) -> float:
         """The cost of successive decisions. ``gains``, a factor on each predictor's weights, is updated in place."""
-        bits = 0.0
+        by_predictor, cells = np.ascontiguousarray(inputs.T), []
         for start in range(0, len(inputs), ADAPTING_STEP):
-            step = inputs[start : start + ADAPTING_STEP]
-            cells = _cells(step @ gains)
-            bits += self.costs.take(cells, mode="clip").sum()
-            gains += ADAPTING_RATE * (_CELL_ERRORS.take(cells, mode="clip") @ step)
-        return bits
+            step = by_predictor[:, start : start + ADAPTING_STEP]
+            cells.append(_cells(gains @ step))
+            gains += ADAPTING_RATE * (step @ _CELL_ERRORS.take(cells[-1], mode="clip"))
+        return self.costs.take(np.concatenate(cells), mode="clip").sum()
 
     def _weighted_inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of decisions of each window, and for each decision the log-odds times their gated weights."""
@@ -226,7 +226,7 @@ def _gates(confidence: np.ndarray) -> np.ndarray:
 
 
 def _cells(log_odds: np.ndarray) -> np.ndarray:
-    return (log_odds * _CELLS_PER_UNIT + len(_CELL_LOG_ODDS) / 2).astype(np.intp)
+    return (log_odds * _CELLS_PER_UNIT + _MIDDLE_CELL).astype(np.intp)
 
 
 def _with_prior(curvature: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +69,7 @@ class ContextMixingModel:
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for windows, _ in window_batches(batch["text"].to_pylist()):
-            yield pa.record_batch(pc.value_counts(windows).flatten(), names=["window", "count"])
+            yield pa.record_batch(list(np.unique_counts(windows)), names=["window", "count"])
 
 
 def _byte_counts(windows: DataFrame) -> list[int]:

@@ -1,14 +1,17 @@
 """A smoothed unigram model over words, as the baseline that a better language model must beat."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.execution import map_rows, sparing_disk
-from meterlake.llm.texts import text_bytes, text_digest
+from meterlake.llm.execution import map_batches, slices, sparing_disk
+from meterlake.llm.texts import text_digest, whole_text
 from meterlake.sources.scratch import materialize, materialize_with
 
 SMOOTHING = 0.1
@@ -17,14 +20,6 @@ SMOOTHING = 0.1
 BROADCAST_TOKENS = 1 << 18
 BROADCAST_TOKEN_BYTES = 64
 
-# No word is empty, so this cannot be mistaken for one.
-_END = b""
-
-
-def tokens_of(text: bytes) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and then its end."""
-    return [*text.lower().split(), _END]
-
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -37,8 +32,8 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "UnigramModel":
         """Count the tokens of all rows. A null text is empty, and repeated rows count each time."""
-        tokens = map_rows(docs, lambda text: (tokens_of(text),), [text_bytes()], "tokens array<string>")
-        counts = tokens.select(F.explode("tokens").alias("token")).groupBy("token").count()
+        counted = map_batches(docs.select(whole_text().alias("text")), _count_tokens, "token string, count long")
+        counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
         with sparing_disk(docs.sparkSession):
             counts, (total, distinct) = materialize_with(counts, F.array(F.sum("count"), F.count("*")))
         return cls(counts, total or 0, distinct)
@@ -50,18 +45,13 @@ class UnigramModel:
         Since the frequent tokens are settled before the shuffle, the join is small and has no hot key to speak of.
         """
         short = self.counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES)
-        top = short.orderBy(F.desc("count")).limit(broadcast_tokens).toArrow()
-        frequent = dict(zip(map(str.encode, top["token"].to_pylist()), top["count"].to_pylist()))
+        frequent = short.orderBy(F.desc("count")).limit(broadcast_tokens).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-        def settle_frequent(text: bytes) -> tuple[int, float, list[bytes]]:
-            tokens = tokens_of(text)
-            counts = list(map(shared.value.get, tokens))
-            rare = [token for token, count in zip(tokens, counts) if count is None]
-            return len(tokens), np.log10(np.fromiter(filter(None, counts), float) + SMOOTHING).sum(), rare
-
-        outputs = "n_tokens long, frequent_sum double, rare array<string>"
-        texts = map_rows(docs, settle_frequent, [text_bytes()], outputs, [text_digest()]).dropDuplicates(["digest"])
+        texts = map_batches(
+            docs.select(text_digest(), whole_text().alias("text")),
+            lambda batches: (_settle_frequent(batch, shared.value) for batch in slices(batches)),
+            "digest binary, n_tokens long, frequent_sum double, rare array<string>",
+        ).dropDuplicates(["digest"])
         with sparing_disk(docs.sparkSession):
             texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
             found = texts.select("text_id", F.explode("rare").alias("token")).join(self.counts, "token")
@@ -74,3 +64,30 @@ class UnigramModel:
         score = numerators - n_tokens * math.log10(self.total + SMOOTHING * (self.distinct + 1))
         joined = texts.join(found, "text_id", "left").fillna(0)
         return joined.select("digest", "n_tokens", (n_tokens - n_unknown).alias("n_known"), score.alias("base_score"))
+
+
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The words of each text with A-Z in lower case, and then its end: the empty token after a closing space."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield pa.record_batch(pc.value_counts(_tokens(batch["text"]).flatten()).flatten(), names=["token", "count"])
+
+
+def _settle_frequent(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
+    """Per text: its tokens, the summed logarithms of the frequent ones' smoothed counts, and all the others."""
+    tokens = _tokens(batch["text"])
+    bounds, places = tokens.offsets.to_numpy(), pc.index_in(tokens.flatten(), frequent["token"])
+    logarithms = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)[places.fill_null(-1).to_numpy()]
+    rare = pc.indices_nonzero(places.is_null())
+    return pa.record_batch(
+        {
+            "digest": batch["digest"],
+            "n_tokens": np.diff(bounds).astype(np.int64),
+            "frequent_sum": np.add.reduceat(logarithms, bounds[:-1]),
+            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.flatten().take(rare)),
+        }
+    )
