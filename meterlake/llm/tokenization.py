@@ -25,7 +25,7 @@ from meterlake.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN
 from meterlake.llm.texts import whole_text
 
 MAX_PIECES = 1 << 20
-CACHED_WORDS = 1 << 18
+CACHED_WORDS, CACHED_WORD_CHARS = 1 << 18, 32
 CACHED_PAIRS = 1 << 19
 
 # In the table: the empty prefix, or a prefix that ends in a character which the vocabulary lacks.
@@ -80,8 +80,7 @@ class Tokenizer:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text and the end id. Of merges with equal scores the leftmost goes first."""
         spaced = (" " + text if text and self.model.leading_space else text).replace(SPACE_MARK, " ")
-        packed = b"".join(map(self._encoder.packed_ids, self._encoder.words(spaced)))
-        return np.frombuffer(packed + np.int32(self.model.end_id).tobytes(), np.int32)
+        return np.frombuffer(self._encoder.packed_ids(spaced) + np.int32(self.model.end_id).tobytes(), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Control ids stand for nothing, and each byte that is not valid UTF-8 for U+FFFD."""
@@ -136,10 +135,15 @@ class _PrefixEncoder:
         self._automaton.make_automaton()
         self._pairs: dict[int, bool] = {}
         crosses_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self.words = re.compile("(?s).+" if crosses_words else " +[^ ]*|[^ ]+").findall
-        self.packed_ids = lru_cache(CACHED_WORDS)(self._packed_ids)
+        self._words = re.compile("(?s).+" if crosses_words else " +[^ ]*|[^ ]+")
+        self._encode_short = lru_cache(CACHED_WORDS)(self._encode)
 
-    def _packed_ids(self, word: str) -> bytes:
+    def packed_ids(self, text: str) -> bytes:
+        """The ids as 32-bit integers. Where no piece reaches across words, each word is encoded alone."""
+        words, cached = self._words.findall(text), self._encode_short
+        return b"".join([cached(word) if len(word) <= CACHED_WORD_CHARS else self._encode(word) for word in words])
+
+    def _encode(self, word: str) -> bytes:
         last_tokens, ids, end = self._last_tokens(word), array("i"), len(word)
         while end:
             if (token := last_tokens[end]) == _NO_TOKEN:
