@@ -7,12 +7,16 @@ No bucket is expanded into its pairs, and none is capped:
    work, and settles most buckets.
 3. Where the other members still fall into several classes, any link between those classes is sought exactly. Two near
    duplicates share one of their rarest shingles (Xiao et al., "Efficient similarity joins for near duplicate
-   detection", 2008), which texts that only have boilerplate in common do not.
+   detection", 2008), which texts that only have boilerplate in common do not. Of the texts that share such a shingle,
+   the most promising are tried against the other classes first, until the classes have merged or none is left to try.
 
 Frequent keys are aggregated before each shuffle, and every join reads stored tables, so that adaptive execution can
 split its large partitions.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +25,11 @@ from meterlake.llm.execution import map_rows, sparing_disk
 from meterlake.llm.order_minhash import ROUNDING_SLACK, OrderMinHash, occurrence_labelled
 from meterlake.llm.texts import distinct_texts, text_digest, whole_row
 from meterlake.operators.components import connected_components
-from meterlake.sources.scratch import materialize
+from meterlake.operators.ordered import top_per_group
+from meterlake.sources.scratch import materialize, materialize_with
+
+# The most texts of one shingle that the first wave tries, and its growth per wave. Neither changes a result.
+FIRST_PROBES, PROBE_GROWTH = 16, 4
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -56,44 +64,50 @@ def _classes_of_texts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         spokes = _spokes(sharing)
         classes = connected_components(_verified(spokes.selectExpr("text_id AS a", "hub AS b"), sharing, method))
         rarest = _rarest_shingles(_unsettled_texts(sharing, spokes, classes), method)
-        if not (links := _verified(_pairs_across_classes(rarest, method), sharing, method)).isEmpty():
-            classes = connected_components(links.union(classes))
-        return _named_classes(texts, classes)
+        mergers = list(_mergers_of_classes(rarest, sharing, method))
+        return _named_classes(_with_class(texts.select("text_id", "digest", "doc_id"), classes, *mergers))
 
 
 def _texts_sharing_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The texts that are not alone in all their buckets: the ``buckets`` they share, and their ``centrality``.
 
-    A text that is close to its whole family lies in that family's largest buckets, and so is central.
+    A text that is close to its whole family lies in that family's largest buckets, and so is central. Of equals the
+    shortest is, because it adds the least of its own.
     """
     sketches = map_rows(texts, lambda text: (method.sketch(text),), ["text"], "buckets array<long>", ["text_id"])
     members = materialize(sketches).select("text_id", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"))
     per_text = members.join(shared, "bucket").groupBy("text_id")
-    sharing = per_text.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    return materialize(texts.select("text_id", "digest", "text").join(sharing, "text_id"))
+    sharing = per_text.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("neighbours"))
+    centrality = F.struct("neighbours", (-F.octet_length("text")).alias("brevity"), "digest").alias("centrality")
+    return materialize(texts.join(sharing, "text_id").select("text_id", "text", "buckets", centrality))
 
 
 def _spokes(sharing: DataFrame) -> DataFrame:
     """Each ``bucket`` as a star: a row from every other ``text_id`` to its ``hub``."""
     members = sharing.withColumn("bucket", F.explode("buckets"))
-    rank = F.struct(F.size("buckets"), "centrality", "digest")
+    rank = F.struct(F.size("buckets"), "centrality")
     hubs = materialize(members.groupBy("bucket").agg(F.max_by("text_id", rank).alias("hub")))
     return materialize(members.select("bucket", "text_id").join(hubs, "bucket").where("text_id != hub"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """A stored table of the distinct pairs ``(a, b)`` whose texts align."""
-    pairs = pairs.distinct()
+    """A stored table of the distinct rows of ``pairs`` whose texts ``a`` and ``b`` align."""
+    columns, pairs = pairs.columns, pairs.distinct()
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    aligned = map_rows(pairs, lambda a, b: (method.are_near(a, b),), ["text_a", "text_b"], "near boolean", ["a", "b"])
+    aligned = map_rows(pairs, lambda a, b: (method.are_near(a, b),), ["text_a", "text_b"], "near boolean", columns)
     return materialize(aligned.where("near").drop("near"))
 
 
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = rows.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "text_id"))
+def _with_class(rows: DataFrame, *components: DataFrame) -> DataFrame:
+    """Add the ``component`` that each ``text_id`` ends up in, where each graph's nodes are the components before it."""
+    return reduce(_merged, components, rows.withColumn("component", F.col("text_id")))
+
+
+def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.withColumnRenamed("component", "node").join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
 def _unsettled_texts(sharing: DataFrame, spokes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -133,39 +147,63 @@ def _rarest_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return materialize(rows.withColumn("rest", needed + F.col("place")).drop("place"))
 
 
-def _pairs_across_classes(rarest: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Texts ``a`` and ``b`` of different classes that share a rare shingle, with enough after it to be near duplicates.
+def _mergers_of_classes(rarest: DataFrame, texts: DataFrame, method: OrderMinHash) -> Iterator[DataFrame]:
+    """Wave by wave, the components that links between the classes of :func:`_rarest_shingles` form.
 
-    A shingle's largest class is left out of one side, so that the join never walks through the pairs within it. So is,
-    on both sides, a text that has too little left even for the shortest text with that shingle.
+    A probe meets all texts of other classes that have its shingle, and then retires. Where few texts lie outside a
+    shingle's largest class, they all probe, which settles it. Elsewhere only the best text outside and the best within
+    do, since they are likely to merge most of the others. So a wave's work grows in proportion to the texts.
+    """
+    n_probes, promise = FIRST_PROBES, F.col("rest") - method.aligned_share * F.col("length")
+    while True:
+        contested, most_outsiders = _contested_shingles(rarest, method)
+        if not most_outsiders:
+            return
+        crowded = F.col("outsiders") > n_probes
+        best = top_per_group(contested.where(crowded), ["shingle", "in_largest"], [promise.desc(), "text_id"], 1)
+        probes = contested.where(~crowded & ~F.col("in_largest")).union(best.drop("rank"))
+        pairs = (
+            probes.alias("a")
+            .join(contested.alias("b"), "shingle")
+            .where("a.component != b.component")
+            .where(_suffices(F.least("a.rest", "b.rest"), "a.length", "b.length", method))
+            .selectExpr("a.text_id AS a", "b.text_id AS b", "a.component AS class_a", "b.component AS class_b")
+        )
+        merger = connected_components(_verified(pairs, texts, method).selectExpr("class_a AS a", "class_b AS b"))
+        yield merger
+        if most_outsiders <= n_probes:
+            return
+        untried = contested.where(crowded).join(best, ["shingle", "text_id"], "left_anti")
+        rarest = materialize(_merged(untried.select(rarest.columns), merger))
+        n_probes *= PROBE_GROWTH
+
+
+def _contested_shingles(rarest: DataFrame, method: OrderMinHash) -> tuple[DataFrame, int | None]:
+    """The rows of shingles that several classes have, marked if ``in_largest``, and the most ``outsiders`` of any.
+
+    A text that has too little left even for the shortest text with that shingle is left out.
     """
-
-    def suffices(rest: Column, length: str, other_length: str) -> Column:
-        return rest >= method.aligned_share * (F.col(length) + F.col(other_length)) - ROUNDING_SLACK
-
     per_class = rarest.groupBy("shingle", "component").agg(F.count("*").alias("texts"), F.min("length").alias("length"))
     per_shingle = per_class.groupBy("shingle").agg(
         F.max_by("component", "texts").alias("largest"),
         F.min("length").alias("shortest"),
-        F.count("*").alias("classes"),
-    )
-    contested = materialize(
-        rarest.join(materialize(per_shingle.where("classes > 1")), "shingle")
-        .where(suffices(F.col("rest"), "length", "shortest"))
-        .select(*rarest.columns, (F.col("component") == F.col("largest")).alias("in_largest"))
+        (F.sum("texts") - F.max("texts")).alias("outsiders"),
     )
-    return (
-        contested.where("NOT in_largest")
-        .alias("a")
-        .join(contested.alias("b"), "shingle")
-        .where("b.in_largest OR a.component < b.component")
-        .where(suffices(F.least("a.rest", "b.rest"), "a.length", "b.length"))
-        .select(F.col("a.text_id").alias("a"), F.col("b.text_id").alias("b"))
+    contested = (
+        rarest.join(materialize(per_shingle.where("outsiders > 0")), "shingle")
+        .where(_suffices(F.col("rest"), "length", "shortest", method))
+        .withColumn("in_largest", F.col("component") == F.col("largest"))
+        .drop("largest", "shortest")
     )
+    return materialize_with(contested, F.max(F.when(~F.col("in_largest"), F.col("outsiders"))))
+
+
+def _suffices(shingles: Column, length: str, other_length: str, method: OrderMinHash) -> Column:
+    return shingles >= method.aligned_share * (F.col(length) + F.col(other_length)) - ROUNDING_SLACK
 
 
-def _named_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    members = materialize(_with_class(texts.select("text_id", "digest", "doc_id"), classes))
+def _named_classes(members: DataFrame) -> DataFrame:
+    members = materialize(members)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
     named = members.join(materialize(members.groupBy("component").agg(first)), "component")
     leads = F.col("digest") == F.col("first.digest")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from meterlake.llm import near_dedup, queries
 from meterlake.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -37,22 +38,44 @@ def test_classes_of_drifting_families_equal_brute_force(spark):
     assert rows_of(near_duplicate_classes(table(spark, rows))) == expected_classes(rows)
 
 
-def test_no_link_is_lost_when_all_texts_fall_into_one_bucket(spark):
+@pytest.fixture
+def one_bucket() -> OrderMinHash:
+    """The worst that sketches can do: they tell no texts apart."""
+
     class OneBucket(OrderMinHash):
         def sketch(self, text: str) -> np.ndarray:
             return np.zeros(1, np.int64)
 
-    rows = drifting_families()
-    assert rows_of(near_duplicate_classes(table(spark, rows), OneBucket())) == expected_classes(rows)
+    return OneBucket()
+
 
+@pytest.fixture
+def aligned(monkeypatch) -> list[int]:
+    """The number of pairs in each step that aligns any."""
 
-def test_large_families_and_shared_boilerplate_cost_few_alignments(spark, monkeypatch):
     def counting(pairs, *arguments):
-        aligned.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(pairs, *arguments)
 
-    aligned, verified = [], near_dedup._verified
+    counts, verified = [], near_dedup._verified
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_no_link_is_lost_when_all_texts_fall_into_one_bucket(spark, one_bucket, aligned, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FIRST_PROBES", 1)
+    rows = drifting_families()
+    assert rows_of(near_duplicate_classes(table(spark, rows), one_bucket)) == expected_classes(rows)
+    assert len(aligned) > 2
+
+
+def test_a_family_whose_hub_is_a_stranger_is_not_expanded_into_its_pairs(spark, one_bucket, aligned):
+    rows = [(0, "short"), *((n, f"{prose(1, 100)} {prose(n + 1, n % 12)}") for n in range(1, 600))]
+    assert rows_of(near_duplicate_classes(table(spark, rows), one_bucket)) == [(n, min(n, 1)) for n in range(600)]
+    assert sum(aligned) < 20 * len(rows)
+
+
+def test_large_families_and_shared_boilerplate_cost_few_alignments(spark, aligned):
     copies = [(n, prose(1)) for n in range(600)]
     variants = [(n, edited(prose(2), [n % 120], n)) for n in range(600, 1200)]
     framed = [(n, f"{prose(3, 80)} {prose(n, 40)}") for n in range(1200, 1800)]
