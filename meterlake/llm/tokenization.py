@@ -10,6 +10,7 @@ import codecs
 import math
 import re
 from array import array
+from collections.abc import Collection
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -134,12 +135,11 @@ class _PrefixEncoder:
                 self._automaton.add_word(piece, (token, len(piece)))
         self._automaton.make_automaton()
         self._pairs: dict[int, bool] = {}
-        crosses_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._words = re.compile("(?s).+" if crosses_words else " +[^ ]*|[^ ]+")
+        self._words = _word_pattern(ids)
         self._encode_short = lru_cache(CACHED_WORDS)(self._encode)
 
     def packed_ids(self, text: str) -> bytes:
-        """The ids as 32-bit integers. Where no piece reaches across words, each word is encoded alone."""
+        """The ids as 32-bit integers. No piece reaches across words, so each word is encoded alone."""
         words, cached = self._words.findall(text), self._encode_short
         return b"".join([cached(word) if len(word) <= CACHED_WORD_CHARS else self._encode(word) for word in words])
 
@@ -195,6 +195,16 @@ class _PrefixEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """The finest way to cut a text that cuts no piece: around runs of letters, before spaces, or not at all.
+
+    The shorter the words, the more often they recur and come from the cache.
+    """
+    letters = "".join(sorted(filter(str.isalpha, {"a", *"".join(pieces)})))
+    patterns = map(re.compile, (f" *[{letters}]+| *[^ {letters}]+| +", " *[^ ]+| +", "(?s).+"))
+    return next(pattern for pattern in patterns if all(map(pattern.fullmatch, pieces)))
+
+
 def _byte_of(piece: str) -> int:
     """The value of a piece such as ``<0x0A>``."""
     return int(piece.strip("<>"), 16)
