@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,6 @@ from meterlake.operators.quality import QualitySpec, breaks_any
 from meterlake.session import concurrently
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
 from meterlake.sources.literals import literal_table
-from meterlake.sources.scratch import materialize_with
 from meterlake.sources.tables import Append, Table, append_all
 
 log = logging.getLogger(__name__)
@@ -40,35 +38,18 @@ class QualityVerdict(NamedTuple):
 _VERDICT_COLUMNS = "source_table string, row_count bigint, failed_rows bigint, published boolean"
 
 
-class SilverLoad:
-    """A full load in its three steps: check all rows, write silver, write quarantine.
+def load_silver(raw: DataFrame, spec: QualitySpec, silver: Table, quarantine: Table) -> SplitCounts:
+    """Replace silver, and quarantine if any row fails: after a clean load, earlier failures stay to be looked at.
 
-    Creating the load checks every row and sets the few failing ones aside, so a value that fails the job does so
-    before either table is touched. Silver is then written from a second scan of the same few columns, which costs
-    less than caching the whole table would. No step shuffles.
+    Every row is checked first and the few failing ones are set aside, so a value that fails the job does so before
+    either table is touched. Silver is then written from a second scan of the same few columns, which costs less than
+    caching the whole table would. Nothing is shuffled. After a stop between the tables, another run makes them agree.
     """
-
-    def __init__(self, raw: DataFrame, spec: QualitySpec) -> None:
-        self._passing = spec.passing(raw)
-        self._failing, self.failed_rows = materialize_with(spec.failing(raw), F.count("*"))
-        log.info("%d rows break a quality rule", self.failed_rows)
-
-    def write_silver(self, silver: Table) -> int:
-        """Replace all of silver. A table with other columns or types is refused."""
-        return silver.overwrite(self._passing)
-
-    def write_quarantine(self, quarantine: Table) -> int:
-        """Replace quarantine if any row failed. After a clean load, earlier failures stay there to be looked at."""
-        quarantine.recover()
-        return quarantine.overwrite(self._failing) if self.failed_rows else 0
-
-
-def load_silver(raw: DataFrame, spec: QualitySpec, silver: Table, quarantine: Table) -> SplitCounts:
-    """Run all steps of a :class:`SilverLoad`. If it stops between the tables, running it again makes them agree."""
-    silver.require_fit(spec.passing(raw))
-    load = SilverLoad(raw, spec)
-    writes = partial(load.write_silver, silver), partial(load.write_quarantine, quarantine)
-    return SplitCounts(*concurrently(raw.sparkSession, lambda write: write(), writes))
+    passing = spec.passing(raw)
+    silver.require_fit(passing)
+    with quarantine.overwriting_if_any(spec.failing(raw)) as failed:
+        log.info("%d rows break a quality rule", failed)
+        return SplitCounts(silver.overwrite(passing), failed)
 
 
 def append_batches(

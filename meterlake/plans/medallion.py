@@ -8,7 +8,6 @@ from meterlake.lakehouse.bronze import load_bronze
 from meterlake.lakehouse.gold import MONTHLY_MEANS, dashboard_series, store_monthly_means
 from meterlake.lakehouse.issues import deliver_file
 from meterlake.lakehouse.migration import migrate
-from meterlake.lakehouse.silver import SilverLoad
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.schemas import unite, unite_labelled
 from meterlake.sources.dataset import JULY, JUNE, MAY, YELLOW_FILES, deliveries, raw_trips
@@ -48,7 +47,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_task(stopped, "Extract", "2023", "5", "7")
     run_task(stopped, "Bronze")
-    SilverLoad(stopped.bronze.read(), stopped.spec).write_silver(stopped.silver)
+    stopped.silver.overwrite(stopped.spec.passing(stopped.bronze.read()))
 
     restarted = Lakehouse(spark, stopped.settings)
     run_task(restarted, "Load", "2023", "5", "7")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.lakehouse import Lakehouse
-from meterlake.lakehouse.silver import SilverLoad, append_batches, load_silver, publish_good_files, replace_month
+from meterlake.lakehouse.silver import append_batches, load_silver, publish_good_files, replace_month
 from meterlake.lakehouse.trial import trial_lakehouse
 from meterlake.operators.quality import Field, QualitySpec, Rule
 from meterlake.operators.schemas import unite
@@ -53,10 +53,12 @@ def silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check bronze, store the failing rows with all their reasons in ``taxi_quarantine``, and read them back."""
-    lake, bronze = trial_lakehouse(spark, data_dir, registered=True), raw_trips(spark, data_dir)
-    if SilverLoad(bronze, lake.spec).write_quarantine(lake.quarantine):
-        return lake.quarantine.read()
-    return lake.spec.failing(bronze).limit(0)
+    lake = trial_lakehouse(spark, data_dir, registered=True)
+    failing = lake.spec.failing(raw_trips(spark, data_dir))
+    with lake.quarantine.overwriting_if_any(failing) as failed_rows:
+        if not failed_rows:
+            return failing.limit(0)
+    return lake.quarantine.read()
 
 
 def green_conform_lenient(spark: SparkSession, data_dir: str, spec: QualitySpec = GREEN) -> DataFrame:
@@ -126,7 +128,7 @@ def _split_and_read_back(raw: DataFrame, spec: QualitySpec, rebalance: bool = Fa
     spark = raw.sparkSession
     folder = scratch_folder(spark, "split")
     silver = Table(spark, f"{folder}/silver", spec.partition_columns, rebalance=rebalance)
-    quarantine = Table(spark, f"{folder}/quarantine")
+    quarantine = Table(spark, f"{folder}/quarantine", keep_replaced=True)
     counts = load_silver(raw, spec, silver, quarantine)
     passed = silver.read().drop(*spec.partition_columns).selectExpr("*", "'' AS dq_failures", "'PASS' AS dq_status")
     return unite([passed, quarantine.read()]) if counts.failed else passed

@@ -27,8 +27,9 @@ from meterlake.operators.schemas import require_same_columns
 from meterlake.session import concurrently, default_setting
 from meterlake.sources.catalog import register_table
 from meterlake.sources.literals import literal_table
+from meterlake.sources.scratch import materialize_with
 from meterlake.sources.staging import WHOLE_TABLE, Change, Staging
-from meterlake.sources.storage import Storage
+from meterlake.sources.storage import Entry, Storage
 
 # Rows arrive roughly in order of time, so a task meets few months. Keeping a file open for each spares the sort that
 # Spark otherwise puts before a partitioned write; a task that meets more than this falls back to sorting.
@@ -132,7 +133,10 @@ class Table:
 
     def loads(self) -> list[dict[str, Any]]:
         """The receipts of the loads since the last overwrite: each has a ``load_id``, its ``rows`` and any details."""
-        return [self._storage.read_json(entry.path) for entry in self._storage.entries(f"{self.path}/{_RECEIPTS}")]
+        entries, known = self._storage.entries(f"{self.path}/{_RECEIPTS}"), self._receipts_read
+        unread = [entry for entry in entries if entry not in known]
+        known.update(zip(unread, concurrently(self.spark, lambda entry: self._storage.read_json(entry.path), unread)))
+        return [known[entry] for entry in entries]
 
     def loaded_files(self, ignoring_feed: str | None = None) -> set[str]:
         """The landing files that receipts name under ``files``. An interrupted append is finished first.
@@ -160,6 +164,23 @@ class Table:
             self._staging.commit(draft.change, [WHOLE_TABLE], [WHOLE_TABLE])
         return self._announce(draft.row_count)
 
+    @contextmanager
+    def overwriting_if_any(self, rows: DataFrame) -> Iterator[int]:
+        """Compute and count ``rows`` before a ``with`` block. If there are any, they replace the table after it."""
+        self.recover()
+        if self.keep_replaced:
+            with self._draft([rows]) as draft:
+                yield draft.row_count
+                if draft.row_count:
+                    self.require_fit(rows)
+                    self._staging.commit(draft.change, [WHOLE_TABLE], [WHOLE_TABLE])
+                    self._announce(draft.row_count)
+        else:
+            stored, row_count = materialize_with(rows, F.count("*"))
+            yield row_count
+            if row_count:
+                self.overwrite(stored)
+
     def republish(self, rows: DataFrame) -> int:
         """Replace the whole table through a draft, as often as every batch of a stream, without piling up copies.
 
@@ -281,6 +302,11 @@ class Table:
     def _staging(self) -> Staging:
         return Staging(self._storage, self.path)
 
+    @cached_property
+    def _receipts_read(self) -> dict[Entry, dict[str, Any]]:
+        """A stream leaves a receipt per batch, and must not open them all again for every further batch."""
+        return {}
+
     @cached_property
     def _published_builds(self) -> list[str]:
         return []
