@@ -3,11 +3,14 @@
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm import decontamination, near_dedup, pii, queries, tokenization
 from meterlake.sources.dataset import read_table
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, temporary_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, store its result, and remove its intermediate tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    with temporary_scratch(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
