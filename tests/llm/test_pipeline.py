@@ -31,7 +31,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     leak, private = (202, f"{prose(202)} {ITEM}"), (203, f"{prose(203)} ann@example.org")
     labels = [(n, 1) for n in range(40)] + [(n, 0) for n in range(100, 120)]
     folder = folder_with(table(spark, [*clean, *spoilt, *copies, leak, private]), labels)
-    texts = decode_documents(corpus_pipeline.run(spark, folder), queries.tokenizer_path())
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    texts = decode_documents(spark.read.parquet(f"{folder}/tokens"), queries.tokenizer_path())
     assert rows_of(texts) == [*clean, (203, f"{prose(203)} [EMAIL]")]
 
 
