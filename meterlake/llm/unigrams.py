@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from meterlake.sources.scratch import materialize, materialize_with
 
 SMOOTHING = 0.1
 
-# So many of the most frequent short tokens are sent to every executor. All others are looked up by a join.
+# Up to so many of the most frequent short tokens are sent to every executor. All others are looked up by a join.
 BROADCAST_TOKENS = 1 << 18
 BROADCAST_TOKEN_BYTES = 64
 
@@ -44,9 +45,7 @@ class UnigramModel:
         That ``base_score`` is the sum of log10((count + 0.1) / (total + 0.1 * (distinct + 1))). A null text is empty.
         Since the frequent tokens are settled before the shuffle, the join is small and has no hot key to speak of.
         """
-        short = self.counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES)
-        frequent = short.orderBy(F.desc("count")).limit(broadcast_tokens).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        shared = docs.sparkSession.sparkContext.broadcast(self._most_frequent(broadcast_tokens))
         texts = map_batches(
             docs.select(text_digest(), whole_text().alias("text")),
             lambda batches: (_settle_frequent(batch, shared.value) for batch in slices(batches)),
@@ -65,6 +64,14 @@ class UnigramModel:
         joined = texts.join(found, "text_id", "left").fillna(0)
         return joined.select("digest", "n_tokens", (n_tokens - n_unknown).alias("n_known"), score.alias("base_score"))
 
+    def _most_frequent(self, limit: int) -> pa.Table:
+        """At most ``limit`` short tokens, cut off by a histogram of their counts. A top-k would merge in one task."""
+        short, level = self.counts.where(F.octet_length("token") <= BROADCAST_TOKEN_BYTES), F.floor(4 * F.log2("count"))
+        histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+        totals = accumulate(tokens for _, tokens in histogram)
+        levels = [number for (number, _), total in zip(histogram, totals) if total <= limit]
+        return short.where(level.isin(levels)).toArrow()
+
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """The words of each text with A-Z in lower case, and then its end: the empty token after a closing space."""
