@@ -55,8 +55,9 @@ def trips_at_clock_changes(raw: DataFrame, spec: QualitySpec, time_zone: str) ->
     for end in _ENDS:
         later = f"{to_utc(f'{end} + {_PAST_ANY_CHANGE}')} - {_PAST_ANY_CHANGE}"
         instants |= {f"first_{end}": to_utc(end), f"last_{end}": f"if({reads(later, end)}, {later}, {to_utc(end)})"}
-    durations = (elapsed_seconds_sql(f"{a}_pickup", f"{b}_dropoff") for a, b in product(("first", "last"), repeat=2))
-    likeliest = f"least({', '.join(f'struct({seconds} < 0, abs({seconds}), {seconds})' for seconds in durations)}).col3"
+    readings = product(("first", "last"), repeat=2)
+    durations = ", ".join(elapsed_seconds_sql(f"{start}_pickup", f"{end}_dropoff") for start, end in readings)
+    likeliest = f"array_min(transform(array({durations}), seconds -> (seconds < 0, abs(seconds), seconds))).seconds"
     findings = {
         "skipped": f"NOT ({reads('first_pickup', 'pickup')} AND {reads('first_dropoff', 'dropoff')})",
         "ambiguous": "first_pickup != last_pickup OR first_dropoff != last_dropoff",
