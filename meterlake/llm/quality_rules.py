@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs are proven, on labelled documents, to reject few good documents in every stratum.
 
-Each candidate cutoff is a hypothesis, "this rejects too many good documents", that an exact binomial test must refute
-(Angelopoulos et al., "Learn then Test", 2021). All of it runs as Spark expressions.
+Each level of strictness is a hypothesis, "this rejects too many good documents", that an exact binomial test must
+refute (Angelopoulos et al., "Learn then Test", 2021). All of it runs as Spark expressions.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,7 +23,10 @@ MAX_REPEATED_PERCENT = 30
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a document whose ``signal``, a SQL expression over its statistics, exceeds one of the ``cutoffs``."""
+    """Rejects a document whose ``signal``, a SQL expression over its statistics, exceeds the chosen cutoff.
+
+    There is one of the ``cutoffs`` for each level of strictness, from lax to strict.
+    """
 
     name: str
     signal: str
@@ -46,12 +49,11 @@ class Risk:
             raise ValueError("false_rejection and confidence must lie between 0 and 1")
 
 
-_SHARES = (0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05, 0.03, 0.02, 0.01)
 RULES = (
-    Rule("symbols", "n_symbols / greatest(word_chars, 1)", _SHARES),
-    Rule("capitals", "n_capitals / greatest(word_chars, 1)", _SHARES),
-    Rule("duplicate_lines", "n_dup_lines / greatest(n_lines, 1)", _SHARES),
-    Rule("long_words", "word_chars / greatest(n_words, 1)", (30.0, 20.0, 15.0, 12.0, 10.0, 9.0, 8.0)),
+    Rule("symbols", "n_symbols / greatest(word_chars, 1)", (0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.075, 0.05, 0.03, 0.02)),
+    Rule("capitals", "n_capitals / greatest(word_chars, 1)", (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.1)),
+    Rule("copied_lines", "n_dup_lines / greatest(n_lines, 1)", (0.9, 0.85, 0.8, 0.75, 0.7, 0.65, 0.6, 0.5, 0.4, 0.3)),
+    Rule("long_words", "word_chars / greatest(n_words, 1)", (30.0, 25.0, 20.0, 16.0, 14.0, 12.0, 11.0, 10.0, 9.0, 8.0)),
 )
 
 
@@ -100,35 +102,34 @@ def calibrate(
     """The chosen ``cutoff`` per ``stratum`` and ``rule``, with its evidence. A rule with no row stays off.
 
     The holdout is the labelled documents that pass the base rules, each once, and the guarantee is about documents
-    like them. The rules share the allowed rate evenly, and strata and rules share the chance of error (Bonferroni).
-    The cutoffs of one rule need no share: they are tested in a fixed order, from lax to strict, up to the first that
-    fails. Any proven cutoff may then be chosen; this takes the most useful, and of equals the laxest.
+    like them. A level's test counts what all rules together reject. The strata share the chance of error (Bonferroni).
+    The levels of one stratum need no share: they are tested in a fixed order, from lax to strict, up to the first that
+    fails. Relaxing a rule rejects no more, so each then takes the most useful of its cutoffs up to that level, and of
+    equals the laxest.
     """
+    if len({len(r.cutoffs) for r in rules}) != 1 or any([*r.cutoffs] != sorted(r.cutoffs)[::-1] for r in rules):
+        raise ValueError("all rules need the same number of cutoffs, in falling order")
     holdout = statistics.where("NOT base_failed").distinct().join(quality_labels(labels), "doc_id")
-    signals = F.array(
-        *(
-            F.struct(F.lit(r.name).alias("rule"), F.expr(r.signal).alias("signal"), F.lit([*r.cutoffs]).alias("grid"))
-            for r in rules
-        )
-    )
-    good, rejected = F.col("quality") == 1, F.col("signal") > F.col("cutoff")
+    good = F.col("quality") == 1
     trials = materialize(
-        holdout.select("stratum", "quality", F.inline(signals))
-        .withColumn("cutoff", F.explode("grid"))
-        .groupBy("stratum", "rule", "cutoff")
+        holdout.withColumn("level", F.explode(F.lit([*range(len(rules[0].cutoffs))])))
+        .withColumn("outcomes", F.array(*map(_outcome_at_level, rules)))
+        .select("*", F.array_contains("outcomes.rejected", True).alias("lost"), F.inline("outcomes"))
+        .groupBy("stratum", "level", "rule", "cutoff")
         .agg(
             F.count_if(good).alias("n_good"),
-            F.count_if(good & rejected).alias("good_rejected"),
-            F.count_if(~good & rejected).alias("bad_rejected"),
+            F.count_if(good & F.col("lost")).alias("good_lost_at_level"),
+            F.count_if(good & F.col("rejected")).alias("good_rejected"),
+            F.count_if(~good & F.col("rejected")).alias("bad_rejected"),
         )
     )
-    families = max(trials.select("stratum", "rule").distinct().count(), 1)
-    bounds = tolerated_rejections(trials, risk.false_rejection / len(rules), (1 - risk.confidence) / families)
+    strata = max(trials.select("stratum").distinct().count(), 1)
+    bounds = tolerated_rejections(trials, risk.false_rejection, (1 - risk.confidence) / strata)
     gain = F.col("bad_rejected") - risk.good_document_worth * F.col("good_rejected")
-    proven = trials.join(bounds, "n_good").where((F.col("good_rejected") <= F.col("tolerated")) & (gain > 0))
-    evidence = F.struct("cutoff", "n_good", "good_rejected", "tolerated", "bad_rejected")
-    chosen = proven.groupBy("stratum", "rule").agg(F.max_by(evidence, F.struct(gain, "cutoff")).alias("evidence"))
-    return chosen.select("stratum", "rule", "evidence.*")
+    proven = trials.join(bounds, "n_good").where((F.col("good_lost_at_level") <= F.col("tolerated")) & (gain > 0))
+    evidence = F.struct("cutoff", "level", "n_good", "good_lost_at_level", "tolerated", "good_rejected", "bad_rejected")
+    best = F.max_by(evidence, F.struct(gain, -F.col("level"))).alias("evidence")
+    return proven.groupBy("stratum", "rule").agg(best).select("stratum", "rule", "evidence.*")
 
 
 def tolerated_rejections(samples: DataFrame, rate: float, level: float) -> DataFrame:
@@ -163,6 +164,12 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, rules: Sequence[Rul
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
 
 
+def _outcome_at_level(rule: Rule) -> Column:
+    cutoff = F.lit([*map(float, rule.cutoffs)])[F.col("level")]
+    rejected = F.expr(rule.signal) > cutoff
+    return F.struct(F.lit(rule.name).alias("rule"), cutoff.alias("cutoff"), rejected.alias("rejected"))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inlined into a lambda, it would be computed for every element."""
     return F.transform(F.array(value), body)[0]

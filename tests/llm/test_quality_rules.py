@@ -74,3 +74,20 @@ def test_no_stratum_exceeds_the_allowed_false_rejection_however_much_that_would_
     cutoffs = rows_of(calibrate(labelled.drop("quality"), labelled, [rule], greedy), "cutoff")
     # The signal is uniform, so a cutoff truly rejects the share of documents that lies above it.
     assert len(cutoffs) == 40 and all(0.03 <= 1 - cutoff <= 0.1 for (cutoff,) in cutoffs)
+
+
+def test_the_allowed_false_rejection_holds_for_all_rules_together(spark):
+    chance = random.Random(2)
+    rows = [(n, str(n % 40), False, chance.random(), chance.random(), int(n % 3 > 0)) for n in range(36_000)]
+    columns = dict(doc_id="int64", stratum="string", base_failed="bool", x="double", y="double", quality="int32")
+    labelled = table(spark, rows, pa.schema(columns))
+    rules = [Rule(name, name, tuple(step / 200 for step in range(199, 170, -1))) for name in "xy"]
+    cutoffs = calibrate(labelled.drop("quality"), labelled, rules, Risk(false_rejection=0.1, good_document_worth=0))
+    # The signals are uniform and independent, so the share that truly passes both rules is the product of the cutoffs.
+    lost = [1 - share for _, share in rows_of(cutoffs.groupBy("stratum").agg(F.product("cutoff")))]
+    assert len(lost) == 40 and max(lost) <= 0.1 and sum(lost) / len(lost) >= 0.05
+
+
+def test_cutoffs_that_do_not_run_from_lax_to_strict_are_refused(spark):
+    with pytest.raises(ValueError, match="falling order"):
+        calibrate(table(spark, []), table(spark, [], LABELS), [Rule("x", "x", (0.1, 0.2))])
