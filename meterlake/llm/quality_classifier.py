@@ -69,6 +69,7 @@ class QualityClassifier:
 
     bad: ClassDensity
     good: ClassDensity
+    prior: float
 
     @classmethod
     def fit(
@@ -86,7 +87,8 @@ class QualityClassifier:
         counts = moments[:, 0, 0]
         priors = (counts + 1) / (counts.sum() + 2)
         if not counts.all():
-            return cls(*(ClassDensity.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), p) for p in priors))
+            alike = (ClassDensity.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), prior) for prior in priors)
+            return cls(*alike, priors[1])
 
         means, covariances = zip(*map(_mean_and_covariance, moments))
         pooled = np.average(covariances, axis=0, weights=counts)
@@ -94,13 +96,13 @@ class QualityClassifier:
         # A statistic that never varied gets the same wide variance in both classes, and so decides nothing.
         target = np.diag(np.where(variances > 1e-9, variances, 1.0))
         shrunken = ((1 - shrinkage) * ((1 - pooling) * c + pooling * pooled) + shrinkage * target for c in covariances)
-        return cls(*map(ClassDensity.of, means, shrunken, priors))
+        return cls(*map(ClassDensity.of, means, shrunken, priors), priors[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``score`` (the probability of label 1), and ``predicted``, which is 1 from 0.5 on.
 
-        A null text scores as an empty one. Repeated rows score alike, other columns are ignored, and no documents
-        give no rows. Nothing is shuffled.
+        A null text is empty, and a text without words tells nothing, so it scores the share of good labels. Repeated
+        rows score alike, other columns are ignored, and no documents give no rows. Nothing is shuffled.
         """
         return self._scored(docs, "doc_id").withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
@@ -111,7 +113,8 @@ class QualityClassifier:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the probability that it is good."""
         points = np.array([document_statistics(text) for text in texts])
-        return np.exp(-np.logaddexp(0, self.bad.log_density(points) - self.good.log_density(points)))
+        posteriors = np.exp(-np.logaddexp(0, self.bad.log_density(points) - self.good.log_density(points)))
+        return np.where([not text or text.isspace() for text in texts], self.prior, posteriors)
 
     def _scored(self, docs: DataFrame, keep: Column | str) -> DataFrame:
         return map_slices(docs, lambda texts: zip(self.probabilities(texts)), [text_bytes()], "score double", [keep])

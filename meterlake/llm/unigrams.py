@@ -1,4 +1,4 @@
-"""A smoothed unigram model over words, as the baseline that a better language model must beat."""
+"""A smoothed unigram model over words, as a baseline to read a language model's scores against."""
 
 import math
 from collections.abc import Iterator

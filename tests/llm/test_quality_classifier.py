@@ -55,6 +55,10 @@ def test_odd_rows_are_scored_by_their_text_alone_and_kept_whole(classifier, odd_
     assert rows_of(classifier.accepted(odd_docs)) == [row for row in rows_of(odd_docs) if scores[row[1]] >= 0.5]
 
 
+def test_a_text_without_words_scores_the_smoothed_share_of_good_labels(classifier):
+    assert classifier.probabilities([b"", b" \n"]).tolist() == [121 / 162] * 2
+
+
 def test_odd_rows_can_be_learnt_from(spark, odd_docs):
     fitted = QualityClassifier.fit(odd_docs, table(spark, [(1, 0), (5, 1), (None, 0), (8, None)], LABELS))
     empty, good = fitted.probabilities([b"", prose(5).encode()])
