@@ -8,6 +8,7 @@ import pytest
 from meterlake.llm import execution, queries
 from meterlake.llm.substring_dedup import remove_repeats
 from meterlake.llm.warc import read_archives, write_archives
+from tests.llm.brute_force import kept_words
 from tests.llm.corpus import PAGES, prose, table
 from tests.support import data_folder, plans_of_all_steps, rows_of
 from tests.test_task_failures import failing_once
@@ -38,5 +39,6 @@ def test_retried_tasks_write_no_record_twice(spark, tmp_path):
 
 
 def test_retried_tasks_do_not_make_a_text_repeat_itself(spark):
-    docs = table(spark, [(n, f"{prose(n)} {prose(100, 30)}") for n in range(30)])
-    assert rows_of(remove_repeats(failing_once(docs)), "doc_id", "n_removed") == [(n, 30 * (n > 0)) for n in range(30)]
+    rows = [(n, f"{prose(n, 120)} {prose(100, 30)}") for n in range(30)]
+    removed = rows_of(remove_repeats(failing_once(table(spark, rows))), "doc_id", "n_removed")
+    assert removed == [(n, 150 - len(kept)) for n, kept in enumerate(kept_words(rows, 20))]
