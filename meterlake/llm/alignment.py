@@ -7,20 +7,36 @@ holds the cells that set ``pattern[i]`` against ``text[i + d]``. A bit tells how
 
 from collections.abc import Hashable, Iterator, Sequence
 
+# The diagonals that the first band has to spare on either side, and their growth from band to band.
+FIRST_MARGIN, MARGIN_GROWTH = 1024, 8
+
 
 def align_in_order(first: Sequence[Hashable], second: Sequence[Hashable], needed: int) -> bool:
-    """Whether two sequences have at least ``needed`` symbols in common in the same order."""
-    if needed > min(len(first), len(second)) or needed <= 0:
+    """Whether two sequences have at least ``needed`` symbols in common in the same order.
+
+    Neither sequence can skip more symbols than it has to spare, which bounds the band. Long copies mostly align within
+    a far narrower one, so the band only widens while it falls short.
+    """
+    spare, surplus = min(len(first), len(second)) - needed, len(second) - len(first)
+    if spare < 0 or needed <= 0:
         return needed <= 0
-    # Neither sequence can skip more symbols than it has to spare, which bounds the band.
+    margin = min(FIRST_MARGIN, spare)
+    while _common_in_band(first, second, min(surplus, 0) - margin, max(surplus, 0) + margin) < needed:
+        if margin == spare:
+            return False
+        margin = min(margin * MARGIN_GROWTH, spare)
+    return True
+
+
+def _common_in_band(first: Sequence[Hashable], second: Sequence[Hashable], lowest: int, highest: int) -> int:
     common = level = 0
-    for matches, entering, leaving, band in _band_columns(first, second, needed - len(first), len(second) - needed):
+    for matches, entering, leaving, band in _band_columns(first, second, lowest, highest):
         level = (level | entering) >> leaving
         matched = level & matches
         carried = level + matched
         common += carried > band
         level = (carried | (level - matched)) & band
-    return common >= needed
+    return common
 
 
 def best_occurrence(
@@ -51,17 +67,22 @@ def _band_columns(
 ) -> Iterator[tuple[int, int, bool, int]]:
     """Per column: the bits of the rows that match, of those that enter below, whether one leaves above, and all bits.
 
-    The entering bits are counted before the leaving row is shifted out.
+    The entering bits are counted before the leaving row is shifted out. Only the symbols within the band are held, each
+    as its first row there and the bits of its rows from that one on, so a symbol that does not recur takes one bit.
     """
-    places: dict[Hashable, tuple[int, int]] = {}
+    rows: dict[Hashable, tuple[int, int]] = {}
     top = bottom = band = 0
     for column, symbol in enumerate(text[: len(pattern) + highest], 1):
-        entering = 0
-        for new in pattern[bottom : column - lowest]:
-            bit, (bits, top_then) = 1 << (bottom - top), places.get(new, (0, 0))
-            places[new] = (bits >> (top - top_then) | bit, top)
-            entering, bottom = entering | bit, bottom + 1
-        leaving = top < column - highest - 1
-        top, band = top + leaving, (band | entering) >> leaving
-        bits, top_then = places.get(symbol, (0, 0))
-        yield bits >> (top - top_then), entering, leaving, band
+        new_symbols = pattern[bottom : column - lowest]
+        entering = ((1 << len(new_symbols)) - 1) << (bottom - top)
+        for new in new_symbols:
+            first, bits = rows.get(new, (bottom, 0))
+            rows[new], bottom = (first, bits | 1 << (bottom - first)), bottom + 1
+        if leaving := top < column - highest - 1:
+            if later := rows.pop(pattern[top])[1] - 1:
+                gap = (later & -later).bit_length() - 1
+                rows[pattern[top]] = (top + gap, later >> gap)
+            top += 1
+        band = (band | entering) >> leaving
+        first, bits = rows.get(symbol, (top, 0))
+        yield bits << (first - top), entering, leaving, band

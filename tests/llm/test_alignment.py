@@ -1,8 +1,12 @@
 """Banded bit-vector alignment agrees with the full tables."""
 
+import tracemalloc
+from unittest.mock import patch
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterlake.llm import alignment
 from meterlake.llm.alignment import align_in_order, best_occurrence
 from tests.llm.brute_force import common_in_order, last_row_of_edits
 
@@ -15,6 +19,25 @@ def test_sequences_align_exactly_as_far_as_their_longest_common_subsequence(firs
     assert align_in_order(first, second, common_in_order(first, second) + surplus) == (surplus <= 0)
 
 
+@thoroughly
+@given(st.text("abcdef", min_size=20, max_size=80), st.text("abcdef", min_size=20, max_size=80), st.integers(-2, 2))
+def test_widening_the_band_step_by_step_changes_no_answer(first, second, surplus):
+    with patch.multiple(alignment, FIRST_MARGIN=1, MARGIN_GROWTH=2):
+        assert align_in_order(first, second, common_in_order(first, second) + surplus) == (surplus <= 0)
+
+
+def test_long_sequences_that_need_the_widest_band_align_in_little_memory():
+    first, shifted = [*range(30_000)], [*range(3_000, 33_000)]
+    tracemalloc.start()
+    try:
+        assert align_in_order(first, shifted, 27_000)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 100 * len(first)
+    assert not align_in_order(first, shifted, 27_001)
+
+
 @thoroughly
 @given(st.text("abc", min_size=1, max_size=20), st.text("abc", min_size=1, max_size=80))
 def test_the_best_occurrence_is_found_in_any_band_that_holds_it(pattern, text):
