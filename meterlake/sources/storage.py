@@ -81,12 +81,6 @@ class Storage:
         if not file_system.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
-    def copy(self, source: str, destination: str) -> None:
-        """Stream one file to a new place through this process."""
-        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        delete_source = overwrite = False
-        copier.copy(*self._resolve(source), *self._resolve(destination), delete_source, overwrite, self._configuration)
-
     def read_json(self, path: str) -> Any:
         """The content of a marker."""
         file_system, target = self._resolve(path)

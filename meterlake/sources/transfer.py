@@ -7,7 +7,7 @@ from meterlake.functions.quoting import quoted_glob
 from meterlake.session import concurrently
 from meterlake.sources.storage import Storage
 
-# A task holds a file whole while it copies it. A larger file is streamed by the process that runs the job instead.
+# A task holds a file whole while it copies it. A larger file passes through its task in pieces, which is slower.
 TASK_COPY_BYTES = 256 << 20
 
 _PARQUET_MAGIC = "PAR1"
@@ -24,16 +24,19 @@ def copy_parquet(spark: SparkSession, source: str, folder: str) -> str:
     sizes = dict(zip(parts, concurrently(spark, lambda part: storage.entry(source + part).size, parts)))
     if not parts or not all(sizes.values()):
         raise OSError(f"{source} is empty, or has an empty part")
-    small = {part: number for number, part in enumerate(parts) if sizes[part] <= TASK_COPY_BYTES}
+    numbers = {part: number for number, part in enumerate(parts)}
+    small = {part: number for part, number in numbers.items() if sizes[part] <= TASK_COPY_BYTES}
     if small:
         _copy_in_tasks(spark, {source + part: number for part, number in small.items()}, f"{folder}/parts")
 
     def put_in_place(part: str) -> None:
-        if part in small:
-            [written] = storage.entries(f"{folder}/parts/part={small[part]}")
-            storage.move(written.path, copy + part)
-        else:
-            storage.copy(source + part, copy + part)
+        draft = f"{folder}/parts/part={numbers[part]}"
+        if part not in small:
+            _copy_in_pieces(spark, source + part, draft)
+        [written] = storage.entries(draft)
+        if written.size != sizes[part]:
+            raise OSError(f"{source + part} is not a complete Parquet file")
+        storage.move(written.path, copy + part)
 
     concurrently(spark, put_in_place, parts)
     storage.parquet_column_names(copy)
@@ -53,3 +56,15 @@ def _copy_in_tasks(spark: SparkSession, numbers: dict[str, int], folder: str) ->
     complaint = F.raise_error(F.concat("path", F.lit(" is not a complete Parquet file")))
     lines = files.select(number.alias("part"), line.otherwise(complaint).alias("line"))
     lines.write.partitionBy("part").text(folder, compression="none", lineSep=_PARQUET_MAGIC)
+
+
+def _copy_in_pieces(spark: SparkSession, path: str, folder: str) -> None:
+    """Copy a file of any size to the one file of ``folder``, as lines that end with the last letter of a Parquet file.
+
+    The file may be read as several splits, in no promised order, so the task sorts the lines back into theirs.
+    """
+    last_letter = _PARQUET_MAGIC[-1]
+    lines = spark.read.text(quoted_glob(path), lineSep=last_letter)
+    placed = lines.select("value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_number"))
+    in_order = placed.coalesce(1).sortWithinPartitions("file_block_start", "line_number").select("value")
+    in_order.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=last_letter)

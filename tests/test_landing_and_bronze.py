@@ -1,5 +1,6 @@
 """Landing monthly files and loading them into bronze."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from meterlake.lakehouse import extract
 from meterlake.lakehouse.bronze import is_current, load_bronze, load_fitting_files, load_new_files
 from meterlake.lakehouse.extract import NothingLanded, land_months
 from meterlake.operators.schemas import SchemaMismatch
+from meterlake.session import session_settings
 from meterlake.sources import transfer
 from meterlake.sources.landing import unite_files
 from meterlake.sources.staging import Staging
@@ -52,8 +54,22 @@ def test_files_and_folders_of_parts_land_byte_for_byte(lake, monkeypatch, task_c
         assert Path(lake.landing.path, name).read_bytes() == Path(lake.settings.offer_folder, name).read_bytes()
 
 
-def test_a_broken_month_is_retried_reported_and_skipped(lake, monkeypatch):
+def test_a_large_file_of_many_splits_is_copied_byte_for_byte_by_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfer, "TASK_COPY_BYTES", 0)
+    source, chance = tmp_path / "large.parquet", random.Random(1)
+    publish(str(tmp_path), source.name, ("noise", [chance.randbytes(500) + b"111\r\n" for _ in range(2000)]))
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    small_splits = {"spark.sql.files.maxPartitionBytes": "9001", "spark.sql.files.maxRecordsPerFile": "10"}
+    with session_settings(spark, small_splits):
+        copy = transfer.copy_parquet(spark, str(source), str(tmp_path / "draft"))
+    assert Path(copy).read_bytes() == source.read_bytes()
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - set(jobs_before)
+
+
+@pytest.mark.parametrize("task_copy_bytes", [transfer.TASK_COPY_BYTES, 0])
+def test_a_broken_month_is_retried_reported_and_skipped(lake, monkeypatch, task_copy_bytes):
     pauses = []
+    monkeypatch.setattr(transfer, "TASK_COPY_BYTES", task_copy_bytes)
     monkeypatch.setattr(extract, "sleep", pauses.append)
     publish(lake.settings.offer_folder, "yellow_tripdata_2023-04.parquet", ("a", [1]))
     # Deliberately corrupted files: empty, cut short, and with a spoilt footer.
