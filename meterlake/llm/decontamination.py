@@ -3,7 +3,9 @@
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its q-grams with that
 place, and they lie on k + 1 neighbouring diagonals. Counting shared q-grams in overlapping bands of diagonals thus
 misses no occurrence, and leaves few regions to align (Rasmussen, Stoye and Myers, "Efficient q-gram filters for
-finding all epsilon-matches over a given length", 2006).
+finding all epsilon-matches over a given length", 2006). An item's q-grams are indexed once, and serve all the passages
+that hold them. Those passages are aligned together, by how far each gets along each diagonal with one edit more (Landau
+and Vishkin, "Fast parallel and serial approximate string matching", 1989).
 """
 
 import sys
@@ -16,10 +18,10 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.alignment import best_occurrence
 from meterlake.llm.execution import map_rows
 from meterlake.llm.fingerprints import joined_ranges, window_hashes
 from meterlake.llm.texts import text_digest, whole_row, whole_text
@@ -27,8 +29,10 @@ from meterlake.operators.lookup import Lookup
 from meterlake.sources.scratch import materialize
 
 HITS_AT_ONCE = 1 << 20
+PASSAGES_PER_SECTION = 512
 
 _SPACE = ord(" ")
+_NO_SYMBOL = sys.maxunicode + 1
 _LEAKS = "leaks array<struct<item_id: long, start: int, end: int, passages: int, fewest_edits: int>>"
 
 
@@ -36,10 +40,10 @@ _LEAKS = "leaks array<struct<item_id: long, start: int, end: int, passages: int,
 class Matching:
     """What counts as a leak. Texts are compared in lower case, with one space for each run of spaces and punctuation.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half; a shorter item is one passage. A passage
+    Every run of ``passage_chars`` in an item is a passage, wherever it starts; a shorter item is one passage. A passage
     leaks where it occurs with edits of at most ``edit_rate`` of its length. Items below ``min_chars``, such as "yes",
-    are found in any text and prove nothing. The benchmark is sent to the executors ``block_passages`` at a time, and
-    each such block costs one scan of the documents.
+    are found in any text and prove nothing. The benchmark is sent to the executors in blocks with as much text as
+    ``block_passages`` passages laid end to end, and each block costs one scan of the documents.
     """
 
     passage_chars: int = 100
@@ -61,8 +65,8 @@ class Matching:
         return chars + 1 - self.gram_chars * (self.edit_budget(chars) + 1)
 
 
-class Passage(NamedTuple):
-    """A part of a benchmark item, as normalised code points."""
+class Section(NamedTuple):
+    """A part of a benchmark item that holds one or more successive passages, as normalised code points."""
 
     item_id: int | None
     symbols: np.ndarray
@@ -71,7 +75,7 @@ class Passage(NamedTuple):
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated`` by an item of ``benchmark``, and its ``leaks``.
 
-    A leak has the ``item_id``, the ``start`` and ``end`` of its passages in the document (in code points; the start is
+    A leak has the ``item_id``, the ``start`` and ``end`` of its passages in the document (in code points, and
     right to within the edits), the number of ``passages`` found, and the ``fewest_edits`` of one. Null and empty texts
     match nothing on either side. Items with one id, or a null one, count as one item. Repeated rows are judged alike,
     other columns are ignored, no documents give no rows, and an empty benchmark contaminates nothing.
@@ -89,7 +93,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def leaking_texts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """A stored table with the ``digest`` and the ``leaks`` of each distinct text that has any."""
-    found = [_scan(docs, PassageIndex(block, matching)) for block in _passage_blocks(benchmark, matching)]
+    found = [_scan(docs, PassageIndex(block, matching)) for block in _section_blocks(benchmark, matching)]
     leaks = reduce(DataFrame.union, found).select("digest", F.inline("leaks"))
     per_item = leaks.groupBy("digest", "item_id").agg(
         F.min("start").alias("start"),
@@ -109,25 +113,26 @@ def _scan(docs: DataFrame, index: "PassageIndex") -> DataFrame:
     return stored
 
 
-def _passage_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Passage]]:
-    """One or more blocks of passages. Only one block and one partition of the benchmark are held at a time."""
-    block = []
+def _section_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Section]]:
+    """One or more blocks of sections. Only one block and one partition of the benchmark are held at a time."""
+    block, chars = [], 0
     for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator():
-        for symbols in passages_of(text, matching):
-            if len(block) == matching.block_passages:
+        for symbols in sections_of(text, matching):
+            if chars >= matching.block_passages * matching.passage_chars:
                 yield block
-                block = []
-            block.append(Passage(item_id, symbols))
+                block, chars = [], 0
+            block.append(Section(item_id, symbols))
+            chars += len(symbols)
     yield block
 
 
-def passages_of(item: str, matching: Matching) -> list[np.ndarray]:
-    """The passages of a benchmark item. The last one ends with the item."""
+def sections_of(item: str, matching: Matching) -> list[np.ndarray]:
+    """A benchmark item in parts of bounded size, which overlap so that each passage lies whole in exactly one."""
     symbols, size = normalize(item)[0], matching.passage_chars
     if len(symbols) < matching.min_chars:
         return []
-    last = max(len(symbols) - size, 0)
-    return [symbols[start : start + size] for start in (*range(0, last, size // 2), last)]
+    starts = range(0, max(len(symbols) - size, 0) + 1, PASSAGES_PER_SECTION)
+    return [symbols[start : start + PASSAGES_PER_SECTION + size - 1] for start in starts]
 
 
 def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -151,18 +156,20 @@ def _folded_code_points() -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, sorted by hash, behind a bit table that turns most other q-grams away."""
+    """The q-grams of a block of sections, sorted by hash, behind a bit table that turns most other q-grams away."""
 
-    def __init__(self, passages: list[Passage], matching: Matching) -> None:
-        self.passages, self.matching = passages, matching
+    def __init__(self, sections: list[Section], matching: Matching) -> None:
+        self.sections, self.matching = sections, matching
         self._band_step = matching.edit_budget(matching.passage_chars) + 1
-        self._needed = np.array([matching.shared_grams(len(passage.symbols)) for passage in passages], np.int32)
+        lengths = [len(section.symbols) for section in sections]
+        self._needed = np.array([matching.shared_grams(min(n, matching.passage_chars)) for n in lengths], np.int32)
+        self._lowest_strip = -max(lengths, default=0) // self._band_step
 
-        grams = [window_hashes(passage.symbols, matching.gram_chars) for passage in passages]
+        grams = [window_hashes(section.symbols, matching.gram_chars) for section in sections]
         sizes = np.array([len(hashes) for hashes in grams], np.int64)
         hashes = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(hashes)
-        self._passage = np.repeat(np.arange(len(passages), dtype=np.int32), sizes)[order]
+        self._section = np.repeat(np.arange(len(sections), dtype=np.int32), sizes)[order]
         self._offset = joined_ranges(np.zeros_like(sizes), sizes).astype(np.int32)[order]
         self._grams, firsts = np.unique(hashes[order], return_index=True)
         self._bounds = np.append(firsts, len(hashes)).astype(np.int32)
@@ -175,21 +182,29 @@ class PassageIndex:
     def leaks(self, text: str) -> list[tuple]:
         """Per item that leaks into the text: its id, start, end, number of passages and fewest edits."""
         symbols, places = normalize(text)
-        found = defaultdict(list)
+        found, passages = defaultdict(list), defaultdict(set)
         for number, diagonal in self.candidate_bands(symbols):
-            item_id, passage = self.passages[number]
-            budget = self.matching.edit_budget(len(passage))
-            lowest, highest = diagonal - budget, diagonal + 2 * self._band_step + budget
-            start = max(lowest, 0)
-            region = symbols[start : highest + len(passage)].tolist()
-            best = best_occurrence(passage.tolist(), region, lowest - start, max(highest - start, 0))
-            if best and best[0] <= budget:
-                edits, end = best[0], start + best[1]
-                found[item_id].append((places[max(end - len(passage), 0)], places[end - 1] + 1, number, edits))
-        return [_summary(item_id, occurrences) for item_id, occurrences in found.items()]
+            item_id, section = self.sections[number]
+            size = min(len(section), self.matching.passage_chars)
+            for edits, offsets, ends in self._occurrences(section, size, symbols, diagonal):
+                start, end = places[max(ends.min() - size, 0)], places[min(ends.max(), len(places)) - 1] + 1
+                found[item_id].append((start, end, edits))
+                passages[item_id].update((number << 32 | offsets).tolist())
+        return [_summary(item_id, occurrences, len(passages[item_id])) for item_id, occurrences in found.items()]
+
+    def _occurrences(self, section: np.ndarray, size: int, symbols: np.ndarray, diagonal: int) -> Iterator[tuple]:
+        """By number of edits: the offsets of the passages that occur in a band, and their ends in the text."""
+        budget, gram_chars = self.matching.edit_budget(size), self.matching.gram_chars
+        lowest = diagonal - budget
+        stops = _next_mismatches(section, symbols, lowest, 2 * (self._band_step + budget))
+        shared = np.append(0, np.cumsum(stops.max(axis=1) - np.arange(len(stops)) >= gram_chars))
+        offsets = np.arange(len(section) - size + 1)
+        offsets = offsets[shared[offsets + size - gram_chars + 1] - shared[offsets] >= self.matching.shared_grams(size)]
+        for edits, aligned, diagonals in _align_passages(stops, offsets, size, budget):
+            yield edits, aligned, aligned + size + lowest + diagonals
 
     def candidate_bands(self, symbols: np.ndarray) -> set[tuple[int, int]]:
-        """The passage and the first diagonal of each band that has as many shared q-grams as the lemma demands."""
+        """The section and the first diagonal of each band that has as many shared q-grams as one passage needs."""
         hashes = window_hashes(symbols, self.matching.gram_chars)
         places = np.flatnonzero(self._maybe_known.take((hashes >> self._shift).view(np.int64)))
         grams = np.searchsorted(self._grams[:-1], hashes[places])
@@ -206,13 +221,42 @@ class PassageIndex:
     def _full_bands(self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterable[tuple[int, int]]:
         """Count hits in strips of k + 1 diagonals. A band is two strips, so any k + 1 diagonals lie within one."""
         hits = joined_ranges(firsts, counts)
-        strips = (np.repeat(places, counts) - self._offset[hits] + self.matching.passage_chars) // self._band_step
-        keys, shared = np.unique(self._passage[hits].astype(np.int64) << 32 | strips, return_counts=True)
+        strips = (np.repeat(places, counts) - self._offset[hits]) // self._band_step - self._lowest_strip
+        keys, shared = np.unique(self._section[hits].astype(np.int64) << 32 | strips, return_counts=True)
         shared[:-1] += shared[1:] * (keys[1:] == keys[:-1] + 1)
         numbers, strips = np.divmod(keys[shared >= self._needed[keys >> 32]], 1 << 32)
-        return zip(numbers.tolist(), (strips * self._band_step - self.matching.passage_chars).tolist())
-
-
-def _summary(item_id: int | None, occurrences: list[tuple]) -> tuple:
-    starts, ends, passages, edits = zip(*occurrences)
-    return item_id, min(starts), max(ends), len(set(passages)), min(edits)
+        return zip(numbers.tolist(), ((strips + self._lowest_strip) * self._band_step).tolist())
+
+
+def _next_mismatches(section: np.ndarray, symbols: np.ndarray, lowest: int, width: int) -> np.ndarray:
+    """By place in the section and diagonal from ``lowest`` on: where it next differs from the text, or else ends."""
+    facing = np.full(len(section) + width - 1, _NO_SYMBOL, np.uint32)
+    inside = symbols[max(lowest, 0) : lowest + len(facing)]
+    facing[max(-lowest, 0) :][: len(inside)] = inside
+    stops = np.full((len(section) + 1, width), len(section))
+    differs = sliding_window_view(facing, width) != section[:, None]
+    np.copyto(stops[:-1], np.arange(len(section))[:, None], where=differs)
+    return np.minimum.accumulate(stops[::-1])[::-1]
+
+
+def _align_passages(stops: np.ndarray, offsets: np.ndarray, size: int, budget: int) -> Iterator[tuple]:
+    """By number of edits: the offsets of the passages that need so many, and the first diagonal each can end on."""
+    diagonals = np.arange(stops.shape[1])
+    reach = stops[offsets]
+    for edits in range(budget + 1):
+        complete = reach >= offsets[:, None] + size
+        if (done := complete.any(axis=1)).any():
+            yield edits, offsets[done], complete[done].argmax(axis=1)
+            offsets, reach = offsets[~done], reach[~done]
+        if not len(offsets):
+            return
+        # One more edit replaces a symbol, skips one of the passage, or skips one of the text.
+        edited = reach + 1
+        edited[:, :-1] = np.maximum(edited[:, :-1], edited[:, 1:])
+        edited[:, 1:] = np.maximum(edited[:, 1:], reach[:, :-1])
+        reach = stops[edited, diagonals]
+
+
+def _summary(item_id: int | None, occurrences: list[tuple], passages: int) -> tuple:
+    starts, ends, edits = zip(*occurrences)
+    return item_id, min(starts), max(ends), passages, min(edits)

@@ -2,26 +2,52 @@
 
 import random
 
+import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from meterlake.llm import decontamination, queries
 from meterlake.llm.decontamination import (
     Matching,
-    Passage,
     PassageIndex,
+    Section,
     drop_contaminated,
     find_contamination,
     normalize,
-    passages_of,
+    sections_of,
 )
-from tests.llm.brute_force import last_row_of_edits
 from tests.llm.corpus import BENCHMARK, prose, shared_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
 
 
 def index_of(items: list[str], matching: Matching = Matching()) -> PassageIndex:
-    passages = [Passage(n, symbols) for n, item in enumerate(items) for symbols in passages_of(item, matching)]
-    return PassageIndex(passages, matching)
+    sections = [Section(n, symbols) for n, item in enumerate(items) for symbols in sections_of(item, matching)]
+    return PassageIndex(sections, matching)
+
+
+def leaks_by_index(index: PassageIndex, text: str) -> dict[int, tuple[int, int]]:
+    return {item_id: (passages, edits) for item_id, _, _, passages, edits in index.leaks(text)}
+
+
+def leaks_by_full_alignment(items: list[str], text: str) -> dict[int, tuple[int, int]]:
+    """Fill the whole table of edit distances between the text and every 100 characters of every item."""
+    symbols, leaks = normalize(text)[0], {}
+    steps = np.arange(len(symbols) + 1, dtype=np.int16)
+    for item_id, item in enumerate(normalize(item)[0] for item in items):
+        passages = sliding_window_view(item, min(len(item), 100))
+        rows = np.zeros((len(passages), len(steps)), np.int16)
+        for column in passages.T:
+            from_above = rows + 1
+            from_above[:, 1:] = np.minimum(from_above[:, 1:], rows[:, :-1] + (column[:, None] != symbols))
+            rows = np.minimum.accumulate(from_above - steps, axis=1) + steps
+        edits = rows.min(axis=1)
+        if close := np.count_nonzero(edits <= passages.shape[1] * 8 // 100):
+            leaks[item_id] = (close, edits.min())
+    return leaks
+
+
+def normalized(text: str) -> str:
+    return "".join(map(chr, normalize(text)[0]))
 
 
 def garbled(text: str, edits: int, chance: random.Random) -> str:
@@ -41,16 +67,33 @@ def test_filtering_finds_exactly_the_passages_that_full_alignment_finds(monkeypa
         item = chance.choice(items)
         leaked = garbled(item, chance.randint(0, len(item) // 6), chance)
         text = f"{prose(seed, chance.choice([0, 20]))} {leaked} {prose(-seed, chance.choice([0, 20]))}"
-        symbols, expected = normalize(text)[0].tolist(), {}
-        for item_id, passage in index.passages:
-            if (edits := last_row_of_edits(passage.tolist(), symbols).min()) <= len(passage) * 8 // 100:
-                expected.setdefault(item_id, []).append(edits)
-        found = {item_id: (passages, edits) for item_id, _, _, passages, edits in index.leaks(text)}
-        assert found == {item_id: (len(edits), min(edits)) for item_id, edits in expected.items()}
+        found = leaks_by_index(index, text)
+        assert found == leaks_by_full_alignment(items, text)
         outcomes.add(bool(found))
     assert outcomes == {True, False}
 
 
+@pytest.mark.parametrize("passages_per_section", [decontamination.PASSAGES_PER_SECTION, 16])
+def test_edited_excerpts_at_every_offset_are_judged_as_by_full_alignment(monkeypatch, passages_per_section):
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_SECTION", passages_per_section)
+    chance, item = random.Random(passages_per_section), normalized(prose(1, 36))
+    index, outcomes = index_of([item]), set()
+    for offset in range(len(item) - 99):
+        excerpt = garbled(item[offset : offset + chance.choice([100, 110, 120])], chance.randint(0, 16), chance)
+        text = f"{prose(offset + 2, chance.choice([0, 5]))} {excerpt} {prose(offset + 900, chance.choice([0, 5]))}"
+        found = leaks_by_index(index, text)
+        assert found == leaks_by_full_alignment([item], text)
+        outcomes.add(bool(found))
+    assert outcomes == {True, False}
+
+
+def test_a_verbatim_excerpt_is_dropped_wherever_it_starts_in_its_item(spark):
+    item = normalized(prose(1, 200))
+    rows = [(offset, f"{prose(2, 9)} {item[offset : offset + 100]} {prose(3, 9)}") for offset in range(len(item) - 99)]
+    kept = drop_contaminated(table(spark, [*rows, (-1, prose(4))]), table(spark, [(0, item)], BENCHMARK))
+    assert rows_of(kept, "doc_id") == [(-1,)]
+
+
 def test_a_leak_is_found_in_other_case_and_spacing_at_the_end_of_a_very_long_text():
     item, before = prose(1, 40), "😀 " + prose(2, 100_000) + " "
     leaked = item.upper().replace(" ", " -\n ").rstrip(".")
