@@ -8,6 +8,7 @@ that hold them. Those passages are aligned together, by how far each gets along
 and Vishkin, "Fast parallel and serial approximate string matching", 1989).
 """
 
+import pickle
 import sys
 import unicodedata
 from collections import defaultdict
@@ -18,6 +19,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +28,12 @@ from meterlake.llm.execution import map_rows
 from meterlake.llm.fingerprints import joined_ranges, window_hashes
 from meterlake.llm.texts import text_digest, whole_row, whole_text
 from meterlake.operators.lookup import Lookup
-from meterlake.sources.scratch import materialize
+from meterlake.operators.ordered import running_totals
+from meterlake.sources.scratch import materialize, materialize_with
 
 HITS_AT_ONCE = 1 << 20
 PASSAGES_PER_SECTION = 512
+INDEX_BYTES_PER_ROW = 1 << 14
 
 _SPACE = ord(" ")
 _NO_SYMBOL = sys.maxunicode + 1
@@ -93,7 +97,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def leaking_texts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """A stored table with the ``digest`` and the ``leaks`` of each distinct text that has any."""
-    found = [_scan(docs, PassageIndex(block, matching)) for block in _section_blocks(benchmark, matching)]
+    found = [_scan(docs, index) for index in _block_indexes(benchmark, matching)]
     leaks = reduce(DataFrame.union, found).select("digest", F.inline("leaks"))
     per_item = leaks.groupBy("digest", "item_id").agg(
         F.min("start").alias("start"),
@@ -113,17 +117,43 @@ def _scan(docs: DataFrame, index: "PassageIndex") -> DataFrame:
     return stored
 
 
-def _section_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Section]]:
-    """One or more blocks of sections. Only one block and one partition of the benchmark are held at a time."""
-    block, chars = [], 0
-    for item_id, text in benchmark.select("item_id", whole_text()).distinct().toLocalIterator():
-        for symbols in sections_of(text, matching):
-            if chars >= matching.block_passages * matching.passage_chars:
-                yield block
-                block, chars = [], 0
-            block.append(Section(item_id, symbols))
-            chars += len(symbols)
-    yield block
+def _block_indexes(benchmark: DataFrame, matching: Matching) -> Iterator["PassageIndex"]:
+    """One or more indexes. Tasks build and store them side by side, and one finished index is fetched at a time."""
+
+    def build(block: pa.Table) -> pa.Table:
+        symbols = (np.frombuffer(section, np.uint32) for section in block["symbols"].to_pylist())
+        packed = pickle.dumps(PassageIndex(list(map(Section, block["item_id"].to_pylist(), symbols)), matching))
+        starts = range(0, len(packed), INDEX_BYTES_PER_ROW)
+        parts = [packed[start : start + INDEX_BYTES_PER_ROW] for start in starts]
+        return pa.table({"block": pa.repeat(block["block"][0], len(parts)), "start": list(starts), "part": parts})
+
+    blocks = _sections_in_blocks(benchmark, matching).groupBy("block")
+    built = blocks.applyInArrow(build, "block long, start long, part binary")
+    stored, numbers = materialize_with(built, F.collect_set("block"))
+    if not numbers:
+        yield PassageIndex([], matching)
+    for number in sorted(numbers):
+        yield _fetch_index(stored.where(F.col("block") == number))
+
+
+def _fetch_index(parts: DataFrame) -> "PassageIndex":
+    return pickle.loads(b"".join(parts.toArrow().sort_by("start")["part"].to_pylist()))
+
+
+def _sections_in_blocks(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each section's ``item_id``, ``symbols`` and ``block``. A block exceeds its size by less than one section."""
+
+    def cut(item: str) -> tuple[list[bytes]]:
+        return ([symbols.tobytes() for symbols in sections_of(item, matching)],)
+
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    cut_items = map_rows(items, cut, ["text"], "sections array<binary>", keep=["item_id"])
+    sections = cut_items.select("item_id", F.explode("sections").alias("symbols"))
+    chars = (F.length("symbols") / np.dtype(np.uint32).itemsize).cast("long")
+    numbered = materialize(sections.withColumns({"number": F.monotonically_increasing_id(), "chars": chars}))
+    placed = running_totals(numbered, [], "number", ["chars"], block=F.shiftright("number", 16))
+    block = F.expr(f"(running_chars - chars) div {matching.block_passages * matching.passage_chars}")
+    return placed.select("item_id", "symbols", block.alias("block"))
 
 
 def sections_of(item: str, matching: Matching) -> list[np.ndarray]:

@@ -124,6 +124,24 @@ def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark):
     assert [len(leaks) for *_, leaks in rows_of(whole)] == [2, 2, 1, 0, 0]
 
 
+def test_the_benchmark_is_normalised_and_indexed_only_in_tasks(spark, monkeypatch):
+    # Tasks import the module afresh, so they keep the functions that this process loses.
+    monkeypatch.delattr(decontamination, "normalize")
+    monkeypatch.delattr(decontamination, "window_hashes")
+    benchmark = table(spark, [(n, prose(n, 40)) for n in range(20)], BENCHMARK)
+    docs = table(spark, [(n, prose(n, 40)) for n in range(22)])
+    found = find_contamination(docs, benchmark, Matching(block_passages=30))
+    assert_same_rows(rows_of(found, "doc_id", "contaminated"), [(n, n < 20) for n in range(22)])
+
+
+def test_blocks_are_bounded_and_hold_every_passage_once_even_of_one_very_long_item(spark):
+    items = [prose(1, 3000), *(prose(seed, 30) for seed in range(2, 30))]
+    indexes = decontamination._block_indexes(table(spark, enumerate(items), BENCHMARK), Matching(block_passages=50))
+    blocks = [[len(section.symbols) for section in index.sections] for index in indexes]
+    assert max(map(sum, blocks)) < 50 * 100 + decontamination.PASSAGES_PER_SECTION + 99
+    assert sum(chars - 99 for block in blocks for chars in block) == sum(len(normalized(item)) - 99 for item in items)
+
+
 def test_odd_rows_on_both_sides(spark, odd_docs, odd_rows):
     items = [(1, None), (2, ""), (3, "one"), (4, prose(5)), (4, prose(5)), (4, prose(60)), (None, prose(11))]
     benchmark, leaked = with_clashing_columns(table(spark, items, BENCHMARK)), {prose(5), prose(60), prose(11)}
