@@ -10,7 +10,7 @@ decision that was actually taken.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -112,13 +112,44 @@ class Decisions:
         sizes = np.array(CONTEXT_BYTES)
         contexts = (windows[:, None] & (1 << BYTE_SHIFT) - 1) >> (BYTE_SHIFT - 8 * sizes) | sizes << BYTE_SHIFT
         first_slots = scramble(contexts.view(np.uint64)) >> (64 - self.table_bits)
-        slots = np.repeat(first_slots.astype(np.int32), lengths, axis=0)
+        slots = np.repeat(first_slots.view(np.int64), lengths, axis=0)
         slots += self.node[steps][:, None]
         slots &= self.slots - 1
         return lengths, self.bit[steps], slots
 
 
-def learn_online(decisions: Decisions, counters: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Counters:
+    """How often each slot saw a zero and a one. An empty slot takes two bits, so a table can be mostly empty.
+
+    Only slots in use have a row of ``counts``; row 0 stands for all others. An entry of ``directory`` covers 32 slots:
+    its low half tells which are in use, and its high half how many were before them.
+    """
+
+    directory: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def zeros(cls, size: int, used: Iterable[np.ndarray]) -> "Counters":
+        """A table of ``size`` slots with a row for each slot in the arrays ``used``, where none may come twice."""
+        directory = np.zeros(size >> 5, np.int64)
+        for slots in used:
+            np.add.at(directory, slots >> 5, 1 << (slots & 31))
+        in_use = np.bitwise_count(directory)
+        directory[1:] |= np.cumsum(in_use[:-1], dtype=np.int64) << 32
+        return cls(directory, np.zeros((in_use.sum() + 1, 2), np.float32))
+
+    def rows(self, slots: np.ndarray) -> np.ndarray:
+        """The row of ``counts`` for each slot."""
+        entries = self.directory.take(slots >> 5)
+        from_slot_on = entries.astype(np.uint32) >> (slots.astype(np.uint32) & 31)
+        entries >>= 32
+        entries += np.bitwise_count(from_slot_on)
+        entries *= from_slot_on & 1
+        return entries
+
+
+def learn_online(decisions: Decisions, counters: Counters, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One pass of a mixer over counted windows: predict a few, take a Newton step on their error, and go on.
 
     Each decision is first taken out of its own counters, so that the weights suit unseen text. The result is a vector
@@ -129,8 +160,8 @@ def learn_online(decisions: Decisions, counters: np.ndarray, windows: np.ndarray
     order = np.argsort(scramble(windows.view(np.uint64)))
     for step in np.split(order, range(TRAINING_STEP, len(order), TRAINING_STEP)):
         lengths, bits, slots = decisions.spell(windows[step])
-        times = np.repeat(counts[step], lengths)
-        taken, not_taken = counters[slots, bits[:, None]] - 1, counters[slots, 1 - bits[:, None]]
+        times, rows = np.repeat(counts[step], lengths), counters.rows(slots)
+        taken, not_taken = counters.counts[rows, bits[:, None]] - 1, counters.counts[rows, 1 - bits[:, None]]
         inputs, gates = _log_odds(taken, not_taken), _gates(_confidence(taken + not_taken))
         mixed = (inputs * weights[gates, :, 0]).sum(axis=1)
         seen += np.bincount(_cells(mixed).clip(0, len(seen) - 1), times, len(seen))
@@ -151,12 +182,12 @@ class Mixer:
     """A trained model: counters by slot and bit, weights by gate, and the cost in bits of each cell of log-odds."""
 
     decisions: Decisions
-    counters: np.ndarray
+    counters: Counters
     weights: np.ndarray
     costs: np.ndarray
 
     @classmethod
-    def of(cls, decisions: Decisions, counters: np.ndarray, learned: np.ndarray) -> "Mixer":
+    def of(cls, decisions: Decisions, counters: Counters, learned: np.ndarray) -> "Mixer":
         """From the sum of some :func:`learn_online` passes. Each pass's weights count by how sure it is of them."""
         curvature, pulls, seen = np.split(learned, [_GATES * _PREDICTORS**2, -len(_CELL_LOG_ODDS)])
         weights = np.linalg.solve(
@@ -201,15 +232,16 @@ class Mixer:
         all_lengths, all_inputs = [], []
         for start in range(0, len(windows), 8 * TRAINING_STEP):
             lengths, bits, slots = self.decisions.spell(windows[start : start + 8 * TRAINING_STEP])
-            gates = _gates(confidence.take(slots[:, -2:]))
+            rows = self.counters.rows(slots)
+            gates = _gates(confidence.take(rows[:, -2:]))
             all_lengths.append(lengths)
-            all_inputs.append(log_odds.take(slots) * weights_by_bit.take(bits * _GATES + gates, axis=0))
+            all_inputs.append(log_odds.take(rows) * weights_by_bit.take(bits * _GATES + gates, axis=0))
         return np.concatenate(all_lengths), np.concatenate(all_inputs)
 
     @cached_property
     def _predictions(self) -> tuple[np.ndarray, np.ndarray]:
-        """By slot: the log-odds of a one, and the level of confidence."""
-        zeros, ones = self.counters.T
+        """By row of the counters: the log-odds of a one, and the level of confidence."""
+        zeros, ones = self.counters.counts.T
         return _log_odds(ones, zeros), _confidence(zeros + ones)
 
 

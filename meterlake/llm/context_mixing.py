@@ -2,7 +2,7 @@
 
 A compressor reads one stream. To learn from a whole corpus at once, Spark first counts every byte in its context. From
 that table it sums the predictors' hashed counters, and trains a mixer online on each shard; the mixers are then
-averaged. The table grows with the corpus, while the model has a fixed size. See :mod:`meterlake.llm.bit_models`.
+averaged. The table grows with the corpus, and the counters grow with it. See :mod:`meterlake.llm.bit_models`.
 """
 
 import math
@@ -15,13 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.bit_models import BYTE_SHIFT, LEARNED_VALUES, Decisions, Mixer, learn_online, window_batches
+from meterlake.llm.bit_models import (
+    BYTE_SHIFT,
+    LEARNED_VALUES,
+    Counters,
+    Decisions,
+    Mixer,
+    learn_online,
+    window_batches,
+)
 from meterlake.llm.execution import map_batches, map_slices, slices, sparing_disk
 from meterlake.llm.texts import text_bytes, text_digest
 from meterlake.sources.scratch import materialize_with
 
-TABLE_BITS = 22
-MAX_TABLE_BITS = 26
+# A distinct window adds four or five counters, so with this many slots for each, few counters share one.
+SLOTS_PER_WINDOW = 64
+FIRST_TABLE_BITS = 22
+MAX_FIXED_TABLE_BITS = 26
 WINDOWS_PER_SHARD = 200_000
 
 
@@ -32,17 +42,21 @@ class ContextMixingModel:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = TABLE_BITS) -> "ContextMixingModel":
-        """Learn from every byte of every row. The model takes ``8 << table_bits`` bytes, whatever the corpus.
+    def fit(cls, docs: DataFrame, table_bits: int | None = None) -> "ContextMixingModel":
+        """Learn from every byte of every row. The model takes two bits per slot, and eight bytes per slot in use.
+
+        The slots grow with the distinct windows of the corpus. Counters that exceed ``spark.driver.maxResultSize`` are
+        an error; ``table_bits`` fixes ``1 << table_bits`` slots instead, at the price of merging unrelated contexts.
 
         A null text is empty, and repeated rows count each time. Without rows, every byte costs eight bits. The model
         does not depend on how the rows are ordered or partitioned.
         """
-        if not 8 <= table_bits <= MAX_TABLE_BITS:
-            raise ValueError(f"table_bits must lie between 8 and {MAX_TABLE_BITS}")
+        if table_bits is not None and not 8 <= table_bits <= MAX_FIXED_TABLE_BITS:
+            raise ValueError(f"table_bits must lie between 8 and {MAX_FIXED_TABLE_BITS}")
         with sparing_disk(docs.sparkSession):
             counted = map_batches(docs.select(text_bytes().alias("text")), _count_windows, "window long, count long")
             windows, size = materialize_with(counted.groupBy("window").agg(F.sum("count").alias("count")), F.count("*"))
+            table_bits = table_bits or max((SLOTS_PER_WINDOW * size).bit_length(), FIRST_TABLE_BITS)
             decisions = Decisions.of(_byte_counts(windows), table_bits)
             counters = _hashed_counters(windows, decisions)
             learned = _train_mixers(windows, size // WINDOWS_PER_SHARD + 1, decisions, counters)
@@ -77,29 +91,29 @@ def _byte_counts(windows: DataFrame) -> list[int]:
     return [counts.get(byte, 0) for byte in range(256)]
 
 
-def _hashed_counters(windows: DataFrame, decisions: Decisions) -> np.ndarray:
-    """How often each slot saw a zero and a one. At most one row per slot is collected."""
-    parts = map_batches(windows, partial(_count_decisions, decisions=decisions), "slot int, zeros long, ones long")
+def _hashed_counters(windows: DataFrame, decisions: Decisions) -> Counters:
+    """How often each slot saw a zero and a one. One row per slot in use is collected."""
+    parts = map_batches(windows, partial(_count_decisions, decisions=decisions), "slot long, zeros long, ones long")
     sums = parts.groupBy("slot").agg(*(F.sum(bit).cast("float").alias(bit) for bit in ("zeros", "ones"))).toArrow()
-    counters = np.zeros((decisions.slots, 2), np.float32)
-    counters[sums["slot"].to_numpy()] = np.column_stack([sums["zeros"].to_numpy(), sums["ones"].to_numpy()])
+    counters = Counters.zeros(decisions.slots, (slots.to_numpy() for slots in sums["slot"].chunks))
+    for batch in sums.to_batches():
+        slots, zeros, ones = (column.to_numpy() for column in batch.columns)
+        counters.counts[counters.rows(slots)] = np.column_stack([zeros, ones])
     return counters
 
 
 def _count_decisions(batches: Iterator[pa.RecordBatch], decisions: Decisions) -> Iterator[pa.RecordBatch]:
-    counters = np.zeros(2 * decisions.slots, np.int64)
     for batch in batches:
         lengths, bits, slots = decisions.spell(batch["window"].to_numpy())
         times = np.repeat(batch["count"].to_numpy(), lengths)
-        for slots_of_predictor in slots.T:
-            np.add.at(counters, 2 * slots_of_predictor + bits, times)
-    zeros, ones = counters[0::2], counters[1::2]
-    used = np.flatnonzero(np.logical_or(zeros, ones)).astype(np.int32)
-    for part in np.array_split(used, len(used) // WINDOWS_PER_SHARD + 1):
-        yield pa.record_batch({"slot": part, "zeros": zeros[part], "ones": ones[part]})
+        used, rows = np.unique_inverse(slots)
+        counters = np.zeros(2 * len(used), np.int64)
+        for rows_of_predictor in rows.T:
+            np.add.at(counters, 2 * rows_of_predictor + bits, times)
+        yield pa.record_batch({"slot": used, "zeros": counters[0::2], "ones": counters[1::2]})
 
 
-def _train_mixers(windows: DataFrame, shards: int, decisions: Decisions, counters: np.ndarray) -> np.ndarray:
+def _train_mixers(windows: DataFrame, shards: int, decisions: Decisions, counters: Counters) -> np.ndarray:
     """The sum of one online pass per shard. Windows are distinct, so their hash deals them out evenly."""
     shared = windows.sparkSession.sparkContext.broadcast(counters)
 

@@ -53,6 +53,20 @@ def test_odd_rows_get_finite_scores_for_all_their_bytes(odd_docs, odd_rows):
     assert all(-math.inf < score < 0 for *_, score in result)
 
 
+def test_the_table_grows_with_the_corpus_so_that_few_contexts_share_a_slot(spark):
+    # Made-up noise, in which most windows are new.
+    noise = [(seed, random.Random(seed).randbytes(1500).hex()) for seed in range(100)]
+    mixer = ContextMixingModel.fit(table(spark, noise)).mixer
+    _, confidence = mixer._predictions
+    assert 1_000_000 < np.count_nonzero(confidence) < 0.1 * mixer.decisions.slots
+
+
+def test_each_slot_in_use_has_a_row_of_its_own_and_all_others_have_none():
+    used = np.array([0, 1023, *range(32, 64), *random.Random(1).sample(range(64, 1023), 200)])
+    rows = bit_models.Counters.zeros(1024, np.array_split(used, 3)).rows(np.arange(1024))
+    assert sorted(rows[used]) == list(range(1, len(used) + 1)) and not np.delete(rows, used).any()
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     untrained = ContextMixingModel.fit(table(spark, []), table_bits=10)
     assert rows_of(untrained.score(table(spark, [(1, "Any text")])), "bits_per_byte") == [(pytest.approx(8),)]
