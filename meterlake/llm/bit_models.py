@@ -13,11 +13,13 @@ import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
-import pandas as pd
 
-from meterlake.llm.fingerprints import joined_ranges, scramble
+from meterlake.llm.fingerprints import KeyIndex, joined_ranges, scramble
+
+Owner = TypeVar("Owner")
 
 CONTEXT_BYTES = (1, 2, 3, 5)
 BYTE_SHIFT = 8 * max(CONTEXT_BYTES)
@@ -28,8 +30,11 @@ TRAINING_STEP = 1024
 ADAPTING_STEP = 1024
 ADAPTING_RATE = np.float32(0.2 / ADAPTING_STEP)
 
-WINDOWS_AT_ONCE = 4 << 20
+WINDOWS_AT_ONCE = 1 << 17
 _WINDOWS_OF_ONE_TEXT = 1 << 17
+_WINDOWS_SPELT_AT_ONCE = 1 << 12
+
+_LOWER_CASE_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 _PREDICTORS = len(CONTEXT_BYTES)
 _PRIOR_COUNT = np.float32(0.4)
@@ -47,23 +52,31 @@ _CELL_ERRORS = (1 / (1 + np.exp(_CELL_LOG_ODDS))).astype(np.float32)
 _PRIOR_DECISIONS = 100
 
 
-def window_batches(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
-    """The windows of all texts in order, a bounded number at a time, with the text and the size of each stretch.
+def stretches_of(text: bytes) -> list[np.ndarray]:
+    """The windows of a text in stretches of bounded size, for :func:`window_batches`.
 
     A text is modelled as its words with A-Z in lower case, joined by single spaces and followed by :data:`END`.
     """
-    stretches, parts, size = [], [], 0
-    for number, text in enumerate(texts):
-        modelled = b" ".join(text.lower().split()) + END
-        windows = np.ndarray(len(modelled), "<i8", END * max(CONTEXT_BYTES) + modelled + bytes(8), strides=1)
-        for start in range(0, len(windows), _WINDOWS_OF_ONE_TEXT):
-            if size >= WINDOWS_AT_ONCE:
-                yield _trimmed(parts), stretches
-                stretches, parts, size = [], [], 0
-            parts.append(windows[start : start + _WINDOWS_OF_ONE_TEXT])
-            stretches.append((number, len(parts[-1])))
-            size += len(parts[-1])
-    yield _trimmed(parts), stretches
+    single_spaced = text.translate(_LOWER_CASE_AND_SPACES).split(b"  ")
+    modelled = b" ".join(filter(None, map(bytes.strip, single_spaced))) + END
+    windows = np.ndarray(len(modelled), "<i8", END * max(CONTEXT_BYTES) + modelled + bytes(8), strides=1)
+    return [windows[start : start + _WINDOWS_OF_ONE_TEXT] for start in range(0, len(windows), _WINDOWS_OF_ONE_TEXT)]
+
+
+def window_batches(
+    stretches: Iterable[tuple[Owner, np.ndarray]], at_once: int
+) -> Iterator[tuple[np.ndarray, list[tuple[Owner, int]]]]:
+    """The windows of all stretches in order, about ``at_once`` at a time, with the owner and size of each stretch."""
+    owners, parts, size = [], [], 0
+    for owner, stretch in stretches:
+        owners.append((owner, len(stretch)))
+        parts.append(stretch)
+        size += len(stretch)
+        if size >= at_once:
+            yield _trimmed(parts), owners
+            owners, parts, size = [], [], 0
+    if parts:
+        yield _trimmed(parts), owners
 
 
 def _trimmed(parts: list[np.ndarray]) -> np.ndarray:
@@ -120,36 +133,47 @@ class Decisions:
 
 @dataclass(frozen=True)
 class Counters:
-    """How often each slot saw a zero and a one. An empty slot takes two bits, so a table can be mostly empty.
-
-    Only slots in use have a row of ``counts``; row 0 stands for all others. An entry of ``directory`` covers 32 slots:
-    its low half tells which are in use, and its high half how many were before them.
-    """
+    """How often some slots saw a zero and a one. Each has a row of ``counts``; row 0 stands for all other slots."""
 
-    directory: np.ndarray
+    index: KeyIndex
     counts: np.ndarray
 
     @classmethod
     def zeros(cls, size: int, used: Iterable[np.ndarray]) -> "Counters":
-        """A table of ``size`` slots with a row for each slot in the arrays ``used``, where none may come twice."""
-        directory = np.zeros(size >> 5, np.int64)
-        for slots in used:
-            np.add.at(directory, slots >> 5, 1 << (slots & 31))
-        in_use = np.bitwise_count(directory)
-        directory[1:] |= np.cumsum(in_use[:-1], dtype=np.int64) << 32
-        return cls(directory, np.zeros((in_use.sum() + 1, 2), np.float32))
+        """A table of ``size`` slots with a row for each slot in the arrays ``used``."""
+        slots = _distinct(used)
+        return cls(KeyIndex.of(slots, np.arange(1, len(slots) + 1), size), np.zeros((len(slots) + 1, 2), np.float32))
 
     def rows(self, slots: np.ndarray) -> np.ndarray:
         """The row of ``counts`` for each slot."""
-        entries = self.directory.take(slots >> 5)
-        from_slot_on = entries.astype(np.uint32) >> (slots.astype(np.uint32) & 31)
-        entries >>= 32
-        entries += np.bitwise_count(from_slot_on)
-        entries *= from_slot_on & 1
-        return entries
+        return self.index.numbers(slots)
+
+    def at(self, slots: np.ndarray) -> np.ndarray:
+        """The two counts of each slot."""
+        return self.counts.take(self.rows(slots), axis=0)
+
+
+_NO_COUNTERS = Counters(KeyIndex.of(np.arange(0), np.arange(0), 0), np.zeros((1, 2), np.float32))
 
 
-def learn_online(decisions: Decisions, counters: Counters, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def missing_slots(decisions: Decisions, counters: Counters, windows: np.ndarray) -> np.ndarray:
+    """The distinct slots that these windows read and ``counters`` do not hold."""
+    return _distinct(slots for _, slots in _missing_by_window(decisions, counters, windows))
+
+
+def _missing_by_window(
+    decisions: Decisions, counters: Counters, windows: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``windows``, in order, each with a slot that is read there and that ``counters`` do not hold."""
+    for places in _pieces(np.arange(len(windows))):
+        lengths, _, slots = decisions.spell(windows[places])
+        missing = np.flatnonzero(counters.rows(slots) == 0)
+        yield np.repeat(places, lengths)[missing // _PREDICTORS], slots.take(missing)
+
+
+def learn_online(
+    decisions: Decisions, frequent: Counters, rare: Counters, windows: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """One pass of a mixer over counted windows: predict a few, take a Newton step on their error, and go on.
 
     Each decision is first taken out of its own counters, so that the weights suit unseen text. The result is a vector
@@ -160,8 +184,9 @@ def learn_online(decisions: Decisions, counters: Counters, windows: np.ndarray,
     order = np.argsort(scramble(windows.view(np.uint64)))
     for step in np.split(order, range(TRAINING_STEP, len(order), TRAINING_STEP)):
         lengths, bits, slots = decisions.spell(windows[step])
-        times, rows = np.repeat(counts[step], lengths), counters.rows(slots)
-        taken, not_taken = counters.counts[rows, bits[:, None]] - 1, counters.counts[rows, 1 - bits[:, None]]
+        times, each = np.repeat(counts[step], lengths), np.arange(len(bits))
+        by_bit = frequent.at(slots) + rare.at(slots)
+        taken, not_taken = by_bit[each, :, bits] - 1, by_bit[each, :, 1 - bits]
         inputs, gates = _log_odds(taken, not_taken), _gates(_confidence(taken + not_taken))
         mixed = (inputs * weights[gates, :, 0]).sum(axis=1)
         seen += np.bincount(_cells(mixed).clip(0, len(seen) - 1), times, len(seen))
@@ -177,17 +202,35 @@ def learn_online(decisions: Decisions, counters: Counters, windows: np.ndarray,
 LEARNED_VALUES = _GATES * _PREDICTORS * (_PREDICTORS + 1) + len(_CELL_LOG_ODDS)
 
 
+class Coding:
+    """A text on its way through a mixer: its ``n_bytes``, and its ``bits`` and ``gains`` so far."""
+
+    def __init__(self, text: bytes) -> None:
+        self._stretches, self._taken = stretches_of(text), 0
+        self.n_bytes, self.bits, self.gains = sum(map(len, self._stretches)), 0.0, np.ones(_PREDICTORS, np.float32)
+
+    def take(self, end: int | None = None) -> list[tuple["Coding", np.ndarray]]:
+        """The stretches that were not yet taken, or those of them before number ``end``."""
+        stretches = self._stretches[self._taken : end]
+        self._taken += len(stretches)
+        return [(self, stretch) for stretch in stretches]
+
+
 @dataclass(frozen=True)
 class Mixer:
-    """A trained model: counters by slot and bit, weights by gate, and the cost in bits of each cell of log-odds."""
+    """What every task needs of a model: frequent counters, weights by gate, and the bits each cell of log-odds costs.
+
+    The ``frequent_windows``, commonest first, read only slots that ``counters`` hold. Their inputs are worked out once.
+    """
 
     decisions: Decisions
     counters: Counters
+    frequent_windows: np.ndarray
     weights: np.ndarray
     costs: np.ndarray
 
     @classmethod
-    def of(cls, decisions: Decisions, counters: Counters, learned: np.ndarray) -> "Mixer":
+    def of(cls, decisions: Decisions, counters: Counters, frequent_windows: np.ndarray, learned: np.ndarray) -> "Mixer":
         """From the sum of some :func:`learn_online` passes. Each pass's weights count by how sure it is of them."""
         curvature, pulls, seen = np.split(learned, [_GATES * _PREDICTORS**2, -len(_CELL_LOG_ODDS)])
         weights = np.linalg.solve(
@@ -195,54 +238,98 @@ class Mixer:
             pulls.reshape(_GATES, _PREDICTORS, 1) + _PRIOR_PRECISION * _PRIOR_WEIGHT,
         )
         refined = (seen + _PRIOR_DECISIONS / (1 + np.exp(-_CELL_LOG_ODDS))) / (seen + seen[::-1] + _PRIOR_DECISIONS)
-        return cls(decisions, counters, weights[:, :, 0].astype(np.float32), -np.log2(refined))
-
-    def code_lengths(self, texts: Sequence[bytes]) -> Iterator[tuple[int, float]]:
-        """For each text, the bytes modelled and the bits they cost.
+        return cls(decisions, counters, frequent_windows, weights[:, :, 0].astype(np.float32), -np.log2(refined))
+
+    def rare_slots(self, stretches: Iterable[tuple[Owner, np.ndarray]]) -> Iterator[list[tuple[Owner, np.ndarray]]]:
+        """For a few stretches at a time: the distinct slots that each reads and this mixer does not hold."""
+        for windows, owners in window_batches(stretches, WINDOWS_AT_ONCE):
+            others = np.flatnonzero(self._window_index.numbers(windows) == 0)
+            missing = _missing_by_window(self.decisions, self.counters, windows[others])
+            places, slots = map(np.concatenate, zip(*missing))
+            ends = np.searchsorted(others[places], np.cumsum([size for _, size in owners]))
+            yield [(owner, _distinct([own])) for (owner, _), own in zip(owners, np.split(slots, ends))]
+
+    def code_lengths(self, texts: Sequence[bytes], rare: Counters = _NO_COUNTERS) -> Iterator[tuple[int, float]]:
+        """For each whole text, the bytes modelled and the bits they cost. See :meth:`advance`."""
+        codings = [Coding(text) for text in texts]
+        self.advance([stretch for coding in codings for stretch in coding.take()], rare)
+        return ((coding.n_bytes, coding.bits) for coding in codings)
+
+    def advance(self, stretches: Iterable[tuple[Coding, np.ndarray]], rare: Counters) -> None:
+        """Code the next stretches of some texts. ``rare`` holds those of their :meth:`rare_slots` that are in use.
 
         The weights go on learning within a text, always from decisions that have been paid for, and start afresh with
         the next text. So no score depends on which other texts are scored.
         """
-        sizes, bits = [0] * len(texts), [0.0] * len(texts)
-        gains = np.ones((len(texts), _PREDICTORS), np.float32)
-        for windows, stretches in window_batches(texts):
-            which, distinct = pd.factorize(windows, size_hint=len(windows) // 8)
-            lengths, inputs = self._weighted_inputs(distinct)
-            firsts, start = np.cumsum(lengths) - lengths, 0
-            for number, size in stretches:
-                own, start = which[start : start + size], start + size
-                in_order = inputs.take(joined_ranges(firsts.take(own), lengths.take(own)), axis=0)
-                sizes[number] += size
-                bits[number] += self._code(in_order, gains[number])
-        return zip(sizes, bits)
+        for windows, owners in window_batches(stretches, WINDOWS_AT_ONCE):
+            firsts, lengths = self._window_index.numbers(windows), self.decisions.length.take(windows >> BYTE_SHIFT)
+            others, start, used = np.flatnonzero(firsts == 0), 0, 0
+            _, other_inputs = self._weighted_inputs(windows[others], rare)
+            # Negative rows mark the gaps that the other windows fill.
+            firsts[others] = -lengths[others]
+            for coding, size in owners:
+                own, start = slice(start, start + size), start + size
+                rows = joined_ranges(firsts[own] - 1, lengths[own])
+                in_order, gaps = self._frequent_inputs.take(rows, axis=0, mode="clip"), np.flatnonzero(rows < 0)
+                in_order[gaps], used = other_inputs[used : used + len(gaps)], used + len(gaps)
+                coding.bits += self._code(in_order, coding.gains)
 
     def _code(self, inputs: np.ndarray, gains: np.ndarray) -> float:
         """The cost of successive decisions. ``gains``, a factor on each predictor's weights, is updated in place."""
-        by_predictor, cells = np.ascontiguousarray(inputs.T), []
-        for start in range(0, len(inputs), ADAPTING_STEP):
-            step = by_predictor[:, start : start + ADAPTING_STEP]
-            cells.append(_cells(gains @ step))
-            gains += ADAPTING_RATE * (step @ _CELL_ERRORS.take(cells[-1], mode="clip"))
+        # Gains are kept in cells and each step is contiguous, since the calls on such small arrays decide the speed.
+        scaled, rate = gains * _CELLS_PER_UNIT, np.asarray(ADAPTING_RATE * _CELLS_PER_UNIT)
+        middle, whole, cells = np.asarray(_MIDDLE_CELL), len(inputs) - len(inputs) % ADAPTING_STEP, []
+        for step in (*inputs[:whole].reshape(-1, ADAPTING_STEP, _PREDICTORS).mT.copy(), inputs[whole:].T.copy()):
+            cells.append((scaled.dot(step) + middle).astype(np.intp))
+            scaled += rate * step.dot(_CELL_ERRORS.take(cells[-1], mode="clip"))
+        gains[:] = scaled / _CELLS_PER_UNIT
         return self.costs.take(np.concatenate(cells), mode="clip").sum()
 
-    def _weighted_inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _weighted_inputs(self, windows: np.ndarray, rare: Counters = _NO_COUNTERS) -> tuple[np.ndarray, np.ndarray]:
         """The number of decisions of each window, and for each decision the log-odds times their gated weights."""
-        log_odds, confidence = self._predictions
         weights_by_bit = np.concatenate([-self.weights, self.weights])
-        all_lengths, all_inputs = [], []
-        for start in range(0, len(windows), 8 * TRAINING_STEP):
-            lengths, bits, slots = self.decisions.spell(windows[start : start + 8 * TRAINING_STEP])
+        lengths, start = self.decisions.length[windows >> BYTE_SHIFT], 0
+        inputs = np.empty((lengths.sum(), _PREDICTORS), np.float32)
+        for _, bits, slots in map(self.decisions.spell, _pieces(windows)):
             rows = self.counters.rows(slots)
-            gates = _gates(confidence.take(rows[:, -2:]))
-            all_lengths.append(lengths)
-            all_inputs.append(log_odds.take(rows) * weights_by_bit.take(bits * _GATES + gates, axis=0))
-        return np.concatenate(all_lengths), np.concatenate(all_inputs)
+            log_odds, confidence = (by_row.take(rows) for by_row in self._predictions)
+            missing = np.flatnonzero(rows == 0)
+            log_odds.flat[missing], confidence.flat[missing] = _predict(rare.at(slots.take(missing)))
+            weights = weights_by_bit.take(bits * _GATES + _gates(confidence), axis=0)
+            np.multiply(log_odds, weights, out=inputs[start : start + len(bits)])
+            start += len(bits)
+        return lengths, inputs
 
     @cached_property
     def _predictions(self) -> tuple[np.ndarray, np.ndarray]:
-        """By row of the counters: the log-odds of a one, and the level of confidence."""
-        zeros, ones = self.counters.counts.T
-        return _log_odds(ones, zeros), _confidence(zeros + ones)
+        return _predict(self.counters.counts)
+
+    @cached_property
+    def _window_index(self) -> KeyIndex:
+        """For each frequent window, its first row of :attr:`_frequent_inputs`, counted from 1."""
+        lengths = self.decisions.length[self.frequent_windows >> BYTE_SHIFT]
+        return KeyIndex.of(self.frequent_windows, np.cumsum(lengths) - lengths + 1, 1 << BYTE_SHIFT + 8)
+
+    @cached_property
+    def _frequent_inputs(self) -> np.ndarray:
+        """One spare window at the end keeps these from being empty."""
+        return self._weighted_inputs(np.append(self.frequent_windows, 0))[1]
+
+
+def _pieces(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_WINDOWS_SPELT_AT_ONCE, len(values), _WINDOWS_SPELT_AT_ONCE))
+
+
+def _distinct(slots: Iterable[np.ndarray]) -> np.ndarray:
+    ordered = np.concatenate([[-1], *slots])
+    ordered.sort()
+    return ordered[1:][ordered[1:] != ordered[:-1]]
+
+
+def _predict(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of counts: the log-odds of a one, and the level of confidence."""
+    zeros, ones = counts.T
+    return _log_odds(ones, zeros), _confidence(zeros + ones)
 
 
 def _log_odds(count: np.ndarray, other_count: np.ndarray) -> np.ndarray:

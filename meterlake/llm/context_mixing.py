@@ -2,37 +2,54 @@
 
 A compressor reads one stream. To learn from a whole corpus at once, Spark first counts every byte in its context. From
 that table it sums the predictors' hashed counters, and trains a mixer online on each shard; the mixers are then
-averaged. The table grows with the corpus, and the counters grow with it. See :mod:`meterlake.llm.bit_models`.
+averaged. The table grows with the corpus, and the counters grow with it, so they stay in a stored table: a bounded
+number of frequent ones is broadcast, and a join brings each shard or text the others that it reads. See
+:mod:`meterlake.llm.bit_models`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.llm.bit_models import (
     BYTE_SHIFT,
     LEARNED_VALUES,
+    Coding,
     Counters,
     Decisions,
     Mixer,
     learn_online,
+    missing_slots,
+    stretches_of,
     window_batches,
 )
-from meterlake.llm.execution import map_batches, map_slices, slices, sparing_disk
+from meterlake.llm.execution import map_batches, slices, sparing_disk
+from meterlake.llm.fingerprints import scramble
 from meterlake.llm.texts import text_bytes, text_digest
-from meterlake.sources.scratch import materialize_with
+from meterlake.sources.scratch import materialize, materialize_with
 
 # A distinct window adds four or five counters, so with this many slots for each, few counters share one.
 SLOTS_PER_WINDOW = 64
 FIRST_TABLE_BITS = 22
 MAX_FIXED_TABLE_BITS = 26
 WINDOWS_PER_SHARD = 200_000
+WINDOWS_COUNTED_AT_ONCE = 4 << 20
+COUNTS_SUMMED_AT_ONCE = 3 << 20
+
+# Up to so many of the most frequent counters and windows are sent to every executor. Neither changes any score.
+BROADCAST_SLOTS = 1 << 21
+BROADCAST_WINDOWS = 1 << 19
+
+_PARCELS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -40,13 +57,16 @@ class ContextMixingModel:
     """Predicts the words of a text, with A-Z in lower case and single spaces between them, and then its end."""
 
     mixer: Mixer
+    rare_counters: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int | None = None) -> "ContextMixingModel":
-        """Learn from every byte of every row. The model takes two bits per slot, and eight bytes per slot in use.
+    def fit(
+        cls, docs: DataFrame, table_bits: int | None = None, broadcast_slots: int = BROADCAST_SLOTS
+    ) -> "ContextMixingModel":
+        """Learn from every byte of every row. The ``mixer`` holds at most ``broadcast_slots`` of the counters.
 
-        The slots grow with the distinct windows of the corpus. Counters that exceed ``spark.driver.maxResultSize`` are
-        an error; ``table_bits`` fixes ``1 << table_bits`` slots instead, at the price of merging unrelated contexts.
+        The slots grow with the distinct windows of the corpus. ``table_bits`` fixes ``1 << table_bits`` slots instead,
+        at the price of merging unrelated contexts.
 
         A null text is empty, and repeated rows count each time. Without rows, every byte costs eight bits. The model
         does not depend on how the rows are ordered or partitioned.
@@ -54,36 +74,144 @@ class ContextMixingModel:
         if table_bits is not None and not 8 <= table_bits <= MAX_FIXED_TABLE_BITS:
             raise ValueError(f"table_bits must lie between 8 and {MAX_FIXED_TABLE_BITS}")
         with sparing_disk(docs.sparkSession):
-            counted = map_batches(docs.select(text_bytes().alias("text")), _count_windows, "window long, count long")
-            windows, size = materialize_with(counted.groupBy("window").agg(F.sum("count").alias("count")), F.count("*"))
+            windows, size = materialize_with(_window_counts(docs), F.count("*"))
             table_bits = table_bits or max((SLOTS_PER_WINDOW * size).bit_length(), FIRST_TABLE_BITS)
             decisions = Decisions.of(_byte_counts(windows), table_bits)
-            counters = _hashed_counters(windows, decisions)
-            learned = _train_mixers(windows, size // WINDOWS_PER_SHARD + 1, decisions, counters)
-        return cls(Mixer.of(decisions, counters, learned))
+            counters = materialize(_hashed_counters(windows, decisions))
+            cutoff = _count_cutoff(counters, broadcast_slots)
+            is_rare = F.col("count") <= cutoff
+            frequent = _in_memory(decisions, counters.where(~is_rare).drop("count").toArrow().to_batches())
+            rare = counters.where(is_rare).drop("count")
+            learned = _train_mixers(windows, size // WINDOWS_PER_SHARD + 1, decisions, frequent, rare)
+            # A slot was seen at least as often as any window that reads it, so these windows read no rare slot.
+            is_frequent = F.col("count") > max(cutoff, _count_cutoff(windows, BROADCAST_WINDOWS))
+            commonest = windows.where(is_frequent).toArrow().sort_by([("count", "descending")])
+        return cls(Mixer.of(decisions, frequent, commonest["window"].to_numpy(), learned), rare)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the text's ``digest``, its log10 probability ``score``, ``n_bytes``, ``bits_per_byte``.
 
         The end counts as a byte, so a null or empty text has one. Repeated rows score alike, other columns are
-        ignored, and no documents give no rows. Nothing is shuffled.
+        ignored, and no documents give no rows. The texts are shuffled once, to meet their rare counters.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.mixer)
-        coded = map_slices(
-            docs,
-            lambda texts: shared.value.code_lengths(texts),
-            inputs=[text_bytes()],
-            outputs="n_bytes long, bits double",
-            keep=["doc_id", text_digest()],
+        # With the id in the key, copies of a text spread out. Rows that share a key merely see each other's counters.
+        texts = docs.select("doc_id", text_digest(), text_bytes().alias("text"))
+        texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+        wanted = map_batches(
+            texts.select("key", "text"),
+            lambda batches: _wanted_slots(batches, shared.value),
+            "key long, stretch int, slots array<long>",
+        ).distinct()
+        found = wanted.select("key", "stretch", F.explode("slots").alias("slot")).join(self.rare_counters, "slot")
+        rows = texts.unionByName(found, allowMissingColumns=True)
+        coded = map_batches(
+            rows.repartition("key").sortWithinPartitions("key", F.asc_nulls_first("stretch")),
+            lambda batches: _code_texts(batches, shared.value),
+            StructType([*texts.select("doc_id", "digest").schema, *StructType.fromDDL("n_bytes long, bits double")]),
         )
         score, bits_per_byte = -math.log10(2) * F.col("bits"), F.col("bits") / F.col("n_bytes")
         return coded.select("doc_id", "digest", score.alias("score"), "n_bytes", bits_per_byte.alias("bits_per_byte"))
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_slots(batches: Iterator[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    stretches = (
+        ((key, number), stretch)
+        for batch in slices(batches)
+        for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist())
+        for number, stretch in enumerate(stretches_of(text))
+    )
+    for some in mixer.rare_slots(stretches):
+        if rows := [(*owner, slots) for owner, slots in some if len(slots)]:
+            keys, numbers, slots = zip(*rows)
+            yield pa.record_batch({"key": keys, "stretch": pa.array(numbers, pa.int32()), "slots": slots})
+
+
+def _code_texts(batches: Iterator[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """Code the texts of each ``key``, which are followed by their rare counters in the order of ``stretch``.
+
+    A stretch is coded once the rows have moved past it, so not even one text's counters need to fit in memory.
+    """
+    codings: dict[tuple[int, bytes], Coding] = {}
+    rows: list[pa.RecordBatch] = []
+    counters: list[pa.RecordBatch] = []
+
+    def code_up_to(key: int | None, stretch: int | None) -> Iterator[pa.RecordBatch]:
+        due = [part for (own, _), coding in codings.items() for part in coding.take(stretch if own == key else None)]
+        mixer.advance(due, _in_memory(mixer.decisions, counters))
+        for batch in rows:
+            if done := batch.filter(batch["key"].to_numpy() != key):
+                n_bytes, bits = zip(*((codings[name].n_bytes, codings[name].bits) for name in _names(done)))
+                yield done.drop_columns("key").append_column("n_bytes", n_bytes).append_column("bits", bits)
+
+    reached = None
     for batch in slices(batches):
-        for windows, _ in window_batches(batch["text"].to_pylist()):
-            yield pa.record_batch(list(np.unique_counts(windows)), names=["window", "count"])
+        texts = batch.filter(batch["stretch"].is_null())
+        codings.update(zip(_names(texts), map(Coding, texts["text"].to_pylist())))
+        rows.append(texts.select(["key", "doc_id", "digest"]))
+        counters.append(batch.select(["key", "stretch", "slot", "zeros", "ones"]).drop_null())
+        key, stretch = batch["key"][-1].as_py(), batch["stretch"][-1].as_py() or 0
+        if reached != (key, stretch):
+            reached = key, stretch
+            yield from code_up_to(key, stretch)
+            codings = {name: coding for name, coding in codings.items() if name[0] == key}
+            rows = _matching(rows, "key", key)
+            counters = _matching(_matching(counters[-1:], "key", key), "stretch", stretch)
+    yield from code_up_to(None, None)
+
+
+def _names(texts: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    return zip(texts["key"].to_pylist(), texts["digest"].to_pylist())
+
+
+def _matching(batches: list[pa.RecordBatch], column: str, value: int) -> list[pa.RecordBatch]:
+    return [rows for batch in batches if (rows := batch.filter(pc.equal(batch[column], value)))]
+
+
+def _window_counts(docs: DataFrame) -> DataFrame:
+    """The ``count`` of each ``window``. Most windows come from most tasks, so they are first shuffled in arrays."""
+    texts = docs.select(text_bytes().alias("text"))
+    parcels = map_batches(texts, _count_windows, "parcel long, windows array<long>, counts array<long>")
+    counted = map_batches(parcels.repartition("parcel"), _open_parcels, "window long, count long")
+    return counted.groupBy("window").agg(F.sum("count").alias("count"))
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = (text for batch in slices(batches) for text in batch["text"].to_pylist())
+    stretches = ((None, stretch) for text in texts for stretch in stretches_of(text))
+    parts = (np.unique_counts(windows) for windows, _ in window_batches(stretches, WINDOWS_COUNTED_AT_ONCE))
+    for windows, counts in _summed(parts):
+        parcels = (scramble(windows.view(np.uint64)) % _PARCELS).astype(np.uint16)
+        order = np.argsort(parcels, kind="stable")
+        numbers, starts = np.unique(parcels[order], return_index=True)
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(order)), column[order]) for column in (windows, counts))
+        yield pa.record_batch([numbers.astype(np.int64), *lists], names=["parcel", "windows", "counts"])
+
+
+def _open_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = ((batch["windows"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()) for batch in batches)
+    for windows, counts in _summed(parts):
+        yield pa.record_batch({"window": windows, "count": counts})
+
+
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the counts of equal windows, among a bounded number at a time."""
+
+    def add_up() -> tuple[np.ndarray, np.ndarray]:
+        windows, counts = map(np.concatenate, zip(*held))
+        held.clear()
+        order = np.argsort(windows, kind="stable")
+        windows = windows[order]
+        starts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
+        return windows[starts], np.add.reduceat(counts[order], starts)
+
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(windows) for windows, _ in held) >= COUNTS_SUMMED_AT_ONCE:
+            yield add_up()
+    if held:
+        yield add_up()
 
 
 def _byte_counts(windows: DataFrame) -> list[int]:
@@ -91,13 +219,25 @@ def _byte_counts(windows: DataFrame) -> list[int]:
     return [counts.get(byte, 0) for byte in range(256)]
 
 
-def _hashed_counters(windows: DataFrame, decisions: Decisions) -> Counters:
-    """How often each slot saw a zero and a one. One row per slot in use is collected."""
+def _hashed_counters(windows: DataFrame, decisions: Decisions) -> DataFrame:
+    """Per ``slot`` in use: the ``zeros`` and ``ones`` that it saw, and their ``count``."""
     parts = map_batches(windows, partial(_count_decisions, decisions=decisions), "slot long, zeros long, ones long")
-    sums = parts.groupBy("slot").agg(*(F.sum(bit).cast("float").alias(bit) for bit in ("zeros", "ones"))).toArrow()
-    counters = Counters.zeros(decisions.slots, (slots.to_numpy() for slots in sums["slot"].chunks))
-    for batch in sums.to_batches():
-        slots, zeros, ones = (column.to_numpy() for column in batch.columns)
+    sums = (F.sum(bit).cast("float").alias(bit) for bit in ("zeros", "ones"))
+    return parts.groupBy("slot").agg(*sums, (F.sum("zeros") + F.sum("ones")).alias("count"))
+
+
+def _count_cutoff(rows: DataFrame, limit: int) -> int:
+    """A ``count`` that at most ``limit`` rows exceed, from a histogram. A top-k would merge in one task."""
+    levels = rows.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    histogram = sorted(levels.collect(), reverse=True)
+    totals = accumulate(size for *_, size in histogram)
+    return next((highest for (_, highest, _), total in zip(histogram, totals) if total > limit), 0)
+
+
+def _in_memory(decisions: Decisions, batches: list[pa.RecordBatch]) -> Counters:
+    counters = Counters.zeros(decisions.slots, (batch["slot"].to_numpy() for batch in batches))
+    for batch in batches:
+        slots, zeros, ones = (batch[name].to_numpy() for name in ("slot", "zeros", "ones"))
         counters.counts[counters.rows(slots)] = np.column_stack([zeros, ones])
     return counters
 
@@ -113,16 +253,27 @@ def _count_decisions(batches: Iterator[pa.RecordBatch], decisions: Decisions) ->
         yield pa.record_batch({"slot": used, "zeros": counters[0::2], "ones": counters[1::2]})
 
 
-def _train_mixers(windows: DataFrame, shards: int, decisions: Decisions, counters: Counters) -> np.ndarray:
+def _train_mixers(
+    windows: DataFrame, shards: int, decisions: Decisions, frequent: Counters, rare: DataFrame
+) -> np.ndarray:
     """The sum of one online pass per shard. Windows are distinct, so their hash deals them out evenly."""
-    shared = windows.sparkSession.sparkContext.broadcast(counters)
+    shared = windows.sparkSession.sparkContext.broadcast(frequent)
+
+    def ask(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        slots = missing_slots(decisions, shared.value, shard["window"].to_numpy())
+        return pa.table({"shard": pa.repeat(key[0], len(slots)), "slot": slots})
 
-    def train(shard: pa.Table) -> pa.Table:
-        values = learn_online(decisions, shared.value, shard["window"].to_numpy(), shard["count"].to_numpy())
+    def train(shard: pa.Table, found: pa.Table) -> pa.Table:
+        own = _in_memory(decisions, found.to_batches())
+        values = learn_online(decisions, shared.value, own, shard["window"].to_numpy(), shard["count"].to_numpy())
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(shards)))
-    passes = dealt.groupBy("shard").applyInArrow(train, "place long, value double")
+    def dealt() -> GroupedData:
+        shard = F.pmod(F.xxhash64("window"), F.lit(shards))
+        return windows.select("window", "count", shard).toDF("window", "count", "shard").groupBy("shard")
+
+    found = dealt().applyInArrow(ask, "shard long, slot long").join(rare, "slot")
+    passes = dealt().cogroup(found.groupBy("shard")).applyInArrow(train, "place long, value double")
     sums = dict(passes.groupBy("place").sum("value").collect())
     shared.destroy()
     return np.array([sums.get(place, 0.0) for place in range(LEARNED_VALUES)])

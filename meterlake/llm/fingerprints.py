@@ -1,6 +1,8 @@
-"""64-bit hashes of words and of sliding windows, for use inside tasks."""
+"""64-bit hashes of words and of sliding windows, and a hashed index, for use inside tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -10,6 +12,8 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+_KEYS_AT_ONCE = 1 << 15
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """One unsigned hash per word."""
@@ -45,3 +49,45 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     numbers = np.repeat(starts - ends + lengths, lengths)
     numbers += np.arange(len(numbers))
     return numbers
+
+
+@dataclass(frozen=True)
+class KeyIndex:
+    """A hash table from integers to positive numbers, for whole arrays. Its memory follows the count of its keys.
+
+    An entry is a key and its number, or zeros. A key lies at the place of its hash, or at the next one that was free.
+    """
+
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, numbers: np.ndarray, bound: int) -> "KeyIndex":
+        """An index of distinct ``keys`` from 0 up to ``bound``, exclusive. The first ones are the quickest to find."""
+        index = cls(np.zeros((2 << len(keys).bit_length(), 2), np.int32 if bound <= 1 << 31 else np.int64))
+        for start in range(0, len(keys), _KEYS_AT_ONCE):
+            waiting = np.arange(start, min(start + _KEYS_AT_ONCE, len(keys)))
+            places = index._places(keys[waiting])
+            while len(waiting):
+                free = np.flatnonzero(index.entries[places, 1] == 0)
+                placed = free[np.unique(places[free], return_index=True)[1]]
+                index.entries[places[placed]] = np.column_stack([keys[waiting[placed]], numbers[waiting[placed]]])
+                waiting, places = np.delete(waiting, placed), (np.delete(places, placed) + 1) % len(index.entries)
+        return index
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or 0 if it is not in the index."""
+        sought, places = keys.ravel(), self._places(keys.ravel())
+        found, numbers = self.entries.take(places, axis=0).T
+        numbers, pending = numbers.astype(np.intp), np.flatnonzero(found != sought)
+        pending = pending.compress(numbers.take(pending) > 0)
+        for distance in count(1):
+            if not len(pending):
+                return numbers.reshape(keys.shape)
+            found, further = self.entries.take(places.take(pending) + distance, axis=0, mode="wrap").T
+            numbers[pending] = further
+            pending = pending.compress((found != sought.take(pending)) & (further > 0))
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        hashes = keys.view(np.uint64) * GOLDEN_RATIO
+        hashes >>= 65 - len(self.entries).bit_length()
+        return hashes.view(np.int64)

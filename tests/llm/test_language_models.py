@@ -1,16 +1,21 @@
 """The unigram baseline against brute force, and context mixing by its predictions of held-out text."""
 
 import math
+import pickle
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterlake.llm import bit_models, context_mixing, queries
 from meterlake.llm.context_mixing import ContextMixingModel
+from meterlake.llm.fingerprints import KeyIndex
 from meterlake.llm.texts import text_digest
 from meterlake.llm.unigrams import UnigramModel
+from meterlake.session import session_settings
 from tests.llm.brute_force import fold_of, unigram_scores, words_of
 from tests.llm.corpus import prose, shared_rows, table
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -61,6 +66,48 @@ def test_the_table_grows_with_the_corpus_so_that_few_contexts_share_a_slot(spark
     assert 1_000_000 < np.count_nonzero(confidence) < 0.1 * mixer.decisions.slots
 
 
+def test_what_every_task_holds_stays_bounded_as_the_counters_grow(spark):
+    # Made-up noise, in which each byte needs some twenty new counters.
+    noise = [(seed, random.Random(seed).randbytes(4000).decode("latin-1")) for seed in range(150)]
+    model = ContextMixingModel.fit(table(spark, noise))
+    assert len(pickle.dumps(model.mixer)) < 60e6
+    held = len(model.mixer.counters.counts) - 1
+    assert held <= context_mixing.BROADCAST_SLOTS and held + model.rare_counters.count() > 5_000_000
+
+
+@pytest.mark.parametrize(("broadcast_slots", "rows_per_batch"), [(0, 10_000), (5_000, 97)])
+def test_scores_are_the_same_however_few_counters_are_broadcast(spark, mixer, broadcast_slots, rows_per_batch):
+    long_text = " ".join(prose(seed, 25_000) for seed in range(3))
+    rows = [*TRAINING[:9], *[(None, prose(3))] * 200, (None, prose(4)), (20, None), (21, "\t"), *[(22, long_text)] * 2]
+    assert len(bit_models.stretches_of(long_text.encode())) > 2
+    model = ContextMixingModel.fit(table(spark, TRAINING), table_bits=20, broadcast_slots=broadcast_slots)
+    assert len(model.mixer.counters.counts) - 1 <= broadcast_slots < model.rare_counters.count()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)}):
+        result = rows_of(model.score(table(spark, rows)), "score", "doc_id")
+    costs = bits(mixer, *((text or "").encode() for _, text in rows))
+    expected = sorted((-math.log10(2) * cost, str(doc_id)) for (doc_id, _), cost in zip(rows, costs))
+    result = sorted((score, str(doc_id)) for score, doc_id in result)
+    assert result == [(pytest.approx(score, rel=1e-12), doc_id) for score, doc_id in expected]
+
+
+def test_every_window_is_counted_however_few_are_summed_at_once(monkeypatch):
+    monkeypatch.setattr(context_mixing, "WINDOWS_COUNTED_AT_ONCE", 500)
+    monkeypatch.setattr(context_mixing, "COUNTS_SUMMED_AT_ONCE", 2000)
+    texts = [b"", b" \t A  b\r\n\v\f C   \xc3\x89 ", *(text.encode() for _, text in TRAINING[:20])]
+    padded = [b"\n" * 5 + b" ".join(text.lower().split()) + b"\n" for text in texts]
+    expected = Counter(int.from_bytes(text[n : n + 6], "little") for text in padded for n in range(len(text) - 5))
+    batches = context_mixing._open_parcels(context_mixing._count_windows([pa.record_batch({"text": texts})]))
+    assert sum((Counter(dict(zip(*batch.to_pydict().values()))) for batch in batches), Counter()) == expected
+
+
+@pytest.mark.parametrize("bound", [1 << 17, 1 << 31, 1 << 48])
+def test_an_index_finds_its_keys_and_no_others(bound):
+    keys = np.array([0, bound - 1, *random.Random(2).sample(range(1, bound - 1), 100_000)])
+    for held, others in (np.split(keys, [65_000]), np.split(keys, [40_000])[::-1]):
+        index = KeyIndex.of(held, np.arange(1, len(held) + 1), bound)
+        assert index.numbers(held).tolist() == list(range(1, len(held) + 1)) and not index.numbers(others).any()
+
+
 def test_each_slot_in_use_has_a_row_of_its_own_and_all_others_have_none():
     used = np.array([0, 1023, *range(32, 64), *random.Random(1).sample(range(64, 1023), 200)])
     rows = bit_models.Counters.zeros(1024, np.array_split(used, 3)).rows(np.arange(1024))
