zone_next_pickup_waits: shuffle the timeline once

Symptom: The query wrote 407 MB of shuffle and read 421 MB for 60 MB of trips.
Evidence: Pickups and dropoffs were folded by time in two shuffles of 72 MB each, which hardly reduced them, and were shuffled again with a nested block key in every row (113 MB).
Fix: with_next_marked summarises each block straight from its input and gives it one extra row with the next marked time beyond it, so one narrow shuffle and no join finds every next pickup. Equal rows are still folded first when the summaries show a crowded block, so a repeated trip cannot fill one task. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 758 -> 401 s, shuffle 3.19 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 621 -> 487 MB; at 6 GB of input CPU 2703 -> 1268 s, shuffle 16.84 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.60 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 705 -> 512 MB; with hot keys, at 1 GB of input CPU 747 -> 437 s, shuffle 3.08 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 487 MB.

@@ -10,6 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.quoting import quoted_name
+from meterlake.sources.scratch import materialize_with
+
+# A block is crowded if it holds more than this share of the rows that an even shuffle gives to one task.
+CROWDED_SHARE = 0.25
+
 
 def magnitude_block(value: str, per_doubling: int = 256) -> Column:
     """Blocks for finite numbers of any size: their number is bounded, and each spans a small share of its values."""
@@ -90,21 +96,45 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, carry: Seque
     return linked.where(F.col("previous").isNotNull()).unionByName(first_rows.drop("_first")).drop("_last")
 
 
-def with_next_marked(rows: DataFrame, keys: Sequence[str], order: str, marked: str, block: Column) -> DataFrame:
-    """An as-of join within rows unique by ``keys`` and ``order``: add the ``next_marked`` order after each row's own.
+def with_next_marked(
+    rows: DataFrame, keys: Sequence[str], order: str, marked: str, block: Column, copies: str | None = None
+) -> DataFrame:
+    """An as-of join within each group: add ``next_marked``, the order of the first marked row that follows a row.
 
-    A row finds it in its own block or, failing that, as the first marked row of any later block.
-    """
+    Of rows with equal order, the marked ones come first. Every block gets an extra row with the first marked order
+    beyond it, so that the rows are shuffled once and each finds its answer in its own block.
 
-    def next_of(value: Column, group: str, position: str) -> Column:
-        backwards = Window.partitionBy(group).orderBy(F.desc(position))
-        return F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    With ``copies``, a new column of that name tells how many equal rows a row stands for. Folding them takes another
+    shuffle, so it is done only if a block is crowded, where it keeps a repeated row from filling one task.
+    """
 
-    blocked, if_marked = _in_blocks(rows, keys, block), F.when(F.col(marked), F.col(order))
-    firsts = blocked.groupBy("_block").agg(F.min(if_marked).alias("_first"))
-    beyond = firsts.select("_block", next_of(F.col("_first"), "_block.key", "_block.number").alias("next_marked"))
-    found = F.coalesce(next_of(if_marked, "_block", order), "next_marked")
-    return blocked.join(beyond.hint("shuffle_hash"), "_block").withColumn("next_marked", found).drop("_block")
+    def next_of(value: Column, group: Sequence[Column | str], *backwards: Column) -> Column:
+        later = Window.partitionBy(*group).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(value).over(later)
+
+    if_marked = F.when(F.col(marked), F.col(order))
+    # The extra row is a copy of any row of its block, so no row has to carry its block through the shuffle.
+    any_row = [F.first(quoted_name(name)).alias(name) for name in rows.drop(*keys).columns]
+    blocks = (
+        rows.groupBy(*keys, block.alias("_block"))
+        .agg(*any_row, F.min(if_marked).alias("_first"), F.count("*").alias("_size"))
+        .withColumn("_beyond", next_of(F.col("_first"), keys, F.desc("_block")))
+        .drop("_block", "_first")
+    )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, is_crowded = materialize_with(blocks, F.max("_size") > F.sum("_size") / tasks * CROWDED_SHARE)
+    if copies and is_crowded:
+        rows = rows.groupBy(*map(quoted_name, rows.columns)).agg(F.count("*").alias(copies))
+
+    backwards = F.desc_nulls_last("_beyond"), F.desc(order), F.asc(marked)
+    linked = (
+        rows.unionByName(blocks.where("_beyond IS NOT NULL").drop("_size"), allowMissingColumns=True)
+        .repartition(block, *keys)
+        .withColumn("next_marked", next_of(F.coalesce("_beyond", if_marked), [block, *keys], *backwards))
+        .where("_beyond IS NULL")
+        .drop("_beyond")
+    )
+    return linked.withColumn(copies, F.lit(1).cast("bigint")) if copies and not is_crowded else linked
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, longer_than: int) -> DataFrame:

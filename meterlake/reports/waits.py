@@ -23,21 +23,16 @@ def zone_next_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_pickup_waits(trips: DataFrame) -> DataFrame:
     """Per ``locationid`` and ``dropoff_hour``: the dropoffs, those that a pickup follows, and their exact waits.
 
-    Pickups and dropoffs form one timeline per zone, on which equal times are counted before the shuffle. No dropoff is
-    ever paired with more than its one next pickup, and a busy zone is sorted an hour at a time.
+    Pickups and dropoffs form one timeline per zone, on which equal times are counted first if they crowd an hour. No
+    dropoff is ever paired with more than its one next pickup, and a busy zone is sorted an hour at a time.
     """
-    timeline = (
-        trips.selectExpr(f"{_ENDS} AS (locationid, time, is_pickup)")
-        .where("locationid IS NOT NULL")
-        .groupBy("locationid", "time")
-        .agg(F.bool_or("is_pickup").alias("has_pickup"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
-    )
+    timeline = trips.selectExpr(f"{_ENDS} AS (locationid, time, is_pickup)").where("locationid IS NOT NULL")
     keys, wait = ["locationid", "dropoff_hour"], F.expr(elapsed_seconds_sql("time", "next_marked")).alias("wait")
     waits = materialize(
-        with_next_marked(timeline, ["locationid"], "time", "has_pickup", start_of_hour("time"))
-        .where("dropoffs > 0")
+        with_next_marked(timeline, ["locationid"], "time", "is_pickup", start_of_hour("time"), copies="copies")
+        .where("NOT is_pickup")
         .groupBy("locationid", F.hour("time").alias("dropoff_hour"), wait)
-        .agg(F.sum("dropoffs").alias("dropoffs"))
+        .agg(F.sum("copies").alias("dropoffs"))
     )
     percentiles = exact_quantiles(waits, keys, "wait", _PERCENTILES, magnitude_block("wait", 4), weight="dropoffs")
     counts = waits.groupBy(keys).agg(F.sum("dropoffs").alias("dropoff_count"))

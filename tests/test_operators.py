@@ -18,7 +18,7 @@ from meterlake.operators.components import connected_components
 from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.keyed import best_per_key, changed_rows, merge
 from meterlake.operators.lookup import Lookup
-from meterlake.operators.ordered import exact_quantiles, gaps, magnitude_block, with_previous
+from meterlake.operators.ordered import exact_quantiles, gaps, magnitude_block, with_next_marked, with_previous
 from meterlake.operators.page_rank import page_rank
 from meterlake.operators.profile import column_profile
 from meterlake.operators.proximity import chained_groups
@@ -73,6 +73,25 @@ def test_previous_rows_are_found_across_blocks(spark):
     assert_same_rows(rows_of(result.selectExpr("key", "at", "previous.at AS before")), expected)
 
 
+def test_next_marked_rows_are_found_across_blocks_also_for_null_keys_and_orders(spark):
+    def next_after(key: str | None, at: int | None) -> int | None:
+        return min((a for k, a, marked in rows if marked and k == key and (at is None or a > at)), default=None)
+
+    rows = [(key, at, {0: True, 1: None}.get(at % 7, False)) for key, at in set(keyed_values(5, range(2_000)))]
+    rows += [("hot", None, False), ("never marked", 3, False)]
+    table = table_of(spark, rows, "key", "at", "marked").withColumn("stretch", F.expr("at div 20"))
+    result = with_next_marked(table, ["key"], "at", "marked", F.col("stretch"))
+    assert_same_rows(rows_of(result.drop("stretch")), [(*row, next_after(*row[:2])) for row in rows])
+
+
+@pytest.mark.parametrize(("repeats", "copies"), [(2, [1, 1]), (100, [100])])
+def test_equal_rows_are_folded_only_if_a_block_is_crowded(spark, repeats, copies):
+    rows = [("key", at, True) for at in range(400)] + [("key", 7, False)] * repeats
+    table = table_of(spark, rows, "key", "at", "marked")
+    result = with_next_marked(table, ["key"], "at", "marked", F.expr("at div 4"), copies="copies")
+    assert rows_of(result.where("NOT marked"), "next_marked", "copies") == [(8, count) for count in copies]
+
+
 def test_gaps(spark):
     rows = keyed_values(3, range(-1_000, 1_000))
     expected = [(key, a, b) for key, values in sorted_per_key(rows).items() for a, b in pairwise(values) if b - a > 10]
