zone_next_pickup_waits: shuffle the wait histogram once

Symptom: Taking two percentiles from the stored histogram of waits caused about a third of the query's remaining shuffle.
Evidence: exact_quantiles grouped the 1.19M histogram rows again without merging any, then shuffled them once more with their block key and a third time for the sums of the blocks.
Fix: A caller can say that its weighted rows are counted already. They then go through one shuffle by block, without the block key in the rows, which the block sums and the window share. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 758 -> 401 s, shuffle 3.19 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 621 -> 487 MB; at 6 GB of input CPU 2703 -> 1268 s, shuffle 16.84 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.60 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 705 -> 512 MB; with hot keys, at 1 GB of input CPU 747 -> 437 s, shuffle 3.08 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 487 MB.

@@ -57,14 +57,22 @@ def exact_quantiles(
     quantiles: Mapping[str, Fraction],
     block: Column | None = None,
     weight: str | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """Per group, ``value_count`` and for each named fraction ``q`` the value at position ``ceil(q * value_count)``.
 
     Null values are skipped. Equal values are counted before any shuffle, so only a histogram is ever sorted. With a
-    ``weight``, a row stands for that many values.
+    ``weight``, a row stands for that many values. Weighted rows that are ``counted`` are that histogram already.
     """
-    copies = F.sum(weight) if weight else F.count("*")
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(copies.alias("copies"))
+    known = rows.where(F.col(value).isNotNull())
+    if weight and counted:
+        histogram = known.select(*keys, value, F.col(weight).alias("copies"))
+        if block is not None:
+            # The sums of the blocks and their windows share this shuffle, and no row carries its block through it.
+            histogram = histogram.repartition(_block_key(keys, block))
+    else:
+        copies = F.sum(weight) if weight else F.count("*")
+        histogram = known.groupBy(*keys, value).agg(copies.alias("copies"))
     reached = {
         name: F.col("running_copies") * fraction.denominator >= F.col("total_copies") * fraction.numerator
         for name, fraction in quantiles.items()
@@ -165,5 +173,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    return rows.withColumn("_block", _block_key(keys, block))
+
+
+def _block_key(keys: Sequence[str], block: Column) -> Column:
     """Structs match on null fields, so one column can serve as both the join key and the window key."""
-    return rows.withColumn("_block", F.struct(F.struct(*keys).alias("key"), block.alias("number")))
+    return F.struct(F.struct(*keys).alias("key"), block.alias("number"))

@@ -34,7 +34,8 @@ def next_pickup_waits(trips: DataFrame) -> DataFrame:
         .groupBy("locationid", F.hour("time").alias("dropoff_hour"), wait)
         .agg(F.sum("copies").alias("dropoffs"))
     )
-    percentiles = exact_quantiles(waits, keys, "wait", _PERCENTILES, magnitude_block("wait", 4), weight="dropoffs")
+    block = magnitude_block("wait", 4)
+    percentiles = exact_quantiles(waits, keys, "wait", _PERCENTILES, block, weight="dropoffs", counted=True)
     counts = waits.groupBy(keys).agg(F.sum("dropoffs").alias("dropoff_count"))
     followed = F.coalesce("value_count", F.lit(0)).alias("followed_count")
     return counts.join(percentiles, keys, "left").select(*keys, "dropoff_count", followed, *_PERCENTILES)

@@ -1,6 +1,7 @@
 """The generic operators against brute force, on small random inputs with hot keys and nulls."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -22,6 +23,7 @@ from meterlake.operators.ordered import exact_quantiles, gaps, magnitude_block,
 from meterlake.operators.page_rank import page_rank
 from meterlake.operators.profile import column_profile
 from meterlake.operators.proximity import chained_groups
+from meterlake.sources.scratch import materialize
 from tests.support import NOON, assert_same_rows, frame, physical_plan, rows_of, sql_rows
 
 
@@ -64,6 +66,19 @@ def test_exact_quantiles(spark, blocked):
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("blocked", [False, True])
+def test_a_histogram_gives_the_quantiles_of_its_rows_and_is_shuffled_once(spark, blocked):
+    rows = [*keyed_values(6, range(-30, 30)), ("hot", None), ("only null", None)]
+    quantiles = {"half": Fraction(1, 2), "most": Fraction(9, 10)}
+    block = magnitude_block("value", 4) if blocked else None
+    histogram = table_of(spark, [(*row, count) for row, count in Counter(rows).items()], "key", "value", "count")
+    result = exact_quantiles(materialize(histogram), ["key"], "value", quantiles, block, "count", counted=True)
+    expected = exact_quantiles(table_of(spark, rows, "key", "value"), ["key"], "value", quantiles, block)
+    assert_same_rows(map(tuple, result.collect()), rows_of(expected))
+    final_plan = physical_plan(result).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and not re.search(r"HashAggregate\(keys=\[key#\d+, value#", final_plan)
+
+
 def test_previous_rows_are_found_across_blocks(spark):
     rows = list(set(keyed_values(2, range(2_000))))
     result = with_previous(table_of(spark, rows, "key", "at"), ["key"], "at", [], F.expr("at div 20"))
