@@ -1,6 +1,7 @@
 """Keep exactly one issue of each landing file in a table, however often the file is published or delivered.
 
-Each row carries its file's name as ``source_table``, and each load leaves a receipt that says which issue it stored.
+Each row carries its file's name as ``source_table``, and each load leaves a receipt that says which issue it stored
+and in which data files.
 """
 
 import logging
@@ -47,7 +48,7 @@ def store_issue(name: str, issue: str, contents: Sequence[tuple[Table, DataFrame
         replaces = F.col(SOURCE_COLUMN) == name if earlier or rows is None else None
         details = {"files": [name], "issue": issue, "delivery": len(earlier) + 1}
         rows = table.read().limit(0) if rows is None else rows
-        appends.append(Append(table, rows, f"{name}@{details['delivery']}", details, replaces))
+        appends.append(Append(table, rows, f"{name}@{details['delivery']}", details, replaces, origin=name))
     append_all(appends)
     log.info("issue %s of %s %s", issue, name, "has been stored" if appends else "was stored before")
     return bool(appends)

@@ -114,10 +114,11 @@ class Table:
             return F.lit(False)
         return F.expr(f"array({', '.join(map(quoted_name, self.partition_by))}) IN ({values})")
 
-    def read_with_file(self) -> DataFrame:
-        """:meth:`read` with each row's ``stored_file``, as a path within the table."""
+    def read_with_file(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all or some ``files``, each with its ``stored_file`` as a path within the table."""
+        rows = self.read() if files is None else self.read_files(files)
         folders = (F.concat(F.lit(f"{column}="), F.col(quoted_name(column))) for column in self.partition_by)
-        return self.read().withColumn(FILE_COLUMN, F.concat_ws("/", *folders, "_metadata.file_name"))
+        return rows.withColumn(FILE_COLUMN, F.concat_ws("/", *folders, "_metadata.file_name"))
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some files, named as :meth:`read_with_file` does. No other file is listed or opened."""
@@ -126,6 +127,15 @@ class Table:
         paths = [f"{self.path}/{quoted_glob(file)}" for file in files]
         return self._scan(self.spark.read.option("basePath", self.path), paths)
 
+    def files(self) -> list[str]:
+        """The data files stored now, named as :meth:`read_with_file` does."""
+        return list(self._storage.data_files(self.path))
+
+    def file_origins(self) -> dict[str, str | None]:
+        """Each data file with the origin of all its rows, if a receipt tells it. A rewritten file has a new name."""
+        noted = {file: receipt["origin"] for receipt in self.loads() for file in receipt.get("own_files", ())}
+        return {file: noted.get(file) for file in self.files()}
+
     def has_load(self, load_id: str) -> bool:
         """Whether the table holds a receipt for this load. An interrupted append is finished first."""
         self.recover()
@@ -369,6 +379,9 @@ class Append:
     """Rows to add to a table as one load, with any ``details`` for its receipt.
 
     The stored rows that meet ``replaces`` leave in the same step. Only the files that hold them are rewritten.
+
+    A load with an ``origin`` names its data files in its receipt, and what it ``replaces`` must be exactly the earlier
+    rows of that origin. Named files then leave or stay unread; only others, such as compacted ones, are searched.
     """
 
     table: Table
@@ -376,6 +389,7 @@ class Append:
     load_id: str
     details: Mapping[str, Any] = field(default_factory=dict)
     replaces: Column | None = None
+    origin: str | None = None
 
 
 def files_holding(rows: DataFrame) -> list[str]:
@@ -407,21 +421,33 @@ def append_all(appends: Sequence[Append]) -> list[int]:
 
     with ExitStack() as open_drafts:
 
-        def write_draft(append: Append) -> tuple[Draft, list[str]]:
-            table, rows, files = append.table, append.rows, []
+        def write_draft(append: Append) -> tuple[Draft, list[str], dict[str, Any]]:
+            table, rows, own, shared = append.table, append.rows, [], []
             if append.replaces is not None:
                 table.require_fit(rows)
-                files = files_holding(table.read_with_file().where(append.replaces))
-                rows = rows.unionByName(table.read_files(files).where(~append.replaces.eqNullSafe(True)))
-            return open_drafts.enter_context(table.draft(rows)), files
+                own, shared = _replaced_files(append)
+                rows = rows.unionByName(table.read_files(shared).where(~append.replaces.eqNullSafe(True)))
+            draft = open_drafts.enter_context(table.draft(rows))
+            note = {"origin": append.origin, "own_files": draft.stored.files()} if append.origin and not shared else {}
+            return draft, own + shared, note
 
         drafts = concurrently(appends[0].table.spark, write_draft, pending.values())
-        for (position, append), (draft, files) in zip(pending.items(), drafts):
+        for (position, append), (draft, files, note) in zip(pending.items(), drafts):
             append.table.require_fit(append.rows)
-            append.table.add(draft, append.load_id, files, **append.details)
+            append.table.add(draft, append.load_id, files, **append.details, **note)
             added[position] = draft.row_count
     return added
 
 
+def _replaced_files(append: Append) -> tuple[list[str], list[str]]:
+    """The files with rows that a load replaces: those known to hold no other rows, and those that may."""
+    own, unknown = [], None
+    if append.origin:
+        origins = append.table.file_origins()
+        own = [file for file, origin in origins.items() if origin == append.origin]
+        unknown = [file for file, origin in origins.items() if origin is None]
+    return own, files_holding(append.table.read_with_file(unknown).where(append.replaces))
+
+
 def _receipt_path(load_id: str) -> str:
     return f"{_RECEIPTS}/load-{quote(load_id, safe='')}.json"
