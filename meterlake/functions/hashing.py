@@ -17,11 +17,15 @@ def row_hash(*columns: str) -> Column:
 
 
 def checksum(*columns: str) -> Column:
-    """An aggregate that tells multisets of rows apart, whatever their order.
+    """An aggregate that tells multisets of rows apart, whatever their order."""
+    return checksum_of_hashes(row_hash(*columns))
+
+
+def checksum_of_hashes(hashed: Column) -> Column:
+    """The :func:`checksum` of rows whose :func:`row_hash` is known.
 
     The exclusive or uses every bit of the hashes but cancels out for pairs of equal rows, which the sum does not.
     """
-    hashed = row_hash(*columns)
     return F.struct(F.bit_xor(hashed).alias("xor"), F.sum(F.shiftright(hashed, _DROPPED_BITS)).alias("sum"))
 
 

@@ -5,7 +5,8 @@ and in which data files.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,16 @@ def deliver_file(lake: Lakehouse, file: LandingFile) -> bool:
     """Load a file into bronze, silver and quarantine in place of any earlier issue, and tell whether it was new.
 
     The earlier rows go from whatever month they were filed under, and from the archive. No other landing file is read.
+    A first delivery has nothing to be compared with, so its issue is taken while bronze is written.
     """
-    raw, issue = as_bronze_rows(file, lake.bronze_columns), file.issue()
+    raw = as_bronze_rows(file, lake.bronze_columns)
+    if any(stored_issues(table, file.name) for table in (lake.bronze, lake.quarantine, lake.silver)):
+        bronze_rows, issue = raw, file.issue()
+    else:
+        observed = file.observed()
+        bronze_rows, issue = as_bronze_rows(observed, lake.bronze_columns), cache(observed.issue)
     contents = [
-        (lake.bronze, raw),
+        (lake.bronze, bronze_rows),
         (lake.quarantine, lake.spec.failing(raw, SOURCE_COLUMN).hint("rebalance")),
         (lake.silver, lake.spec.passing(raw, SOURCE_COLUMN)),
     ]
@@ -34,11 +41,11 @@ def deliver_file(lake: Lakehouse, file: LandingFile) -> bool:
     return store_issue(file.name, issue, contents)
 
 
-def store_issue(name: str, issue: str, contents: Sequence[tuple[Table, DataFrame | None]]) -> bool:
+def store_issue(name: str, issue: str | Callable[[], str], contents: Sequence[tuple[Table, DataFrame | None]]) -> bool:
     """Make each table hold exactly the given rows of a file, or none of it, and tell whether any table lacked them.
 
     All tables are drafted before the first changes. Each has its own receipt, so a run that stops between two of them
-    is completed by the next.
+    is completed by the next. If no table has had the file, ``issue`` may be a function to call after the drafts.
     """
     appends = []
     for table, rows in contents:
@@ -50,7 +57,8 @@ def store_issue(name: str, issue: str, contents: Sequence[tuple[Table, DataFrame
         rows = table.read().limit(0) if rows is None else rows
         appends.append(Append(table, rows, f"{name}@{details['delivery']}", details, replaces, origin=name))
     append_all(appends)
-    log.info("issue %s of %s %s", issue, name, "has been stored" if appends else "was stored before")
+    digest = issue() if callable(issue) else issue
+    log.info("issue %s of %s %s", digest, name, "has been stored" if appends else "was stored before")
     return bool(appends)
 
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from meterlake.functions.hashing import checksum
+from meterlake.functions.hashing import checksum, checksum_of_hashes, row_hash
 from meterlake.functions.quoting import quoted_glob
 from meterlake.operators.schemas import SchemaMismatch, colliding_names, normalize_names, unite
 from meterlake.session import concurrently
@@ -49,8 +49,11 @@ class LandingFile:
     def issue(self) -> str:
         """A digest of the columns and rows, which tells a corrected file from the same one delivered again."""
         rows = self.read()
-        content = rows.dtypes, rows.agg(F.count("*"), checksum(*rows.columns)).first()
-        return hashlib.sha256(json.dumps(content).encode()).hexdigest()
+        return _digest(rows, rows.agg(F.count("*"), checksum(*rows.columns)).first())
+
+    def observed(self) -> "ObservedFile":
+        """This file for one write of all its rows, during which its :meth:`issue` is taken."""
+        return ObservedFile(self.spark, self.name, self.paths, self.schema, Observation())
 
     def year_and_month(self) -> tuple[int, int]:
         """The month that the file is published for, from the end of its name."""
@@ -64,6 +67,25 @@ class LandingFile:
         return no_columns.agg(F.lit(self.name).alias(SOURCE_COLUMN), F.count("*").alias("row_count"))
 
 
+@dataclass(frozen=True)
+class ObservedFile(LandingFile):
+    """A landing file that is read exactly once, and then tells its issue without another scan."""
+
+    content: Observation
+
+    def read(self) -> DataFrame:
+        """All rows, which are counted and hashed as they pass."""
+        rows = super().read()
+        figures = F.count("*").alias("rows"), checksum_of_hashes(F.col("_row hash")).alias("checksum")
+        # No normal name has a space, so this column cannot hide one of the file's own.
+        return rows.withColumn("_row hash", row_hash(*rows.columns)).observe(self.content, *figures).drop("_row hash")
+
+    def issue(self) -> str:
+        """The same digest as that of the plain file. This waits until the rows of :meth:`read` have been written."""
+        figures = self.content.get
+        return _digest(super().read(), (figures["rows"], figures["checksum"]))
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The landing files directly in a folder. ``patterns`` narrows a folder that also holds other data."""
@@ -131,6 +153,10 @@ def _scan(files: Sequence[LandingFile]) -> DataFrame:
     return normalize_names(first.spark.read.schema(first.schema).parquet(*paths))
 
 
+def _digest(rows: DataFrame, figures: Sequence) -> str:
+    return hashlib.sha256(json.dumps([rows.dtypes, figures]).encode()).hexdigest()
+
+
 def _published_schema(spark: SparkSession, path: str) -> StructType:
     """Spark cannot read a file with a repeated name. Its names, without types, are still needed to refuse it."""
     try:

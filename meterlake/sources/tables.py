@@ -378,6 +378,7 @@ class Table:
 class Append:
     """Rows to add to a table as one load, with any ``details`` for its receipt.
 
+    A detail that is known only once the rows are written is given as a function, which is called after all drafts.
     The stored rows that meet ``replaces`` leave in the same step. Only the files that hold them are rewritten.
 
     A load with an ``origin`` names its data files in its receipt, and what it ``replaces`` must be exactly the earlier
@@ -434,7 +435,8 @@ def append_all(appends: Sequence[Append]) -> list[int]:
         drafts = concurrently(appends[0].table.spark, write_draft, pending.values())
         for (position, append), (draft, files, note) in zip(pending.items(), drafts):
             append.table.require_fit(append.rows)
-            append.table.add(draft, append.load_id, files, **append.details, **note)
+            details = {key: value() if callable(value) else value for key, value in append.details.items()}
+            append.table.add(draft, append.load_id, files, **details, **note)
             added[position] = draft.row_count
     return added
 

@@ -1,25 +1,28 @@
 """Delivering a file again: which rows each layer keeps, and how little is read for that."""
 
 from datetime import datetime
+from math import nan
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.lakehouse import Lakehouse
 from meterlake.lakehouse.compaction import compact
-from meterlake.lakehouse.issues import deliver_file
+from meterlake.lakehouse.issues import deliver_file, stored_issues
 from meterlake.sources.landing import SOURCE_COLUMN, LandingFile
 from meterlake.sources.staging import Staging
-from tests.support import data_files, rows_of, trip, write_parquet
+from tests.support import RAW_SCHEMA, data_files, rows_of, trip, write_parquet
 
 # Made-up issues of a file, with a repeated row, a stray month and a null pickup.
 FIRST = [trip(), trip(), trip(datetime(2011, 7, 1)), trip(None)]
 SECOND = [trip(total_amount=30.0), trip(total_amount=-30.0)]
 
 
-def land(lake: Lakehouse, name: str, trips: list[dict]) -> LandingFile:
-    write_parquet(f"{lake.landing.path}/{name}.parquet", trips)
+def land(lake: Lakehouse, name: str, trips: list[dict], schema: pa.Schema = RAW_SCHEMA) -> LandingFile:
+    write_parquet(f"{lake.landing.path}/{name}.parquet", trips, schema)
     return lake.landing.open([name])[0]
 
 
@@ -32,6 +35,15 @@ def amounts(lake: Lakehouse, name: str | None) -> list[list[float]]:
     return [[amount for (amount,) in rows_of(rows, "total_amount")] for rows in stored]
 
 
+@pytest.mark.parametrize("trips", [FIRST, [], [dict.fromkeys(trip()), trip(total_amount=nan), trip(extra=-0.0)]])
+def test_a_first_delivery_notes_its_issue_without_a_scan_for_it(lake, trips):
+    file = land(lake, "may", trips, RAW_SCHEMA.set(0, pa.field("vendorid", pa.int32())))
+    with patch.object(LandingFile, "issue", side_effect=AssertionError("the file was scanned for its issue")):
+        assert deliver_file(lake, file)
+    assert [stored_issues(table, "may") for table in layers(lake)] == [[file.issue()]] * 3
+    assert not deliver_file(lake, file)
+
+
 def test_a_new_issue_replaces_the_earlier_one_without_opening_a_stored_file(lake):
     for name in ("may", "june"):
         deliver_file(lake, land(lake, name, FIRST))
